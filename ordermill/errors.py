@@ -1,5 +1,10 @@
 """Failures that a job reports in its own words."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class InputError(Exception):
     """The input is missing or lacks a required column. Nothing has been written."""
@@ -7,3 +12,14 @@ class InputError(Exception):
 
 class CheckError(Exception):
     """A result doesn't hold a guarantee that its job promises."""
+
+
+@contextmanager
+def missing_input_reported(path: str) -> Iterator[str]:
+    """Turn Spark's complaint that ``path`` is absent or has no files into an :class:`InputError`."""
+    try:
+        yield path
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise InputError(f"no input found at {path}") from error
+        raise

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_per_key, least_per_key
@@ -59,7 +59,12 @@ def project_orders(orders: DataFrame) -> DataFrame:
 
 def with_raw_text(raw: DataFrame) -> DataFrame:
     """Copy each order column to ``raw_<name>``, so that its text survives normalization."""
-    return raw.withColumns({f"raw_{name}": F.col(name) for name in ORDER_COLUMNS})
+    return raw.selectExpr("*", *(f"{name} AS raw_{name}" for name in ORDER_COLUMNS))
+
+
+def raw_text() -> list[Column]:
+    """The copies made by :func:`with_raw_text`, under the order columns' own names again."""
+    return [F.expr(f"raw_{name} AS {name}") for name in ORDER_COLUMNS]
 
 
 def judge_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -90,8 +95,7 @@ def judge_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def as_quarantined(judged: DataFrame) -> DataFrame:
     """Judged rows that kept their raw text, in the form in which a quarantine holds them."""
-    text = (F.col(f"raw_{name}").alias(name) for name in ORDER_COLUMNS)
-    return judged.select("row_seq", *text, F.col("outcome").alias("reason"), "kept_seq")
+    return judged.select("row_seq", *raw_text(), F.col("outcome").alias("reason"), "kept_seq")
 
 
 def dropped_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -1,9 +1,10 @@
 """Turn the six raw text columns into standard, typed values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import parse_amount, to_cents, without_commas
+from ordermill.functions.cache import built_once
 from ordermill.functions.countries import canonical_country
 from ordermill.functions.dates import parse_date
 from ordermill.functions.text import stripped
@@ -12,16 +13,31 @@ from ordermill.rules import STANDARD, Rules
 UNROUNDED = "unrounded_amount"
 
 
+@built_once
+def _stripped_columns(rules: Rules) -> dict[str, Column]:
+    text_columns = ("order_id", "customer_id", "country", "status")
+    return {
+        **{name: stripped(F.col(name), rules.text_padding) for name in text_columns},
+        "order_date": stripped(F.col("order_date"), rules.date_padding),
+        "amount": stripped(without_commas(F.col("amount")), rules.amount_padding),
+    }
+
+
+@built_once
+def _parsed_columns(rules: Rules) -> dict[str, Column]:
+    exact_amount = parse_amount(F.col("amount"))
+    return {
+        "country": canonical_country(F.col("country"), rules.country_aliases),
+        "order_date": parse_date(F.col("order_date"), rules.date_forms),
+        "amount": to_cents(exact_amount),
+        "status": F.upper("status"),
+        **({UNROUNDED: exact_amount} if rules.round_last else {}),
+    }
+
+
 def strip_orders(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Strip all six columns, make blanks null and delete the commas in ``amount``."""
-    text_columns = ("order_id", "customer_id", "country", "status")
-    return raw.withColumn("amount", without_commas(F.col("amount"))).withColumns(
-        {
-            **{name: stripped(F.col(name), rules.text_padding) for name in text_columns},
-            "order_date": stripped(F.col("order_date"), rules.date_padding),
-            "amount": stripped(F.col("amount"), rules.amount_padding),
-        }
-    )
+    return raw.withColumns(_stripped_columns(rules))
 
 
 def normalize_orders(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -30,13 +46,4 @@ def normalize_orders(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     Other columns pass through. ``amount`` is rounded to cents; rules that round last add the exact
     value as ``unrounded_amount``.
     """
-    exact_amount = parse_amount(F.col("amount"))
-    return strip_orders(raw, rules).withColumns(
-        {
-            "country": canonical_country(F.col("country"), rules.country_aliases),
-            "order_date": parse_date(F.col("order_date"), rules.date_forms),
-            "amount": to_cents(exact_amount),
-            "status": F.upper("status"),
-            **({UNROUNDED: exact_amount} if rules.round_last else {}),
-        }
-    )
+    return strip_orders(raw, rules).withColumns(_parsed_columns(rules))

@@ -1,6 +1,8 @@
 """Give every row its group's aggregates, however large the group is."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +35,17 @@ def with_group_values(
     ``inner``. ``rows`` is read twice and must be deterministic.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    groups = salted.groupBy(*keys).agg(
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    groups = salted.groupBy(*(F.col(key).alias(f"_key_{key}") for key in keys)).agg(
         *(value.alias(name) for name, value in values.items()),
-        F.bit_or(bit_at(F.col("_salt"))).alias("_salts"),
+        F.bit_or(F.when(has_key, bit_at(F.col("_salt")))).alias("_salts"),
     )
     if having is not None:
         groups = groups.where(having)
-    copies = (
-        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        .where(F.bit_get("_salts", "_salt") == 1)
-        .drop("_salts")
-    )
-    return salted.join(copies, [*keys, "_salt"], how).select(*rows.columns, *values)
+    copies = groups.withColumn(
+        "_key__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    ).where(F.bit_get("_salts", "_key__salt") == 1)
+    # From a plain equality Catalyst would infer not-null filters and push them into the scan, where
+    # they repeat all the work that a computed key depends on.
+    same_part = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in (*keys, "_salt")]
+    return salted.join(copies, same_part, how).select(*rows.columns, *values)

@@ -1,17 +1,19 @@
 """Judge normalized rows by the business rules."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.cache import built_once
 from ordermill.operators.normalize import UNROUNDED, normalize_orders
 from ordermill.rules import STANDARD, Rules
 
 
-def rule_failures(rules: Rules = STANDARD) -> dict[str, Column]:
+@built_once
+def rule_failures(rules: Rules, /) -> Mapping[str, Column]:
     """For each rule, in the order of precedence, whether a normalized row fails it. Never null."""
     amount = F.col(UNROUNDED if rules.round_last else "amount")
     status = F.col("status")
@@ -25,15 +27,21 @@ def rule_failures(rules: Rules = STANDARD) -> dict[str, Column]:
     }
 
 
-def reject_reason(rules: Rules = STANDARD, *, ignoring: Collection[str] = ()) -> Column:
+@built_once
+def reject_reason(rules: Rules, /) -> Column:
     """The first rule that a normalized row fails, or null for a valid row."""
+    return F.coalesce(*(F.when(fails, name) for name, fails in rule_failures(rules).items()))
+
+
+def passes(names: Collection[str], rules: Rules = STANDARD) -> Column:
+    """Whether a normalized row passes the named rules, whatever else it fails."""
     failures = rule_failures(rules)
-    return F.coalesce(*(F.when(failures[name], name) for name in failures if name not in ignoring))
+    return ~reduce(or_, (failures[name] for name in names))
 
 
 def is_valid(rules: Rules = STANDARD, *, ignoring: Collection[str] = ()) -> Column:
     """Whether a normalized row passes every rule, apart from those named in ``ignoring``."""
-    return reject_reason(rules, ignoring=ignoring).isNull()
+    return passes([name for name in rule_failures(rules) if name not in ignoring], rules)
 
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -46,12 +54,6 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
 
 
-def keep_passing(rows: DataFrame, names: Collection[str], rules: Rules = STANDARD) -> DataFrame:
-    """The normalized rows that pass the named rules, whatever else they fail."""
-    failures = rule_failures(rules)
-    return keep_where(rows, ~reduce(or_, (failures[name] for name in names)))
-
-
 def valid_orders(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The normalized rows that pass every rule, repeated order ids included."""
     return keep_where(normalize_orders(raw, rules), is_valid(rules))

@@ -18,7 +18,7 @@ from ordermill.operators.clean import (
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.merge import delete, keep_incoming, keep_stored
 from ordermill.operators.normalize import normalize_orders
-from ordermill.operators.validate import reject_reason
+from ordermill.operators.validate import keep_where, reject_reason
 from ordermill.plans.store import EXPORT, OrderStore, as_stored
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import EXPORT_ORDER, QUARANTINE_SCHEMA
@@ -84,7 +84,7 @@ def replay_quarantine(store: OrderStore, raw: DataFrame, rules: Rules) -> DataFr
     rejudged = normalize_orders(with_raw_text(undated), rules).withColumn(
         "outcome", reject_reason(rules)
     )
-    with staged(rejudged.where(~F.col("outcome").eqNullSafe("bad_date"))) as dated:
+    with staged(keep_where(rejudged, F.col("order_date").isNotNull())) as dated:
         recovered = dated.where(F.col("outcome").isNull())
         with staged(_contests(store, recovered)) as contests:
             winners = contests.where(F.col("row_seq") == F.col("kept_seq"))

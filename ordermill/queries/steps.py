@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import amounts, countries
 from ordermill.operators import clean, dedup, summarize
 from ordermill.operators.normalize import normalize_orders, strip_orders
-from ordermill.operators.validate import keep_passing, valid_orders
+from ordermill.operators.validate import keep_where, passes, valid_orders
 from ordermill.queries.common import export_orders, plain, raw_orders
 from ordermill.rules import ROUND_LAST
 from ordermill.schema import EXPORT_ORDER, ORDER_COLUMNS
@@ -20,7 +20,7 @@ def _before_and_after(raw: DataFrame, step, *names: str) -> DataFrame:
 
 
 def _passing(raw: DataFrame, *rule_names: str) -> DataFrame:
-    return plain(keep_passing(normalize_orders(raw), rule_names))
+    return plain(keep_where(normalize_orders(raw), passes(rule_names)))
 
 
 def trim_ids(spark: SparkSession, archive: str) -> DataFrame:

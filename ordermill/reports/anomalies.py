@@ -50,7 +50,7 @@ def resubmitted_orders(orders: DataFrame) -> DataFrame:
         having=F.col("group_size") > 1,
         how="inner",
     )
-    return grouped.where(F.col("order_id") != F.col("original_order_id")).drop("row_seq")
+    return grouped.where(~F.col("order_id").eqNullSafe(F.col("original_order_id"))).drop("row_seq")
 
 
 def suspect_date_swaps(raw: DataFrame) -> DataFrame:

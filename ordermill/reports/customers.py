@@ -12,6 +12,7 @@ from ordermill.operators.graph import connected_components
 from ordermill.operators.scans import nearest_before, slice_in_order, sum_before
 from ordermill.operators.skew import with_group_values
 from ordermill.rules import UNKNOWN_COUNTRY
+from ordermill.scratch import materialize
 
 
 def customer_summary(orders: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 def id_variants(orders: DataFrame) -> DataFrame:
     """Customer ids that differ only in punctuation, case or leading zeros, with the commonest."""
-    spellings = (
+    spellings = materialize(
         orders.groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
         .withColumn("match_key", match_key(F.col("customer_id")))

@@ -13,7 +13,7 @@ from ordermill.operators.validate import valid_orders
 from ordermill.reports.revenue import ALL
 from ordermill.rules import STANDARD, Rules
 
-# 2^14 HyperLogLog registers: at most 8 KB a day, with a standard error of 0.8%.
+# 2^14 HyperLogLog registers of one byte: about 16 KB a day at most, with a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
 # A quantile's rank is off by at most one in this many orders.

@@ -4,7 +4,7 @@ Nothing here changes stored data. A repair that has only one sensible reading is
 that has to assume something, such as a century or what a typo meant, is not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from ordermill.functions.amounts import parse_amount, without_commas
 from ordermill.functions.dates import iso_date, parse_date
 from ordermill.functions.text import matches, stripped
-from ordermill.operators.clean import with_raw_text
+from ordermill.operators.clean import raw_text, with_raw_text
 from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.validate import is_valid, keep_where, reject_reason
-from ordermill.rules import LOST_STATUSES, STANDARD, Rules
-from ordermill.schema import ORDER_COLUMNS
+from ordermill.rules import LOST_STATUSES, OPEN_STATUSES, STANDARD, Rules
 
 _MONTHS = (
     "january february march april may june july august september october november december".split()
@@ -25,15 +24,15 @@ _MONTHS = (
 _WIDE_CHARACTERS = "０１２３４５６７８９．，－／"
 _ASCII_CHARACTERS = "0123456789.,-/"
 _CURRENCY = r"(?i:GH₵|US\$|USD|GBP|GHS|EUR|CAD|NGN|KES|JPY|\p{Sc})"
-_OPEN_STATUSES = ("PENDING",)
+_TIME_OF_DAY = r"[T ]\d\d?:\d\d(?::[\d.]+)? ?(?:Z|[AP]M|[+-]\d\d:?\d\d)?"
 
 
 class Repair(NamedTuple):
-    """One way to mend a value. ``proposal`` is null where it doesn't apply."""
+    """One way to mend a value. ``candidate`` is the mended text, null where it doesn't apply."""
 
     name: str
     certain: bool
-    proposal: Column
+    candidate: Column
 
 
 def _rewritten(text: Column, pattern: str, template: str) -> Column:
@@ -41,34 +40,38 @@ def _rewritten(text: Column, pattern: str, template: str) -> Column:
     return F.when(matches(text, pattern), F.regexp_replace(text, rf"\A(?:{pattern})\z", template))
 
 
-def _date_repairs(text: Column, rules: Rules) -> list[Repair]:
-    def read(candidate: Column, forms: Sequence[str] = rules.date_forms) -> Column:
-        return iso_date(parse_date(candidate, forms))
+def _with_month_number(text: Column) -> Column:
+    """A date such as ``7 Mar 2025`` or ``March 7, 2025`` as year-month-day."""
+    month = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+    parts = F.split(
+        F.coalesce(
+            _rewritten(F.lower(text), rf"(\d\d?)[ -]({month}),?[ -](\d{{4}})", "$3 $2 $1"),
+            _rewritten(F.lower(text), rf"({month}) (\d\d?),? (\d{{4}})", "$3 $1 $2"),
+        ),
+        " ",
+    )
+    number = F.array_position(F.lit([name[:3] for name in _MONTHS]), parts[1].substr(1, 3))
+    return F.concat_ws("-", parts[0], number, parts[2])
+
 
-    month_pattern = "|".join(f"{month[:3]}(?:{month[3:]})?" for month in _MONTHS)
-    named = F.coalesce(
-        _rewritten(F.lower(text), rf"(\d\d?)[ -]({month_pattern}),?[ -](\d{{4}})", "$3 $2 $1"),
-        _rewritten(F.lower(text), rf"({month_pattern}) (\d\d?),? (\d{{4}})", "$3 $1 $2"),
+def _date_repairs(text: Column) -> list[Repair]:
+    swapped = F.coalesce(
+        _rewritten(text, r"(\d\d?)([/-])(\d\d?)(\2\d{4})", "$3$2$1$4"),
+        _rewritten(text, r"(\d{4})-(\d\d?)-(\d\d?)", "$1-$3-$2"),
     )
-    year, month, day = (F.split(named, " ")[index] for index in range(3))
-    month_number = F.array_position(F.lit([name[:3] for name in _MONTHS]), month.substr(1, 3))
-    time_of_day = r"(\S+?)[T ]\d\d?:\d\d(?::[\d.]+)? ?(?:Z|[AP]M|[+-]\d\d:?\d\d)?"
     return [
-        Repair("wide_digits", True, read(text)),
-        Repair("time_removed", True, read(_rewritten(text, time_of_day, "$1"))),
-        Repair("other_form", True, read(text, ["d.M.yyyy", "yyyyMMdd"])),
-        Repair("mixed_separators", True, read(F.translate(text, "/.", "--"), ["yyyy-M-d"])),
-        Repair("month_name", True, read(F.concat_ws("-", year, month_number, day), ["yyyy-M-d"])),
-        Repair("century_added", False, read(_rewritten(text, r"(\d\d?/\d\d?/)(\d\d)", "$120$2"))),
-        Repair("day_month_swapped", False, read(text, ["d/M/yyyy", "M-d-yyyy", "yyyy-d-M"])),
+        Repair("wide_digits", True, text),
+        Repair("time_removed", True, _rewritten(text, rf"(\S+?){_TIME_OF_DAY}", "$1")),
+        Repair("dots", True, _rewritten(text, r"(\d\d?)\.(\d\d?)\.(\d{4})", "$3-$2-$1")),
+        Repair("no_separators", True, _rewritten(text, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")),
+        Repair("mixed_separators", True, _rewritten(text, r"(\d{4})\D(\d\d?)\D(\d\d?)", "$1-$2-$3")),
+        Repair("month_name", True, _with_month_number(text)),
+        Repair("century_added", False, _rewritten(text, r"(\d\d?/\d\d?)/(\d\d)", "$1/20$2")),
+        Repair("day_month_swapped", False, swapped),
     ]
 
 
 def _amount_repairs(text: Column) -> list[Repair]:
-    def read(candidate: Column) -> Column:
-        number = without_commas(candidate)
-        return F.when(parse_amount(number).isNotNull(), number)
-
     unmarked = F.coalesce(
         _rewritten(text, rf"(-?){_CURRENCY}\h*(.+)", "$1$2"),
         _rewritten(text, rf"(.+?)\h*{_CURRENCY}", "$1"),
@@ -77,57 +80,58 @@ def _amount_repairs(text: Column) -> list[Repair]:
     grouped = F.when(
         matches(text, r"\d{1,3}(?:[_'\h]\d{3})++(?:\.\d+)?"), F.regexp_replace(text, r"[_'\h]", "")
     )
-    extra_points = F.when(
+    thousands_points = F.when(
         matches(text, r"\d{1,3}(?:\.\d{3})++\.\d\d?"), F.regexp_replace(text, r"\.(?=.*\.)", "")
     )
-    negative = _rewritten(text, r"\(([\d.,]+)\)|([\d.,]+)-", "-$1$2")
     return [
-        Repair("wide_digits", True, read(text)),
-        Repair("decimal_comma", False, read(decimal_comma)),
-        Repair("currency_removed", True, read(unmarked)),
-        Repair("digit_groups", True, read(grouped)),
-        Repair("thousands_points", False, read(extra_points)),
-        Repair("accounting_negative", True, read(negative)),
-        Repair("suffix_removed", False, read(_rewritten(text, r"([\d.,]+)[dDfF]", "$1"))),
+        Repair("wide_digits", True, text),
+        Repair("decimal_comma", False, decimal_comma),
+        Repair("currency_removed", True, unmarked),
+        Repair("digit_groups", True, grouped),
+        Repair("thousands_points", False, thousands_points),
+        Repair("accounting_negative", True, _rewritten(text, r"\(([\d.,]+)\)|([\d.,]+)-", "-$1$2")),
+        Repair("suffix_removed", False, _rewritten(text, r"([\d.,]+)[dDfF]", "$1")),
     ]
 
 
-def _status_repairs(text: Column, known: Sequence[str]) -> list[Repair]:
-    def if_known(candidate: Column) -> Column:
-        return F.when(candidate.isin(*known), candidate)
+def _nearest_status(status: Column, known: Sequence[str]) -> Column:
+    """The known status that is at most two edits away, and under half the text's length."""
+
+    def if_near(name: Column) -> Column:
+        edits = F.levenshtein(status, name, 2)
+        # The first letter must agree, or UNPAID would be a typo of PAID.
+        near = status.startswith(name.substr(1, 1)) & (edits >= 0) & (edits * 2 < F.length(status))
+        return F.when(near, F.struct(edits.alias("edits"), name.alias("name")))
 
+    return F.array_min(F.transform(F.lit(list(known)), if_near))["name"]
+
+
+def _status_repairs(text: Column, known: Sequence[str]) -> list[Repair]:
     status = F.upper(text)
-    # The first letter must agree, or UNPAID would be two edits from PAID.
-    misspellings = (
-        F.when(
-            status.startswith(name[0])
-            & F.levenshtein(status, F.lit(name), 2).between(1, (F.length(status) - 1) / 2),
-            F.struct(F.levenshtein(status, F.lit(name)).alias("edits"), F.lit(name).alias("name")),
-        )
-        for name in known
-    )
     return [
-        Repair("punctuation_removed", True, if_known(_rewritten(status, r"(\w+)[.!;,]+", "$1"))),
-        Repair("remark_removed", False, if_known(_rewritten(status, r"(?s)(\w+) [-(].*", "$1"))),
-        Repair("last_of_several", False, if_known(_rewritten(status, r"(?:\w+[;,] ?)++(\w+)", "$1"))),
-        Repair("typo", False, F.array_min(F.array(*misspellings))["name"]),
+        Repair("punctuation_removed", True, _rewritten(status, r"(\w+)[.!;,]+", "$1")),
+        Repair("remark_removed", False, _rewritten(status, r"(?s)(\w+) [-(].*", "$1")),
+        Repair("last_of_several", False, _rewritten(status, r"(?:\w+[;,] ?)++(\w+)", "$1")),
+        Repair("typo", False, _nearest_status(status, known)),
     ]
 
 
-def _first_that_applies(repairs: Sequence[Repair]) -> Column:
-    return F.coalesce(
+def _proposal(repairs: Sequence[Repair], accepted: Callable[[Column], Column]) -> Column:
+    """The first repair whose candidate ``accepted`` turns into a value and not into null."""
+    candidates = F.array(
         *(
-            F.when(
-                repair.proposal.isNotNull(),
-                F.struct(
-                    repair.proposal.alias("proposed_value"),
-                    F.lit(repair.name).alias("repair"),
-                    F.lit(repair.certain).alias("certain"),
-                ),
+            F.struct(
+                repair.candidate.alias("proposed_value"),
+                F.lit(repair.name).alias("repair"),
+                F.lit(repair.certain).alias("certain"),
             )
             for repair in repairs
         )
     )
+    tried = F.transform(
+        candidates, lambda fix: fix.withField("proposed_value", accepted(fix["proposed_value"]))
+    )
+    return F.get(F.filter(tried, lambda fix: fix["proposed_value"].isNotNull()), 0)
 
 
 def propose_repairs(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -137,56 +141,52 @@ def propose_repairs(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     ``proposed_value``, the name of the ``repair``, ``certain``, and ``becomes_valid``, which says
     whether the row passes every rule once all of its proposals are accepted.
     """
-    known = (*rules.allowed_statuses, *LOST_STATUSES, *_OPEN_STATUSES)
+    known = (*rules.allowed_statuses, *LOST_STATUSES, *OPEN_STATUSES)
     broken = {
         "order_date": F.col("order_date").isNull(),
         "amount": F.col("amount").isNull(),
         "status": ~F.col("status").isin(*known),
     }
     text = {name: F.col(f"{name}_text") for name in broken}
-    rejected = (
-        normalize_orders(with_raw_text(raw), rules)
-        .transform(keep_where, broken["order_date"] | broken["amount"] | broken["status"])
-        .select(
-            "row_seq",
-            reject_reason(rules).alias("reason"),
-            *(f"raw_{name}" for name in ORDER_COLUMNS),
-            *(
-                F.when(
-                    is_broken,
-                    F.translate(stripped(F.col(f"raw_{name}")), _WIDE_CHARACTERS, _ASCII_CHARACTERS),
-                ).alias(f"{name}_text")
-                for name, is_broken in broken.items()
-            ),
-        )
-    )
-    repairs = {
-        "order_date": _date_repairs(text["order_date"], rules),
-        "amount": _amount_repairs(text["amount"]),
-        "status": _status_repairs(text["status"], known),
+    proposals = {
+        "order_date": _proposal(
+            _date_repairs(text["order_date"]), lambda day: iso_date(parse_date(day))
+        ),
+        "amount": _proposal(
+            _amount_repairs(text["amount"]),
+            lambda number: F.when(parse_amount(without_commas(number)).isNotNull(), number),
+        ),
+        "status": _proposal(
+            _status_repairs(text["status"], known), lambda name: F.when(name.isin(*known), name)
+        ),
     }
-    proposed = rejected.withColumns(
-        {f"{name}_fix": F.when(text[name].isNotNull(), _first_that_applies(repairs[name])) for name in broken}
-    )
-    mended = proposed.withColumns(
-        {
-            name: F.coalesce(f"{name}_fix.proposed_value", f"raw_{name}")
-            if name in broken
-            else F.col(f"raw_{name}")
-            for name in ORDER_COLUMNS
-        }
-    )
-    fixes = (
-        F.struct(
+
+    def broken_text(name: str) -> Column:
+        narrow = F.translate(stripped(F.col(f"raw_{name}")), _WIDE_CHARACTERS, _ASCII_CHARACTERS)
+        return F.when(broken[name], narrow).alias(f"{name}_text")
+
+    def fix(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.col(f"raw_{name}").alias("raw_value"),
-            F.col(f"{name}_fix").alias("fix"),
+            F.col(name).alias("raw_value"),
+            F.when(text[name].isNotNull(), proposals[name]).alias("fix"),
+        )
+
+    judged = normalize_orders(with_raw_text(raw), rules).withColumn("reason", reject_reason(rules))
+    mended = (
+        keep_where(judged, broken["order_date"] | broken["amount"] | broken["status"])
+        .select("row_seq", "reason", *raw_text(), *map(broken_text, broken))
+        .withColumn("fixes", F.array(*map(fix, broken)))
+        .withColumns(
+            {
+                name: F.coalesce(F.col("fixes")[index]["fix"]["proposed_value"], name)
+                for index, name in enumerate(broken)
+            }
         )
-        for name in broken
     )
     return (
         normalize_orders(mended, rules)
-        .select("row_seq", "reason", is_valid(rules).alias("becomes_valid"), F.inline(F.array(*fixes)))
+        .select("row_seq", "reason", is_valid(rules).alias("becomes_valid"), F.inline_outer("fixes"))
         .where(F.col("fix").isNotNull())
         .select("row_seq", "reason", "column_name", "raw_value", "fix.*", "becomes_valid")
     )

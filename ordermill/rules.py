@@ -27,8 +27,9 @@ UNKNOWN_COUNTRY = "UNKNOWN"
 DATE_FORMS = ("yyyy-M-d", "M/d/yyyy", "yyyy/M/d", "d-M-yyyy")
 TWO_DIGIT_DATE_FORMS = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy/MM/dd", "dd-MM-yyyy")
 
-# Statuses that count as revenue, and those that take an order out of it again.
+# Statuses that count as revenue, those that don't yet, and those that take an order out of it.
 REVENUE_STATUSES = ("PAID", "SHIPPED")
+OPEN_STATUSES = ("PENDING",)
 LOST_STATUSES = ("CANCELLED", "RETURNED", "REFUNDED")
 
 
@@ -52,7 +53,7 @@ class Rules:
     date_padding: str = WHITESPACE
     amount_padding: str = WHITESPACE
     date_forms: tuple[str, ...] = DATE_FORMS
-    country_aliases: Mapping[str, str] = field(default_factory=COUNTRY_ALIASES.copy)
+    country_aliases: Mapping[str, str] = field(default_factory=COUNTRY_ALIASES.copy, hash=False)
     allowed_statuses: tuple[str, ...] = REVENUE_STATUSES
     amount_above: Decimal = Decimal(0)
     round_last: bool = False

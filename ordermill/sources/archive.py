@@ -1,7 +1,9 @@
-"""The archive: a folder that keeps each kind of input as a Parquet table, ``<name>.parquet``."""
+"""Input kept as Parquet. An archive is a folder with one table, ``<name>.parquet``, of each kind."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ordermill.errors import InputError, missing_input_reported
 from ordermill.schema import ALIAS_SCHEMA, DELIVERY_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA
 
 TABLE_SCHEMAS = {
@@ -14,5 +16,19 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """One table of the archive, read by its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{archive}/{name}.parquet")
+    """One table of an archive, read by its declared schema."""
+    with missing_input_reported(f"{archive}/{name}.parquet") as path:
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of unknown origin, which must have the columns of ``schema``.
+
+    Raises:
+        InputError: The table or a column is missing. Spark alone would read the column as null.
+    """
+    with missing_input_reported(path):
+        present = spark.read.parquet(path).columns
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in present]:
+        raise InputError(f"{path} lacks required columns: {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)

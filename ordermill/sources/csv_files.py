@@ -5,11 +5,10 @@ Quoting follows RFC 4180, so commas, quotes and line breaks inside values surviv
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import InputError
+from ordermill.errors import InputError, missing_input_reported
 from ordermill.functions.dates import iso_date
 from ordermill.operators.clean import project_orders
 from ordermill.operators.summarize import sort_summary
@@ -45,12 +44,8 @@ def read_export(
     Raises:
         InputError: The path holds no CSV, or the header lacks a required column.
     """
-    try:
+    with missing_input_reported(path):
         rows = _reader(spark, multi_line).csv(path, inferSchema=False)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"no input found at {path}") from error
-        raise
     required = [*ORDER_COLUMNS, sequence_column] if sequence_column else ORDER_COLUMNS
     missing = [name for name in required if name not in rows.columns]
     if missing:

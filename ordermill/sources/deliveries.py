@@ -12,17 +12,18 @@ and a lone carriage return ends a record.
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import InputError
+from ordermill.errors import missing_input_reported
 from ordermill.functions.text import names_where
+from ordermill.operators.validate import keep_where
 from ordermill.schema import ORDER_COLUMNS
 
 # Possessive quantifiers keep matching linear in time and constant in stack depth.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?!\A﻿)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_RECORD = rf"(?!{_BYTE_ORDER_MARK})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -45,12 +46,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Percent escapes in a file's name are decoded, which lets any name be stored safely. Spark's
     listing leaves out files of zero bytes and names that start with a dot or an underscore.
     """
-    try:
+    with missing_input_reported(folder):
         return _as_deliveries(spark.read.format("binaryFile").load(folder))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(f"no input found at {folder}") from error
-        raise
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,17 +60,19 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_deliveries(reader.load(folder))
 
 
-def _fields(record: Column) -> Column:
-    """A record's fields, still quoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    """A record's values. Most records have no quotes and need only a split."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(
+        F.split(record, ",")
+    )
+
+
 def _records() -> Column:
     """All records of a delivery, the header first, without byte-order mark and empty lines."""
     return F.regexp_extract_all("csv_text", F.lit(_RECORD), F.lit(0))
@@ -85,7 +84,7 @@ def with_headers(deliveries: DataFrame) -> DataFrame:
     A file is usable if its header has each of the six order columns exactly once.
     """
     first_record = F.regexp_extract("csv_text", _RECORD, 0)
-    header = F.when(F.col("_first") != "", F.transform(_fields(F.col("_first")), _unquoted))
+    header = F.when(F.col("_first") != "", _fields(F.col("_first")))
     times = {
         name: F.size("header") - F.size(F.array_remove("header", name)) for name in ORDER_COLUMNS
     }
@@ -110,11 +109,8 @@ def record_count() -> Column:
 
 def unusable_files(deliveries: DataFrame) -> DataFrame:
     """The files that can't be read, whole, with the columns that they lack or have twice."""
-    return (
-        with_headers(deliveries)
-        .where(~F.col("usable"))
-        .select("file_name", "missing_columns", "repeated_columns", "csv_text")
-    )
+    unusable = keep_where(with_headers(deliveries), ~F.col("usable"))
+    return unusable.select("file_name", "missing_columns", "repeated_columns", "csv_text")
 
 
 def read_records(deliveries: DataFrame) -> DataFrame:
@@ -123,27 +119,18 @@ def read_records(deliveries: DataFrame) -> DataFrame:
     Values are unquoted but not trimmed. Empty and absent fields are null, surplus ones dropped.
     """
     places = F.array(*(F.array_position("header", name).cast("int") for name in ORDER_COLUMNS))
-    records = (
+    values = (
+        F.nullif(F.try_element_at("fields", F.col("places")[index]), F.lit("")).alias(name)
+        for index, name in enumerate(ORDER_COLUMNS)
+    )
+    records = F.posexplode(F.when(F.col("usable"), _records())).alias("record_no", "record")
+    return (
         with_headers(deliveries)
-        .select("file_name", places.alias("places"), "usable", "csv_text")
-        .select(
-            "file_name",
-            "places",
-            F.posexplode(F.when(F.col("usable"), _records())).alias("record_no", "record"),
-        )
+        .withColumn("places", places)
+        .select("file_name", "places", records)
         .where(F.col("record_no") > 0)
         .withColumn("fields", _fields(F.col("record")))
-        .withColumns(
-            {
-                name: F.try_element_at("fields", F.col("places")[index])
-                for index, name in enumerate(ORDER_COLUMNS)
-            }
-        )
-    )
-    return records.select(
-        "file_name",
-        F.col("record_no").cast("long"),
-        *(F.nullif(_unquoted(F.col(name)), F.lit("")).alias(name) for name in ORDER_COLUMNS),
+        .select("file_name", F.col("record_no").cast("long"), *values)
     )
 
 

@@ -7,7 +7,7 @@ is the stored table itself: each batch is reduced to one row per order and merge
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.clean import clean_orders, with_raw_text
+from ordermill.operators.clean import clean_orders, raw_text, with_raw_text
 from ordermill.operators.dedup import last_per_key
 from ordermill.operators.merge import keep_earliest, keep_latest
 from ordermill.operators.normalize import normalize_orders
@@ -48,9 +48,8 @@ class CleanOrderStream(StreamJob):
         judged = normalize_orders(with_raw_text(batch), self.rules).withColumn(
             "reason", reject_reason(self.rules)
         )
-        text = (F.col(f"raw_{name}").alias(name) for name in ORDER_COLUMNS)
         invalid = keep_where(judged, F.col("reason").isNotNull())
-        self.quarantine.append(invalid.select("message_id", "sent_at", *text, "reason"), batch_id)
+        self.quarantine.append(invalid.select(*FEED_ORDER, *raw_text(), "reason"), batch_id)
         append_new_orders(self.store, batch, self.rules)
 
     def result(self) -> DataFrame:
