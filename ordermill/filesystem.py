@@ -1,53 +1,55 @@
 """Path handling through Hadoop's file system layer, so that any URI Spark can read works."""
 
-from pyspark.sql import SparkSession
-
-
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme and without a trailing slash."""
-    fs, hadoop_path = _resolve(spark, path)
-    return fs.makeQualified(hadoop_path).toString()
-
-
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its qualified path."""
-    fs, hadoop_path = _resolve(spark, path)
-    fs.mkdirs(hadoop_path)
-    return qualified(spark, path)
-
-
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The qualified paths that match a pattern, in name order."""
-    fs, hadoop_path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
+from itertools import permutations
 
+from pyspark.sql import SparkSession
 
-def require_apart(spark: SparkSession, *paths: str) -> None:
-    """Refuse paths of which one is or lies inside another: replacing it would destroy both."""
-    folders = [qualified(spark, path).rstrip("/") + "/" for path in paths]
-    for index, folder in enumerate(folders):
-        for other_index, other in enumerate(folders):
-            if index != other_index and other.startswith(folder):
-                raise ValueError(f"{paths[other_index]} must not be or lie in {paths[index]}")
 
+class Folder:
+    """A folder on any file system. It need not exist yet."""
 
-class OwnFolder:
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark._jvm
+        self._new_path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        given = self._new_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        self.path: str = self._root.toString()
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names in this folder or in a folder below it; none if that doesn't exist."""
+        folder = self._new_path(self._root, subfolder)
+        if not self._fs.exists(folder):
+            return []
+        # One text, "{path,path}": fetching the entries singly takes three JVM calls for each.
+        listing = self._as_text(self._paths_of(self._fs.listStatus(folder)))
+        return sorted(f",{listing[1:-1]}".split(f",{folder.toString()}/")[1:])
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
+
+class OwnFolder(Folder):
     """A folder that this process creates, and the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._fs, self._hadoop_path = _resolve(spark, path)
-        if self._fs.exists(self._hadoop_path):
+        super().__init__(spark, path)
+        if self._fs.exists(self._root):
             raise FileExistsError(path)
-        self._fs.mkdirs(self._hadoop_path)
+        self.create()
 
     def remove(self) -> None:
-        self._fs.delete(self._hadoop_path, True)
+        self._fs.delete(self._root, True)
 
     def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._hadoop_path)
+        self._fs.deleteOnExit(self._root)
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths of which one is or lies inside another: replacing it would destroy both."""
+    folders = [(path, Folder(spark, path).path.rstrip("/") + "/") for path in paths]
+    for (outer, outer_uri), (inner, inner_uri) in permutations(folders, 2):
+        if inner_uri.startswith(outer_uri):
+            raise ValueError(f"{inner} must not be or lie in {outer}")

@@ -17,11 +17,6 @@ REMOVED = "removed"
 Policy = Callable[[Column, Column], Column]
 
 
-def keep_stored(stored: Column, incoming: Column) -> Column:
-    """Insert only."""
-    return F.coalesce(stored, incoming)
-
-
 def keep_incoming(stored: Column, incoming: Column) -> Column:
     """Insert or replace."""
     return incoming
@@ -62,16 +57,13 @@ def changes_for(
 
     A row that the policy leaves as it was gives no change, so merging it again does nothing.
     """
-    row = F.struct(*stored.columns)
-    pairs = (
-        incoming.select(*keys, row.alias("incoming"))
-        .join(stored.select(*keys, row.alias("old")), list(keys), "left")
-        .select("old", policy(F.col("old"), F.col("incoming")).alias("new"))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-    )
-    both = F.stack(F.lit(2), F.lit(REMOVED), F.col("old"), F.lit(ADDED), F.col("new"))
+    row = f"struct({', '.join(stored.columns)})"
     return (
-        pairs.select(both.alias(CHANGE, "row"))
-        .where(F.col("row").isNotNull())
-        .select("row.*", CHANGE)
+        incoming.selectExpr(*keys, f"{row} AS incoming")
+        .join(stored.selectExpr(*keys, f"{row} AS old"), list(keys), "left")
+        .withColumn("new", policy(F.col("old"), F.col("incoming")))
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(f"stack(2, '{REMOVED}', old, '{ADDED}', new) AS ({CHANGE}, changed)")
+        .where("changed IS NOT NULL")
+        .selectExpr("changed.*", CHANGE)
     )

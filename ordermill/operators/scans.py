@@ -74,6 +74,7 @@ class Sliced:
     """Rows cut into ordered slices. Scans can be chained, and share one shuffle."""
 
     _rows: DataFrame
+    _rows_by_slice: DataFrame
     _at_cuts: DataFrame | None
     keys: Sequence[str]
     order_by: Sequence[str]
@@ -98,7 +99,7 @@ class Sliced:
                 for name, running in outputs.items()
             ),
         )
-        within = self._rows.withColumns(
+        within = self._rows_by_slice.withColumns(
             {
                 name: running.over(running.value, piece, self.order_by)
                 for name, running in outputs.items()
@@ -111,7 +112,7 @@ class Sliced:
                 for name, running in outputs.items()
             ),
         )
-        return replace(self, _rows=scanned)
+        return replace(self, _rows=scanned, _rows_by_slice=scanned)
 
 
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Sliced:
@@ -128,4 +129,6 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
         key = F.struct(*keys)
         ends = stored.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
         at_cuts = ends.select(_SLICE, F.inline("ends"))
-    return Sliced(stored, at_cuts, keys, order_by)
+    # One task for each slice. Hashing slices to tasks would give some tasks several and some none.
+    tasks = max(len(stored.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    return Sliced(stored, stored.repartitionById(tasks, _SLICE), at_cuts, keys, order_by)

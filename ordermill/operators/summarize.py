@@ -1,6 +1,6 @@
 """Daily revenue and the figures that a run reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import sum_then_round
@@ -9,17 +9,15 @@ from ordermill.operators.normalize import UNROUNDED
 from ordermill.rules import STANDARD, Rules
 
 
-def _revenue(rules: Rules) -> Column:
-    total = sum_then_round(F.col(UNROUNDED)) if rules.round_last else F.sum("amount")
-    return total.alias("total_revenue")
-
-
 def daily_totals(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """``order_count`` and ``total_revenue`` for each date that has a clean order.
 
     Dates have four-digit years, so this table never exceeds 3.7 million rows, whatever the input.
     """
-    return orders.groupBy("order_date").agg(F.count("*").alias("order_count"), _revenue(rules))
+    revenue = sum_then_round(F.col(UNROUNDED)) if rules.round_last else F.sum("amount")
+    return orders.groupBy("order_date").agg(
+        F.count("*").alias("order_count"), revenue.alias("total_revenue")
+    )
 
 
 def sort_summary(totals: DataFrame) -> DataFrame:
@@ -32,20 +30,11 @@ def daily_revenue(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return sort_summary(daily_totals(orders, rules))
 
 
-def tally_by_day(tally: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """:func:`daily_totals` with ``source_rows``, from ``tally_orders``. Rejects have no date."""
-    day = F.when(F.col("order_id").isNotNull(), F.col("order_date")).alias("order_date")
-    return tally.groupBy(day).agg(
-        F.count("order_id").alias("order_count"),
-        _revenue(rules),
-        F.sum(SOURCE_ROWS).alias(SOURCE_ROWS),
-    )
-
-
-def run_counts(days: DataFrame) -> DataFrame:
-    """One row of ``input_rows``, ``clean_rows`` and ``summary_days``, from :func:`tally_by_day`."""
-    return days.agg(
+def run_counts(tally: DataFrame) -> DataFrame:
+    """One row of ``input_rows``, ``clean_rows`` and ``summary_days``, from ``tally_orders``."""
+    day = F.when(F.col("order_id").isNotNull(), F.col("order_date"))
+    return tally.agg(
         F.coalesce(F.sum(SOURCE_ROWS), F.lit(0)).alias("input_rows"),
-        F.coalesce(F.sum("order_count"), F.lit(0)).alias("clean_rows"),
-        F.count("order_date").alias("summary_days"),
+        F.count("order_id").alias("clean_rows"),
+        F.count_distinct(day).alias("summary_days"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.clean import clean_orders
-from ordermill.operators.merge import ADDED, keep_stored, marked
+from ordermill.operators.merge import ADDED, marked
 from ordermill.operators.skew import with_group_values
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import DELIVERED_ORDER_SCHEMA, DELIVERY_ORDER, MONEY_TOTAL
@@ -39,26 +39,26 @@ def load_files_once(store: DeliveryStore, files: DataFrame, rules: Rules = STAND
     Orders are committed before the ledger. After a stop in between, the next run meets the same
     files, finds their orders stored and adds none, and credits each file from the stored orders.
     """
-    unseen = files.select("file_name").join(store.ledger.read(), "file_name", "left_anti")
-    with staged(unseen) as new_names:
-        first_name = new_names.agg(F.min("file_name")).first()[0]
-        if first_name is None:
-            return
-        # Names usually grow with time, so this filter spares reading the files of earlier runs.
-        recent = F.col("file_name") >= first_name
-        new_files = files.where(recent).join(new_names, "file_name", "left_semi")
-        with staged(_fingerprints(new_files)) as prints, staged(_verdicts(store, prints)) as verdicts:
-            loaded = verdicts.where(F.col("outcome") == LOADED)
-            records = read_records(files.where(recent).join(loaded, "file_name", "left_semi"))
-            store.orders.merge(clean_orders(records, rules, DELIVERY_ORDER), keep_stored)
-            credits = (
-                store.orders.read()
-                .where(recent)
-                .groupBy("file_name")
-                .agg(F.count("*").alias("new_orders"), F.sum("amount").alias("new_revenue"))
-            )
-            entries = verdicts.join(credits, "file_name", "left")
-            store.ledger.commit(marked(entries.fillna(0, ["new_orders", "new_revenue"]), ADDED))
+    handled = store.ledger.read().select("file_name")
+    unseen = files.select("file_name").join(handled, "file_name", "left_anti")
+    first_name = unseen.agg(F.min("file_name")).first()[0]
+    if first_name is None:
+        return
+    # Names usually grow with time, so this filter spares reading the files of earlier runs.
+    recent = F.col("file_name") >= first_name
+    new_files = _fingerprints(files.where(recent)).join(handled, "file_name", "left_anti")
+    with staged(new_files) as prints, staged(_verdicts(store, prints)) as verdicts:
+        loaded = verdicts.where(F.col("outcome") == LOADED)
+        records = read_records(files.where(recent).join(loaded, "file_name", "left_semi"))
+        store.orders.insert(clean_orders(records, rules, DELIVERY_ORDER))
+        credits = (
+            store.orders.read()
+            .where(recent)
+            .groupBy("file_name")
+            .agg(F.count("*").alias("new_orders"), F.sum("amount").alias("new_revenue"))
+        )
+        entries = verdicts.join(credits, "file_name", "left")
+        store.ledger.commit(marked(entries.fillna(0, ["new_orders", "new_revenue"]), ADDED))
 
 
 def _fingerprints(files: DataFrame) -> DataFrame:

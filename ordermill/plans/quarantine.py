@@ -16,7 +16,7 @@ from ordermill.operators.clean import (
     with_raw_text,
 )
 from ordermill.operators.dedup import first_per_key
-from ordermill.operators.merge import delete, keep_incoming, keep_stored
+from ordermill.operators.merge import delete, keep_incoming
 from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.validate import keep_where, reject_reason
 from ordermill.plans.store import EXPORT, OrderStore, as_stored
@@ -63,7 +63,7 @@ def quarantine_rejects(raw: DataFrame, path: str, rules: Rules = STANDARD) -> Qu
 
 def load_quarantine(store: OrderStore, raw: DataFrame, rules: Rules = STANDARD) -> None:
     """Keep the dropped rows of the export that a store was loaded from, for later replays."""
-    store.quarantine.merge(dropped_rows(raw, rules), keep_stored)
+    store.quarantine.insert(dropped_rows(raw, rules))
 
 
 def replay_quarantine(store: OrderStore, raw: DataFrame, rules: Rules) -> DataFrame:
@@ -97,14 +97,13 @@ def replay_quarantine(store: OrderStore, raw: DataFrame, rules: Rules) -> DataFr
 
 def _contests(store: OrderStore, recovered: DataFrame) -> DataFrame:
     """Each order's first recovered row, with the ``former_seq`` and the ``kept_seq`` of the order."""
-    stored = store.orders.read(matching=recovered).select(
+    challengers = first_per_key(recovered, ["order_id"], EXPORT_ORDER)
+    stored = store.orders.read(matching=challengers).select(
         "order_id", "origin", F.col("row_seq").alias("former_seq")
     )
-    from_export = F.coalesce(F.col("origin") == EXPORT, F.lit(True))
-    return (
-        first_per_key(recovered, ["order_id"], EXPORT_ORDER)
-        .join(stored, "order_id", "left")
-        .withColumn("kept_seq", F.when(from_export, F.least("row_seq", "former_seq")))
+    open_to_export = F.col("origin").isNull() | (F.col("origin") == EXPORT)
+    return challengers.join(stored, "order_id", "left").withColumn(
+        "kept_seq", F.when(open_to_export, F.least("row_seq", "former_seq"))
     )
 
 

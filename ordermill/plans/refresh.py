@@ -4,15 +4,15 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.filesystem import require_apart
 from ordermill.operators.clean import tally_orders
-from ordermill.operators.summarize import run_counts, tally_by_day
+from ordermill.operators.summarize import daily_totals, run_counts
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import DELIVERY_ORDER, EXPORT_ORDER, ORDER_COLUMNS
+from ordermill.scratch import staged
 from ordermill.sources import csv_files, deliveries
 
 log = logging.getLogger(__name__)
@@ -54,23 +54,16 @@ def refresh_outputs(
     require_apart(raw.sparkSession, clean_path, summary_path)
     if rules.survivor == "any" and not in_source_order:
         order_by = ()
-    # Survivors are chosen deterministically, so a cached block that is lost comes back the same
-    # and both outputs describe the same rows.
-    tally = tally_orders(raw.select(*order_by, *ORDER_COLUMNS), rules, order_by)
-    tally.persist(StorageLevel.MEMORY_AND_DISK)
-    days = tally_by_day(tally, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = RunCounts(**run_counts(days).first().asDict())
+    # Both outputs are made from one stored copy of the survivors, so they describe the same rows.
+    with staged(tally_orders(raw.select(*order_by, *ORDER_COLUMNS), rules, order_by)) as tally:
+        counts = RunCounts(**run_counts(tally).first().asDict())
         orders = tally.where(F.col("order_id").isNotNull())
         csv_files.write_clean_orders(orders, clean_path, order_by if in_source_order else ())
         if on_written:
             on_written(clean_path)
-        csv_files.write_summary(days.where(F.col("order_date").isNotNull()), summary_path)
+        csv_files.write_summary(daily_totals(orders, rules), summary_path)
         if on_written:
             on_written(summary_path)
-    finally:
-        days.unpersist()
-        tally.unpersist()
     log.info(
         "read %d rows, wrote %d clean rows and %d summary days",
         counts.input_rows,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.clean import clean_orders
 from ordermill.operators.dedup import last_per_key
-from ordermill.operators.merge import ADDED, REMOVED, keep_stored, marked
+from ordermill.operators.merge import ADDED, REMOVED, marked
 from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.validate import is_valid, keep_where
 from ordermill.rules import LOST_STATUSES, STANDARD, Rules
@@ -48,7 +48,7 @@ def as_stored(orders: DataFrame, origin: str) -> DataFrame:
 
 def load_export(store: OrderStore, raw: DataFrame, rules: Rules = STANDARD) -> None:
     """Start a store with the clean orders of an export. Orders that it already has stay."""
-    store.orders.merge(as_stored(clean_orders(raw, rules), EXPORT), keep_stored)
+    store.orders.insert(as_stored(clean_orders(raw, rules), EXPORT))
 
 
 def append_new_orders(store: OrderStore, messages: DataFrame, rules: Rules = STANDARD) -> None:
@@ -56,7 +56,7 @@ def append_new_orders(store: OrderStore, messages: DataFrame, rules: Rules = STA
 
     Stored rows never change, so applying a batch again adds nothing.
     """
-    store.orders.merge(as_stored(clean_orders(messages, rules, FEED_ORDER), FEED), keep_stored)
+    store.orders.insert(as_stored(clean_orders(messages, rules, FEED_ORDER), FEED))
 
 
 def apply_order_changes(store: OrderStore, messages: DataFrame, rules: Rules = STANDARD) -> None:

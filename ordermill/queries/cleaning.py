@@ -29,8 +29,7 @@ def daily_revenue(spark: SparkSession, archive: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, archive: str) -> DataFrame:
     """The rows read, the clean rows and the summary days that a daily run would report."""
-    tally = clean.tally_orders(raw_orders(spark, archive), keep=["order_date", "amount"])
-    return summarize.run_counts(summarize.tally_by_day(tally))
+    return summarize.run_counts(clean.tally_orders(raw_orders(spark, archive), keep=["order_date"]))
 
 
 def canonicalize_country(spark: SparkSession, archive: str) -> DataFrame:

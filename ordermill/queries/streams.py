@@ -31,7 +31,7 @@ _BATCHES = 3
 
 def _replay_feed(job: StreamJob, feed: DataFrame) -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
-    for batch in in_any_order(feed, _BATCHES):
+    for batch in in_any_order(feed, "message_id", _BATCHES):
         batch.write.parquet(inbox, mode="append")
         job.catch_up(watch_feed(job.spark, inbox))
     return plain(job.result())
@@ -82,7 +82,7 @@ def stream_csv_folder(spark: SparkSession, archive: str) -> DataFrame:
     """Let the delivered files land in a watched folder, and return the daily summary."""
     job = DeliveryFolderStream(spark, scratch_path(spark, "stream"))
     inbox = scratch_path(spark, "inbox")
-    for batch in in_any_order(order_files(spark, archive), _BATCHES):
+    for batch in in_any_order(order_files(spark, archive), "file_name", _BATCHES):
         restore_deliveries(batch, inbox)
         job.catch_up(watch_folder(spark, inbox))
     return plain(job.result())

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.filesystem import OwnFolder, qualified
+from ordermill.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,14 +33,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in a folder of this run that goes when the application ends."""
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _run_folders:
-        folder = OwnFolder(spark, qualified(spark, f"{key[1]}/ordermill-{uuid4().hex}"))
+        folder = OwnFolder(spark, f"{key[1]}/ordermill-{uuid4().hex}")
         folder.remove_on_exit()
         _run_folders[key] = folder.path
     return f"{_run_folders[key]}/{label}-{uuid4().hex}"
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Dictionaries of ids overflow anyway, and cost a quarter of the writing time.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ Quoting follows RFC 4180, so commas, quotes and line breaks inside values surviv
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import InputError, missing_input_reported
@@ -101,15 +101,18 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 def with_positions(file_rows: DataFrame) -> DataFrame:
     """Number rows from 1 as they stand in their files, taking the files in name order.
 
-    ``file_rows`` must come straight from one of the readers above, where a file is never split and
-    its rows get consecutive ids. Only one offset per file is shuffled.
+    ``file_rows`` must come straight from one of the two readers above, where a file is never split
+    and its rows get consecutive ids. The ids are stored, as a second scan might deal the files out
+    differently. Only one offset per file is shuffled.
     """
-    rows = file_rows.withColumns(
-        {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
+    rows = materialize(
+        file_rows.withColumns(
+            {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
+        )
     )
     files = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
-    rows_so_far = F.expr("sum(_rows) OVER (ORDER BY _file)")
-    offsets = files.select("_file", (rows_so_far - F.col("_rows") - F.col("_first")).alias("_by"))
+    rows_before = F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")
+    offsets = files.select("_file", (rows_before - F.col("_first") + 1).alias("_offset"))
     return rows.join(materialize(offsets), "_file").select(
-        (F.col("_id") + F.col("_by") + 1).alias("position"), *file_rows.columns
+        (F.col("_id") + F.col("_offset")).alias("position"), *file_rows.columns
     )

@@ -14,32 +14,42 @@ was. Finished folders are never changed or deleted. A table takes one writer at
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.filesystem import glob, qualified
-from ordermill.operators.merge import ADDED, CHANGE, REMOVED, Policy, changes_for
+from ordermill.filesystem import Folder
+from ordermill.operators.merge import ADDED, CHANGE, REMOVED, Policy, changes_for, marked
 from ordermill.scratch import staged
 
 VERSION = "version"
 _SNAPSHOT = "snapshot"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_FINISHED = "_SUCCESS"
+
+# A snapshot is taken after this many changes, which bounds the folders that a reader must open.
+COMPACT_EVERY = 100
 
 
 class KeyedTable:
     """The table at ``path``, with the columns in ``schema`` and unique, non-null ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
-        self.path = qualified(spark, path)
+        self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._log_schema = f"{schema}, {VERSION} int, {CHANGE} string"
+        self.compact_every = compact_every
 
     def version(self) -> int:
         """The number of the last finished change, 0 for a table that has none."""
-        return max(self._finished(VERSION) + self._finished(_SNAPSHOT), default=0)
+        return max(self._last(VERSION), self._last(_SNAPSHOT))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``."""
@@ -47,26 +57,28 @@ class KeyedTable:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, self.keys, "left_semi")
 
-        base = max(self._finished(_SNAPSHOT), default=0)
-        rows = self._scan(self._folders(ADDED, after=base)).drop(CHANGE)
+        base = self._last(_SNAPSHOT)
+        added, removed = self._change_folders(after=base)
+        rows = self._scan(added).drop(CHANGE)
         if base:
-            snapshot = self.spark.read.schema(self.schema).parquet(self._folder(_SNAPSHOT, base))
+            snapshot = self.spark.read.schema(self.schema).parquet(self._path(_SNAPSHOT, base))
             rows = rows.unionByName(snapshot.withColumn(VERSION, F.lit(base)))
         rows = narrowed(rows)
-        if folders := self._folders(REMOVED, after=base):
-            removals = narrowed(self._scan(folders)).groupBy(*self.keys)
-            last_removal = removals.agg(F.max(VERSION).alias("_removed_in"))
+        if removed:
+            removals = narrowed(self._scan(removed)).groupBy(*self.keys)
+            last_removal = removals.agg(F.expr(f"max({VERSION}) AS removed_in"))
             rows = rows.join(last_removal, self.keys, "left").where(
-                F.col("_removed_in").isNull() | (F.col("_removed_in") <= F.col(VERSION))
+                f"removed_in IS NULL OR removed_in <= {VERSION}"
             )
-        return rows.select(*self.schema.names)
+        return self.conform(rows)
 
     def changes(self, after: int) -> DataFrame:
         """The rows added and removed since version ``after``, with ``version`` and ``change``."""
-        return self._scan(self._folders(ADDED, after) + self._folders(REMOVED, after))
+        added, removed = self._change_folders(after)
+        return self._scan(added + removed)
 
     def differences(self, after: int) -> DataFrame:
-        """Each key whose row is not what it was in version ``after``: structs ``old`` and ``new``."""
+        """Each key whose row isn't what it was in version ``after``: structs ``old`` and ``new``."""
         row = F.struct(*self.schema.names)
         is_added = F.col(CHANGE) == ADDED
         moment = F.struct(VERSION, is_added)
@@ -77,9 +89,17 @@ class KeyedTable:
                 F.min_by(F.when(~is_added, row), moment).alias("old"),
                 F.max_by(F.when(is_added, row), moment).alias("new"),
             )
-            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .where("old IS DISTINCT FROM new")
         )
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` whose key isn't stored. Only the table's key columns are read."""
+        if self.version() == 0:
+            self.commit(marked(rows, ADDED))
+            return
+        with staged(self.conform(rows)) as incoming:
+            self.commit(marked(incoming.join(self.read(incoming), self.keys, "left_anti"), ADDED))
+
     def merge(self, rows: DataFrame, policy: Policy) -> None:
         """Merge rows with unique keys into the table, as one new version."""
         rows = self.conform(rows)
@@ -93,50 +113,57 @@ class KeyedTable:
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Store rows marked ``added`` or ``removed`` as the next version, or as a later one."""
-        current = self.version()
+        base = self._last(_SNAPSHOT)
+        current = max(self._last(VERSION), base)
         if version is None:
             version = current + 1
         elif version <= current:
-            raise ValueError(f"{self.path} is already at version {current}")
-        writer = self.conform(changes, CHANGE).write.partitionBy(CHANGE)
-        self._finish(writer, self._folder(VERSION, version))
+            raise ValueError(f"{self.folder.path} is already at version {current}")
+        self._finish(self.conform(changes, CHANGE).write.partitionBy(CHANGE), VERSION, version)
+        if version - base >= self.compact_every:
+            self.compact()
 
     def compact(self) -> None:
         """Store a snapshot, so that reading no longer goes through the changes before it."""
         version = self.version()
-        if version and version not in self._finished(_SNAPSHOT):
-            self._finish(self.read().write, self._folder(_SNAPSHOT, version))
+        if version > self._last(_SNAPSHOT):
+            self._finish(self.read().write, _SNAPSHOT, version)
 
     def conform(self, rows: DataFrame, *also: str) -> DataFrame:
         """The table's columns of ``rows``, in the table's order and types."""
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *also)
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        return rows.selectExpr(*casts, *also)
 
-    @staticmethod
-    def _finish(writer, folder: str) -> None:
+    def _finish(self, writer: DataFrameWriter, kind: str, number: int) -> None:
         # Overwriting only ever meets what a stopped attempt left in an unfinished folder.
-        writer.options(**_MARK_SUCCESS, partitionOverwriteMode="static")
-        writer.parquet(folder, mode="overwrite")
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}={number}"
-
-    def _numbers(self, kind: str, entry: str) -> list[int]:
-        paths = glob(self.spark, f"{self.path}/{kind}=*/{entry}")
-        return sorted(int(path.split("/")[-2].removeprefix(f"{kind}=")) for path in paths)
-
-    def _finished(self, kind: str) -> list[int]:
-        return self._numbers(kind, "_SUCCESS")
-
-    def _folders(self, change: str, after: int) -> list[str]:
-        finished = set(self._finished(VERSION))
-        return [
-            f"{self._folder(VERSION, number)}/{CHANGE}={change}"
-            for number in self._numbers(VERSION, f"{CHANGE}={change}")
-            if number > after and number in finished
-        ]
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._path(kind, number), mode="overwrite")
+
+    def _path(self, kind: str, number: int) -> str:
+        return f"{self.folder.path}/{kind}={number}"
+
+    def _numbers(self, kind: str) -> list[int]:
+        names = (name.partition("=") for name in self.folder.names())
+        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+
+    def _last(self, kind: str) -> int:
+        newest_first = reversed(self._numbers(kind))
+        return next((n for n in newest_first if _FINISHED in self.folder.names(f"{kind}={n}")), 0)
+
+    def _change_folders(self, after: int) -> tuple[list[str], list[str]]:
+        """The folders of added and of removed rows in the finished versions after one."""
+        folders = {ADDED: [], REMOVED: []}
+        for number in self._numbers(VERSION):
+            names = self.folder.names(f"{VERSION}={number}") if number > after else ()
+            for change, found in folders.items():
+                if _FINISHED in names and f"{CHANGE}={change}" in names:
+                    found.append(f"{self._path(VERSION, number)}/{CHANGE}={change}")
+        return folders[ADDED], folders[REMOVED]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._log_schema)
+        schema = StructType(list(self.schema)).add(VERSION, "integer").add(CHANGE, "string")
+        reader = self.spark.read.schema(schema)
         if not folders:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*folders)
+        return reader.option("basePath", self.folder.path).parquet(*folders)

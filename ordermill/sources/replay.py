@@ -1,14 +1,15 @@
 """Play archived input back in the form in which jobs receive it: as files, and in batches."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordermill.filesystem import make_folder
+from ordermill.filesystem import Folder
 
-_CUT_SAMPLE_ROWS = 1000
+# The cuts between batches are read off a sample of this size.
+_CUT_SAMPLE_ROWS = 100
 
 
 def restore_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -17,7 +18,9 @@ def restore_deliveries(deliveries: DataFrame, folder: str) -> None:
     Characters that are unsafe in a file name are percent-encoded. A file appears under its name
     only once it is complete, and a rerun task writes the same files again.
     """
-    scheme, _, location = make_folder(deliveries.sparkSession, folder).partition(":")
+    target = Folder(deliveries.sparkSession, folder)
+    target.create()
+    scheme, _, location = target.path.partition(":")
     uri = f"{scheme.replace('s3a', 's3')}:{quote(location, safe='/:@')}"
 
     def write_files(rows: Iterable[Row]) -> None:
@@ -38,9 +41,16 @@ def restore_deliveries(deliveries: DataFrame, folder: str) -> None:
     deliveries.select("file_name", "csv_text").foreachPartition(write_files)
 
 
-def in_any_order(rows: DataFrame, batches: int) -> list[DataFrame]:
-    """Deal all rows out to batches at random: the worst order of arrival that a job can meet."""
-    return rows.randomSplit([1.0] * batches, seed=0)
+def _ranges(rows: DataFrame, value: Column, cuts: Sequence[Column]) -> list[DataFrame]:
+    from_cut = [F.lit(True), *(value >= cut for cut in cuts)]
+    up_to_cut = [*(value < cut for cut in cuts), F.lit(True)]
+    return [rows.where(low & high) for low, high in zip(from_cut, up_to_cut)]
+
+
+def in_any_order(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
+    """Deal all rows out to batches by a hash of a column, so that they arrive far out of order."""
+    cuts = [F.lit(2**64 * index // batches - 2**63) for index in range(1, batches)]
+    return _ranges(rows, F.xxhash64(column), cuts)
 
 
 def in_order(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
@@ -52,6 +62,4 @@ def in_order(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
         return [rows] * batches
     kind = rows.schema[column].dataType
     cuts = [F.lit(texts[len(texts) * index // batches]).cast(kind) for index in range(1, batches)]
-    from_cut = [F.lit(True), *(value >= cut for cut in cuts)]
-    up_to_cut = [*(value < cut for cut in cuts), F.lit(True)]
-    return [rows.where(low & high) for low, high in zip(from_cut, up_to_cut)]
+    return _ranges(rows, value, cuts)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.filesystem import glob, qualified
+from ordermill.filesystem import Folder
 from ordermill.rules import STANDARD, Rules
 
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD):
         self.spark = spark
-        self.path = qualified(spark, path)
+        self.path = Folder(spark, path).path
         self.checkpoint = f"{self.path}/checkpoint"
         self.rules = rules
 
@@ -53,7 +53,9 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Session settings that the stream should start with."""
-        return {}
+        # A batch looks its files up in a job of their own, by default with one task for each file.
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``1 minute``, or else stop when the input is used up."""
@@ -74,7 +76,7 @@ class StreamJob(ABC):
 
     def last_batch(self) -> int | None:
         """The id of the last batch that was finished."""
-        names = (path.rsplit("/", 1)[1] for path in glob(self.spark, f"{self.checkpoint}/commits/*"))
+        names = Folder(self.spark, self.checkpoint).names("commits")
         return max((int(name) for name in names if name.isdigit()), default=None)
 
 
@@ -95,4 +97,4 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(*glob(self.spark, self.path))
+        return reader.parquet(self.path) if Folder(self.spark, self.path).names() else reader.parquet()

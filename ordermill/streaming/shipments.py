@@ -10,6 +10,7 @@ from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.skew import with_group_values
 from ordermill.operators.validate import is_valid
 from ordermill.rules import STANDARD, Rules
+from ordermill.scratch import staged
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.streaming.job import BatchLog, StreamJob
 
@@ -78,8 +79,11 @@ class ShipmentTracker(StreamJob):
             .drop("_moment")
         )
         mentioned = self.events.append(events, batch_id).select("order_id").distinct()
-        history = self.events.read().join(mentioned, "order_id", "left_semi")
-        self.matches.merge(match_shipments(history, self.deadline), keep_incoming)
+        # Adaptive execution splits a busy order id in this join only if both sides are shuffled
+        # for it alone and nothing else relies on its partitioning.
+        history = self.events.read().join(mentioned.hint("rebalance"), "order_id", "left_semi")
+        with staged(history) as known:
+            self.matches.merge(match_shipments(known, self.deadline), keep_incoming)
 
     def result(self) -> DataFrame:
         """The paid orders as ``shipped``, ``overdue`` or ``waiting``, by the feed's own clock."""

@@ -28,6 +28,22 @@ def interval(length: timedelta) -> str:
     return f"{length // timedelta(microseconds=1)} microseconds"
 
 
+def _thin_out_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies of a message that lie in the same Arrow batch.
+
+    Streaming deduplication has no map-side step, so a message that is redelivered millions of times
+    would otherwise reach one task whole.
+    """
+
+    def first_copies(batches):
+        from numpy import unique
+
+        for batch in batches:
+            yield batch.take(unique(batch["message_id"].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 class StatefulJob(StreamJob):
     """A job on feed messages whose state grows with the feed unless ``lateness`` bounds it.
 
@@ -54,6 +70,7 @@ class StatefulJob(StreamJob):
     def settings(self) -> dict[str, str]:
         # RocksDB keeps state on disk and not in the executors' heaps.
         settings = {
+            **super().settings(),
             _PROVIDER: self.spark.conf.get(_PROVIDER, _ROCKSDB),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
@@ -63,7 +80,7 @@ class StatefulJob(StreamJob):
 
     def each_message_once(self, messages: DataFrame) -> DataFrame:
         """Add ``event_time`` with its watermark, and drop messages that are delivered again."""
-        timed = messages.withColumn(EVENT_TIME, event_time(F.col("sent_at")))
+        timed = _thin_out_copies(messages).withColumn(EVENT_TIME, event_time(F.col("sent_at")))
         if self.lateness is not None:
             # Spark counts a row at the watermark as late; one at the limit of the allowance isn't.
             timed = timed.withWatermark(EVENT_TIME, interval(self.lateness + timedelta(seconds=1)))

@@ -10,7 +10,6 @@ from ordermill.operators.merge import (
     keep_earliest,
     keep_incoming,
     keep_latest,
-    keep_stored,
     marked,
 )
 from ordermill.sources.keyed_table import KeyedTable
@@ -31,7 +30,7 @@ def test_random_merges_match_a_dictionary(table, tables, tmp_path):
         (keep_incoming, lambda old, new: new),
         (keep_earliest(["seq"]), lambda old, new: new if not old or new[1] < old[1] else old),
         (delete, lambda old, new: None),
-        (keep_stored, lambda old, new: old or new),
+        (None, lambda old, new: old or new),
         (keep_latest(["seq"]), lambda old, new: new if not old or new[1] > old[1] else old),
     ]
     rng, expected = random.Random(1), {}
@@ -41,7 +40,8 @@ def test_random_merges_match_a_dictionary(table, tables, tmp_path):
             (str(key), rng.randrange(9), rng.choice(f"ab{step}"), rng.choice(amounts))
             for key in rng.sample(range(30), 15)
         ]
-        table.merge(tables.of(batch, SCHEMA), policy)
+        rows = tables.of(batch, SCHEMA)
+        table.merge(rows, policy) if policy else table.insert(rows)
         expected.update({row[0]: by_hand(expected.get(row[0]), row) for row in batch})
         current = [row for row in expected.values() if row]
         assert rows_of(table.read()) == in_any_order(current)
@@ -103,3 +103,16 @@ def test_reading_starts_at_the_snapshot(table, tables):
     table.compact()
     assert all("/snapshot=2/" in path for path in table.read().inputFiles())
     assert rows_of(table.read(), "seq") == [(2,)]
+
+
+def test_snapshots_are_taken_unasked_and_totals_outlast_them(spark, tables, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], compact_every=2)
+    totals = RunningTotals(table, str(tmp_path / "totals"), "status", "total")
+    for seq in range(5):
+        table.merge(tables.of([("1", seq, "a", Decimal(seq))], SCHEMA), keep_incoming)
+    assert {path.split("/table/")[1].split("/")[0] for path in table.read().inputFiles()} == {
+        "snapshot=4",
+        "version=5",
+    }
+    totals.catch_up()
+    assert rows_of(totals.read()) == [("a", 1, 4)]

@@ -78,7 +78,7 @@ def test_a_scan_can_build_on_another(tables):
 def test_a_scan_spreads_a_single_group_over_tasks(spark):
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), F.col("id").alias("position"))
     scanned = slice_in_order(rows, ["key"], ["position"]).scan(number=sum_before(F.lit(1))).rows
-    assert largest_share_of_a_task(scanned.where("number = position")) < 0.55
+    assert largest_share_of_a_task(scanned.where("number = position")) < 0.2
 
 
 def test_group_values_reach_every_row_of_the_group(tables):
