@@ -8,6 +8,7 @@ from ordermill.rules import ROUND_LAST, STRICT
 from ordermill.schema import EXPORT_ORDER
 from ordermill.scratch import scratch_path
 from ordermill.sources import csv_files, deliveries
+from ordermill.sources.lines import with_positions
 from ordermill.sources.replay import restore_deliveries
 
 
@@ -63,7 +64,7 @@ def clean_orders_source_order(spark: SparkSession, archive: str) -> DataFrame:
     """Export the clean orders in source order, and return each with its line's position."""
     path = scratch_path(spark, "clean")
     csv_files.write_clean_orders(export_orders(spark, archive), path, order_by=EXPORT_ORDER)
-    return plain(csv_files.with_positions(csv_files.read_clean_orders(spark, path)))
+    return plain(with_positions(csv_files.read_clean_orders(spark, path)))
 
 
 def csv_scan(spark: SparkSession, archive: str) -> DataFrame:
@@ -73,6 +74,13 @@ def csv_scan(spark: SparkSession, archive: str) -> DataFrame:
     return deliveries.read_records(files)
 
 
+def csv_scan_split(spark: SparkSession, archive: str) -> DataFrame:
+    """The export written as CSV and read back line by line, as a very large file would be."""
+    path = scratch_path(spark, "export")
+    csv_files.write_csv(raw_orders(spark, archive), path)
+    return csv_files.read_export(spark, path, sequence_column="row_seq", split_above=0)
+
+
 def csv_file_check(spark: SparkSession, archive: str) -> DataFrame:
     """Each delivered file's missing and extra columns, and its records of the wrong width."""
     return deliveries.check_files(order_files(spark, archive))

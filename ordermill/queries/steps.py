@@ -12,6 +12,7 @@ from ordermill.rules import ROUND_LAST
 from ordermill.schema import EXPORT_ORDER, ORDER_COLUMNS
 from ordermill.scratch import scratch_path
 from ordermill.sources import csv_files
+from ordermill.sources.lines import with_positions
 
 
 def _before_and_after(raw: DataFrame, step, *names: str) -> DataFrame:
@@ -132,7 +133,7 @@ def sort_summary(spark: SparkSession, archive: str) -> DataFrame:
     """The daily summary as it is written, each line with its place across the files."""
     path = scratch_path(spark, "summary")
     csv_files.write_summary(summarize.daily_totals(export_orders(spark, archive)), path)
-    return plain(csv_files.with_positions(csv_files.read_summary(spark, path)))
+    return plain(with_positions(csv_files.read_summary(spark, path)))
 
 
 def csv_sink_clean(spark: SparkSession, archive: str) -> DataFrame:

@@ -4,8 +4,10 @@ Quoting follows RFC 4180, so commas, quotes and line breaks inside values surviv
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import InputError, missing_input_reported
@@ -14,6 +16,10 @@ from ordermill.operators.clean import project_orders
 from ordermill.operators.summarize import sort_summary
 from ordermill.schema import MONEY, MONEY_TOTAL, ORDER_COLUMNS, RAW_FIELDS
 from ordermill.scratch import materialize
+from ordermill.sources.lines import join_records, with_positions
+
+# Up to this size, a file that one task reads whole holds a job up for less than a minute or two.
+SPLIT_ABOVE_BYTES = 1 << 30
 
 _DIALECT = {
     "header": "true",
@@ -29,8 +35,36 @@ def _reader(spark: SparkSession, multi_line: bool = True):
     return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
 
 
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
+def _read_by_lines(text: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The columns ``names`` of CSV files that were scanned as text, after their ``_place``."""
+    lines = with_positions(text.select(F.col("_metadata.file_path").alias("file"), "line"))
+    headers = lines.where(~F.col("line").isin("", "\r")).groupBy("file")
+    headers = materialize(headers.agg(F.min("position").alias("position")).drop("file"))
+
+    fields = ", ".join(f"_{index} string" for index in range(len(header)))
+    values = {name: F.col(f"values._{header.index(name)}") for name in names}
+    same_header = reduce(and_, (value.eqNullSafe(name) for name, value in values.items()))
+    is_row = F.when(F.col("is_header").isNull(), True).when(same_header, False)
+    place = F.struct(F.col("file"), F.lit(0).cast("long").alias("block"), F.col("position"))
+    return (
+        join_records(lines)
+        .join(headers.withColumn("is_header", F.lit(True)), "position", "left")
+        .withColumn("values", F.from_csv("record", fields, _DIALECT))
+        .where(is_row.otherwise(F.raise_error(F.concat("file", F.lit(" has another header")))))
+        .select(place.alias("_place"), *(value.alias(name) for name, value in values.items()))
+    )
+
+
 def read_export(
-    spark: SparkSession, path: str, sequence_column: str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    sequence_column: str | None = None,
+    multi_line: bool = True,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Read raw orders from a CSV file, or from a folder of files that share one header.
 
@@ -38,26 +72,34 @@ def read_export(
     source order: the whole number in ``sequence_column`` if one is named, else a struct that sorts
     by file path and then by position in the file.
 
-    A file that may have line breaks inside values can't be split among tasks. Turn ``multi_line``
-    off for an export without them that comes in a few very large files.
+    Values may hold line breaks. A file of more than ``split_above`` bytes is still spread over
+    tasks, at the cost of storing its lines once. For an export that is known to have no line breaks
+    in values, turning ``multi_line`` off spares that.
 
     Raises:
         InputError: The path holds no CSV, or the header lacks a required column.
     """
     with missing_input_reported(path):
-        rows = _reader(spark, multi_line).csv(path, inferSchema=False)
+        files = _reader(spark, multi_line).csv(path, inferSchema=False)
     required = [*ORDER_COLUMNS, sequence_column] if sequence_column else ORDER_COLUMNS
-    missing = [name for name in required if name not in rows.columns]
+    missing = [name for name in required if name not in files.columns]
     if missing:
         raise InputError(f"{path} lacks required columns: {', '.join(missing)}")
-    if sequence_column:
-        position = rows[sequence_column].cast("long")
+
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+    )
+    names = list(dict.fromkeys(required))
+    if multi_line and _has_file_above(spark, path, split_above):
+        large = F.col("_metadata.file_size") > split_above
+        text = spark.read.schema("line string").text(path, lineSep="\n").where(large)
+        small = files.where(~large).select(place.alias("_place"), *names)
+        rows = small.unionByName(_read_by_lines(text, files.columns, names))
     else:
-        position = F.struct(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start"),
-            F.monotonically_increasing_id().alias("record"),
-        )
+        rows = files.select(place.alias("_place"), *names)
+    position = rows[sequence_column].cast("long") if sequence_column else rows["_place"]
     return rows.select(position.alias("row_seq"), *ORDER_COLUMNS)
 
 
@@ -96,23 +138,3 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_summary` wrote, typed again."""
     rows = _reader(spark).schema("order_date string, total_revenue string").csv(path)
     return rows.select(F.col("order_date").cast("date"), F.col("total_revenue").cast(MONEY_TOTAL))
-
-
-def with_positions(file_rows: DataFrame) -> DataFrame:
-    """Number rows from 1 as they stand in their files, taking the files in name order.
-
-    ``file_rows`` must come straight from one of the two readers above, where a file is never split
-    and its rows get consecutive ids. The ids are stored, as a second scan might deal the files out
-    differently. Only one offset per file is shuffled.
-    """
-    rows = materialize(
-        file_rows.withColumns(
-            {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    files = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
-    rows_before = F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")
-    offsets = files.select("_file", (rows_before - F.col("_first") + 1).alias("_offset"))
-    return rows.join(materialize(offsets), "_file").select(
-        (F.col("_id") + F.col("_offset")).alias("position"), *file_rows.columns
-    )
