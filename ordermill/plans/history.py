@@ -9,17 +9,20 @@ from ordermill.rules import STANDARD, Rules
 from ordermill.schema import FEED_ORDER
 
 
+def status_messages(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each message that names an order and a status, once, whatever its other values are."""
+    named = normalize_orders(feed, rules).select("order_id", "status", *FEED_ORDER)
+    return named.dropna().distinct()
+
+
 def status_periods(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row for each run of messages in which an order keeps its status.
 
     A period is valid from its first message until the first of the next; the last one is open.
     """
-    messages = (
-        normalize_orders(feed, rules).select("order_id", "status", *FEED_ORDER).dropna().distinct()
-    )
     starts = (~F.col("status").eqNullSafe(F.col("previous_status"))).cast("long")
     numbered = (
-        slice_in_order(messages, ["order_id"], FEED_ORDER)
+        slice_in_order(status_messages(feed, rules), ["order_id"], FEED_ORDER)
         .scan(
             previous_status=nearest_before(F.col("status")),
             next_sent_at=nearest_after(F.col("sent_at")),
@@ -36,7 +39,7 @@ def status_periods(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def write_status_history(feed: DataFrame, path: str, rules: Rules = STANDARD) -> DataFrame:
-    """Replace the Parquet table at ``path`` with the status periods, and return the stored table."""
+    """Replace the Parquet table at ``path`` with the status periods, and return that table."""
     periods = status_periods(feed, rules)
     periods.write.parquet(path, mode="overwrite")
     return feed.sparkSession.read.schema(periods.schema).parquet(path)

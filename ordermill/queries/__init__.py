@@ -15,6 +15,7 @@ from ordermill.queries import (
     cleaning,
     daily_job,
     estimates,
+    exposure,
     maintenance,
     quality,
     steps,
@@ -23,13 +24,14 @@ from ordermill.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = cleaning, steps, daily_job, quality, exposure, maintenance, business, streams, estimates
+
 
 def catalog() -> dict[str, Query]:
     """All queries by name."""
-    modules = (cleaning, steps, daily_job, quality, maintenance, business, streams, estimates)
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -11,7 +11,7 @@ from ordermill.operators.dedup import top_per_key
 from ordermill.operators.graph import connected_components
 from ordermill.operators.scans import nearest_before, slice_in_order, sum_before
 from ordermill.operators.skew import with_group_values
-from ordermill.rules import UNKNOWN_COUNTRY
+from ordermill.rules import MAX_CUSTOMERS_PER_ORDER, UNKNOWN_COUNTRY
 from ordermill.scratch import materialize
 
 
@@ -121,7 +121,7 @@ def id_variants(orders: DataFrame) -> DataFrame:
     ).select("customer_id", "match_key", "main_customer_id", "order_count", "revenue")
 
 
-def linked_ids(valid: DataFrame, max_per_order: int = 3) -> DataFrame:
+def linked_ids(valid: DataFrame, max_per_order: int = MAX_CUSTOMERS_PER_ORDER) -> DataFrame:
     """Groups of customer ids that are tied together, directly or not, by sharing an order id.
 
     An order id with more than ``max_per_order`` customers is a placeholder and links nobody. One

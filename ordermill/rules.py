@@ -32,6 +32,9 @@ REVENUE_STATUSES = ("PAID", "SHIPPED")
 OPEN_STATUSES = ("PENDING",)
 LOST_STATUSES = ("CANCELLED", "RETURNED", "REFUNDED")
 
+# Merged accounts can share an order. An id with more customers than this is a placeholder.
+MAX_CUSTOMERS_PER_ORDER = 3
+
 
 @dataclass(frozen=True)
 class Rules:
