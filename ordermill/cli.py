@@ -12,8 +12,10 @@ from ordermill.errors import CheckError, InputError
 from ordermill.filesystem import require_apart
 from ordermill.operators.clean import clean_orders
 from ordermill.plans import gate, history, ledger, publish, quarantine, refresh, retry, store
+from ordermill.reports.comparisons import order_differences
 from ordermill.rules import RULE_SETS, Rules
 from ordermill.schema import EXPORT_SCHEMA, FEED_SCHEMA
+from ordermill.scratch import staged
 from ordermill.sources import csv_files, deliveries
 from ordermill.sources.archive import read_parquet
 from ordermill.sources.feed import watch_feed
@@ -58,7 +60,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         args.summary,
         rules=_rules(args),
         sequence_column=args.sequence_column,
-        multi_line=not args.split_files,
+        multi_line=not args.no_line_breaks,
         in_source_order=args.in_source_order,
     )
 
@@ -71,6 +73,21 @@ def _refresh_files(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Fail unless a written summary is the sum of the written clean orders."""
+    refresh.require_agreement(spark, args.clean, args.summary, _rules(args))
+
+
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Write a CSV report on the orders in which two clean tables differ, and fail if any do."""
+    require_apart(spark, args.old, args.new, args.report)
+    old, new = (csv_files.read_clean_orders(spark, path) for path in (args.old, args.new))
+    with staged(order_differences(old, new)) as differences:
+        csv_files.write_csv(differences, args.report)
+        if count := differences.count():
+            raise CheckError(f"{count} orders differ; {args.report} lists them")
+
+
 def _check_files(spark: SparkSession, args: Arguments) -> None:
     """Write a CSV report on the headers and record widths of delivered files."""
     require_apart(spark, args.folder, args.report)
@@ -144,7 +161,8 @@ def _load_files(spark: SparkSession, args: Arguments) -> None:
 def _gate(spark: SparkSession, args: Arguments) -> None:
     """Release the feed's good days and hold those with too many malformed messages."""
     require_apart(spark, args.feed, args.released, args.held)
-    verdicts = gate.gate_deliveries(_feed(spark, args), args.released, args.held, rules=_rules(args))
+    feed, rules = _feed(spark, args), _rules(args)
+    verdicts = gate.gate_deliveries(feed, args.released, args.held, rules=rules)
     if held := verdicts.where("NOT passed").count():
         log.warning("held %d days in %s", held, args.held)
 
@@ -198,16 +216,18 @@ def _parser() -> argparse.ArgumentParser:
                 "--sequence-column",
                 help="read the export as CSV in this column's order, not as Parquet with row_seq",
             )
-        if "clean" in paths:
-            command.add_argument("--in-source-order", action="store_true", help="sort the output")
         return command
 
     daily = add("refresh", _refresh, "input", "clean", "summary")
     daily.add_argument("--sequence-column", help="gives the source order; else the file order does")
     daily.add_argument(
-        "--split-files", action="store_true", help="for large files without line breaks in values"
+        "--no-line-breaks", action="store_true", help="faster, if no value holds a line break"
     )
-    add("refresh-files", _refresh_files, "folder", "clean", "summary", "set_aside")
+    from_files = add("refresh-files", _refresh_files, "folder", "clean", "summary", "set_aside")
+    for command in (daily, from_files):
+        command.add_argument("--in-source-order", action="store_true", help="sort the output")
+    add("reconcile", _reconcile, "clean", "summary")
+    add("compare", _compare, "old", "new", "report", cleans=False)
     add("check-files", _check_files, "folder", "report", cleans=False)
     add("quarantine", _quarantine, "export", "output")
     add("publish", _publish, "export", "output")

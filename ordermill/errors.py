@@ -16,7 +16,7 @@ class CheckError(Exception):
 
 @contextmanager
 def missing_input_reported(path: str) -> Iterator[str]:
-    """Turn Spark's complaint that ``path`` is absent or has no files into an :class:`InputError`."""
+    """Turn Spark's complaint that ``path`` is absent or empty into an :class:`InputError`."""
     try:
         yield path
     except AnalysisException as error:

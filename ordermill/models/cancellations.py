@@ -29,26 +29,35 @@ def settled_orders(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         normalize_orders(raw, rules), is_valid(rules, ignoring=("bad_status",)) & settled
     )
     return first_per_key(rows, ["order_id"], EXPORT_ORDER).select(
-        "order_id", "row_seq", "customer_id", "amount", F.col("status").isin(*LOST_STATUSES).alias("lost")
+        "order_id",
+        "row_seq",
+        "customer_id",
+        "amount",
+        F.col("status").isin(*LOST_STATUSES).alias("lost"),
     )
 
 
 def _rate_by_size(labelled: DataFrame) -> Column:
     # Amounts run from a cent to 10^15, so there are at most 114 bands of half a doubling.
     band = F.floor(F.log2("amount") * 2)
-    bands = labelled.groupBy(band.alias("band")).agg(F.count("_label"), F.count_if("_label"))
-    counts = bands.collect()
-    overall = (sum(lost for _, _, lost in counts) + 0.5) / (sum(n for _, n, _ in counts) + 1)
-    rate = F.lit(overall)
-    if not counts:
-        return rate
-    rates = [(lost + _BAND_PRIOR_ORDERS * overall) / (n + _BAND_PRIOR_ORDERS) for _, n, lost in counts]
-    lookup = F.map_from_arrays(F.lit([row.band for row in counts]).cast("array<bigint>"), F.lit(rates))
-    return F.coalesce(F.try_element_at(lookup, band), rate)
+    bands = (
+        labelled.groupBy(band.alias("band"))
+        .agg(F.count("_label").alias("orders"), F.count_if("_label").alias("lost"))
+        .collect()
+    )
+    overall = (sum(row.lost for row in bands) + 0.5) / (sum(row.orders for row in bands) + 1)
+    if not bands:
+        return F.lit(overall)
+    prior_losses = _BAND_PRIOR_ORDERS * overall
+    rates = F.map_from_arrays(
+        F.lit([row.band for row in bands]).cast("array<bigint>"),
+        F.lit([(row.lost + prior_losses) / (row.orders + _BAND_PRIOR_ORDERS) for row in bands]),
+    )
+    return F.coalesce(F.try_element_at(rates, band), F.lit(overall))
 
 
 def score_risk(orders: DataFrame, label: Column) -> DataFrame:
-    """Learn from the rows where the boolean ``label`` is not null, and add ``risk`` to the others."""
+    """Learn from the rows whose boolean ``label`` is not null, and add ``risk`` to the others."""
     labelled = orders.withColumn("_label", label)
     rated = labelled.withColumn("_rate", _rate_by_size(labelled))
     rate = F.col("_rate")
@@ -66,6 +75,7 @@ def score_risk(orders: DataFrame, label: Column) -> DataFrame:
 
 
 def risk_of_holdout(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The ``risk`` of each held-out order, learned from the others, beside whether it was ``lost``."""
+    """Each held-out order's ``risk``, learned from the others, beside whether it was ``lost``."""
     orders = materialize(settled_orders(raw, rules))
-    return score_risk(orders, F.when(~is_held_out(), F.col("lost"))).select("order_id", "lost", "risk")
+    scored = score_risk(orders, label=F.when(~is_held_out(), F.col("lost")))
+    return scored.select("order_id", "lost", "risk")

@@ -37,7 +37,7 @@ def _market_counts(label: Column) -> Column:
 
 
 def predict_markets(clues: DataFrame, label: Column) -> DataFrame:
-    """Learn from the rows where ``label`` is not null, and add ``predicted_market`` to the others."""
+    """Learn from the rows that have a ``label``, and add ``predicted_market`` to the others."""
     labelled = clues.withColumn("_label", label)
     counts = _market_counts(F.col("_label"))
     # A few date forms times the 57 powers of two that an amount can span: a bounded table.
@@ -53,7 +53,8 @@ def predict_markets(clues: DataFrame, label: Column) -> DataFrame:
     )
     scores = F.array(
         *(
-            (F.col("_own")[index] + _PRIOR_ORDERS * total / sum(totals)) * F.col("_likelihood")[index]
+            (F.col("_own")[index] + _PRIOR_ORDERS * total / sum(totals))
+            * F.col("_likelihood")[index]
             for index, total in enumerate(totals)
         )
     )
@@ -67,7 +68,7 @@ def predict_markets(clues: DataFrame, label: Column) -> DataFrame:
 
 
 def predict_with_holdout(orders: DataFrame) -> DataFrame:
-    """Predictions for the ``unknown`` orders and, to judge them by, for a ``holdout`` of the rest."""
+    """Predictions for the ``unknown`` orders and, as a measure, for a ``holdout`` of the rest."""
     actual = F.col("market")
     clues = materialize(market_clues(orders))
     return predict_markets(clues, label=F.when(~is_held_out(), actual)).select(

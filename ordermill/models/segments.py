@@ -20,7 +20,7 @@ _CELLS_PER_PARTITION = 200_000
 
 
 def customer_features(orders: DataFrame) -> DataFrame:
-    """The logarithms of each customer's order count, mean amount and days between first and last."""
+    """The logarithms of each customer's order count, mean amount and days from first to last."""
     span = F.datediff(F.max("order_date"), F.min("order_date"))
     return orders.groupBy("customer_id").agg(
         F.ln(F.count("*")).alias("log_orders"),
@@ -54,7 +54,7 @@ def _weighted_points(customers: DataFrame, point: Sequence[Column]) -> tuple[Dat
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     distances = F.array(
-        *(sum((value - at) * (value - at) for value, at in zip(point, centre)) for centre in centres)
+        *(sum((x - at) * (x - at) for x, at in zip(point, centre)) for centre in centres)
     )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
@@ -70,7 +70,8 @@ def _fit_centres(points: DataFrame, count: int, segments: int) -> list[list[floa
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )
     for seed in range(20):
-        model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=200, tol=1e-3).fit(training)
+        k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=200, tol=1e-3)
+        model = k_means.fit(training)
         if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means found no division into {segments} segments")

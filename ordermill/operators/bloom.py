@@ -30,7 +30,7 @@ def _word_bit(index: int) -> Column:
 
 
 def build_filter(rows: DataFrame, column: str, capacity: int) -> DataFrame:
-    """The filter of a column's values. More than ``capacity`` distinct values raise its error rate."""
+    """The filter of a column's values. Over ``capacity`` distinct values raise its error rate."""
     blocks = capacity // VALUES_PER_BLOCK + 1
     return (
         _with_hashes(rows.select(column), column, blocks)

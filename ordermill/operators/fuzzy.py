@@ -16,7 +16,7 @@ def _each(first: Column | int, last: Column | int) -> Column:
 
 
 def _with_pieces(rows: DataFrame, text: str, parts: int) -> DataFrame:
-    """Each piece of a text of ``_length`` code points, read from ``text`` at an offset ``_shift``."""
+    """Each piece of a text of ``_length`` code points, read from ``text`` moved by ``_shift``."""
     start = F.floor(F.col("_length") * F.col("_part") / parts)
     end = F.floor(F.col("_length") * (F.col("_part") + 1) / parts)
     piece = F.substr(F.col(text), start + F.col("_shift") + 1, end - start)

@@ -53,7 +53,7 @@ def marked(rows: DataFrame, change: str) -> DataFrame:
 def changes_for(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], policy: Policy
 ) -> DataFrame:
-    """The changes that merging ``incoming`` makes. Both tables have the same columns and unique keys.
+    """The changes that merging ``incoming`` makes. Both have the same columns and unique keys.
 
     A row that the policy leaves as it was gives no change, so merging it again does nothing.
     """

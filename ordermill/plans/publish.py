@@ -1,4 +1,4 @@
-"""Publish clean orders as a typed Parquet table divided by month, once they have passed an audit."""
+"""Publish clean orders as a typed Parquet table divided by month, once they pass an audit."""
 
 from functools import reduce
 from operator import or_

@@ -96,7 +96,7 @@ def replay_quarantine(store: OrderStore, raw: DataFrame, rules: Rules) -> DataFr
 
 
 def _contests(store: OrderStore, recovered: DataFrame) -> DataFrame:
-    """Each order's first recovered row, with the ``former_seq`` and the ``kept_seq`` of the order."""
+    """Each order's first recovered row, with the order's ``former_seq`` and ``kept_seq``."""
     challengers = first_per_key(recovered, ["order_id"], EXPORT_ORDER)
     stored = store.orders.read(matching=challengers).select(
         "order_id", "origin", F.col("row_seq").alias("former_seq")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.errors import CheckError
 from ordermill.filesystem import require_apart
 from ordermill.operators.clean import tally_orders
 from ordermill.operators.summarize import daily_totals, run_counts
@@ -147,3 +148,20 @@ def reconcile_outputs(spark: SparkSession, clean_path: str, summary_path: str) -
         .agg(F.count("*").alias("clean_rows"), F.sum("amount").alias("clean_amount"))
     )
     return csv_files.read_summary(spark, summary_path).join(written, "order_date", "full")
+
+
+def require_agreement(
+    spark: SparkSession, clean_path: str, summary_path: str, rules: Rules = STANDARD
+) -> None:
+    """Check the two outputs before they are used, as a run may have stopped between its writes.
+
+    Raises:
+        CheckError: On some date the summary isn't the sum of the clean orders.
+    """
+    # A total that is rounded last may be half a cent off for itself and for each of its orders.
+    half_cents = F.col("clean_rows") + 1 if rules.round_last else F.lit(0)
+    agrees = F.abs(F.col("total_revenue") - F.col("clean_amount")) * 200 <= half_cents
+    off = reconcile_outputs(spark, clean_path, summary_path).where(~agrees.eqNullSafe(True))
+    dates, earliest = off.agg(F.count("*"), F.min("order_date")).first()
+    if dates:
+        raise CheckError(f"the outputs disagree on {dates} dates, the first being {earliest}")

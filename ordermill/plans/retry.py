@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 def run_with_retries(
     job: Callable[[], Result], retries: int = RETRIES, delay_seconds: float = RETRY_DELAY_SECONDS
 ) -> Result:
-    """Return what ``job`` returns. Each failed attempt is logged; the last one's error is raised."""
+    """Return what ``job`` returns. Failed attempts are logged; the last one's error is raised."""
     for attempt in range(1, retries + 1):
         try:
             return job()

@@ -32,7 +32,7 @@ def reissued_orders(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def export_orders(spark: SparkSession, archive: str) -> DataFrame:
-    """The clean orders of the export, with their raw text. Spark prunes what a query leaves unused."""
+    """The export's clean orders with their raw text. Spark prunes what a query leaves unused."""
     return clean_orders(with_raw_text(raw_orders(spark, archive)))
 
 

@@ -68,7 +68,7 @@ def clean_orders_source_order(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, archive: str) -> DataFrame:
-    """The records of the delivered files as raw order rows. Unusable files are named and skipped."""
+    """The delivered files' records as raw order rows. Unusable files are named and skipped."""
     files = order_files(spark, archive)
     refresh.set_aside_unusable(files, scratch_path(spark, "set-aside"))
     return deliveries.read_records(files)

@@ -41,7 +41,8 @@ def replay_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """Accept dotted and compact dates, and return the orders that the quarantine gives back."""
     raw, stored = raw_orders(spark, archive), _store_of_export(spark, archive)
     quarantine.load_quarantine(stored, raw)
-    changed = quarantine.replay_quarantine(stored, raw, STANDARD.with_date_forms(*_ADDED_DATE_FORMS))
+    wider = STANDARD.with_date_forms(*_ADDED_DATE_FORMS)
+    changed = quarantine.replay_quarantine(stored, raw, wider)
     return plain(changed.select(*ORDER_COLUMNS, "row_seq", "change"))
 
 
@@ -61,7 +62,7 @@ def incremental_append(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def upsert_order_changes(spark: SparkSession, archive: str) -> DataFrame:
-    """Merge the feed's corrections and cancellations into the stored export, and return the table."""
+    """Merge the feed's corrections and cancellations into the stored export; return the table."""
     stored = _store_of_export(spark, archive)
     for batch in in_order(order_feed(spark, archive), "sent_at", _BATCHES):
         store.apply_order_changes(stored, batch)
@@ -91,7 +92,7 @@ def order_status_history(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def delivery_quality_gate(spark: SparkSession, archive: str) -> DataFrame:
-    """Release or hold each day of the feed by its share of malformed messages; return the verdicts."""
+    """Release or hold each day of the feed by its malformed share, and return the verdicts."""
     released, held = scratch_path(spark, "released"), scratch_path(spark, "held")
     return plain(gate.gate_deliveries(order_feed(spark, archive), released, held))
 

@@ -88,7 +88,8 @@ def migration_revenue_gap(spark: SparkSession, archive: str) -> DataFrame:
 def reissue_diff(spark: SparkSession, archive: str) -> DataFrame:
     """The orders that the corrected export would add, remove or change in its period."""
     corrected = clean_orders(reissued_orders(spark, archive))
-    return plain(comparisons.reissue_diff(export_orders(spark, archive), corrected, *REISSUE_PERIOD))
+    current = export_orders(spark, archive)
+    return plain(comparisons.reissue_diff(current, corrected, *REISSUE_PERIOD))
 
 
 def country_revenue_by_alias_table(spark: SparkSession, archive: str) -> DataFrame:

@@ -10,7 +10,8 @@ links AS (
 reachable AS (
     SELECT DISTINCT source, target FROM links
     UNION
-    SELECT reachable.source, links.target FROM reachable JOIN links ON links.source = reachable.target
+    SELECT reachable.source, links.target
+    FROM reachable JOIN links ON links.source = reachable.target
 )
 SELECT source AS customer_id, min(target) AS group_id, count(*) AS group_size
 FROM reachable

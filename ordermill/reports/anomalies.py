@@ -19,7 +19,7 @@ from ordermill.scratch import materialize
 
 
 def duplicate_conflicts(valid: DataFrame) -> DataFrame:
-    """The order ids whose valid rows disagree, so that the choice of survivor changes the output."""
+    """The order ids whose valid rows disagree, so that the choice of survivor matters."""
     versions = valid.groupBy(*ORDER_COLUMNS).agg(
         F.count("*").alias("rows"), F.min("row_seq").alias("first_seq")
     )
@@ -61,7 +61,9 @@ def suspect_date_swaps(raw: DataFrame) -> DataFrame:
     """
     text, day, swapped = F.col("text"), F.col("order_date"), F.col("swapped_date")
     ambiguous = (
-        matches(text, ".*[0-9]{4}") & (F.dayofmonth(day) <= 12) & (F.dayofmonth(day) != F.month(day))
+        matches(text, ".*[0-9]{4}")
+        & (F.dayofmonth(day) <= 12)
+        & (F.dayofmonth(day) != F.month(day))
     )
     dated = (
         raw.select("row_seq", stripped(day).alias("text"))

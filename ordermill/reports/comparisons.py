@@ -1,9 +1,10 @@
 """What would change: under other rules, or with a corrected export."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import names_where
@@ -18,19 +19,14 @@ _STRICT_SIDE = replace(STRICT, survivor="first")
 _SCRIPT_SIDE = ROUND_LAST
 
 
-def _side_by_side(**sides: DataFrame) -> DataFrame:
-    """Two tables of clean orders matched by id, each as a struct that is null where it is absent."""
+def _side_by_side(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Two clean tables matched by order id, each as a struct that is null where it is absent."""
     left, right = (
-        orders.select("order_id", F.struct("row_seq", *ORDER_DETAILS).alias(name))
-        for name, orders in sides.items()
+        orders.select("order_id", F.struct(*columns).alias(name)) for name, orders in sides.items()
     )
     return left.join(right, "order_id", "full")
 
 
-def _differing_columns(left: Column, right: Column) -> Column:
-    return names_where({name: left[name] != right[name] for name in ORDER_DETAILS})
-
-
 def migration_parity(raw: DataFrame) -> DataFrame:
     """Every order that the strict rules and the round-last script treat differently, and how."""
     strict, script = F.col("strict"), F.col("script")
@@ -40,8 +36,9 @@ def migration_parity(raw: DataFrame) -> DataFrame:
         .when(strict["row_seq"] != script["row_seq"], "other_row")
         .when(strict != script, "other_values")
     )
+    sides = {"strict": clean_orders(raw, _STRICT_SIDE), "script": clean_orders(raw, _SCRIPT_SIDE)}
     return (
-        _side_by_side(strict=clean_orders(raw, _STRICT_SIDE), script=clean_orders(raw, _SCRIPT_SIDE))
+        _side_by_side(["row_seq", *ORDER_DETAILS], **sides)
         .select(
             "order_id",
             difference.alias("difference"),
@@ -70,19 +67,14 @@ def migration_revenue_gap(raw: DataFrame) -> DataFrame:
     )
 
 
-def reissue_diff(
-    current: DataFrame, corrected: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
-    """The orders, dated in the period on either side, that a corrected export would alter."""
+def order_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The orders that were ``added``, ``removed`` or ``changed`` between two clean tables."""
     old, new, changed = F.col("old"), F.col("new"), F.col("changed_columns")
-    in_period = old["order_date"].between(first_day, last_day) | new["order_date"].between(
-        first_day, last_day
-    )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    differing = names_where({name: ~old[name].eqNullSafe(new[name]) for name in ORDER_DETAILS})
     return (
-        _side_by_side(old=current, new=corrected)
-        .where(in_period)
-        .withColumn("changed_columns", F.when(change == "changed", _differing_columns(old, new)))
+        _side_by_side(ORDER_DETAILS, old=before, new=after)
+        .withColumn("changed_columns", F.when(change == "changed", differing))
         .where(changed.isNull() | (changed != ""))
         .select(
             "order_id",
@@ -94,3 +86,13 @@ def reissue_diff(
             new["amount"].alias("new_amount"),
         )
     )
+
+
+def reissue_diff(
+    current: DataFrame, corrected: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """The orders, dated in the period on either side, that a corrected export would alter."""
+    period = first_day, last_day
+    return order_differences(current, corrected).where(
+        F.col("old_date").between(*period) | F.col("new_date").between(*period)
+    )

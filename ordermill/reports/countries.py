@@ -1,4 +1,4 @@
-"""Better countries: from a maintained alias table, by near misses, and from a customer's history."""
+"""Better countries: from a maintained alias table, by near misses, and from earlier orders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from ordermill.rules import UNKNOWN_COUNTRY
 
 
 def usable_aliases(aliases: DataFrame) -> DataFrame:
-    """A hand-kept table as ``alias`` and ``target``, without blanks, repeats and ambiguous entries."""
+    """A hand-kept table as ``alias`` and ``target``, without blanks, repeats and ambiguities."""
     return (
         aliases.select(
             F.lower(stripped(F.col("spelling"))).alias("alias"),

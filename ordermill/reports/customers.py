@@ -41,7 +41,9 @@ def top_customers(orders: DataFrame, places: int = 10) -> DataFrame:
     """The customers with the most revenue in each month, and their share of the month."""
     totals = (
         orders.withColumn("order_month", iso_month(F.col("order_date")))
-        .groupingSets([["order_month", "customer_id"], ["order_month"]], "order_month", "customer_id")
+        .groupingSets(
+            [["order_month", "customer_id"], ["order_month"]], "order_month", "customer_id"
+        )
         .agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
     )
     # The month's own total has no customer and ranks first, so it survives the cut with the best.
@@ -59,7 +61,7 @@ def top_customers(orders: DataFrame, places: int = 10) -> DataFrame:
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:
-    """Each customer's orders numbered in time, with the days since the last and the spend so far."""
+    """Each customer's orders numbered in time, with the gap before each and the spend so far."""
     history = orders.select("order_id", "customer_id", "order_date", "row_seq", "amount")
     return (
         slice_in_order(history, ["customer_id"], ["order_date", "row_seq"])
@@ -89,7 +91,9 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
         .agg(F.sum("amount").alias("revenue"))
         .withColumn("cohort", cohort)
-        .groupBy(iso_month(F.col("cohort")).alias("cohort_month"), months_later.alias("months_later"))
+        .groupBy(
+            iso_month(F.col("cohort")).alias("cohort_month"), months_later.alias("months_later")
+        )
         .agg(F.count("*").alias("customer_count"), F.sum("revenue").alias("revenue"))
         .withColumn("cohort_size", cohort_size)
         .select(

@@ -42,7 +42,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct customers per day, month, year and overall, from the daily sketches."""
     day = iso_date(F.col("order_date"))
     periods = {"day": day, "month": day.substr(1, 7), "year": day.substr(1, 4), ALL: F.lit(ALL)}
-    each_period = F.create_map(*(part for grain in periods for part in (F.lit(grain), periods[grain])))
+    each_period = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
     return (
         sketches.select(F.explode(each_period).alias("grain", "period"), "order_count", "sketch")
         .groupBy("grain", "period")
@@ -58,7 +58,7 @@ def active_customers_between(sketches: DataFrame, first_day: date, last_day: dat
 def amount_quantiles(
     orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimated percentiles of the amounts of each country, and of ``all``. Each is a real amount."""
+    """Estimated percentiles of each country's amounts and of ``all``. Each is a real amount."""
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(F.col("amount").cast("double"), fractions, _QUANTILE_ACCURACY)
     return (
@@ -117,7 +117,7 @@ def seen_order_filter(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def screen_orders(feed: DataFrame, bloom: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The feed's order ids with ``maybe_seen``. Only those where it is true need an exact lookup."""
+    """The feed's order ids with ``maybe_seen``. Only where it is true is a lookup needed."""
     order_ids = (
         valid_orders(feed, rules)
         .groupBy("order_id")

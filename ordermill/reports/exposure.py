@@ -107,7 +107,8 @@ def reversed_revenue(raw: DataFrame, feed: DataFrame, rules: Rules = STANDARD) -
     """
     lost = F.col("order_id").isNotNull() & F.col("status").isin(*LOST_STATUSES)
     effective = keep_where(normalize_orders(_history(raw, feed), rules), is_valid(rules) | lost)
-    counted = F.when(~lost & F.col("row_seq").isNotNull(), F.struct("row_seq", "order_date", "amount"))
+    in_export = F.col("row_seq").isNotNull()
+    counted = F.when(in_export & ~lost, F.struct("row_seq", "order_date", "amount"))
     orders = (
         effective.groupBy("order_id")
         .agg(

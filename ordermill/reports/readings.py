@@ -51,7 +51,9 @@ def date_readings(raw: DataFrame) -> DataFrame:
 def amount_readings(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each row's amount, exact and in cents, or whether it is ``missing`` or ``unreadable``."""
     text, unrounded = F.col("amount"), F.col("unrounded")
-    outcome = F.when(text.isNull(), "missing").when(unrounded.isNull(), "unreadable").otherwise("ok")
+    outcome = (
+        F.when(text.isNull(), "missing").when(unrounded.isNull(), "unreadable").otherwise("ok")
+    )
     return (
         strip_orders(raw, rules)
         .withColumn("unrounded", parse_amount(text))

@@ -19,7 +19,7 @@ ALL = "all"
 
 
 def revenue_cube(orders: DataFrame) -> DataFrame:
-    """Orders, customers and revenue by month, country and status, with every subtotal as ``all``."""
+    """Orders, customers and revenue by month, country and status, with subtotals as ``all``."""
     dimensions = ("order_month", "country", "status")
     # Totalling per customer first leaves fewer rows to be copied into the eight groupings.
     per_customer = (

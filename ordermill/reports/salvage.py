@@ -64,7 +64,9 @@ def _date_repairs(text: Column) -> list[Repair]:
         Repair("time_removed", True, _rewritten(text, rf"(\S+?){_TIME_OF_DAY}", "$1")),
         Repair("dots", True, _rewritten(text, r"(\d\d?)\.(\d\d?)\.(\d{4})", "$3-$2-$1")),
         Repair("no_separators", True, _rewritten(text, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")),
-        Repair("mixed_separators", True, _rewritten(text, r"(\d{4})\D(\d\d?)\D(\d\d?)", "$1-$2-$3")),
+        Repair(
+            "mixed_separators", True, _rewritten(text, r"(\d{4})\D(\d\d?)\D(\d\d?)", "$1-$2-$3")
+        ),
         Repair("month_name", True, _with_month_number(text)),
         Repair("century_added", False, _rewritten(text, r"(\d\d?/\d\d?)/(\d\d)", "$1/20$2")),
         Repair("day_month_swapped", False, swapped),
@@ -186,7 +188,8 @@ def propose_repairs(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
     return (
         normalize_orders(mended, rules)
-        .select("row_seq", "reason", is_valid(rules).alias("becomes_valid"), F.inline_outer("fixes"))
+        .withColumn("becomes_valid", is_valid(rules))
+        .select("row_seq", "reason", "becomes_valid", F.inline_outer("fixes"))
         .where(F.col("fix").isNotNull())
         .select("row_seq", "reason", "column_name", "raw_value", "fix.*", "becomes_valid")
     )

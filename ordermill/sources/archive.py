@@ -1,4 +1,4 @@
-"""Input kept as Parquet. An archive is a folder with one table, ``<name>.parquet``, of each kind."""
+"""Input kept as Parquet. An archive is a folder with a table ``<name>.parquet`` of each kind."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

@@ -115,7 +115,7 @@ def _with_iso_dates(rows: DataFrame) -> DataFrame:
 def write_clean_orders(orders: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Write the six columns of clean orders, replacing earlier output.
 
-    With ``order_by`` the files, read in name order, hold the rows in that order. It costs a shuffle.
+    With ``order_by``, which costs a shuffle, the files in name order hold the rows in that order.
     """
     ordered = orders.orderBy(*order_by) if order_by else orders
     write_csv(_with_iso_dates(project_orders(ordered)), path)
@@ -128,7 +128,8 @@ def write_summary(totals: DataFrame, path: str) -> None:
 
 def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_clean_orders` wrote, typed again."""
-    rows = _reader(spark).schema(RAW_FIELDS).csv(path)
+    with missing_input_reported(path):
+        rows = _reader(spark).schema(RAW_FIELDS).csv(path)
     return rows.withColumns(
         {"order_date": F.col("order_date").cast("date"), "amount": F.col("amount").cast(MONEY)}
     )
@@ -136,5 +137,6 @@ def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_summary` wrote, typed again."""
-    rows = _reader(spark).schema("order_date string, total_revenue string").csv(path)
+    with missing_input_reported(path):
+        rows = _reader(spark).schema("order_date string, total_revenue string").csv(path)
     return rows.select(F.col("order_date").cast("date"), F.col("total_revenue").cast(MONEY_TOTAL))

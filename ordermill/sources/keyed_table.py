@@ -78,7 +78,7 @@ class KeyedTable:
         return self._scan(added + removed)
 
     def differences(self, after: int) -> DataFrame:
-        """Each key whose row isn't what it was in version ``after``: structs ``old`` and ``new``."""
+        """Each key whose row changed since version ``after``, with structs ``old`` and ``new``."""
         row = F.struct(*self.schema.names)
         is_added = F.col(CHANGE) == ADDED
         moment = F.struct(VERSION, is_added)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: one folder, a checkpoint in it, and batches that may be repeated."""
+"""What all streaming jobs share: a folder with a checkpoint, and batches that may be repeated."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -58,7 +58,7 @@ class StreamJob(ABC):
         return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``1 minute``, or else stop when the input is used up."""
+        """Run a batch at an interval such as ``1 minute``, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _settings(self.spark, self.settings()):
             return (
@@ -97,4 +97,5 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(self.path) if Folder(self.spark, self.path).names() else reader.parquet()
+        paths = [self.path] if Folder(self.spark, self.path).names() else []
+        return reader.parquet(*paths)

@@ -94,7 +94,9 @@ def deliveries(files, seed):
     texts = {
         "empty.csv": "",
         "only a header.csv": HEADER,
-        "_blank+lines%20.csv": f"\ufeff\r\n\r\n{HEADER}\r\n\r\n1,C-1\r\n{HEADER}\r\n,,,,,,,\r\n\r\n",
+        "_blank+lines%20.csv": (
+            f"\ufeff\r\n\r\n{HEADER}\r\n\r\n1,C-1\r\n{HEADER}\r\n,,,,,,,\r\n\r\n"
+        ),
         "../twice é.csv": f"{HEADER},amount\n2,C-1,US,2025-01-01,5,PAID,6\n",
     }
     for number in range(files):

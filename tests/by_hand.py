@@ -22,7 +22,9 @@ def day(value, dotted=False):
     for separator, names in layouts:
         parts = (text(value) or "").split(separator)
         fields = dict(zip(names, parts))
-        if len(parts) == 3 and _digits(fields["y"], 4) and all(_digits(fields[n], 1, 2) for n in "md"):
+        if len(parts) != 3:
+            continue
+        if _digits(fields["y"], 4) and all(_digits(fields[name], 1, 2) for name in "md"):
             try:
                 return date(*(int(fields[name]) for name in "ymd"))
             except ValueError:
@@ -83,4 +85,4 @@ def six(row):
 
 def revenue_by_day(orders):
     days = {row["order_date"] for row in orders}
-    return {each: sum(row["amount"] for row in orders if row["order_date"] == each) for each in days}
+    return {on: sum(row["amount"] for row in orders if row["order_date"] == on) for on in days}

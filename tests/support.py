@@ -46,7 +46,8 @@ def numbered(rows):
 
 def csv_text(rows, columns=ORDER_COLUMNS, **dialect):
     text = io.StringIO()
-    writer = csv.DictWriter(text, columns, extrasaction="ignore", **{"lineterminator": "\n", **dialect})
+    dialect.setdefault("lineterminator", "\n")
+    writer = csv.DictWriter(text, columns, extrasaction="ignore", **dialect)
     writer.writeheader()
     writer.writerows(rows)
     return text.getvalue()
@@ -93,7 +94,8 @@ class Tables:
         self._folders = (folder / str(number) for number in count())
 
     def of(self, rows, schema):
-        return self.spark.read.schema(schema).parquet(write_parquet(next(self._folders), rows, schema))
+        path = write_parquet(next(self._folders), rows, schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def export(self, rows):
         return self.of(numbered(rows), EXPORT_SCHEMA)

@@ -28,7 +28,8 @@ def run(spark, tmp_path):
 
 
 def test_the_daily_job_reports_success_and_its_counts(run, tmp_path, caplog):
-    write_text(tmp_path / "in.csv", csv_text([order("1"), order("2", order_date="4.3.2025"), order("")]))
+    rows = [order("1"), order("2", order_date="4.3.2025"), order("")]
+    write_text(tmp_path / "in.csv", csv_text(rows))
     assert run("refresh @in.csv @clean @summary --date-form d.M.yyyy --in-source-order") == 0
     assert "read 3 rows, wrote 2 clean rows and 1 summary days" in caplog.text
     assert read_csv_folder(tmp_path / "summary") == [
@@ -43,6 +44,38 @@ def test_a_failure_is_retried_named_and_exits_with_one(run, tmp_path, caplog):
     assert not (tmp_path / "clean").exists()
 
 
+def test_outputs_of_two_different_runs_do_not_reconcile(run, tmp_path, caplog):
+    rows = [order(str(number), amount="1.004") for number in range(3)]
+    write_text(tmp_path / "in.csv", csv_text(rows))
+    write_text(tmp_path / "more.csv", csv_text([*rows, order("3", order_date="2025-01-01")]))
+    assert run("refresh @in.csv @clean @summary --rules round-last") == 0
+    assert run("reconcile @clean @summary --rules round-last") == 0
+    assert run("reconcile @clean @summary") == 1
+
+    assert run("refresh @more.csv @clean @other --no-line-breaks") == 0
+    assert run("reconcile @clean @other") == 0
+    assert run("reconcile @clean @summary --rules round-last") == 1
+    assert "disagree on 1 dates, the first being 2025-01-01" in caplog.text
+    assert run("reconcile @clean @absent") == 1
+    assert "no input found" in caplog.text
+
+
+def test_clean_tables_are_compared_by_value(run, tmp_path):
+    same = [order("1", country="USA", amount="10.0"), order("2", country="USA", amount="1e1")]
+    write_text(tmp_path / "same.csv", csv_text(same[::-1], lineterminator="\r\n"))
+    write_text(tmp_path / "other.csv", csv_text([{**same[0], "country": ""}, order("3")]))
+    write_text(tmp_path / "in.csv", csv_text([order("1"), order("2")]))
+    assert run("refresh @in.csv @clean @summary") == 0
+    assert run("compare @same.csv @clean @report") == 0
+    assert run("compare @other.csv @clean @report") == 1
+    report = read_csv_folder(tmp_path / "report")
+    assert sorted((row["order_id"], row["change"], row["changed_columns"]) for row in report) == [
+        ("1", "changed", "country"),
+        ("2", "added", ""),
+        ("3", "removed", ""),
+    ]
+
+
 def test_parquet_input_must_have_its_columns(run, tmp_path, caplog):
     write_parquet(tmp_path / "export", [("1",)], "order_id string")
     assert run("publish @export @published") == 1

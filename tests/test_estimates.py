@@ -86,7 +86,8 @@ def test_quantiles_are_real_amounts_close_in_rank(spark, archive, orders, as_on_
 def test_quantiles_stay_close_when_many_summaries_are_merged(spark):
     size = 600_000
     orders = spark.range(size, numPartitions=60).selectExpr("'USA' AS country", "id AS amount")
-    assert_close_in_rank(amount_quantiles(orders).collect(), dict.fromkeys(["USA", "all"], range(size)))
+    amounts = dict.fromkeys(["USA", "all"], range(size))
+    assert_close_in_rank(amount_quantiles(orders).collect(), amounts)
 
 
 def assert_hot_keys(found, counts_by_column, rows):
@@ -108,9 +109,15 @@ def test_hot_keys_are_all_found(spark, archive, raw):
 
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_holds(spark):
-    ids = "CASE WHEN id % 500 = 7 THEN 'even' WHEN id >= 998000 THEN 'last' WHEN id % 1100 = 1 THEN 'low'"
-    raw = spark.range(1_000_000, numPartitions=12).selectExpr(f"{ids} ELSE string(id) END AS order_id")
-    counts = Counter(by_key(raw.groupBy("order_id").count().where("count > 1"), "order_id", "count"))
+    ids = """CASE
+        WHEN id % 500 = 7 THEN 'even'
+        WHEN id >= 998000 THEN 'last'
+        WHEN id % 1100 = 1 THEN 'low'
+        ELSE string(id)
+    END"""
+    raw = spark.range(1_000_000, numPartitions=12).selectExpr(f"{ids} AS order_id")
+    repeated = raw.groupBy("order_id").count().where("count > 1")
+    counts = Counter(by_key(repeated, "order_id", "count"))
     found = hot_keys(raw, ["order_id"]).collect()
     assert_hot_keys(found, {"order_id": counts}, 1_000_000)
     assert {row.key_value for row in found} == {"even", "last"}
@@ -131,7 +138,8 @@ def test_without_past_orders_nothing_is_seen(spark, tmp_path):
     archive = write_archive(
         tmp_path, raw_orders=[{"row_seq": 1, **order(None)}], order_feed=awkward.feed(30, seed=1)
     )
-    assert {row.maybe_seen for row in queries.approx_seen_orders(spark, archive).collect()} == {False}
+    answers = queries.approx_seen_orders(spark, archive).collect()
+    assert {row.maybe_seen for row in answers} == {False}
 
 
 def test_a_single_order_is_all_of_its_quantiles(tables):

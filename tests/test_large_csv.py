@@ -59,7 +59,8 @@ def test_one_file_is_read_by_many_tasks_without_changing_a_value(spark, tmp_path
 
 def test_large_and_small_files_share_one_source_order(spark, tmp_path):
     rows = awkward.export(330, seed=2)
-    for name, part in {"a": rows[:10], "b": rows[10:170], "c": rows[170:180], "d": rows[180:]}.items():
+    parts = {"a": rows[:10], "b": rows[10:170], "c": rows[170:180], "d": rows[180:]}
+    for name, part in parts.items():
         write_text(tmp_path / f"{name}.csv", csv_text(part))
     raw = read_export(spark, str(tmp_path), split_above=4000)
 

@@ -63,7 +63,7 @@ def test_a_market_without_history_is_forecast_as_zero(tables):
 
 
 def spread_left_by_segments(customers):
-    """Check that the segments are a k-means division, and return the share of spread left in them."""
+    """Check that the segments are a k-means division, and return the share of spread left."""
     features = np.array([[row[name] for name in FEATURES] for row in customers])
     spread = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
     points = (features - features.mean(axis=0)) / spread
@@ -96,7 +96,8 @@ def test_segments_are_compact_and_reproducible(tables, rows):
 
 @pytest.mark.parametrize("distinct_amounts", [5, 6])
 def test_few_distinct_customers_still_fill_all_segments(tables, distinct_amounts):
-    amounts = ["10"] * 500 + ["10.01", "10.02", "10.03", "99999999999", "20"][: distinct_amounts - 1]
+    others = ["10.01", "10.02", "10.03", "99999999999", "20"]
+    amounts = ["10"] * 500 + others[: distinct_amounts - 1]
     raw = tables.export(
         order(str(number), customer_id=f"C-{number}", amount=amount)
         for number, amount in enumerate(amounts)
@@ -106,7 +107,8 @@ def test_few_distinct_customers_still_fill_all_segments(tables, distinct_amounts
 
 def test_identical_customers_share_a_segment(tables):
     raw = tables.export(order(name, customer_id=name) for name in "abc")
-    assert set(by_key(segment_customers(clean_orders(raw)), "customer_id", "segment").values()) == {0}
+    segments = by_key(segment_customers(clean_orders(raw)), "customer_id", "segment")
+    assert set(segments.values()) == {0}
 
 
 def predictions(tables, rows):
@@ -115,7 +117,9 @@ def predictions(tables, rows):
 
 def test_markets_are_predicted_for_the_right_orders(tables, rows):
     expected = [
-        (order_id, "unknown", None) if row["country"] == "UNKNOWN" else (order_id, "holdout", market_of(row))
+        (order_id, "unknown", None)
+        if row["country"] == "UNKNOWN"
+        else (order_id, "holdout", market_of(row))
         for order_id, row in sorted(by_hand.clean(rows, "row_seq").items())
         if row["country"] == "UNKNOWN" or row["row_seq"] % 5 == 0
     ]
@@ -161,7 +165,8 @@ def test_risks_are_given_for_the_right_orders(tables, rows):
 
 def test_risks_rank_losses_and_are_calibrated(tables, sample):
     found = risk_of_holdout(tables.export(sample)).collect()
-    lost, kept = (np.array([row.risk for row in found if row.lost == flag]) for flag in (True, False))
+    lost = np.array([row.risk for row in found if row.lost])
+    kept = np.array([row.risk for row in found if not row.lost])
     area_under_curve = (lost[:, None] > kept).mean() + (lost[:, None] == kept).mean() / 2
     assert len(lost) >= 200 and area_under_curve >= 0.65
     assert np.mean([row.risk for row in found]) == pytest.approx(len(lost) / len(found), abs=0.02)
@@ -180,4 +185,5 @@ def test_held_out_statuses_do_not_leak_into_risks(tables, sample):
 
 
 def test_a_risk_is_given_without_anything_to_learn_from(tables):
-    assert rows_of(risk_of_holdout(tables.export([{**order(), "row_seq": 5}]))) == [("1", False, 0.5)]
+    only_held_out = tables.export([{**order(), "row_seq": 5}])
+    assert rows_of(risk_of_holdout(only_held_out)) == [("1", False, 0.5)]

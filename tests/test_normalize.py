@@ -170,7 +170,8 @@ def test_white_space_is_the_29_known_characters(tables):
 
 def test_shapes_and_match_keys(tables):
     texts = tables.of([("7 Mar 2025",), ("c-0042",), ("A00-0é",), ("--",)], "text string")
-    derived = texts.select("text", F.array(shape(F.col("text")), match_key(F.col("text"))).alias("v"))
+    both = F.array(shape(F.col("text")), match_key(F.col("text")))
+    derived = texts.select("text", both.alias("v"))
     assert by_key(derived, "text", "v") == {
         "7 Mar 2025": ["9 A 9999", "7MAR2025"],
         "c-0042": ["A-9999", "C42"],

@@ -134,7 +134,11 @@ def test_the_edit_join_finds_all_near_pairs(tables, max_edits):
         {"".join(rng.choices("ab😀", k=rng.randrange(1, 9))) for _ in range(120)} for _ in range(2)
     )
     pairs = join_within_edits(
-        tables.of(zip(left), "one string"), "one", tables.of(zip(right), "other string"), "other", max_edits
+        tables.of(zip(left), "one string"),
+        "one",
+        tables.of(zip(right), "other string"),
+        "other",
+        max_edits,
     )
     expected = [(one, other, edit_distance(one, other)) for one in left for other in right]
     assert rows_of(pairs) == in_any_order(pair for pair in expected if pair[2] <= max_edits)

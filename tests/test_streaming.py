@@ -88,7 +88,8 @@ def test_each_new_order_is_appended_once_and_never_changed(spark, tables, folder
 def test_a_late_earlier_message_moves_its_order_to_another_day(spark, folder, send):
     job = DailyRevenueStream(spark, folder)
     send(job, [message(5, 5, "1", order_date="2025-04-02"), message(6, 6, "2")])
-    assert by_key(job.result(), "order_date", "order_count") == {date(2025, 4, 2): 1, date(2025, 3, 4): 1}
+    counts = by_key(job.result(), "order_date", "order_count")
+    assert counts == {date(2025, 4, 2): 1, date(2025, 3, 4): 1}
     send(job, [message(4, 5, "1", amount="3"), message(7, 7, "2", amount="99")], stop=True)
     assert rows_of(job.result()) == [(date(2025, 3, 4), 2, 13)]
 
