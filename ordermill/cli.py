@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from ordermill.filesystem import require_apart
 from ordermill.operators.clean import clean_orders
 from ordermill.plans import gate, history, ledger, publish, quarantine, refresh, retry, store
 from ordermill.reports.comparisons import order_differences
-from ordermill.rules import RULE_SETS, Rules
+from ordermill.rules import RULE_SETS, Rules, rules_from_json
 from ordermill.schema import EXPORT_SCHEMA, FEED_SCHEMA
 from ordermill.scratch import staged
 from ordermill.sources import csv_files, deliveries
@@ -37,8 +38,17 @@ _STREAMS = {
 }
 
 
+def _rule_set(name_or_file: str) -> Rules:
+    if name_or_file in RULE_SETS:
+        return RULE_SETS[name_or_file]
+    try:
+        return rules_from_json(Path(name_or_file).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _rules(args: Arguments) -> Rules:
-    return RULE_SETS[args.rules].with_date_forms(*args.date_form)
+    return args.rules.with_date_forms(*args.date_form)
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -207,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             command.add_argument(path)
         if cleans:
-            command.add_argument("--rules", choices=RULE_SETS, default="standard")
+            choices = f"{', '.join(RULE_SETS)}, or a JSON file of rules"
+            command.add_argument("--rules", type=_rule_set, default="standard", help=choices)
             command.add_argument(
                 "--date-form", action="append", default=[], help="a further form, such as d.M.yyyy"
             )

@@ -9,6 +9,7 @@ from ordermill.schema import EXACT_AMOUNT, MONEY, MONEY_TOTAL
 _EXPONENT = "(?:[eE][+-]?[0-9]{1,3})?"
 _NUMBER = rf"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++){_EXPONENT}"
 _ZERO = rf"[+-]?[0.]++{_EXPONENT}"
+_ORDINARY = r"[0-9]{1,15}+(?:\.[0-9]{0,18}+)?+"
 
 
 def without_commas(text: Column) -> Column:
@@ -31,6 +32,15 @@ def to_cents(amount: Column) -> Column:
     return amount.cast(MONEY)
 
 
+def parse_cents(text: Column) -> Column:
+    """:func:`parse_amount` rounded to cents.
+
+    An ordinary number is exact within 18 decimals, so it can skip that slow step.
+    """
+    ordinary = F.when(matches(text, _ORDINARY), text.try_cast(MONEY))
+    return F.coalesce(ordinary, to_cents(parse_amount(text)))
+
+
 def sum_then_round(amount: Column) -> Column:
     """Aggregate: the exact sum of positive unrounded amounts, rounded once to cents.
 

@@ -16,31 +16,43 @@ from ordermill.rules import DATE_FORMS
 _FIELD_PATTERNS = {
     "yyyy": "(?!0000)[0-9]{4}",
     "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
+    "M": "[0-9][0-9]?",
     "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
+    "d": "[0-9][0-9]?",
 }
 _FIELD = re.compile("(yyyy|MM|M|dd|d)")
 
 
-def _pattern_and_iso_template(form: str) -> tuple[str, str]:
-    pieces = _FIELD.split(form)
-    fields = [name[0] for name in pieces[1::2]]
-    if sorted(fields) != ["M", "d", "y"]:
-        raise ValueError(f"date form {form!r} needs one each of yyyy, MM or M, and dd or d")
-    pattern = "".join(
-        f"({_FIELD_PATTERNS[piece]})" if index % 2 else re.escape(piece)
+def _pattern(pieces: Sequence[str], field: str = "{}") -> str:
+    """The regular expression for a form's pieces, which are literal text and fields in turn."""
+    return "".join(
+        field.format(_FIELD_PATTERNS[piece]) if index % 2 else re.escape(piece)
         for index, piece in enumerate(pieces)
     )
-    return pattern, "-".join(f"${fields.index(name) + 1}" for name in "yMd")
+
+
+def _field_values(text: Column, pieces: Sequence[str]) -> list[Column]:
+    """The three fields of text that matches a form. Cutting at a separator is the cheap way."""
+    for mark in "-/.":
+        if pieces[::2] == ["", mark, mark, ""]:
+            middle = F.substring_index(F.substring_index(text, mark, 2), mark, -1)
+            return [F.substring_index(text, mark, 1), middle, F.substring_index(text, mark, -1)]
+    pattern = rf"\A{_pattern(pieces, '({})')}\z"
+    return [F.regexp_extract(text, pattern, group) for group in (1, 2, 3)]
 
 
 def date_in_form(text: Column, form: str) -> Column:
     """The day that ``text`` names in this one form, or null if it doesn't or no such day exists."""
-    pattern, template = _pattern_and_iso_template(form)
-    already_iso = form.replace("MM", "M").replace("dd", "d") == "yyyy-M-d"
-    iso_text = text if already_iso else F.regexp_replace(text, rf"\A{pattern}\z", template)
-    return F.when(matches(text, pattern), iso_text.try_cast("date"))
+    pieces = _FIELD.split(form)
+    fields = [name[0] for name in pieces[1::2]]
+    if sorted(fields) != ["M", "d", "y"]:
+        raise ValueError(f"date form {form!r} needs one each of yyyy, MM or M, and dd or d")
+    if fields == ["y", "M", "d"] and pieces[::2] == ["", "-", "-", ""]:
+        iso_text = text
+    else:
+        values = dict(zip(fields, _field_values(text, pieces)))
+        iso_text = F.concat_ws("-", values["y"], values["M"], values["d"])
+    return F.when(matches(text, _pattern(pieces)), iso_text.try_cast("date"))
 
 
 def parse_date(text: Column, forms: Sequence[str] = DATE_FORMS) -> Column:

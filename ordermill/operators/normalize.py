@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import parse_amount, to_cents, without_commas
+from ordermill.functions.amounts import parse_amount, parse_cents, to_cents, without_commas
 from ordermill.functions.cache import built_once
 from ordermill.functions.countries import canonical_country
 from ordermill.functions.dates import parse_date
@@ -25,14 +25,16 @@ def _stripped_columns(rules: Rules) -> dict[str, Column]:
 
 @built_once
 def _parsed_columns(rules: Rules) -> dict[str, Column]:
-    exact_amount = parse_amount(F.col("amount"))
-    return {
+    columns = {
         "country": canonical_country(F.col("country"), rules.country_aliases),
         "order_date": parse_date(F.col("order_date"), rules.date_forms),
-        "amount": to_cents(exact_amount),
+        "amount": parse_cents(F.col("amount")),
         "status": F.upper("status"),
-        **({UNROUNDED: exact_amount} if rules.round_last else {}),
     }
+    if rules.round_last:
+        exact_amount = parse_amount(F.col("amount"))
+        columns.update({"amount": to_cents(exact_amount), UNROUNDED: exact_amount})
+    return columns
 
 
 def strip_orders(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -6,7 +6,7 @@ from ordermill.plans import refresh
 from ordermill.queries.common import export_orders, order_files, plain, raw_orders, reissued_orders
 from ordermill.rules import ROUND_LAST, STRICT
 from ordermill.schema import EXPORT_ORDER
-from ordermill.scratch import scratch_path
+from ordermill.scratch import scratch_folder, scratch_path
 from ordermill.sources import csv_files, deliveries
 from ordermill.sources.lines import with_positions
 from ordermill.sources.replay import restore_deliveries
@@ -18,9 +18,9 @@ def _output_folders(spark: SparkSession) -> tuple[str, str]:
 
 def _refresh_from_csv(export: DataFrame, folders: tuple[str, str], **options) -> None:
     spark = export.sparkSession
-    csv_path = scratch_path(spark, "export")
-    csv_files.write_csv(export, csv_path)
-    refresh.full_refresh(spark, csv_path, *folders, sequence_column="row_seq", **options)
+    with scratch_folder(spark, "export") as csv_path:
+        csv_files.write_csv(export, csv_path)
+        refresh.full_refresh(spark, csv_path, *folders, sequence_column="row_seq", **options)
 
 
 def full_refresh(spark: SparkSession, archive: str) -> DataFrame:
@@ -54,17 +54,18 @@ def refresh_rerun_replaces(spark: SparkSession, archive: str) -> DataFrame:
 
 def full_refresh_from_files(spark: SparkSession, archive: str) -> DataFrame:
     """Run the daily job on a folder of the delivered files, and return the orders that it wrote."""
-    inbox, folders = scratch_path(spark, "deliveries"), _output_folders(spark)
-    restore_deliveries(order_files(spark, archive), inbox)
-    refresh.full_refresh_from_files(spark, inbox, *folders, scratch_path(spark, "set-aside"))
+    folders = _output_folders(spark)
+    with scratch_folder(spark, "deliveries") as inbox:
+        restore_deliveries(order_files(spark, archive), inbox)
+        refresh.full_refresh_from_files(spark, inbox, *folders, scratch_path(spark, "set-aside"))
     return plain(csv_files.read_clean_orders(spark, folders[0]))
 
 
 def clean_orders_source_order(spark: SparkSession, archive: str) -> DataFrame:
     """Export the clean orders in source order, and return each with its line's position."""
-    path = scratch_path(spark, "clean")
-    csv_files.write_clean_orders(export_orders(spark, archive), path, order_by=EXPORT_ORDER)
-    return plain(with_positions(csv_files.read_clean_orders(spark, path)))
+    with scratch_folder(spark, "clean") as path:
+        csv_files.write_clean_orders(export_orders(spark, archive), path, order_by=EXPORT_ORDER)
+        return plain(with_positions(csv_files.read_clean_orders(spark, path)))
 
 
 def csv_scan(spark: SparkSession, archive: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.store import load_export
 from ordermill.queries.common import order_feed, order_files, plain, raw_orders
-from ordermill.scratch import scratch_path
+from ordermill.scratch import scratch_folder, scratch_path
 from ordermill.sources.deliveries import watch_folder
 from ordermill.sources.feed import watch_feed
 from ordermill.sources.replay import in_any_order, restore_deliveries
@@ -30,10 +30,10 @@ _BATCHES = 3
 
 
 def _replay_feed(job: StreamJob, feed: DataFrame) -> DataFrame:
-    inbox = scratch_path(job.spark, "inbox")
-    for batch in in_any_order(feed, "message_id", _BATCHES):
-        batch.write.parquet(inbox, mode="append")
-        job.catch_up(watch_feed(job.spark, inbox))
+    with scratch_folder(job.spark, "inbox") as inbox:
+        for batch in in_any_order(feed, "message_id", _BATCHES):
+            batch.write.parquet(inbox, mode="append")
+            job.catch_up(watch_feed(job.spark, inbox))
     return plain(job.result())
 
 
@@ -81,8 +81,8 @@ def stream_dedup_horizon(spark: SparkSession, archive: str) -> DataFrame:
 def stream_csv_folder(spark: SparkSession, archive: str) -> DataFrame:
     """Let the delivered files land in a watched folder, and return the daily summary."""
     job = DeliveryFolderStream(spark, scratch_path(spark, "stream"))
-    inbox = scratch_path(spark, "inbox")
-    for batch in in_any_order(order_files(spark, archive), "file_name", _BATCHES):
-        restore_deliveries(batch, inbox)
-        job.catch_up(watch_folder(spark, inbox))
+    with scratch_folder(spark, "inbox") as inbox:
+        for batch in in_any_order(order_files(spark, archive), "file_name", _BATCHES):
+            restore_deliveries(batch, inbox)
+            job.catch_up(watch_folder(spark, inbox))
     return plain(job.result())

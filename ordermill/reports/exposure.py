@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import parse_amount, to_cents
+from ordermill.functions.amounts import parse_cents
 from ordermill.functions.text import matches, stripped
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.normalize import normalize_orders
@@ -88,7 +88,7 @@ def decimal_comma_amounts(orders: DataFrame) -> DataFrame:
     """
     text = stripped(F.col("raw_amount"))
     has_decimal_comma = matches(text, r"\+?(?:[0-9]++|[0-9]{1,3}\.[0-9]{3}),[0-9]{1,2}")
-    meant = to_cents(parse_amount(F.translate(text, ",.", ".")))
+    meant = parse_cents(F.translate(text, ",.", "."))
     return orders.where(has_decimal_comma).select(
         "order_id",
         "order_date",

@@ -1,7 +1,8 @@
 """The business rules that decide what a raw order row means and whether it counts."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from decimal import Decimal
 from typing import Literal
 
@@ -67,6 +68,11 @@ class Rules:
             raise ValueError(f"survivor must be 'first' or 'any', not {self.survivor!r}")
         if not self.date_forms:
             raise ValueError("at least one date form is needed")
+        # In any other case they would never match, and nothing would show it.
+        if any(spelling != spelling.lower() for spelling in self.country_aliases):
+            raise ValueError("country spellings must be in lower case")
+        if any(status != status.upper() for status in self.allowed_statuses):
+            raise ValueError("allowed statuses must be in upper case")
 
     def with_date_forms(self, *forms: str) -> "Rules":
         """Accept further date forms. They are tried last, so no readable date changes."""
@@ -86,3 +92,18 @@ STRICT = Rules(
 ROUND_LAST = Rules(round_last=True)
 
 RULE_SETS = {"standard": STANDARD, "strict": STRICT, "round-last": ROUND_LAST}
+
+
+def rules_from_json(text: str) -> Rules:
+    """Rules from a JSON object of the fields to change, and optionally the ``base`` rule set."""
+    changes = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+    base = changes.pop("base", "standard")
+    if base not in RULE_SETS:
+        raise ValueError(f"base must be one of {', '.join(RULE_SETS)}, not {base!r}")
+    if unknown := changes.keys() - {rule.name for rule in fields(Rules)}:
+        raise ValueError(f"unknown rules: {', '.join(sorted(unknown))}")
+    for name, value in changes.items():
+        changes[name] = tuple(value) if isinstance(value, list) else value
+        if not isinstance(changes[name], type(getattr(STANDARD, name))):
+            raise ValueError(f"{name} can't be {value!r}")
+    return replace(RULE_SETS[base], **changes)

@@ -39,6 +39,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[key]}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """The path of a new, empty folder that is removed when the block ends."""
+    folder = OwnFolder(spark, scratch_path(spark, label))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     # Dictionaries of ids overflow anyway, and cost a quarter of the writing time.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
@@ -53,8 +63,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed when the block ends."""
-    folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "staged"))
-    try:
-        yield _write_and_read(rows, f"{folder.path}/rows")
-    finally:
-        folder.remove()
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        yield _write_and_read(rows, f"{folder}/rows")

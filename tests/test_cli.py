@@ -37,6 +37,15 @@ def test_the_daily_job_reports_success_and_its_counts(run, tmp_path, caplog):
     ]
 
 
+def test_rules_may_come_from_a_file(run, tmp_path):
+    write_text(tmp_path / "in.csv", csv_text([order("1", country="De"), order("2", amount="1")]))
+    write_text(tmp_path / "rules.json", '{"amount_above": 1, "country_aliases": {"de": "GERMANY"}}')
+    assert run("refresh @in.csv @clean @summary --rules @rules.json") == 0
+    assert [row["country"] for row in read_csv_folder(tmp_path / "clean")] == ["GERMANY"]
+    with pytest.raises(SystemExit):
+        run("refresh @in.csv @clean @summary --rules lax")
+
+
 def test_a_failure_is_retried_named_and_exits_with_one(run, tmp_path, caplog):
     write_text(tmp_path / "in.csv", csv_text([order()], ORDER_COLUMNS[:-1]))
     assert run("--retries 2 --retry-delay 0 refresh @in.csv @clean @summary") == 1

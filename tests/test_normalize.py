@@ -10,7 +10,7 @@ from ordermill import ROUND_LAST, STANDARD, STRICT, Rules, normalize_orders, val
 from ordermill.functions.amounts import sum_then_round
 from ordermill.functions.dates import parse_date
 from ordermill.functions.text import match_key, shape, stripped
-from ordermill.rules import WHITESPACE
+from ordermill.rules import WHITESPACE, rules_from_json
 from ordermill.schema import ORDER_COLUMNS
 from tests import by_hand
 from tests.support import by_key, numbered, order, settings
@@ -49,6 +49,10 @@ EDGE_CASES = [
     ("amount", "0.005", Decimal("0.01")),
     ("amount", "0.0049999999999999999999", Decimal("0.01")),
     ("amount", "999999999999999.995", Decimal("1e15")),
+    ("amount", "0.004999999999999999", DROPPED),
+    ("amount", "0.0049999999999999995", Decimal("0.01")),
+    ("amount", "0000000000000000007.", Decimal("7")),
+    ("amount", "1000000000000000", DROPPED),
     ("amount", "0.004", DROPPED),
     ("amount", "-3", DROPPED),
     *(("amount", text, DROPPED) for text in ("NaN", "Infinity", "1e15", "12d", "1_000", "$5", "５")),
@@ -123,6 +127,35 @@ def test_rules_that_differ_only_in_aliases_are_told_apart(tables):
         assert normalize_orders(raw, rules).first().country == name
 
 
+def test_a_date_form_may_have_any_literal_text(spark):
+    forms = {"d.M.yyyy": "4.3.2031", "yyyyMMdd": "20310304", "[M|yyyy/d]": "[3|2031/04]"}
+    days = [parse_date(F.lit(text), [form]) for form, text in forms.items()]
+    misfit = parse_date(F.lit("4x3x2031"), list(forms))
+    assert list(spark.range(1).select(*days, misfit).first()) == [date(2031, 3, 4)] * 3 + [None]
+
+
+def test_rules_are_read_from_json():
+    text = '{"base": "strict", "allowed_statuses": ["PAID"], "amount_above": 0.1}'
+    expected = replace(STRICT, allowed_statuses=("PAID",), amount_above=Decimal("0.1"))
+    assert rules_from_json(text) == expected
+    assert rules_from_json("{}") == STANDARD
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('{"base": "lax"}', "base must be"),
+        ('{"statuses": []}', "unknown rules: statuses"),
+        ('{"allowed_statuses": "PAID"}', "allowed_statuses can't be"),
+        ('{"allowed_statuses": ["paid"]}', "upper case"),
+        ('{"country_aliases": {"DE": "GERMANY"}}', "lower case"),
+    ],
+)
+def test_mistaken_rules_are_named(text, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        rules_from_json(text)
+
+
 def test_unusable_rules_are_refused(spark):
     with pytest.raises(ValueError, match="survivor"):
         Rules(survivor="last")
