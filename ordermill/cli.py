@@ -37,6 +37,26 @@ _STREAMS = {
     "bursts": bursts.BurstDeduplicator,
 }
 
+# What the positional arguments of the commands mean.
+_ARGUMENT_HELP = {
+    "input": "the raw export: a headered CSV file, or a folder of files with one header",
+    "export": "raw orders as Parquet with row_seq, or as CSV with --sequence-column",
+    "feed": "feed messages as Parquet",
+    "deliveries": "a folder of CSV files, each with a header of its own",
+    "clean": "the CSV folder of the clean orders",
+    "summary": "the CSV folder of revenue per day",
+    "set_aside": "the Parquet folder for files that lack a required column",
+    "old": "a clean table as CSV, such as an earlier job's",
+    "new": "the clean table to compare with it",
+    "report": "the CSV folder for the findings, which is replaced",
+    "output": "the Parquet folder to write, which is replaced",
+    "store": "the folder of the stored tables",
+    "first_day": "the period's first day, as yyyy-MM-dd",
+    "last_day": "the period's last day, which is included",
+    "released": "the Parquet folder for the valid messages of good days",
+    "held": "the Parquet folder for all messages of bad days",
+}
+
 
 def _rule_set(name_or_file: str) -> Rules:
     if name_or_file in RULE_SETS:
@@ -77,7 +97,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh_files(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the clean table and the daily summary from a folder of delivered files."""
-    paths = (args.folder, args.clean, args.summary, args.set_aside)
+    paths = (args.deliveries, args.clean, args.summary, args.set_aside)
     refresh.full_refresh_from_files(
         spark, *paths, rules=_rules(args), in_source_order=args.in_source_order
     )
@@ -100,8 +120,8 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 
 def _check_files(spark: SparkSession, args: Arguments) -> None:
     """Write a CSV report on the headers and record widths of delivered files."""
-    require_apart(spark, args.folder, args.report)
-    report = deliveries.check_files(deliveries.read_folder(spark, args.folder))
+    require_apart(spark, args.deliveries, args.report)
+    report = deliveries.check_files(deliveries.read_folder(spark, args.deliveries))
     csv_files.write_csv(report, args.report)
 
 
@@ -164,7 +184,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load the delivered files that a delivery store's ledger doesn't list yet."""
-    files = deliveries.read_folder(spark, args.folder)
+    files = deliveries.read_folder(spark, args.deliveries)
     ledger.load_files_once(ledger.DeliveryStore(spark, args.store), files, _rules(args))
 
 
@@ -206,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     parser.add_argument("--retries", type=int, default=0, help="further attempts after a failure")
     parser.add_argument(
-        "--retry-delay", type=float, default=retry.RETRY_DELAY_SECONDS, metavar="SECONDS"
+        "--retry-delay", type=float, default=retry.RETRY_DELAY_SECONDS, help="in seconds"
     )
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -215,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for path in paths:
-            command.add_argument(path)
+            command.add_argument(path, help=_ARGUMENT_HELP[path])
         if cleans:
             choices = f"{', '.join(RULE_SETS)}, or a JSON file of rules"
             command.add_argument("--rules", type=_rule_set, default="standard", help=choices)
@@ -234,12 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument(
         "--no-line-breaks", action="store_true", help="faster, if no value holds a line break"
     )
-    from_files = add("refresh-files", _refresh_files, "folder", "clean", "summary", "set_aside")
+    from_files = add("refresh-files", _refresh_files, "deliveries", "clean", "summary", "set_aside")
     for command in (daily, from_files):
         command.add_argument("--in-source-order", action="store_true", help="sort the output")
     add("reconcile", _reconcile, "clean", "summary")
     add("compare", _compare, "old", "new", "report", cleans=False)
-    add("check-files", _check_files, "folder", "report", cleans=False)
+    add("check-files", _check_files, "deliveries", "report", cleans=False)
     add("quarantine", _quarantine, "export", "output")
     add("publish", _publish, "export", "output")
     add("load", _load, "store", "export")
@@ -248,21 +268,24 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "store", "export", "first_day", "last_day")
     add("replay", _replay, "store", "export")
     add("compact", _compact, "store", cleans=False)
-    add("load-files", _load_files, "store", "folder")
+    add("load-files", _load_files, "store", "deliveries")
     add("gate", _gate, "feed", "released", "held")
     add("history", _history, "feed", "output")
 
     stream = add("stream", _stream)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("inbox")
-    stream.add_argument("folder")
+    stream.formatter_class = argparse.RawDescriptionHelpFormatter
+    purposes = (f"{name:17}{job.__doc__.splitlines()[0]}" for name, job in _STREAMS.items())
+    stream.epilog = "\n".join(purposes).replace("``", "")
+    stream.add_argument("job", choices=_STREAMS, metavar="job", help="one of those listed below")
+    stream.add_argument("inbox", help="the folder in which feed or delivered files land")
+    stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
     stream.add_argument("--every", help="such as '1 minute'; else stop when the inbox is used up")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="paces the work on a backlog")
     stream.add_argument("--lateness-hours", type=float, help="for the jobs rejects and bursts")
 
     query = add("query", _query, cleans=False)
-    query.add_argument("name", choices=queries.catalog(), metavar="name")
-    query.add_argument("archive")
+    query.add_argument("name", choices=queries.catalog(), metavar="name", help="see 'queries'")
+    query.add_argument("archive", help="a folder of the archived Parquet tables")
     query.add_argument("--output", help="a folder that doesn't exist yet")
     commands.add_parser("queries", help="List the named queries.")
     return parser

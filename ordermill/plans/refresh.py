@@ -127,9 +127,9 @@ def full_refresh_from_files(
     column doesn't stop the job: it adds no rows and is listed at ``set_aside_path``.
     """
     require_apart(spark, folder, clean_path, summary_path, set_aside_path)
-    files = deliveries.read_folder(spark, folder)
+    files, records = deliveries.scan_folder(spark, folder)
     counts = refresh_outputs(
-        deliveries.read_records(files),
+        records,
         clean_path,
         summary_path,
         rules=rules,

@@ -15,11 +15,7 @@ from ordermill.functions.dates import iso_date
 from ordermill.operators.clean import project_orders
 from ordermill.operators.summarize import sort_summary
 from ordermill.schema import MONEY, MONEY_TOTAL, ORDER_COLUMNS, RAW_FIELDS
-from ordermill.scratch import materialize
-from ordermill.sources.lines import join_records, with_positions
-
-# Up to this size, a file that one task reads whole holds a job up for less than a minute or two.
-SPLIT_ABOVE_BYTES = 1 << 30
+from ordermill.sources.lines import SPLIT_ABOVE_BYTES, csv_records, in_file_above, large_file_lines
 
 _DIALECT = {
     "header": "true",
@@ -35,26 +31,16 @@ def _reader(spark: SparkSession, multi_line: bool = True):
     return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
 
 
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
-
-
-def _read_by_lines(text: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The columns ``names`` of CSV files that were scanned as text, after their ``_place``."""
-    lines = with_positions(text.select(F.col("_metadata.file_path").alias("file"), "line"))
-    headers = lines.where(~F.col("line").isin("", "\r")).groupBy("file")
-    headers = materialize(headers.agg(F.min("position").alias("position")).drop("file"))
-
+def _parsed(records: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``_place`` and the columns ``names`` of records whose files should have ``header``."""
     fields = ", ".join(f"_{index} string" for index in range(len(header)))
     values = {name: F.col(f"values._{header.index(name)}") for name in names}
     same_header = reduce(and_, (value.eqNullSafe(name) for name, value in values.items()))
-    is_row = F.when(F.col("is_header").isNull(), True).when(same_header, False)
-    place = F.struct(F.col("file"), F.lit(0).cast("long").alias("block"), F.col("position"))
+    misfit = F.raise_error(F.concat("file", F.lit(" has another header")))
+    place = F.struct("file", F.lit(0).cast("long").alias("block"), "position")
     return (
-        join_records(lines)
-        .join(headers.withColumn("is_header", F.lit(True)), "position", "left")
-        .withColumn("values", F.from_csv("record", fields, _DIALECT))
-        .where(is_row.otherwise(F.raise_error(F.concat("file", F.lit(" has another header")))))
+        records.withColumn("values", F.from_csv("record", fields, _DIALECT))
+        .where(F.when(~F.col("is_header"), True).when(same_header, False).otherwise(misfit))
         .select(place.alias("_place"), *(value.alias(name) for name, value in values.items()))
     )
 
@@ -81,7 +67,9 @@ def read_export(
     """
     with missing_input_reported(path):
         files = _reader(spark, multi_line).csv(path, inferSchema=False)
-    required = [*ORDER_COLUMNS, sequence_column] if sequence_column else ORDER_COLUMNS
+    required = list(ORDER_COLUMNS)
+    if sequence_column and sequence_column not in required:
+        required.append(sequence_column)
     missing = [name for name in required if name not in files.columns]
     if missing:
         raise InputError(f"{path} lacks required columns: {', '.join(missing)}")
@@ -91,14 +79,11 @@ def read_export(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
     )
-    names = list(dict.fromkeys(required))
-    if multi_line and _has_file_above(spark, path, split_above):
-        large = F.col("_metadata.file_size") > split_above
-        text = spark.read.schema("line string").text(path, lineSep="\n").where(large)
-        small = files.where(~large).select(place.alias("_place"), *names)
-        rows = small.unionByName(_read_by_lines(text, files.columns, names))
+    if multi_line and not (lines := large_file_lines(spark, path, split_above)).isEmpty():
+        small = files.where(~in_file_above(split_above)).select(place.alias("_place"), *required)
+        rows = small.unionByName(_parsed(csv_records(lines), files.columns, required))
     else:
-        rows = files.select(place.alias("_place"), *names)
+        rows = files.select(place.alias("_place"), *required)
     position = rows[sequence_column].cast("long") if sequence_column else rows["_place"]
     return rows.select(position.alias("row_seq"), *ORDER_COLUMNS)
 

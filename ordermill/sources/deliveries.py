@@ -2,8 +2,8 @@
 
 Spark's CSV reader binds all files of a folder to one schema by position, which misreads a file with
 reordered columns and can't tell a short record from empty fields. So a delivery is one row of
-``file_name`` and ``csv_text``, and is cut into records and fields by built-in expressions. Files
-are spread over tasks; a single file must stay below Spark's 2 GB limit for one value.
+``file_name`` and ``csv_text``, and is cut into records and fields by built-in expressions. Such a
+row must stay below Spark's 2 GB limit for one value; :func:`scan_folder` takes files of any size.
 
 Quoting follows RFC 4180. A quote that opens no field or is never closed is an ordinary character,
 and a lone carriage return ends a record.
@@ -19,6 +19,8 @@ from ordermill.errors import missing_input_reported
 from ordermill.functions.text import names_where
 from ordermill.operators.validate import keep_where
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.scratch import materialize
+from ordermill.sources.lines import SPLIT_ABOVE_BYTES, csv_records, in_file_above, large_file_lines
 
 # Possessive quantifiers keep matching linear in time and constant in stack depth.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -32,12 +34,19 @@ def _percent_decoded(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+def _file_name(uri: str) -> Column:
+    name_on_disk = _percent_decoded(F.substring_index(uri, "/", -1))
+    return _percent_decoded(name_on_disk).alias("file_name")
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
-    name_on_disk = _percent_decoded(F.col("_metadata.file_name"))
-    return files.select(
-        _percent_decoded(name_on_disk).alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    text = F.col("content").cast("string").alias("csv_text")
+    return files.select(_file_name("_metadata.file_path"), text)
+
+
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    with missing_input_reported(folder):
+        return spark.read.format("binaryFile").load(folder)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +55,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Percent escapes in a file's name are decoded, which lets any name be stored safely. Spark's
     listing leaves out files of zero bytes and names that start with a dot or an underscore.
     """
-    with missing_input_reported(folder):
-        return _as_deliveries(spark.read.format("binaryFile").load(folder))
+    return _as_deliveries(_binary_files(spark, folder))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -113,27 +121,66 @@ def unusable_files(deliveries: DataFrame) -> DataFrame:
     return unusable.select("file_name", "missing_columns", "repeated_columns", "csv_text")
 
 
-def read_records(deliveries: DataFrame) -> DataFrame:
-    """The records of the usable files: ``file_name``, ``record_no`` and the six raw columns.
+def _places() -> Column:
+    return F.array(*(F.array_position("header", name).cast("int") for name in ORDER_COLUMNS))
 
-    Values are unquoted but not trimmed. Empty and absent fields are null, surplus ones dropped.
-    """
-    places = F.array(*(F.array_position("header", name).cast("int") for name in ORDER_COLUMNS))
+
+def _as_raw_orders(records: DataFrame) -> DataFrame:
+    """Each ``record``'s values at the ``places`` that the order columns have in its file."""
     values = (
         F.nullif(F.try_element_at("fields", F.col("places")[index]), F.lit("")).alias(name)
         for index, name in enumerate(ORDER_COLUMNS)
     )
+    return records.withColumn("fields", _fields(F.col("record"))).select(
+        "file_name", F.col("record_no").cast("long"), *values
+    )
+
+
+def read_records(deliveries: DataFrame) -> DataFrame:
+    """The records of the usable files: ``file_name``, ``record_no`` and the six raw columns.
+
+    Values are unquoted but not trimmed. Empty and absent fields are null, surplus ones dropped.
+    """
     records = F.posexplode(F.when(F.col("usable"), _records())).alias("record_no", "record")
-    return (
+    return _as_raw_orders(
         with_headers(deliveries)
-        .withColumn("places", places)
+        .withColumn("places", _places())
         .select("file_name", "places", records)
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-        .select("file_name", F.col("record_no").cast("long"), *values)
     )
 
 
+def scan_folder(
+    spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """A folder's deliveries and their records, however large a file is.
+
+    A file of more than ``split_above`` bytes is spread over tasks. Its delivery holds only the
+    header, and its ``record_no`` counts lines, so it skips a number for a line break in a value.
+    """
+    files, large = _binary_files(spark, folder), in_file_above(split_above)
+    small = _as_deliveries(files.where(~large))
+    if files.where(large).isEmpty():
+        return small, read_records(small)
+    records = csv_records(large_file_lines(spark, folder, split_above))
+    headers = materialize(
+        records.where("is_header").select(
+            "file", _file_name("file"), F.col("record").alias("csv_text"), "position"
+        )
+    )
+    layouts = (
+        with_headers(headers)
+        .where("usable")
+        .select("file", "file_name", _places().alias("places"), F.col("position").alias("start"))
+    )
+    split = _as_raw_orders(
+        records.where(~F.col("is_header"))
+        .join(layouts, "file")
+        .withColumn("record_no", F.col("position") - F.col("start"))
+    )
+    return small.unionByName(headers.select(*small.columns)), read_records(small).unionByName(split)
+
+
 def check_files(deliveries: DataFrame) -> DataFrame:
     """One row per file on the state of its header and on records of the wrong width."""
     width = F.size("header")

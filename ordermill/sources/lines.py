@@ -5,17 +5,32 @@ breaks, one task gets the whole file. Read as plain text the file does get split
 its multi-line records can be found and put together again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import matches
 from ordermill.operators.scans import nearest_after, nearest_before, slice_in_order, sum_before
 from ordermill.scratch import materialize
 
+# Up to this size, a file that one task reads whole holds a job up for a minute or two at most.
+SPLIT_ABOVE_BYTES = 1 << 30
+
+_EMPTY_LINES = ("", "\r")
 _OPENED_VALUE = r'"(?:[^"]++|"")*+'
 _WHOLE_VALUE = rf'(?:{_OPENED_VALUE}"|(?!"))[^,]*+'
 
 
+def in_file_above(size: int) -> Column:
+    """Whether a scanned row's file has more than ``size`` bytes. Spark skips the other files."""
+    return F.col("_metadata.file_size") > size
+
+
+def large_file_lines(spark: SparkSession, path: str, above: int) -> DataFrame:
+    """Each ``line`` of the files of more than ``above`` bytes, with the path of its ``file``."""
+    text = spark.read.schema("line string").text(path, lineSep="\n").where(in_file_above(above))
+    return text.select(F.col("_metadata.file_path").alias("file"), "line")
+
+
 def with_positions(file_rows: DataFrame) -> DataFrame:
     """Number rows from 1 as they stand in their files, taking the files in path order.
 
@@ -95,6 +110,21 @@ def join_records(lines: DataFrame) -> DataFrame:
     return (
         lines.join(shared, "position", "left_anti")
         .unionByName(joined)
-        .where(~text.isin("", "\r"))
+        .where(~text.isin(*_EMPTY_LINES))
         .select("file", "position", without_return.alias("record"))
     )
+
+
+def csv_records(file_lines: DataFrame) -> DataFrame:
+    """The CSV records in what :func:`large_file_lines` returns, as unparsed text.
+
+    Columns: the ``file``'s path, ``position``, ``record``, and ``is_header`` for a file's first.
+    """
+    lines = with_positions(file_lines)
+    headers = materialize(
+        lines.where(~F.col("line").isin(*_EMPTY_LINES))
+        .groupBy("file")
+        .agg(F.min("position").alias("position"))
+        .select("position", F.lit(True).alias("is_header"))
+    )
+    return join_records(lines).join(headers, "position", "left").fillna(False, ["is_header"])

@@ -31,7 +31,7 @@ _MESSAGE_FIELDS = f"order_id string, sent_at timestamp_ntz, message_id bigint, a
 
 
 class CleanOrderStream(StreamJob):
-    """Append each new order of the feed to the order store at ``path``, exactly once.
+    """Append each new order of the feed to an order store, exactly once.
 
     Load the export into :attr:`store` first, and its orders are skipped. Invalid messages go to
     :attr:`quarantine` as they came, with the reason.

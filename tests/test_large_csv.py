@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import clean_orders
-from ordermill.schema import ORDER_COLUMNS
+from ordermill.schema import DELIVERY_ORDER, ORDER_COLUMNS
 from ordermill.sources.csv_files import read_export
+from ordermill.sources.deliveries import read_records, scan_folder, unusable_files
 from ordermill.sources.lines import join_records
+from ordermill.sources.replay import restore_deliveries
 from tests import awkward, by_hand
 from tests.support import HEADER, csv_text, in_any_order, order, rows_of, settings, write_text
 
@@ -83,6 +85,22 @@ def test_ragged_and_unclosed_records_stay_on_their_lines(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("split_above", [0, 1500])
+def test_split_deliveries_read_like_whole_ones(spark, tables, tmp_path, split_above):
+    texts = {name: text for name, text in awkward.deliveries(12, seed=3).items() if text}
+    whole = tables.deliveries(texts)
+    restore_deliveries(whole, str(tmp_path))
+    files, records = scan_folder(spark, str(tmp_path), split_above)
+
+    def in_order(rows):
+        return rows.orderBy(*DELIVERY_ORDER).drop("record_no").collect()
+
+    assert in_order(records) == in_order(read_records(whole))
+    complaints = ("file_name", "missing_columns", "repeated_columns")
+    expected = rows_of(unusable_files(whole), *complaints)
+    assert expected and rows_of(unusable_files(files), *complaints) == expected
+
+
 def test_a_large_file_with_another_header_is_not_misread(spark, tmp_path):
     write_text(tmp_path / "a.csv", csv_text([order()]))
     write_text(tmp_path / "b.csv", csv_text([order()], ORDER_COLUMNS[::-1]))
