@@ -121,7 +121,7 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 def _check_files(spark: SparkSession, args: Arguments) -> None:
     """Write a CSV report on the headers and record widths of delivered files."""
     require_apart(spark, args.deliveries, args.report)
-    report = deliveries.check_files(deliveries.read_folder(spark, args.deliveries))
+    report = deliveries.check_folder(spark, args.deliveries)
     csv_files.write_csv(report, args.report)
 
 

@@ -3,7 +3,8 @@
 Spark's CSV reader binds all files of a folder to one schema by position, which misreads a file with
 reordered columns and can't tell a short record from empty fields. So a delivery is one row of
 ``file_name`` and ``csv_text``, and is cut into records and fields by built-in expressions. Such a
-row must stay below Spark's 2 GB limit for one value; :func:`scan_folder` takes files of any size.
+row must stay below Spark's 2 GB limit for one value; :func:`scan_folder` and :func:`check_folder`
+take files of any size.
 
 Quoting follows RFC 4180. A quote that opens no field or is never closed is an ordinary character,
 and a lone carriage return ends a record.
@@ -12,6 +13,7 @@ and a lone carriage return ends a record.
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +51,30 @@ def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.format("binaryFile").load(folder)
 
 
+def _with_empty_files(deliveries: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the listed ``files`` that gave no delivery. Spark never scans a file of zero bytes."""
+    paths = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
+    empty = (
+        files.sparkSession.createDataFrame(paths)
+        .where(~F.substring_index("path", "/", -1).startswith("_"))
+        .select(_file_name("path"), F.lit("").alias("csv_text"))
+        .join(deliveries.select("file_name"), "file_name", "left_anti")
+    )
+    return deliveries.unionByName(empty)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files of a folder as deliveries.
+    """The UTF-8 files of a folder as deliveries, empty ones included.
 
     Percent escapes in a file's name are decoded, which lets any name be stored safely. Spark's
-    listing leaves out files of zero bytes and names that start with a dot or an underscore.
+    listing leaves out names that start with a dot or an underscore.
     """
-    return _as_deliveries(_binary_files(spark, folder))
+    files = _binary_files(spark, folder)
+    return _with_empty_files(_as_deliveries(files), files)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_folder`, as a stream of the files that land."""
+    """Like :func:`read_folder`, as a stream of the files that land. Empty files give no row."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # A file that is moved in keeps its old time stamp, and must not be skipped for its age.
     reader = reader.option("maxFileAge", "36500d")
@@ -150,6 +165,15 @@ def read_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _split_files(spark: SparkSession, folder: str, above: int) -> tuple[DataFrame, DataFrame]:
+    """The large files' headers as deliveries, and their other records. ``file`` links the two."""
+    records = csv_records(large_file_lines(spark, folder, above))
+    headers = records.where("is_header").select(
+        "file", _file_name("file"), F.col("record").alias("csv_text"), "position"
+    )
+    return materialize(headers), records.where(~F.col("is_header"))
+
+
 def scan_folder(
     spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
 ) -> tuple[DataFrame, DataFrame]:
@@ -161,24 +185,18 @@ def scan_folder(
     files, large = _binary_files(spark, folder), in_file_above(split_above)
     small = _as_deliveries(files.where(~large))
     if files.where(large).isEmpty():
-        return small, read_records(small)
-    records = csv_records(large_file_lines(spark, folder, split_above))
-    headers = materialize(
-        records.where("is_header").select(
-            "file", _file_name("file"), F.col("record").alias("csv_text"), "position"
-        )
-    )
+        return _with_empty_files(small, files), read_records(small)
+    headers, records = _split_files(spark, folder, split_above)
     layouts = (
         with_headers(headers)
         .where("usable")
         .select("file", "file_name", _places().alias("places"), F.col("position").alias("start"))
     )
     split = _as_raw_orders(
-        records.where(~F.col("is_header"))
-        .join(layouts, "file")
-        .withColumn("record_no", F.col("position") - F.col("start"))
+        records.join(layouts, "file").withColumn("record_no", F.col("position") - F.col("start"))
     )
-    return small.unionByName(headers.select(*small.columns)), read_records(small).unionByName(split)
+    deliveries = small.unionByName(headers.select(*small.columns))
+    return _with_empty_files(deliveries, files), read_records(small).unionByName(split)
 
 
 def check_files(deliveries: DataFrame) -> DataFrame:
@@ -201,3 +219,39 @@ def check_files(deliveries: DataFrame) -> DataFrame:
             how_many("widths", lambda fields: fields > width).alias("long_records"),
         )
     )
+
+
+def _count_widths(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """The record counts of :func:`check_files` for split files, each as ``split_<name>``."""
+    fields, width = F.col("fields"), F.size("header")
+    kinds = {
+        "records": fields.isNotNull(),
+        "short_records": fields < width,
+        "long_records": fields > width,
+    }
+    # Counted by width first, so that only a few rows of each file meet its header.
+    by_width = records.groupBy("file", F.size(_fields(F.col("record"))).alias("fields")).count()
+    counts = (
+        F.sum(F.when(is_kind, F.col("count")).otherwise(0)).alias(f"split_{name}")
+        for name, is_kind in kinds.items()
+    )
+    return by_width.join(with_headers(headers), "file").groupBy("file_name").agg(*counts)
+
+
+def check_folder(
+    spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """:func:`check_files` for a folder. Files over ``split_above`` bytes are spread over tasks."""
+    files, large = _binary_files(spark, folder), in_file_above(split_above)
+    small = _as_deliveries(files.where(~large))
+    if files.where(large).isEmpty():
+        return check_files(_with_empty_files(small, files))
+    headers, records = _split_files(spark, folder, split_above)
+    deliveries = small.unionByName(headers.select(*small.columns))
+    report = check_files(_with_empty_files(deliveries, files))
+    counts = ("records", "short_records", "long_records")
+    return (
+        report.join(_count_widths(headers, records), "file_name", "left")
+        .withColumns({name: F.coalesce(f"split_{name}", name) for name in counts})
+        .select(*report.columns)
+    )

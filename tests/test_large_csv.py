@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ordermill import clean_orders
 from ordermill.schema import DELIVERY_ORDER, ORDER_COLUMNS
 from ordermill.sources.csv_files import read_export
-from ordermill.sources.deliveries import read_records, scan_folder, unusable_files
+from ordermill.sources.deliveries import (
+    check_files,
+    check_folder,
+    read_records,
+    scan_folder,
+    unusable_files,
+)
 from ordermill.sources.lines import join_records
 from ordermill.sources.replay import restore_deliveries
 from tests import awkward, by_hand
@@ -87,8 +93,7 @@ def test_ragged_and_unclosed_records_stay_on_their_lines(spark, tmp_path):
 
 @pytest.mark.parametrize("split_above", [0, 1500])
 def test_split_deliveries_read_like_whole_ones(spark, tables, tmp_path, split_above):
-    texts = {name: text for name, text in awkward.deliveries(12, seed=3).items() if text}
-    whole = tables.deliveries(texts)
+    whole = tables.deliveries({**awkward.deliveries(12, seed=3), "nothing.csv": ""})
     restore_deliveries(whole, str(tmp_path))
     files, records = scan_folder(spark, str(tmp_path), split_above)
 
@@ -101,6 +106,20 @@ def test_split_deliveries_read_like_whole_ones(spark, tables, tmp_path, split_ab
     assert expected and rows_of(unusable_files(files), *complaints) == expected
 
 
+@pytest.mark.parametrize("split_above", [0, 1500, 10**6])
+def test_split_deliveries_are_checked_like_whole_ones(spark, tables, tmp_path, split_above):
+    # Made-up files that are ragged, or lack records, a header or any text.
+    ragged = f'{HEADER}\n1,"a,\nb"\n\n1,2,3,4,5,6,7\n1,2,3,4,5,6'
+    odd = {"ragged": ragged, "bare": HEADER, "blank": "\n\r\n", "nothing": ""}
+    whole = tables.deliveries({**awkward.deliveries(12, seed=3), **odd})
+    restore_deliveries(whole, str(tmp_path))
+    report = check_folder(spark, str(tmp_path), split_above)
+    assert report.dtypes == check_files(whole).dtypes
+    rows = rows_of(report)
+    assert rows == rows_of(check_files(whole))
+    assert ("ragged", True, "", 0, 3, 1, 1) in rows
+
+
 def test_a_large_file_with_another_header_is_not_misread(spark, tmp_path):
     write_text(tmp_path / "a.csv", csv_text([order()]))
     write_text(tmp_path / "b.csv", csv_text([order()], ORDER_COLUMNS[::-1]))
