@@ -1,4 +1,4 @@
-"""Give every row its group's aggregates, however large the group is."""
+"""Give every row its group's aggregates or its key's row, however large the group is."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
+_JOIN_SALTS = 256
 
 
 def bit_at(position: Column) -> Column:
@@ -15,6 +16,19 @@ def bit_at(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A shuffled hash join of ``rows`` with a ``table`` that has each ``key`` once.
+
+    The rows of a key are spread over many tasks by a hash of the ``spread_by`` columns, and a row
+    of the table is copied only for the salts that ask for it. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_JOIN_SALTS)))
+    asked_for = salted.select(key, "_salt").distinct().hint("shuffle_hash").join(table, key)
+    return salted.join(asked_for.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
