@@ -6,7 +6,7 @@ distance. So the inner branch also takes the points up to ``reach`` beyond the r
 pair then lies wholly in one branch, and no branch is ever compared with another.
 
 In a very tight cluster, every point is about as far from any other and no radius parts anything.
-There a node deals the bits into ``reach + 1`` blocks instead, as a close pair agrees on one of them.
+There a node deals the bits into ``reach + 1`` blocks instead: a close pair agrees on one of them.
 
 The top of a tree routes fingerprints to shards. Each shard then grows its own tree in its task.
 """
@@ -14,6 +14,7 @@ The top of a tree routes fingerprints to shards. Each shard then grows its own t
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from random import Random
 
 import numpy as np
 
@@ -66,6 +67,8 @@ def _best_rings(points: np.ndarray, reach: int) -> tuple[float, _Rings]:
 def _bit_blocks(points: np.ndarray, reach: int) -> tuple[float, _BitBlocks]:
     varying = int(np.bitwise_or.reduce(points ^ points[0]))
     bits = [1 << place for place in range(64) if varying >> place & 1]
+    # Dealt anew at each node: the blocks that led to a branch can't part it any further.
+    Random(len(points)).shuffle(bits)
     split = _BitBlocks(tuple(np.uint64(sum(bits[n :: reach + 1])) for n in range(reach + 1)))
     return sum(np.count_nonzero(branch) ** 2.0 for branch in split.branches(points)), split
 
