@@ -1,7 +1,7 @@
 """Reject documents that are far from what is usual for their language and source.
 
 Every text is measured once. Each signal is sketched for each language and source, and the quartiles
-of a sketch give the group's thresholds: a value passes up to a few interquartile ranges beyond them.
+of a sketch give the group's thresholds, which lie a few interquartile ranges beyond them.
 Unlike a cut at a fixed percentile, that rejects nothing where nothing stands out. Groups too small
 to judge by use the merged sketches of their language, and then those of the whole corpus.
 """
@@ -143,7 +143,7 @@ def _group(depth: Column) -> Column:
 
 
 def fit_thresholds(sketched: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``group`` that is large enough, ``bounds``: a map of signal to ``low`` and ``high``."""
+    """Each large enough ``group`` with its ``bounds``, a map of signal to ``low`` and ``high``."""
     depths = sketched.withColumn("depth", F.explode(F.array(*map(F.lit, range(3)))))
     merged = sketches.merge(depths.withColumn("group", _group(F.col("depth"))), ["group", "signal"])
     quartiles = sketches.quantiles(merged, ["group", "signal"], {"lower": 0.25, "upper": 0.75})
@@ -163,11 +163,13 @@ def apply_thresholds(
 ) -> DataFrame:
     """Add ``base_failed``, the names of the ``outlying`` signals, and ``kept``."""
     joined = measured
-    for depth in range(3):
+    for depth in (1, 2):
         level = thresholds.where(F.col("group.depth") == depth)
         level = level.withColumnRenamed("bounds", f"bounds_{depth}")
         joined = look_up(joined.withColumn("group", _group(F.lit(depth))), level, "group", ["key"])
-    bounds = F.coalesce("bounds_2", "bounds_1", "bounds_0")
+    of_corpus = thresholds.where(F.col("group.depth") == 0).select("bounds").scalar()
+    joined = joined.withColumn("bounds", F.coalesce("bounds_2", "bounds_1", of_corpus))
+    bounds = F.col("bounds")
 
     def name_if_outlying(signal: Signal) -> Column:
         too_low = F.lit(signal.two_sided) & (signal.value < bounds[signal.name].low)
@@ -189,7 +191,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Whole texts are measured, and all documents with a word shape the thresholds. A null or empty
     text has counts of 0 and fails the floor. A null language or source is a group like any other.
     A value on a threshold passes. Where even the corpus is too small, only the floor applies. Each
-    input row gives one row, whatever its id and however often it repeats. Other columns are ignored.
+    input row gives one row, whatever its id and even if it repeats. Other columns are ignored.
     """
     measured = materialize(measure(docs))
     thresholds = materialize(fit_thresholds(sketch_signals(measured, rules), rules))
