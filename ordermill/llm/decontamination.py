@@ -1,9 +1,9 @@
 """Find benchmark items that have leaked into training documents.
 
-Spark builds a BM25 index of the items, whose terms are pairs of neighbouring words. Every passage of
-every document is a query, and block-max WAND retrieves all items that score above a threshold. What
-is retrieved is then verified by how much of the question and of the answer the passage holds in
-runs of several words. Case, punctuation and spacing don't count.
+Spark builds a BM25 index of the items, whose terms are pairs of neighbouring words. Every passage
+of every document is a query, and block-max WAND retrieves all items that score above a threshold.
+What is retrieved is then verified by how much of the question and of the answer the passage holds
+in runs of several words. Case, punctuation and spacing don't count.
 
 The texts are never shuffled. The index goes to them, in shards of bounded size, one scan for each.
 """
@@ -208,9 +208,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     The columns are ``doc_id``, ``key``, ``item_id``, ``score``, ``question_overlap`` and
     ``answer_overlap``. An overlap is null where the item lacks that part.
 
-    Whole texts are searched; null and empty ones hold no leak. Rows that repeat, share an id or have
-    none are each searched. Items that repeat count once, and items of under two words, null ones
-    included, match nothing. Other columns are ignored. If either table is empty, so is the result.
+    Whole texts are searched; null and empty ones hold no leak. Rows that repeat, share an id or
+    have none are each searched. Items that repeat count once, and null ones or those of under two
+    words match nothing. Other columns are ignored. If either table is empty, so is the result.
 
     Args:
         benchmark: ``item_id`` with ``question`` and ``answer``, or else with ``text``. Such a text

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import salted_join
 from ordermill.scratch import materialize
 
 BROADCAST_BYTES = 16 << 20
-SALTS = 256
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -31,23 +31,10 @@ def build_side(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """A shuffled hash join of ``rows`` with a ``table`` that has each ``key`` once.
-
-    The rows of a key are spread over many tasks by a hash of the ``spread_by`` columns, and a row
-    of the table is copied only for the salts that ask for it. ``rows`` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    asked_for = salted.select(key, "_salt").distinct().hint("shuffle_hash").join(table, key)
-    return salted.join(asked_for.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
-
-
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Like :func:`salted_join`, but without any shuffle where ``table`` turns out small."""
+    """Join with a ``table`` that has each ``key`` once: broadcast if small, else salted."""
     stored = materialize(table)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)

@@ -3,7 +3,7 @@
 This is the dataset decomposition of Pouransari et al., "Dataset Decomposition: Faster LLM Training
 with Variable Sequence Length Curriculum" (2024). A document gives as many sequences of the greatest
 length as it can fill, and one more for each binary digit of the rest. So no sequence crosses
-documents, none needs padding, and no token is lost. A batch takes all its sequences from one bucket.
+documents, none needs padding, and no token is lost. A batch is drawn from a single bucket.
 """
 
 from itertools import accumulate

@@ -118,7 +118,7 @@ def _terms(text: Column) -> Column:
 
 
 def _mentions(docs: DataFrame, rules: PrivacyRules) -> DataFrame:
-    """Each mention's document as a ``row`` number, its ``entity``, and the ``context`` around it."""
+    """Each mention's document as a ``row`` number, its ``entity`` and its ``context``."""
     text = F.col("text")
 
     def all_in(chunks: Column) -> Column:
@@ -260,9 +260,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Each document's ``doc_id`` and ``spans``, ordered by their start and then by their kind.
 
-    A span has its ``start`` and exclusive ``end`` in code points, its ``kind``, that kind's ``rank``
-    and its ``replacement``. Entities are the leftmost matches of each kind that pass its test; a
-    match that fails is not tried again in parts. Entities of different kinds may overlap.
+    A span has its ``start`` and exclusive ``end`` in code points, its ``kind``, that kind's
+    ``rank`` and its ``replacement``. Entities are the leftmost matches of each kind that pass its
+    test; one that fails is not tried again in parts. Entities of different kinds may overlap.
 
     Whole texts are searched; null and empty ones have no spans. Each input row gives one row and
     counts as one document, whatever its id and however often it repeats. Other columns are ignored.

@@ -23,7 +23,7 @@ _ORDER = ("unnumbered", "turn", "role", "text_hash")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """How a turn is written: ``before_role``, its role, ``after_role``, its text, ``end_of_turn``."""
+    """A turn is written as ``before_role``, role, ``after_role``, text and ``end_of_turn``."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -114,7 +114,7 @@ def _ids_and_mask(encoder: Encoder, segments: pa.Array) -> tuple[pa.Array, pa.Ar
     mask = np.repeat(pieces.field("trained").to_numpy(zero_copy_only=False), np.diff(bounds))
     rows = segments.offsets.to_numpy()
     rows = bounds[rows - rows[0]].astype(np.int32)
-    return pa.ListArray.from_arrays(rows, ids.astype(np.int32)), pa.ListArray.from_arrays(rows, mask)
+    return tuple(pa.ListArray.from_arrays(rows, values) for values in (ids.astype(np.int32), mask))
 
 
 def format_preferences(

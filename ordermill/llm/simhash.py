@@ -1,7 +1,7 @@
 """Group near-duplicate documents by SimHash fingerprints and a vantage-point tree.
 
 Documents are linked when their fingerprints differ in at most a few bits, and a group is all that
-links connect. Only distinct fingerprints are searched, so copies cost nothing however many there are.
+links connect. Only distinct fingerprints are searched, so any number of copies cost nothing.
 The top of the tree, fitted on a sample, deals them into overlapping shards. Each shard finds its
 exact pairs and hands on one link per fingerprint, which is enough to keep every group whole.
 """

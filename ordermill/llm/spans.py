@@ -35,7 +35,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The ``start``, ``end`` and ``value`` of each match of a pattern that never matches nothing."""
+    """The ``start``, ``end`` and ``value`` of each match. The pattern must not match nothing."""
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))

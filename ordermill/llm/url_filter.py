@@ -15,8 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.joins import join_on_key, salted_join
-from ordermill.operators.skew import bit_at
+from ordermill.llm.joins import join_on_key
+from ordermill.operators.skew import bit_at, salted_join
 from ordermill.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"

@@ -1,33 +1,21 @@
 """Run Python on the executors over Arrow batches of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.llm.corpus import whole_text
+from ordermill.workers import make_importable
 
 # Working arrays take some twenty times the size of the text that they are made from.
 SLICE_BYTES = 2 << 20
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let workers look for this library where the application found it.
-
-    That is enough on one machine. On a cluster, ship the library with ``--py-files``.
-    """
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if (root := str(Path(__file__).resolve().parents[2])) not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = batch["_bytes"].to_numpy().astype(np.int64)
     _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
