@@ -1,8 +1,8 @@
 """Count tokens without producing them, by the whole-token shortcut.
 
 A tokenizer cuts a text into pre-tokens and merges each on its own. Before the job starts, every
-vocabulary string is put through the merges once, to prove which of them come out as one token. Being
-in the vocabulary is no such proof: the merges may reach a string's parts and never the whole.
+vocabulary string is put through the merges once, to prove which of them come out as one token.
+Being in the vocabulary is no such proof: the merges may reach a string's parts and never the whole.
 A pre-token that is one of the proven strings then counts 1, and only the others are merged.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermill.llm.corpus import whole_text
-from ordermill.llm.tokens import WordCache, load_tokenizer
+from ordermill.llm.tokens import PreTokenizer, WordCache, load_tokenizer
 from ordermill.llm.workers import map_texts
 
 
@@ -33,19 +33,15 @@ class TokenCounter:
         self._tokenizer = load_tokenizer(path)
         self._whole = whole_tokens(self._tokenizer)
         self._cache = WordCache(self._tokenizer)
-        self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
+        self._splitter = PreTokenizer(self._tokenizer)
 
     def _count_each(self, words: list[str]) -> list[int]:
-        tokenizer, whole = self._tokenizer, self._whole
-        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        merge = tokenizer.model.tokenize
+        tokenizer, whole, merge = self._tokenizer, self._whole, self._tokenizer.model.tokenize
 
         def count(word: str) -> int:
-            normal = normalizer.normalize_str(word) if normalizer else word
-            if any(added in word or added in normal for added in self._added):
+            if (pieces := self._splitter.pieces(word)) is None:
                 return len(tokenizer.encode(word, add_special_tokens=False))
-            pieces = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
-            return sum(1 if piece in whole else len(merge(piece)) for piece, _ in pieces)
+            return sum(1 if piece in whole else len(merge(piece)) for piece in pieces)
 
         return list(map(count, words))
 

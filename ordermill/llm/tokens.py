@@ -8,6 +8,7 @@ whole text takes the place of a word.
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable
 from pathlib import Path
@@ -22,7 +23,13 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_CACHE_BYTES = 96 << 20
+# Latin, Greek and Cyrillic. No letter of these combines with the one before it.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
+# ASCII's punctuation, less the apostrophe, which may take letters with it.
+_MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+
+_CACHE_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
 
 
@@ -32,7 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a JSON file, without truncation or padding. Executors needn't see the file."""
+    """The tokenizer of a JSON file, which executors needn't see, without truncation or padding."""
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -48,7 +55,7 @@ def _has(step: dict, **settings) -> bool:
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a text may be cut before the last white space of a run without changing its tokens."""
+    """Whether cutting a text before the last white space of a run leaves its tokens the same."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     by_character = [step for step in normalizers if step["type"] in ("NFC", "Lowercase")]
@@ -71,6 +78,43 @@ def _keeps_words_apart(definition: dict) -> bool:
     return local and len(before) == 1 and _has(before[0], **drops_space)
 
 
+class PreTokenizer:
+    """Cuts a word into the strings that the tokenizer's model merges, each on its own.
+
+    Most words are a blank, some letters and perhaps punctuation. A tokenizer that keeps words apart
+    treats those character by character, so a table of what it makes of each is enough.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._added = [each.content for each in tokenizer.get_added_tokens_decoder().values()]
+        self._plain, self._table = re.compile("(?!)"), {}
+        if _keeps_words_apart(json.loads(tokenizer.to_str())):
+            letters = [each for each in _LETTERS if len(self._by_library(f"a{each}a")) == 1]
+            characters = (*letters, *_MARKS, " ", "\n")
+            self._table = {ord(each): "".join(self._by_library(each)) for each in characters}
+            self._plain = re.compile(f"(\n(?! ))?( ?[{''.join(letters)}]+)([{re.escape(_MARKS)}]*)")
+
+    def _by_library(self, word: str) -> list[str]:
+        splitter = self._tokenizer.pre_tokenizer
+        normal = self._normalized(word)
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    def _normalized(self, word: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        return normalizer.normalize_str(word) if normalizer else word
+
+    def pieces(self, word: str) -> list[str] | None:
+        """A word's pre-tokens, or None if it holds an added token, which bypasses the model."""
+        plain = self._plain.fullmatch(word)
+        for spelling in (word,) if plain else (word, self._normalized(word)):
+            if any(map(spelling.__contains__, self._added)):
+                return None
+        if not plain:
+            return self._by_library(word)
+        return [piece for part in plain.groups("") if (piece := part.translate(self._table))]
+
+
 class WordCache:
     """Gives a value for each word of some texts, and computes it only for words not seen lately."""
 
@@ -125,13 +169,20 @@ class Encoder:
 
     def __init__(self, path: str):
         self._tokenizer = load_tokenizer(path)
+        self._splitter = PreTokenizer(self._tokenizer)
         self._cache = WordCache(self._tokenizer)
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [struct.pack(f"<{len(each)}I", *each.ids) for each in encoded]
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+
+        def packed(word: str) -> bytes:
+            if (pieces := self._splitter.pieces(word)) is None:
+                ids = tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                ids = [token.id for piece in pieces for token in merge(piece)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return list(map(packed, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
