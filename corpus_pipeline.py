@@ -1,6 +1,6 @@
 """Turn raw documents into training sequences: filter, deduplicate, decontaminate, sanitise, pack.
 
-Each stage is a function of ``(spark, docs, folder)`` and works on all that the stage before it kept.
+Each stage is a function of ``(spark, docs, folder)`` and works on all that the one before it kept.
 The folder holds the Parquet tables ``documents`` and ``benchmark``. All stages but the last return
 the columns of ``documents``.
 
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and keep ``n_chars`` true to the text."""
+    """Replace identifiers and the terms that disclose them, and update ``n_chars``."""
     length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
     return sanitise(docs).withColumn("n_chars", length)
 
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of a folder's documents.
 
     Every stage's result is written as Parquet to the shared checkpoint folder and read again, so a
-    lost executor costs a part of one stage. Null and empty texts go in the first stage, and repeated
+    lost executor costs a part of one stage. Null and empty texts go in the first stage, repeated
     rows in the second. Extra columns are carried up to the last. No documents give no sequences.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
