@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import ratio
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, staged
 
 FEATURES = ("log_orders", "log_amount", "log_span")
 
-# Customers are pooled in cells this many standard deviations wide before clustering. The cells
-# cover a bounded space, so the cost of an iteration doesn't grow with the number of customers.
-_CELL_WIDTH = 0.02
-_MIN_CELLS = 1000
-_CELLS_PER_PARTITION = 200_000
+# The points are spread over this many partitions at least, and over more to keep each this small.
+_MIN_PARTITIONS = 8
+_POINTS_PER_PARTITION = 500_000
 
 
 def customer_features(orders: DataFrame) -> DataFrame:
@@ -41,17 +39,6 @@ def _standardized(customers: DataFrame) -> list[Column]:
     ]
 
 
-def _weighted_points(customers: DataFrame, point: Sequence[Column]) -> tuple[DataFrame, int]:
-    """The occupied cells with their weights, or the distinct points where they fill few cells."""
-
-    def pooled(coordinates: Sequence[Column]) -> tuple[DataFrame, int]:
-        points = materialize(customers.groupBy(F.array(*coordinates).alias("point")).count())
-        return points, points.count()
-
-    cells, count = pooled([F.rint(value / _CELL_WIDTH) * _CELL_WIDTH for value in point])
-    return (cells, count) if count >= _MIN_CELLS else pooled(point)
-
-
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     distances = F.array(
         *(sum((x - at) * (x - at) for x, at in zip(point, centre)) for centre in centres)
@@ -59,13 +46,14 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _fit_centres(points: DataFrame, count: int, segments: int) -> list[list[float]]:
-    """The centres of a k-means run that leaves no segment empty."""
+def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The centres of a k-means run over weighted distinct points that leaves no segment empty."""
+    count = points.count()
     if count <= segments:
         return sorted(row.point for row in points.collect())
     # The seeding draws per partition, so the same points must meet it in the same places.
     training = (
-        points.repartition(count // _CELLS_PER_PARTITION + 1, "point")
+        points.repartition(_MIN_PARTITIONS + count // _POINTS_PER_PARTITION, "point")
         .sortWithinPartitions("point")
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )
@@ -73,7 +61,7 @@ def _fit_centres(points: DataFrame, count: int, segments: int) -> list[list[floa
         k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=200, tol=1e-3)
         model = k_means.fit(training)
         if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
-            return sorted(centre.tolist() for centre in model.clusterCenters())
+            return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means found no division into {segments} segments")
 
 
@@ -81,6 +69,6 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Each customer's features and k-means ``segment``, numbered from the least frequent buyers."""
     customers = materialize(customer_features(orders))
     point = _standardized(customers)
-    points, count = _weighted_points(customers, point)
-    centres = _fit_centres(points, count, segments) or [[0.0] * len(FEATURES)]
+    with staged(customers.groupBy(F.array(*point).alias("point")).count()) as points:
+        centres = _fit_centres(points, segments) or [[0.0] * len(FEATURES)]
     return customers.withColumn("segment", _nearest(point, centres))
