@@ -11,10 +11,12 @@ from ordermill.operators.skew import with_group_values
 from ordermill.operators.validate import is_valid, reject_reason, valid_orders
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import EXPORT_ORDER, ORDER_COLUMNS
+from ordermill.scratch import materialize
 
 SOURCE_ROWS = "source_rows"
 DUPLICATE = "duplicate"
 KEPT = "kept"
+RAW_TEXT = tuple(f"raw_{name}" for name in ORDER_COLUMNS)
 
 
 def clean_orders(
@@ -67,30 +69,42 @@ def raw_text() -> list[Column]:
     return [F.expr(f"raw_{name} AS {name}") for name in ORDER_COLUMNS]
 
 
-def judge_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Every export row, normalized, with its ``outcome`` and, for a duplicate, ``kept_seq``.
+def with_reject_reasons(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Every row, normalized, with the first rule that it fails as its ``outcome``."""
+    return normalize_orders(raw, rules).withColumn("outcome", reject_reason(rules))
 
-    The outcome is the first rule that the row fails, else ``duplicate`` or ``kept``.
+
+def mark_duplicates(parsed: DataFrame) -> DataFrame:
+    """Give the valid rows of :func:`with_reject_reasons` their outcome, and add ``kept_seq``.
+
+    ``parsed`` is read three times and should be stored. Invalid rows are not shuffled.
     """
-    judged = (
-        normalize_orders(raw, rules)
-        .withColumn("outcome", reject_reason(rules))
-        .withColumn("_order", F.when(F.col("outcome").isNull(), F.col("order_id")))
-    )
+    is_valid_row = F.col("outcome").isNull()
     repeats = with_group_values(
-        judged,
-        keys=["_order"],
+        parsed.where(is_valid_row),
+        keys=["order_id"],
         spread_by=["row_seq"],
         values={"_first_seq": F.min("row_seq"), "_rows": F.count("*")},
         having=F.col("_rows") > 1,
     )
     lost = F.col("row_seq") > F.col("_first_seq")
-    return repeats.withColumns(
+    valid = repeats.withColumns(
         {
-            "outcome": F.coalesce("outcome", F.when(lost, DUPLICATE), F.lit(KEPT)),
+            "outcome": F.when(lost, DUPLICATE).otherwise(KEPT),
             "kept_seq": F.when(lost, F.col("_first_seq")),
         }
-    ).drop("_order", "_first_seq", "_rows")
+    ).drop("_first_seq", "_rows")
+    return valid.unionByName(parsed.where(~is_valid_row), allowMissingColumns=True)
+
+
+def judge_rows(raw: DataFrame, rules: Rules = STANDARD, keep: Sequence[str] = ()) -> DataFrame:
+    """Every export row's ``row_seq``, ``order_id``, ``outcome`` and, if a duplicate, ``kept_seq``.
+
+    The outcome is the first rule that the row fails, else ``duplicate`` or ``kept``. The export is
+    parsed once, now. ``keep`` names further columns of the normalized rows to carry along.
+    """
+    parsed = with_reject_reasons(raw, rules).select("row_seq", "order_id", "outcome", *keep)
+    return mark_duplicates(materialize(parsed))
 
 
 def as_quarantined(judged: DataFrame) -> DataFrame:
@@ -100,4 +114,5 @@ def as_quarantined(judged: DataFrame) -> DataFrame:
 
 def dropped_rows(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The export rows that are no clean order, as they were written, with the ``reason``."""
-    return as_quarantined(judge_rows(with_raw_text(raw), rules).where(F.col("outcome") != KEPT))
+    judged = judge_rows(with_raw_text(raw), rules, keep=RAW_TEXT)
+    return as_quarantined(judged.where(F.col("outcome") != KEPT))

@@ -3,22 +3,24 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import CheckError
 from ordermill.operators.clean import (
     DUPLICATE,
     KEPT,
+    RAW_TEXT,
     as_quarantined,
     dropped_rows,
     judge_rows,
     with_raw_text,
+    with_reject_reasons,
 )
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.merge import delete, keep_incoming
-from ordermill.operators.normalize import normalize_orders
-from ordermill.operators.validate import keep_where, reject_reason
+from ordermill.operators.skew import salted_join
+from ordermill.operators.validate import keep_where
 from ordermill.plans.store import EXPORT, OrderStore, as_stored
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import EXPORT_ORDER, QUARANTINE_SCHEMA
@@ -47,13 +49,14 @@ def quarantine_rejects(raw: DataFrame, path: str, rules: Rules = STANDARD) -> Qu
     Raises:
         CheckError: The clean and the written rows don't add up to the input.
     """
-    # Observed in the writing stage, where Spark counts each partition once even if it is rerun.
-    seen = Observation()
+    # Both are observed in a writing stage, where Spark counts a partition once even if it is rerun.
+    read, seen = Observation(), Observation()
     kept = F.col("outcome") == KEPT
-    judged = judge_rows(with_raw_text(raw), rules).observe(seen, F.count_if(kept).alias("kept"))
+    counted = with_raw_text(raw.observe(read, F.count("*").alias("rows")))
+    judged = judge_rows(counted, rules, keep=RAW_TEXT).observe(seen, F.count_if(kept).alias("kept"))
     as_quarantined(judged.where(~kept)).write.parquet(path, mode="overwrite")
     counts = QuarantineCounts(
-        raw.count(), seen.get["kept"], read_quarantine(raw.sparkSession, path).count()
+        read.get["rows"], seen.get["kept"], read_quarantine(raw.sparkSession, path).count()
     )
     if counts.input_rows != counts.clean_rows + counts.quarantined_rows:
         raise CheckError(f"rows were lost or doubled: {counts}")
@@ -81,9 +84,7 @@ def replay_quarantine(store: OrderStore, raw: DataFrame, rules: Rules) -> DataFr
     """
     before = store.orders.version()
     undated = store.quarantine.read().where(F.col("reason") == "bad_date").drop("kept_seq")
-    rejudged = normalize_orders(with_raw_text(undated), rules).withColumn(
-        "outcome", reject_reason(rules)
-    )
+    rejudged = with_reject_reasons(with_raw_text(undated), rules)
     with staged(keep_where(rejudged, F.col("order_date").isNotNull())) as dated:
         recovered = dated.where(F.col("outcome").isNull())
         with staged(_contests(store, recovered)) as contests:
@@ -111,21 +112,20 @@ def _still_dropped(
     store: OrderStore, raw: DataFrame, dated: DataFrame, contests: DataFrame
 ) -> DataFrame:
     """The quarantine rows that a replay adds or restates."""
-
-    def duplicates(rows: DataFrame, condition: Column) -> DataFrame:
-        return rows.join(moves, condition).withColumn("reason", F.lit(DUPLICATE)).drop("former_seq")
-
     moves = contests.where(F.col("kept_seq") < F.col("former_seq")).select("former_seq", "kept_seq")
-    displaced = duplicates(raw, F.col("row_seq") == F.col("former_seq"))
-    earlier_copies = store.quarantine.read().withColumnRenamed("kept_seq", "_was").drop("reason")
-    repointed = duplicates(earlier_copies, F.col("_was") == F.col("former_seq")).drop("_was")
+    displaced = raw.withColumn("former_seq", F.col("row_seq")).join(moves, "former_seq")
+    # A placeholder's duplicates all point at one row, and all have one order id.
+    earlier_copies = store.quarantine.read().where(F.col("kept_seq").isNotNull()).drop("reason")
+    earlier_copies = earlier_copies.withColumnRenamed("kept_seq", "former_seq")
+    repointed = salted_join(earlier_copies, moves, "former_seq", ["row_seq"], "inner")
+    duplicates = displaced.unionByName(repointed).drop("former_seq")
 
     rejected = dated.where(F.col("outcome").isNotNull()).withColumn("kept_seq", F.lit(None))
+    recovered, holders = dated.where(F.col("outcome").isNull()), contests["order_id", "kept_seq"]
     losers = (
-        dated.where(F.col("outcome").isNull())
-        .join(contests.select("order_id", "kept_seq"), "order_id")
+        salted_join(recovered, holders, "order_id", ["row_seq"], "inner")
         .where(~F.col("row_seq").eqNullSafe(F.col("kept_seq")))
         .withColumn("outcome", F.lit(DUPLICATE))
     )
     restated = as_quarantined(rejected).unionByName(as_quarantined(losers))
-    return restated.unionByName(displaced).unionByName(repointed)
+    return restated.unionByName(duplicates.withColumn("reason", F.lit(DUPLICATE)))
