@@ -12,7 +12,17 @@ from ordermill import queries
 from ordermill.errors import CheckError, InputError
 from ordermill.filesystem import require_apart
 from ordermill.operators.clean import clean_orders
-from ordermill.plans import gate, history, ledger, publish, quarantine, refresh, retry, store
+from ordermill.plans import (
+    consolidate,
+    gate,
+    history,
+    ledger,
+    publish,
+    quarantine,
+    refresh,
+    retry,
+    store,
+)
 from ordermill.reports.comparisons import order_differences
 from ordermill.rules import RULE_SETS, Rules, rules_from_json
 from ordermill.schema import EXPORT_SCHEMA, FEED_SCHEMA
@@ -41,6 +51,7 @@ _STREAMS = {
 _ARGUMENT_HELP = {
     "input": "the raw export: a headered CSV file, or a folder of files with one header",
     "export": "raw orders as Parquet with row_seq, or as CSV with --sequence-column",
+    "reissue": "a corrected export of a period, in the same form as the export",
     "feed": "feed messages as Parquet",
     "deliveries": "a folder of CSV files, each with a header of its own",
     "clean": "the CSV folder of the clean orders",
@@ -71,10 +82,10 @@ def _rules(args: Arguments) -> Rules:
     return args.rules.with_date_forms(*args.date_form)
 
 
-def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+def _export(spark: SparkSession, args: Arguments, path: str | None = None) -> DataFrame:
     if args.sequence_column:
-        return csv_files.read_export(spark, args.export, args.sequence_column)
-    return read_parquet(spark, args.export, EXPORT_SCHEMA)
+        return csv_files.read_export(spark, path or args.export, args.sequence_column)
+    return read_parquet(spark, path or args.export, EXPORT_SCHEMA)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -90,7 +101,6 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         args.summary,
         rules=_rules(args),
         sequence_column=args.sequence_column,
-        multi_line=not args.no_line_breaks,
         in_source_order=args.in_source_order,
     )
 
@@ -121,7 +131,7 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 def _check_files(spark: SparkSession, args: Arguments) -> None:
     """Write a CSV report on the headers and record widths of delivered files."""
     require_apart(spark, args.deliveries, args.report)
-    report = deliveries.check_folder(spark, args.deliveries)
+    report = deliveries.check_files(deliveries.scan_folder(spark, args.deliveries))
     csv_files.write_csv(report, args.report)
 
 
@@ -176,16 +186,40 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Snapshot the tables of an order store, so that reading them is a plain scan again."""
-    stored = store.OrderStore(spark, args.store)
-    for table in (stored.orders, stored.summary, stored.quarantine):
-        table.compact()
+    """Snapshot the tables of an order store, and print the folders that this supersedes."""
+    _list_superseded(store.compact_store(store.OrderStore(spark, args.store)))
+
+
+def _list_superseded(folders: Sequence[str]) -> None:
+    log.info("%d folders are superseded and may be deleted", len(folders))
+    for folder in folders:
+        print(folder)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Undo the feed's deliveries of some days in an order store that they were appended to."""
+    stored, days = store.OrderStore(spark, args.store), list(map(date.fromisoformat, args.days))
+    changed = store.withdraw_deliveries(stored, _feed(spark, args), days, _rules(args))
+    log.info("removed or replaced %d orders", changed.count())
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Build one order table and summary from the export, its reissue, the files and the feed."""
+    outputs = (args.output, args.summary, args.set_aside)
+    require_apart(spark, args.export, args.reissue, args.deliveries, args.feed, *outputs)
+    sources = consolidate.Sources(
+        _export(spark, args),
+        _export(spark, args, args.reissue),
+        deliveries.scan_folder(spark, args.deliveries),
+        _feed(spark, args),
+    )
+    period = date.fromisoformat(args.first_day), date.fromisoformat(args.last_day)
+    consolidate.consolidate_sources(sources, *period, *outputs, _rules(args))
 
 
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load the delivered files that a delivery store's ledger doesn't list yet."""
-    files = deliveries.read_folder(spark, args.deliveries)
-    ledger.load_files_once(ledger.DeliveryStore(spark, args.store), files, _rules(args))
+    ledger.load_folder_once(ledger.DeliveryStore(spark, args.store), args.deliveries, _rules(args))
 
 
 def _gate(spark: SparkSession, args: Arguments) -> None:
@@ -208,8 +242,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     options = {}
     if args.lateness_hours is not None:
         options["lateness"] = timedelta(hours=args.lateness_hours)
+    watch = watch_feed
+    if args.job == "delivery-folder":
+        watch, options = deliveries.watch_folder, {"inbox": args.inbox}
     job = _STREAMS[args.job](spark, args.folder, _rules(args), **options)
-    watch = deliveries.watch_folder if args.job == "delivery-folder" else watch_feed
+    if args.compact:
+        for table in job.tables():
+            table.compact()
+        return
     job.start(watch(spark, args.inbox, args.files_per_batch), args.every).awaitTermination()
 
 
@@ -251,9 +291,6 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = add("refresh", _refresh, "input", "clean", "summary")
     daily.add_argument("--sequence-column", help="gives the source order; else the file order does")
-    daily.add_argument(
-        "--no-line-breaks", action="store_true", help="faster, if no value holds a line break"
-    )
     from_files = add("refresh-files", _refresh_files, "deliveries", "clean", "summary", "set_aside")
     for command in (daily, from_files):
         command.add_argument("--in-source-order", action="store_true", help="sort the output")
@@ -268,6 +305,10 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "store", "export", "first_day", "last_day")
     add("replay", _replay, "store", "export")
     add("compact", _compact, "store", cleans=False)
+    withdraw = add("withdraw", _withdraw, "store", "feed")
+    withdraw.add_argument("days", nargs="+", help="as yyyy-MM-dd, those withdrawn before included")
+    sources = ("export", "reissue", "deliveries", "feed", "first_day", "last_day")
+    add("consolidate", _consolidate, *sources, "output", "summary", "set_aside")
     add("load-files", _load_files, "store", "deliveries")
     add("gate", _gate, "feed", "released", "held")
     add("history", _history, "feed", "output")
@@ -282,6 +323,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; else stop when the inbox is used up")
     stream.add_argument("--files-per-batch", type=int, help="paces the work on a backlog")
     stream.add_argument("--lateness-hours", type=float, help="for the jobs rejects and bursts")
+    stream.add_argument(
+        "--compact", action="store_true", help="only snapshot the job's tables; it may be running"
+    )
 
     query = add("query", _query, cleans=False)
     query.add_argument("name", choices=queries.catalog(), metavar="name", help="see 'queries'")

@@ -10,6 +10,10 @@ class InputError(Exception):
     """The input is missing or lacks a required column. Nothing has been written."""
 
 
+class ColumnError(InputError):
+    """The input is there, but its columns are not the required ones."""
+
+
 class CheckError(Exception):
     """A result doesn't hold a guarantee that its job promises."""
 

@@ -2,7 +2,25 @@
 
 from itertools import permutations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _paths_table(spark: SparkSession, paths) -> DataFrame:
+    """A JVM array of paths as a column ``path`` of text, without bringing them into Python."""
+    jvm = spark._jvm
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    # Py4J passes only an array of plain objects where one is declared.
+    objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(paths))
+    jvm.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+    texts = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray(objects)
+    jvm.java.lang.System.arraycopy(texts, 0, objects, 0, len(paths))
+    listed = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(objects), strings)
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of every file that Spark has listed for a scan, also of those that give no row."""
+    return _paths_table(scan.sparkSession, scan._jdf.inputFiles())
 
 
 class Folder:
@@ -10,6 +28,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark._jvm
+        self._spark = spark
         self._new_path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_text = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString
@@ -27,6 +46,15 @@ class Folder:
         listing = self._as_text(self._paths_of(self._fs.listStatus(folder)))
         return sorted(f",{listing[1:-1]}".split(f",{folder.toString()}/")[1:])
 
+    def entries(self) -> DataFrame:
+        """The ``path`` of all that this folder holds, hidden or not, however much that is."""
+        if not self._fs.isDirectory(self._root):
+            return self._spark.sql("SELECT '' AS path WHERE false")
+        return _paths_table(self._spark, self._paths_of(self._fs.listStatus(self._root)))
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -36,7 +64,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._fs.exists(self._root):
+        if self.exists():
             raise FileExistsError(path)
         self.create()
 

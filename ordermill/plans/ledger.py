@@ -9,7 +9,8 @@ from ordermill.operators.skew import with_group_values
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import DELIVERED_ORDER_SCHEMA, DELIVERY_ORDER, MONEY_TOTAL
 from ordermill.scratch import staged
-from ordermill.sources.deliveries import read_records, record_count, with_headers
+from ordermill.sources import deliveries
+from ordermill.sources.deliveries import Deliveries
 from ordermill.sources.keyed_table import KeyedTable
 
 LOADED = "loaded"
@@ -31,7 +32,7 @@ class DeliveryStore:
 
 
 def load_files_once(store: DeliveryStore, files: DataFrame, rules: Rules = STANDARD) -> None:
-    """Load those of ``files`` that the ledger doesn't list, and enter them in it.
+    """Load those of a table's ``files`` that the ledger doesn't list, and enter them in it.
 
     A file is ``rejected`` if its header is unusable, a ``copy`` if an earlier file has the same
     text, and otherwise ``loaded``: its clean orders are appended unless their ids are stored.
@@ -39,21 +40,38 @@ def load_files_once(store: DeliveryStore, files: DataFrame, rules: Rules = STAND
     Orders are committed before the ledger. After a stop in between, the next run meets the same
     files, finds their orders stored and adds none, and credits each file from the stored orders.
     """
-    handled = store.ledger.read().select("file_name")
-    unseen = files.select("file_name").join(handled, "file_name", "left_anti")
-    first_name = unseen.agg(F.min("file_name")).first()[0]
-    if first_name is None:
-        return
-    # Names usually grow with time, so this filter spares reading the files of earlier runs.
-    recent = F.col("file_name") >= first_name
-    new_files = _fingerprints(files.where(recent)).join(handled, "file_name", "left_anti")
+    if (first_name := _first_unseen(store, files)) is not None:
+        recent = files.where(F.col("file_name") >= first_name)
+        _load(store, deliveries.from_table(recent, digests=True), first_name, rules)
+
+
+def load_folder_once(store: DeliveryStore, folder: str, rules: Rules = STANDARD) -> None:
+    """:func:`load_files_once` for the files of a folder, however large they are."""
+    spark = store.ledger.spark
+    if (first_name := _first_unseen(store, deliveries.file_names(spark, folder))) is not None:
+        recent = deliveries.scan_folder(spark, folder, first_name, digests=True)
+        _load(store, recent, first_name, rules)
+
+
+def _first_unseen(store: DeliveryStore, named: DataFrame) -> str | None:
+    """Names usually grow with time, so starting here spares reading the files of earlier runs."""
+    unseen = named.select("file_name").join(store.ledger.read(), "file_name", "left_anti")
+    return unseen.agg(F.min("file_name")).first()[0]
+
+
+def _load(store: DeliveryStore, recent: Deliveries, first_name: str, rules: Rules) -> None:
+    is_recent = F.col("file_name") >= first_name
+    new_files = (
+        deliveries.with_headers(recent.files)
+        .select("file_name", "usable", "digest", F.col("records").alias("size"))
+        .join(store.ledger.read().where(is_recent), "file_name", "left_anti")
+    )
     with staged(new_files) as prints, staged(_verdicts(store, prints)) as verdicts:
-        loaded = verdicts.where(F.col("outcome") == LOADED)
-        records = read_records(files.where(recent).join(loaded, "file_name", "left_semi"))
+        records = deliveries.read_records(recent.only(verdicts.where(F.col("outcome") == LOADED)))
         store.orders.insert(clean_orders(records, rules, DELIVERY_ORDER))
         credits = (
             store.orders.read()
-            .where(recent)
+            .where(is_recent)
             .groupBy("file_name")
             .agg(F.count("*").alias("new_orders"), F.sum("amount").alias("new_revenue"))
         )
@@ -61,12 +79,6 @@ def load_files_once(store: DeliveryStore, files: DataFrame, rules: Rules = STAND
         store.ledger.commit(marked(entries.fillna(0, ["new_orders", "new_revenue"]), ADDED))
 
 
-def _fingerprints(files: DataFrame) -> DataFrame:
-    return with_headers(files).select(
-        "file_name", "usable", F.sha2("csv_text", 256).alias("digest"), record_count().alias("size")
-    )
-
-
 def _verdicts(store: DeliveryStore, prints: DataFrame) -> DataFrame:
     """The outcome of each new file. Of equal texts, the one loaded or else named first counts."""
     originals = (

@@ -82,7 +82,6 @@ def full_refresh(
     *,
     rules: Rules = STANDARD,
     sequence_column: str | None = None,
-    multi_line: bool = True,
     in_source_order: bool = False,
     on_written: Callable[[str], None] | None = None,
 ) -> RunCounts:
@@ -92,7 +91,7 @@ def full_refresh(
         InputError: The input or one of its columns is missing. Nothing has been written.
     """
     require_apart(spark, input_path, clean_path, summary_path)
-    raw = csv_files.read_export(spark, input_path, sequence_column, multi_line)
+    raw = csv_files.read_export(spark, input_path, sequence_column)
     return refresh_outputs(
         raw,
         clean_path,
@@ -124,19 +123,20 @@ def full_refresh_from_files(
     """The daily job over a folder of deliveries, each read by its own header.
 
     Source order is the file name, then the position in the file. A file that lacks a required
-    column doesn't stop the job: it adds no rows and is listed at ``set_aside_path``.
+    column or can't be read for its name doesn't stop the job: it adds no rows and is listed at
+    ``set_aside_path``.
     """
     require_apart(spark, folder, clean_path, summary_path, set_aside_path)
-    files, records = deliveries.scan_folder(spark, folder)
+    delivered = deliveries.scan_folder(spark, folder)
     counts = refresh_outputs(
-        records,
+        deliveries.read_records(delivered),
         clean_path,
         summary_path,
         rules=rules,
         order_by=DELIVERY_ORDER,
         in_source_order=in_source_order,
     )
-    set_aside_unusable(files, set_aside_path)
+    set_aside_unusable(delivered.files, set_aside_path)
     return counts
 
 

@@ -5,6 +5,8 @@ import time
 from collections.abc import Callable
 from typing import TypeVar
 
+from ordermill.errors import ColumnError
+
 log = logging.getLogger(__name__)
 
 # A scheduled run is retried twice, five minutes apart.
@@ -17,10 +19,15 @@ Result = TypeVar("Result")
 def run_with_retries(
     job: Callable[[], Result], retries: int = RETRIES, delay_seconds: float = RETRY_DELAY_SECONDS
 ) -> Result:
-    """Return what ``job`` returns. Failed attempts are logged; the last one's error is raised."""
+    """Return what ``job`` returns. Failed attempts are logged; the last one's error is raised.
+
+    Input with the wrong columns fails at once, as no retry can mend it. Absent input may yet come.
+    """
     for attempt in range(1, retries + 1):
         try:
             return job()
+        except ColumnError:
+            raise
         except Exception as error:
             log.error("attempt %d of %d failed: %s", attempt, retries + 1, error)
             time.sleep(delay_seconds)

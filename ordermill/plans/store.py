@@ -1,5 +1,6 @@
 """The stored clean table, and the jobs that keep it current without rebuilding it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from ordermill.operators.clean import clean_orders
 from ordermill.operators.dedup import last_per_key
 from ordermill.operators.merge import ADDED, REMOVED, marked
 from ordermill.operators.normalize import normalize_orders
-from ordermill.operators.validate import is_valid, keep_where
+from ordermill.operators.validate import is_valid, keep_where, valid_orders
 from ordermill.rules import LOST_STATUSES, STANDARD, Rules
 from ordermill.schema import CLEAN_FIELDS, FEED_ORDER, ORDER_COLUMNS, QUARANTINE_SCHEMA
 from ordermill.scratch import staged
@@ -30,7 +31,8 @@ class OrderStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{CLEAN_FIELDS}, origin string, row_seq bigint, message_id bigint"
-        self.orders = KeyedTable(spark, f"{path}/orders", schema, ["order_id"])
+        by_month = ["trunc(order_date, 'month')"]
+        self.orders = KeyedTable(spark, f"{path}/orders", schema, ["order_id"], by_month)
         self.summary = RunningTotals(self.orders, f"{path}/summary", "order_date", "total_revenue")
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, ["row_seq"])
 
@@ -59,6 +61,13 @@ def append_new_orders(store: OrderStore, messages: DataFrame, rules: Rules = STA
     store.orders.insert(as_stored(clean_orders(messages, rules, FEED_ORDER), FEED))
 
 
+def latest_changes(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each order's last message that is valid or cancels, returns or refunds it, normalized."""
+    deletes = F.col("order_id").isNotNull() & F.col("status").isin(*LOST_STATUSES)
+    effective = keep_where(normalize_orders(messages, rules), is_valid(rules) | deletes)
+    return last_per_key(effective, ["order_id"], FEED_ORDER)
+
+
 def apply_order_changes(store: OrderStore, messages: DataFrame, rules: Rules = STANDARD) -> None:
     """Bring each order to its latest state. Batches must be applied in feed order.
 
@@ -70,10 +79,7 @@ def apply_order_changes(store: OrderStore, messages: DataFrame, rules: Rules = S
     def unless_lost(stored: Column, incoming: Column) -> Column:
         return F.when(~incoming["status"].isin(*LOST_STATUSES), incoming)
 
-    deletes = F.col("order_id").isNotNull() & F.col("status").isin(*LOST_STATUSES)
-    effective = keep_where(normalize_orders(messages, rules), is_valid(rules) | deletes)
-    latest = last_per_key(effective, ["order_id"], FEED_ORDER)
-    store.orders.merge(as_stored(latest, FEED), unless_lost)
+    store.orders.merge(as_stored(latest_changes(messages, rules), FEED), unless_lost)
 
 
 def update_summary(store: OrderStore) -> DataFrame:
@@ -109,8 +115,54 @@ def backfill_period(
         raise ValueError(f"the period ends on {last_day}, before it starts on {first_day}")
     in_period = F.col("order_date").between(first_day, last_day)
     corrected = as_stored(clean_orders(reissue, rules).where(in_period), REISSUE)
-    with staged(corrected) as replacements:
-        moved_in = store.orders.read(matching=replacements).where(~in_period)
-        outdated = store.orders.read().where(in_period).unionByName(moved_in)
+    of_period = store.orders.read().where(in_period)
+    # Only the few orders that the period didn't have yet are looked up in the rest of the table.
+    with (
+        staged(corrected) as replacements,
+        staged(replacements.join(of_period, "order_id", "left_anti").select("order_id")) as new,
+    ):
+        outdated = of_period.unionByName(store.orders.read(matching=new))
         store.orders.commit(marked(outdated, REMOVED).unionByName(marked(replacements, ADDED)))
     store.summary.catch_up()
+
+
+def withdraw_deliveries(
+    store: OrderStore, feed: DataFrame, days: Sequence[date], rules: Rules = STANDARD
+) -> DataFrame:
+    """Undo the feed's deliveries of some ``days`` in a store that the feed was appended to.
+
+    An order that was stored from a message of those days goes to its first valid message of another
+    day, or is removed if it has none. ``days`` must also name the days withdrawn before, or their
+    messages would count again. Withdrawing the same days twice changes nothing.
+
+    Returns:
+        The orders that this call changed: ``order_id``, and the stored rows ``old`` and ``new``.
+    """
+    before = store.orders.version()
+    is_withdrawn = F.col("sent_at").cast("date").isin(*days)
+    bad = valid_orders(feed.where(is_withdrawn), rules).select("order_id", "message_id").distinct()
+    with staged(bad) as messages:
+        stored = store.orders.read(matching=messages.select("order_id").distinct())
+        with staged(stored.join(messages, ["order_id", "message_id"], "left_semi")) as undone:
+            remaining = clean_orders(feed.where(~is_withdrawn), rules, FEED_ORDER)
+            successors = as_stored(remaining.join(undone, "order_id", "left_semi"), FEED)
+            if not undone.isEmpty():
+                store.orders.commit(marked(undone, REMOVED).unionByName(marked(successors, ADDED)))
+    store.summary.catch_up()
+    return store.orders.differences(after=before)
+
+
+def compact_store(store: OrderStore) -> list[str]:
+    """Fold each table's changes into a snapshot, without changing what readers see.
+
+    This is a job of its own, between batches. After a stop, running it again finishes the work.
+
+    Returns:
+        The superseded folders that earlier runs made. Nothing reads them any more, and they are
+        left for the storage's owner to expire. Those that this run made are removed.
+    """
+    store.summary.catch_up()
+    tables = (store.orders, store.summary, store.quarantine)
+    for table in tables:
+        table.compact()
+    return [path for table in tables for path in table.free_superseded()]

@@ -9,7 +9,7 @@ from ordermill.schema import EXPORT_ORDER
 from ordermill.scratch import scratch_folder, scratch_path
 from ordermill.sources import csv_files, deliveries
 from ordermill.sources.lines import with_positions
-from ordermill.sources.replay import restore_deliveries
+from ordermill.sources.replay import restore_deliveries, with_plain_names
 
 
 def _output_folders(spark: SparkSession) -> tuple[str, str]:
@@ -56,7 +56,7 @@ def full_refresh_from_files(spark: SparkSession, archive: str) -> DataFrame:
     """Run the daily job on a folder of the delivered files, and return the orders that it wrote."""
     folders = _output_folders(spark)
     with scratch_folder(spark, "deliveries") as inbox:
-        restore_deliveries(order_files(spark, archive), inbox)
+        restore_deliveries(with_plain_names(order_files(spark, archive)), inbox)
         refresh.full_refresh_from_files(spark, inbox, *folders, scratch_path(spark, "set-aside"))
     return plain(csv_files.read_clean_orders(spark, folders[0]))
 
@@ -70,18 +70,18 @@ def clean_orders_source_order(spark: SparkSession, archive: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, archive: str) -> DataFrame:
     """The delivered files' records as raw order rows. Unusable files are named and skipped."""
-    files = order_files(spark, archive)
-    refresh.set_aside_unusable(files, scratch_path(spark, "set-aside"))
-    return deliveries.read_records(files)
+    delivered = deliveries.from_table(order_files(spark, archive))
+    refresh.set_aside_unusable(delivered.files, scratch_path(spark, "set-aside"))
+    return deliveries.read_records(delivered)
 
 
 def csv_scan_split(spark: SparkSession, archive: str) -> DataFrame:
-    """The export written as CSV and read back line by line, as a very large file would be."""
+    """The export as the daily job's reader gives it back, after it was written as CSV."""
     path = scratch_path(spark, "export")
     csv_files.write_csv(raw_orders(spark, archive), path)
-    return csv_files.read_export(spark, path, sequence_column="row_seq", split_above=0)
+    return csv_files.read_export(spark, path, sequence_column="row_seq")
 
 
 def csv_file_check(spark: SparkSession, archive: str) -> DataFrame:
     """Each delivered file's missing and extra columns, and its records of the wrong width."""
-    return deliveries.check_files(order_files(spark, archive))
+    return deliveries.check_files(deliveries.from_table(order_files(spark, archive)))

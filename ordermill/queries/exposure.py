@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.validate import valid_orders
 from ordermill.queries.common import export_orders, order_feed, order_files, plain, raw_orders
 from ordermill.reports import exposure, senders
-from ordermill.sources.deliveries import read_records
+from ordermill.sources.deliveries import from_table
 
 
 def survivor_revenue_bounds(spark: SparkSession, archive: str) -> DataFrame:
@@ -35,7 +35,7 @@ def revenue_restatements(spark: SparkSession, archive: str) -> DataFrame:
 
 def delivery_file_scorecard(spark: SparkSession, archive: str) -> DataFrame:
     """Each delivered file's records by outcome, to see which files should be sent back."""
-    return plain(senders.file_scorecard(read_records(order_files(spark, archive))))
+    return plain(senders.file_scorecard(from_table(order_files(spark, archive))))
 
 
 def status_transitions(spark: SparkSession, archive: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ordermill.queries.common import order_feed, order_files, plain, raw_orders
 from ordermill.scratch import scratch_folder, scratch_path
 from ordermill.sources.deliveries import watch_folder
 from ordermill.sources.feed import watch_feed
-from ordermill.sources.replay import in_any_order, restore_deliveries
+from ordermill.sources.replay import in_any_order, restore_deliveries, with_plain_names
 from ordermill.streaming.bursts import BurstDeduplicator
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.monitor import RejectMonitor
@@ -37,6 +37,12 @@ def _replay_feed(job: StreamJob, feed: DataFrame) -> DataFrame:
     return plain(job.result())
 
 
+def _state_options(feed: DataFrame) -> dict:
+    """A watermark that lets every message of the archive through, and forgets what is older."""
+    span = feed.agg(F.max("sent_at") - F.min("sent_at")).first()[0] or timedelta(0)
+    return {"lateness": span, "state_partitions": feed.sparkSession.sparkContext.defaultParallelism}
+
+
 def stream_clean_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the feed into a store that holds the export, and return the orders that it added."""
     job = CleanOrderStream(spark, scratch_path(spark, "stream"))
@@ -64,25 +70,22 @@ def stream_paid_to_shipped(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_reject_windows(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the feed, and return the valid messages and each kind of reject per hour."""
-    cores = spark.sparkContext.defaultParallelism
-    job = RejectMonitor(spark, scratch_path(spark, "stream"), state_partitions=cores)
-    return _replay_feed(job, order_feed(spark, archive))
+    feed, path = order_feed(spark, archive), scratch_path(spark, "stream")
+    return _replay_feed(RejectMonitor(spark, path, **_state_options(feed)), feed)
 
 
 def stream_dedup_horizon(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the feed, allowing any lateness within it, and return each burst's first message."""
-    feed = order_feed(spark, archive)
-    span = feed.agg(F.max("sent_at") - F.min("sent_at")).first()[0] or timedelta(0)
-    cores = spark.sparkContext.defaultParallelism
-    path = scratch_path(spark, "stream")
-    return _replay_feed(BurstDeduplicator(spark, path, lateness=span, state_partitions=cores), feed)
+    feed, path = order_feed(spark, archive), scratch_path(spark, "stream")
+    return _replay_feed(BurstDeduplicator(spark, path, **_state_options(feed)), feed)
 
 
 def stream_csv_folder(spark: SparkSession, archive: str) -> DataFrame:
     """Let the delivered files land in a watched folder, and return the daily summary."""
-    job = DeliveryFolderStream(spark, scratch_path(spark, "stream"))
+    files = with_plain_names(order_files(spark, archive))
     with scratch_folder(spark, "inbox") as inbox:
-        for batch in in_any_order(order_files(spark, archive), "file_name", _BATCHES):
+        job = DeliveryFolderStream(spark, scratch_path(spark, "stream"), inbox=inbox)
+        for batch in in_any_order(files, "file_name", _BATCHES):
             restore_deliveries(batch, inbox)
             job.catch_up(watch_folder(spark, inbox))
     return plain(job.result())

@@ -6,18 +6,25 @@ from pyspark.sql import functions as F
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.scans import nearest_before, slice_in_order
+from ordermill.operators.skew import salted_join
 from ordermill.operators.validate import reject_reason, rule_failures
 from ordermill.plans.history import status_messages
-from ordermill.rules import LOST_STATUSES, OPEN_STATUSES, REVENUE_STATUSES, STANDARD, Rules
+from ordermill.rules import MAX_CUSTOMERS_PER_ORDER, STANDARD, Rules
 from ordermill.schema import DELIVERY_ORDER, FEED_ORDER
 from ordermill.scratch import materialize
+from ordermill.sources.deliveries import Deliveries, read_records, with_headers
 
-# An order may skip any of these steps, but should not go back to an earlier one.
-LIFE_CYCLE = (*OPEN_STATUSES, *REVENUE_STATUSES, *LOST_STATUSES)
+# An order may skip any of these stages, but should not go back to an earlier one. A cancellation
+# and a return are alternatives, so neither may follow the other; a refund may follow both.
+LIFE_CYCLE = {"PENDING": 1, "PAID": 2, "SHIPPED": 3, "CANCELLED": 4, "RETURNED": 4, "REFUNDED": 5}
 
 
-def file_scorecard(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """What became of each delivered file's records: rejected by a rule, duplicate or kept."""
+def file_scorecard(delivered: Deliveries, rules: Rules = STANDARD) -> DataFrame:
+    """What became of each delivered file's records: unread, rejected by a rule, duplicate or kept.
+
+    Every file has a row. All records of a file that isn't ``usable`` are ``unread``.
+    """
+    records = read_records(delivered)
     reason = F.col("reason")
     judged = materialize(
         normalize_orders(records, rules).select(
@@ -25,7 +32,6 @@ def file_scorecard(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         )
     )
     by_reason = judged.groupBy("file_name").agg(
-        F.count("*").alias("records"),
         *(F.count_if(reason == name).alias(name) for name in rule_failures(rules)),
         F.count_if(reason.isNull()).alias("valid"),
     )
@@ -35,11 +41,15 @@ def file_scorecard(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .agg(F.count("*").alias("kept"), F.sum("amount").alias("kept_revenue"))
     )
     return (
-        by_reason.join(kept, "file_name", "left")
-        .fillna(0, ["kept", "kept_revenue"])
+        with_headers(delivered.files)
+        .join(by_reason, "file_name", "left")
+        .join(kept, "file_name", "left")
+        .fillna(0, [*rule_failures(rules), "valid", "kept", "kept_revenue"])
         .select(
             "file_name",
+            "usable",
             "records",
+            F.when(F.col("usable"), 0).otherwise(F.col("records")).alias("unread"),
             *rule_failures(rules),
             (F.col("valid") - F.col("kept")).alias("duplicate"),
             "kept",
@@ -51,22 +61,36 @@ def file_scorecard(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def status_transitions(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """How often orders go from one status to another, and how many hours after the last message.
 
-    ``backwards`` marks a step against :data:`LIFE_CYCLE`, and is null if a status is unknown.
+    ``backwards`` marks a step against :data:`LIFE_CYCLE`, and is null if a status is unknown. Steps
+    on a ``placeholder`` id, one that many customers use, join unrelated orders and count apart.
     """
 
-    def step(status: str) -> Column:
-        return F.nullif(F.array_position(F.lit(list(LIFE_CYCLE)), F.col(status)), F.lit(0))
+    def stage(status: str) -> Column:
+        stages = F.create_map(*(F.lit(value) for item in LIFE_CYCLE.items() for value in item))
+        return stages[F.col(status)]
 
+    placeholders = (
+        normalize_orders(feed, rules)
+        .groupBy("order_id")
+        .agg((F.count_distinct("customer_id") > MAX_CUSTOMERS_PER_ORDER).alias("placeholder"))
+        .where("placeholder")
+    )
+    messages = materialize(status_messages(feed, rules))
+    messages = salted_join(messages, placeholders, "order_id", ["message_id"])
     seconds = (F.col("sent_at") - F.col("previous.sent_at")).cast("decimal(18,6)")
     return (
-        slice_in_order(status_messages(feed, rules), ["order_id"], FEED_ORDER)
+        slice_in_order(messages.fillna({"placeholder": False}), ["order_id"], FEED_ORDER)
         .scan(previous=nearest_before(F.struct("status", "sent_at")))
         .rows.where(F.col("previous.status") != F.col("status"))
-        .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
+        .groupBy(
+            F.col("previous.status").alias("from_status"),
+            F.col("status").alias("to_status"),
+            "placeholder",
+        )
         .agg(
             F.count("*").alias("transitions"),
             (F.sum(seconds).cast("double") / F.count("*") / 3600).alias("mean_hours"),
             (F.max(seconds).cast("double") / 3600).alias("max_hours"),
         )
-        .withColumn("backwards", step("to_status") < step("from_status"))
+        .withColumn("backwards", stage("to_status") <= stage("from_status"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.errors import InputError, missing_input_reported
+from ordermill.errors import ColumnError, missing_input_reported
 from ordermill.schema import ALIAS_SCHEMA, DELIVERY_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA
 
 TABLE_SCHEMAS = {
@@ -30,5 +30,5 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     with missing_input_reported(path):
         present = spark.read.parquet(path).columns
     if missing := [name for name in StructType.fromDDL(schema).names if name not in present]:
-        raise InputError(f"{path} lacks required columns: {', '.join(missing)}")
+        raise ColumnError(f"{path} lacks required columns: {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)

@@ -4,18 +4,17 @@ Quoting follows RFC 4180, so commas, quotes and line breaks inside values surviv
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import InputError, missing_input_reported
+from ordermill.errors import ColumnError, InputError, missing_input_reported
 from ordermill.functions.dates import iso_date
 from ordermill.operators.clean import project_orders
 from ordermill.operators.summarize import sort_summary
 from ordermill.schema import MONEY, MONEY_TOTAL, ORDER_COLUMNS, RAW_FIELDS
-from ordermill.sources.lines import SPLIT_ABOVE_BYTES, csv_records, in_file_above, large_file_lines
+from ordermill.sources.csv_grammar import fields, value_at
+from ordermill.sources.records import cut_lines, each_record, file_lines
 
 _DIALECT = {
     "header": "true",
@@ -26,66 +25,49 @@ _DIALECT = {
 }
 
 
-def _reader(spark: SparkSession, multi_line: bool = True):
+def _reader(spark: SparkSession):
     # Without enforceSchema, a part file whose header differs fails instead of being misread.
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-
-
-def _parsed(records: DataFrame, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The ``_place`` and the columns ``names`` of records whose files should have ``header``."""
-    fields = ", ".join(f"_{index} string" for index in range(len(header)))
-    values = {name: F.col(f"values._{header.index(name)}") for name in names}
-    same_header = reduce(and_, (value.eqNullSafe(name) for name, value in values.items()))
-    misfit = F.raise_error(F.concat("file", F.lit(" has another header")))
-    place = F.struct("file", F.lit(0).cast("long").alias("block"), "position")
-    return (
-        records.withColumn("values", F.from_csv("record", fields, _DIALECT))
-        .where(F.when(~F.col("is_header"), True).when(same_header, False).otherwise(misfit))
-        .select(place.alias("_place"), *(value.alias(name) for name, value in values.items()))
-    )
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+
+
+def _shared_header(files: DataFrame, path: str) -> list[str]:
+    headers = files.where("header IS NOT NULL").groupBy(fields(F.col("header")).alias("names"))
+    found = headers.agg(F.min("file").alias("file")).orderBy("file").take(2)
+    if not found:
+        raise InputError(f"no input found at {path}")
+    if len(found) > 1:
+        first, other = (row.file for row in found)
+        raise ColumnError(f"{other}: its header does not conform to that of {first}")
+    return found[0].names
 
 
-def read_export(
-    spark: SparkSession,
-    path: str,
-    sequence_column: str | None = None,
-    multi_line: bool = True,
-    split_above: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, sequence_column: str | None = None) -> DataFrame:
     """Read raw orders from a CSV file, or from a folder of files that share one header.
 
     Columns are found by header name and read as text; others are ignored. ``row_seq`` gives the
-    source order: the whole number in ``sequence_column`` if one is named, else a struct that sorts
-    by file path and then by position in the file.
-
-    Values may hold line breaks. A file of more than ``split_above`` bytes is still spread over
-    tasks, at the cost of storing its lines once. For an export that is known to have no line breaks
-    in values, turning ``multi_line`` off spares that.
+    source order: the whole number in ``sequence_column`` if one is named, else a struct of the
+    file's path and the record's number. A file is spread over tasks even if its values hold line
+    breaks, for which it is read once now and once when the rows are used.
 
     Raises:
-        InputError: The path holds no CSV, or the header lacks a required column.
+        InputError: The path holds no CSV, headers differ, or a required column isn't there once.
     """
     with missing_input_reported(path):
-        files = _reader(spark, multi_line).csv(path, inferSchema=False)
-    required = list(ORDER_COLUMNS)
-    if sequence_column and sequence_column not in required:
-        required.append(sequence_column)
-    missing = [name for name in required if name not in files.columns]
-    if missing:
-        raise InputError(f"{path} lacks required columns: {', '.join(missing)}")
-
-    place = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    if multi_line and not (lines := large_file_lines(spark, path, split_above)).isEmpty():
-        small = files.where(~in_file_above(split_above)).select(place.alias("_place"), *required)
-        rows = small.unionByName(_parsed(csv_records(lines), files.columns, required))
-    else:
-        rows = files.select(place.alias("_place"), *required)
-    position = rows[sequence_column].cast("long") if sequence_column else rows["_place"]
-    return rows.select(position.alias("row_seq"), *ORDER_COLUMNS)
+        export = cut_lines(file_lines(spark, spark.read, path))
+    header = _shared_header(export.files, path)
+    required = dict.fromkeys([*ORDER_COLUMNS, *filter(None, [sequence_column])])
+    if missing := [name for name in required if name not in header]:
+        raise ColumnError(f"{path} lacks required columns: {', '.join(missing)}")
+    if repeated := [name for name in required if header.count(name) > 1]:
+        raise ColumnError(f"{path} has columns twice: {', '.join(repeated)}")
+
+    def value(name: str) -> Column:
+        return value_at(F.col("fields"), F.lit(header.index(name) + 1)).alias(name)
+
+    records = each_record(export.runs, "file").withColumn("fields", fields(F.col("record")))
+    in_file_order = F.struct("file", "record_no")
+    place = value(sequence_column).cast("long") if sequence_column else in_file_order
+    return records.select(place.alias("row_seq"), *map(value, ORDER_COLUMNS))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

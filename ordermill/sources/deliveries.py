@@ -1,257 +1,188 @@
 """CSV files from outside shops, each with a header of its own.
 
 Spark's CSV reader binds all files of a folder to one schema by position, which misreads a file with
-reordered columns and can't tell a short record from empty fields. So a delivery is one row of
-``file_name`` and ``csv_text``, and is cut into records and fields by built-in expressions. Such a
-row must stay below Spark's 2 GB limit for one value; :func:`scan_folder` and :func:`check_folder`
-take files of any size.
-
-Quoting follows RFC 4180. A quote that opens no field or is never closed is an ordinary character,
-and a lone carriage return ends a record.
+reordered columns and can't tell a short record from empty fields. So deliveries are first cut into
+records, and each record's fields are then found by its own file's header. They may come from a
+folder, from a stream of files, or from a table with one row for each file.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import missing_input_reported
+from ordermill.filesystem import Folder, input_files
 from ordermill.functions.text import names_where
 from ordermill.operators.validate import keep_where
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.scratch import materialize
-from ordermill.sources.lines import SPLIT_ABOVE_BYTES, csv_records, in_file_above, large_file_lines
-
-# Possessive quantifiers keep matching linear in time and constant in stack depth.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_RECORD = rf"(?!{_BYTE_ORDER_MARK})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+from ordermill.sources.csv_grammar import fields, value_at
+from ordermill.sources.records import CsvFiles, cut_lines, cut_texts, each_record, file_lines
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+UNUSABLE_SCHEMA = (
+    "file_name string, missing_columns string, repeated_columns string, records bigint, "
+    "skipped boolean"
+)
 
+# What Spark and Hadoop leave beside data. Any other name with an underscore first is a delivery.
+_MARKERS = r"\A_(SUCCESS|temporary|(common_|spark_)?metadata|(started|committed)_.*)\z"
 
-def _percent_decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+# A file of no more bytes than a byte-order mark may give no line at all.
+_SILENT_BYTES = 3
 
 
-def _file_name(uri: str) -> Column:
-    name_on_disk = _percent_decoded(F.substring_index(uri, "/", -1))
-    return _percent_decoded(name_on_disk).alias("file_name")
+@dataclass(frozen=True)
+class Deliveries:
+    """Delivered files and their records: :class:`CsvFiles`, with ``file_name`` for ``file``.
 
+    ``files`` has one row for every file. ``skipped`` marks one that Spark refuses to read because
+    its name starts with an underscore. It counts as a file without a header.
+    """
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string").alias("csv_text")
-    return files.select(_file_name("_metadata.file_path"), text)
+    files: DataFrame
+    runs: DataFrame
 
+    def only(self, named: DataFrame) -> "Deliveries":
+        """Those whose ``file_name`` is in ``named``."""
+        tables = (self.files, self.runs)
+        return Deliveries(*(rows.join(named, "file_name", "left_semi") for rows in tables))
 
-def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    with missing_input_reported(folder):
-        return spark.read.format("binaryFile").load(folder)
 
+def _name_on_disk(uri: str) -> Column:
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
 
-def _with_empty_files(deliveries: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the listed ``files`` that gave no delivery. Spark never scans a file of zero bytes."""
-    paths = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-    empty = (
-        files.sparkSession.createDataFrame(paths)
-        .where(~F.substring_index("path", "/", -1).startswith("_"))
-        .select(_file_name("path"), F.lit("").alias("csv_text"))
-        .join(deliveries.select("file_name"), "file_name", "left_anti")
-    )
-    return deliveries.unionByName(empty)
 
+def _named(cut: CsvFiles, name: Column) -> Deliveries:
+    files, runs = (rows.select(name, "*").drop("file") for rows in (cut.files, cut.runs))
+    return Deliveries(files.withColumn("skipped", F.lit(False)), runs)
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files of a folder as deliveries, empty ones included.
 
-    Percent escapes in a file's name are decoded, which lets any name be stored safely. Spark's
-    listing leaves out names that start with a dot or an underscore.
-    """
-    files = _binary_files(spark, folder)
-    return _with_empty_files(_as_deliveries(files), files)
+def from_table(table: DataFrame, digests: bool = False) -> Deliveries:
+    """The deliveries of a table with ``file_name`` and ``csv_text``."""
+    texts = table.select(F.col("file_name").alias("file"), F.col("csv_text").alias("text"))
+    return _named(cut_texts(texts, digests), F.col("file").alias("file_name"))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_folder`, as a stream of the files that land. Empty files give no row."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # A file that is moved in keeps its old time stamp, and must not be skipped for its age.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.load(folder))
+def from_lines(lines: DataFrame, digests: bool = False) -> Deliveries:
+    """The deliveries in a batch of :func:`watch_folder`. A file that gave no line is missing."""
+    return _named(cut_lines(lines, digests), _name_on_disk("file"))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    with missing_input_reported(folder):
+        return spark.read.format("binaryFile").load(folder)
 
 
-def _fields(record: Column) -> Column:
-    """A record's values. Most records have no quotes and need only a split."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(
-        F.split(record, ",")
+def _listing(visible: DataFrame, folder: str) -> DataFrame:
+    """Every ``file_name`` of a folder, as that of a file without a header."""
+    name = F.col("file_name")
+    entries = Folder(visible.sparkSession, folder).entries()
+    hidden = entries.select(F.substring_index("path", "/", -1).alias("file_name"))
+    hidden = hidden.where(name.startswith("_") & ~name.rlike(_MARKERS))
+    listed = input_files(visible).select(_name_on_disk("path")).where(~name.startswith("_"))
+    return listed.union(hidden).select(
+        name,
+        F.lit(None).cast("string").alias("header"),
+        F.lit(0).cast("long").alias("records"),
+        F.lit(None).cast("string").alias("digest"),
+        name.startswith("_").alias("skipped"),
     )
 
 
-def _records() -> Column:
-    """All records of a delivery, the header first, without byte-order mark and empty lines."""
-    return F.regexp_extract_all("csv_text", F.lit(_RECORD), F.lit(0))
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each delivery in a folder. No file is opened."""
+    return _listing(_visible_files(spark, folder), folder).select("file_name")
 
 
-def with_headers(deliveries: DataFrame) -> DataFrame:
-    """Add the ``header`` names, ``missing_columns``, ``repeated_columns`` and ``usable``.
+def scan_folder(
+    spark: SparkSession, folder: str, from_name: str = "", digests: bool = False
+) -> Deliveries:
+    """The UTF-8 files of a folder, of any size, under the names that they have on disk.
 
-    A file is usable if its header has each of the six order columns exactly once.
+    Files whose name sorts before ``from_name`` are not opened. A name that starts with a dot is
+    taken for a file that is still being written, and is left out.
     """
-    first_record = F.regexp_extract("csv_text", _RECORD, 0)
-    header = F.when(F.col("_first") != "", _fields(F.col("_first")))
-    times = {
-        name: F.size("header") - F.size(F.array_remove("header", name)) for name in ORDER_COLUMNS
-    }
-    return (
-        deliveries.withColumn("_first", first_record)
-        .withColumn("header", F.coalesce(header, F.array()))
-        .withColumns(
-            {
-                "missing_columns": names_where({name: n == 0 for name, n in times.items()}),
-                "repeated_columns": names_where({name: n > 1 for name, n in times.items()}),
-                "usable": reduce(and_, (n == 1 for n in times.values())),
-            }
-        )
-        .drop("_first")
-    )
-
-
-def record_count() -> Column:
-    """The number of records that a delivery has after its header."""
-    return F.greatest(F.size(_records()) - 1, F.lit(0)).cast("long")
-
-
-def unusable_files(deliveries: DataFrame) -> DataFrame:
-    """The files that can't be read, whole, with the columns that they lack or have twice."""
-    unusable = keep_where(with_headers(deliveries), ~F.col("usable"))
-    return unusable.select("file_name", "missing_columns", "repeated_columns", "csv_text")
+    with missing_input_reported(folder):
+        lines = file_lines(spark, spark.read, folder)
+    read = from_lines(lines.where(_name_on_disk("file") >= from_name), digests)
+    unread = _listing(lines, folder).where(F.col("file_name") >= from_name)
+    unread = unread.join(read.files, "file_name", "left_anti")
+    return Deliveries(read.files.unionByName(unread), read.runs)
 
 
-def _places() -> Column:
-    return F.array(*(F.array_position("header", name).cast("int") for name in ORDER_COLUMNS))
+def silent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder that a stream may never hear from, in the form of ``files``."""
+    visible = _visible_files(spark, folder)
+    heard = visible.where(F.col("length") > _SILENT_BYTES)
+    heard = heard.select(_name_on_disk("_metadata.file_path"))
+    return _listing(visible, folder).join(heard, "file_name", "left_anti")
 
 
-def _as_raw_orders(records: DataFrame) -> DataFrame:
-    """Each ``record``'s values at the ``places`` that the order columns have in its file."""
-    values = (
-        F.nullif(F.try_element_at("fields", F.col("places")[index]), F.lit("")).alias(name)
-        for index, name in enumerate(ORDER_COLUMNS)
-    )
-    return records.withColumn("fields", _fields(F.col("record"))).select(
-        "file_name", F.col("record_no").cast("long"), *values
-    )
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files that land in a folder, as a stream whose batches hold whole files."""
+    # A file that is moved in keeps its old time stamp, and must not be skipped for its age.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return file_lines(spark, reader, folder)
 
 
-def read_records(deliveries: DataFrame) -> DataFrame:
-    """The records of the usable files: ``file_name``, ``record_no`` and the six raw columns.
+def with_headers(rows: DataFrame) -> DataFrame:
+    """Add the ``header``'s ``names``, ``missing_columns``, ``repeated_columns`` and ``usable``.
 
-    Values are unquoted but not trimmed. Empty and absent fields are null, surplus ones dropped.
+    A file is usable if its header has each of the six order columns exactly once.
     """
-    records = F.posexplode(F.when(F.col("usable"), _records())).alias("record_no", "record")
-    return _as_raw_orders(
-        with_headers(deliveries)
-        .withColumn("places", _places())
-        .select("file_name", "places", records)
-        .where(F.col("record_no") > 0)
+    width = F.size("names")
+    times = {name: width - F.size(F.array_remove("names", name)) for name in ORDER_COLUMNS}
+    return rows.withColumn("names", F.coalesce(fields(F.col("header")), F.array())).withColumns(
+        {
+            "missing_columns": names_where({name: n == 0 for name, n in times.items()}),
+            "repeated_columns": names_where({name: n > 1 for name, n in times.items()}),
+            "usable": reduce(and_, (n == 1 for n in times.values())),
+        }
     )
 
 
-def _split_files(spark: SparkSession, folder: str, above: int) -> tuple[DataFrame, DataFrame]:
-    """The large files' headers as deliveries, and their other records. ``file`` links the two."""
-    records = csv_records(large_file_lines(spark, folder, above))
-    headers = records.where("is_header").select(
-        "file", _file_name("file"), F.col("record").alias("csv_text"), "position"
-    )
-    return materialize(headers), records.where(~F.col("is_header"))
+def unusable_files(files: DataFrame) -> DataFrame:
+    """Those of ``files`` that add no rows, with the columns that they lack or have twice."""
+    unusable = keep_where(with_headers(files), ~F.col("usable"))
+    return unusable.select("file_name", "missing_columns", "repeated_columns", "records", "skipped")
 
 
-def scan_folder(
-    spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """A folder's deliveries and their records, however large a file is.
+def read_records(deliveries: Deliveries) -> DataFrame:
+    """The records of the usable files: ``file_name``, ``record_no`` and the six raw columns.
 
-    A file of more than ``split_above`` bytes is spread over tasks. Its delivery holds only the
-    header, and its ``record_no`` counts lines, so it skips a number for a line break in a value.
+    Values are unquoted but not trimmed. Empty and absent fields are null, surplus ones dropped.
     """
-    files, large = _binary_files(spark, folder), in_file_above(split_above)
-    small = _as_deliveries(files.where(~large))
-    if files.where(large).isEmpty():
-        return _with_empty_files(small, files), read_records(small)
-    headers, records = _split_files(spark, folder, split_above)
-    layouts = (
-        with_headers(headers)
-        .where("usable")
-        .select("file", "file_name", _places().alias("places"), F.col("position").alias("start"))
-    )
-    split = _as_raw_orders(
-        records.join(layouts, "file").withColumn("record_no", F.col("position") - F.col("start"))
+    places = F.array(*(F.array_position("names", name).cast("int") for name in ORDER_COLUMNS))
+    runs = keep_where(with_headers(deliveries.runs), F.col("usable")).withColumn("places", places)
+    values = (
+        value_at(F.col("fields"), F.col("places")[index]).alias(name)
+        for index, name in enumerate(ORDER_COLUMNS)
     )
-    deliveries = small.unionByName(headers.select(*small.columns))
-    return _with_empty_files(deliveries, files), read_records(small).unionByName(split)
+    records = each_record(runs, "file_name", "places").withColumn("fields", fields(F.col("record")))
+    return records.select("file_name", "record_no", *values)
 
 
-def check_files(deliveries: DataFrame) -> DataFrame:
+def check_files(deliveries: Deliveries) -> DataFrame:
     """One row per file on the state of its header and on records of the wrong width."""
-    width = F.size("header")
-
-    def how_many(array: str, condition) -> Column:
-        return F.size(F.filter(array, condition)).cast("long")
-
-    return (
-        with_headers(deliveries)
-        .withColumn("widths", F.transform(_records(), lambda record: F.size(_fields(record))))
-        .select(
-            "file_name",
-            "usable",
-            "missing_columns",
-            how_many("header", lambda name: ~name.isin(*ORDER_COLUMNS)).alias("extra_columns"),
-            F.greatest(F.size("widths") - 1, F.lit(0)).cast("long").alias("records"),
-            how_many("widths", lambda fields: fields < width).alias("short_records"),
-            how_many("widths", lambda fields: fields > width).alias("long_records"),
+    runs = deliveries.runs.withColumn("width", F.size(fields(F.col("header"))))
+    surplus = F.size(fields(F.col("record"))) - F.col("width")
+    ragged = (
+        each_record(runs, "file_name", "width")
+        .groupBy("file_name")
+        .agg(
+            F.count_if(surplus < 0).alias("short_records"),
+            F.count_if(surplus > 0).alias("long_records"),
         )
     )
-
-
-def _count_widths(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """The record counts of :func:`check_files` for split files, each as ``split_<name>``."""
-    fields, width = F.col("fields"), F.size("header")
-    kinds = {
-        "records": fields.isNotNull(),
-        "short_records": fields < width,
-        "long_records": fields > width,
-    }
-    # Counted by width first, so that only a few rows of each file meet its header.
-    by_width = records.groupBy("file", F.size(_fields(F.col("record"))).alias("fields")).count()
-    counts = (
-        F.sum(F.when(is_kind, F.col("count")).otherwise(0)).alias(f"split_{name}")
-        for name, is_kind in kinds.items()
-    )
-    return by_width.join(with_headers(headers), "file").groupBy("file_name").agg(*counts)
-
-
-def check_folder(
-    spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """:func:`check_files` for a folder. Files over ``split_above`` bytes are spread over tasks."""
-    files, large = _binary_files(spark, folder), in_file_above(split_above)
-    small = _as_deliveries(files.where(~large))
-    if files.where(large).isEmpty():
-        return check_files(_with_empty_files(small, files))
-    headers, records = _split_files(spark, folder, split_above)
-    deliveries = small.unionByName(headers.select(*small.columns))
-    report = check_files(_with_empty_files(deliveries, files))
-    counts = ("records", "short_records", "long_records")
+    extra = F.size(F.filter("names", lambda name: ~name.isin(*ORDER_COLUMNS))).cast("long")
     return (
-        report.join(_count_widths(headers, records), "file_name", "left")
-        .withColumns({name: F.coalesce(f"split_{name}", name) for name in counts})
-        .select(*report.columns)
+        with_headers(deliveries.files)
+        .select("file_name", "usable", "missing_columns", extra.alias("extra_columns"), "records")
+        .join(ragged, "file_name", "left")
+        .fillna(0, ["short_records", "long_records"])
     )

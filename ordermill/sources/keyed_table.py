@@ -8,30 +8,44 @@ nearly all of it for each batch. A merge here writes only the rows that it adds
     <path>/version=2/change=removed/...
     <path>/snapshot=2/...                  the whole table as of version 2, after compact()
 
+Files are sorted by key and have small pages. A batch's keys become a filter on ranges, by which
+Parquet's own statistics skip all of the table but the pages that may hold them.
+
 A folder counts once Spark has marked it with ``_SUCCESS``, so a stopped job leaves the table as it
-was. Finished folders are never changed or deleted. A table takes one writer at a time.
+was. Finished folders are never changed. A table takes one writer at a time, and beside it one
+:meth:`KeyedTable.compact`, which no merge ever waits for.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.filesystem import Folder
+from ordermill.filesystem import Folder, OwnFolder
 from ordermill.operators.merge import ADDED, CHANGE, REMOVED, Policy, changes_for, marked
+from ordermill.operators.ranges import covering_ranges
 from ordermill.scratch import staged
 
 VERSION = "version"
 _SNAPSHOT = "snapshot"
 _FINISHED = "_SUCCESS"
 
-# A snapshot is taken after this many changes, which bounds the folders that a reader must open.
-COMPACT_EVERY = 100
+# The least that a look-up reads is a page, and the least that a task skips without looking a group.
+_FILE_LAYOUT = {"parquet.page.row.count.limit": 1000, "parquet.block.size": 32 << 20}
+
+# The folders that this process has made, which are the only ones that it may remove.
+_made: dict[str, OwnFolder] = {}
 
 
 class KeyedTable:
-    """The table at ``path``, with the columns in ``schema`` and unique, non-null ``keys``."""
+    """The table at ``path``, with the columns in ``schema`` and unique, non-null ``keys``.
+
+    Args:
+        sorted_by: SQL expressions to sort the files by ahead of the keys, such as a month that
+            readers filter on.
+    """
 
     def __init__(
         self,
@@ -39,26 +53,35 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = COMPACT_EVERY,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self._order = [F.expr(each) for each in (*sorted_by, *keys)]
 
     def version(self) -> int:
         """The number of the last finished change, 0 for a table that has none."""
         return max(self._last(VERSION), self._last(_SNAPSHOT))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, self.keys, "left_semi")
-
+        """The current rows, or only those whose key occurs in ``matching``, a stored table."""
+        if matching is None:
+            return self._rows(lambda rows: rows)
+        in_range = covering_ranges(matching, self.keys[0])
+        return self._rows(lambda rows: rows.where(in_range).join(matching, self.keys, "left_semi"))
+
+    def read_around(self, named: DataFrame) -> DataFrame:
+        """All current rows whose first key occurs in ``named``, and some near them. No join."""
+        in_range = covering_ranges(named, self.keys[0])
+        return self._rows(lambda rows: rows.where(in_range))
+
+    def _rows(
+        self, narrowed: Callable[[DataFrame], DataFrame], up_to: float = math.inf
+    ) -> DataFrame:
         base = self._last(_SNAPSHOT)
-        added, removed = self._change_folders(after=base)
+        added, removed = self._change_folders(base, up_to)
         rows = self._scan(added).drop(CHANGE)
         if base:
             snapshot = self.spark.read.schema(self.schema).parquet(self._path(_SNAPSHOT, base))
@@ -74,6 +97,9 @@ class KeyedTable:
 
     def changes(self, after: int) -> DataFrame:
         """The rows added and removed since version ``after``, with ``version`` and ``change``."""
+        versions = self._numbers(VERSION)
+        if freed := [n for n in self._numbers(_SNAPSHOT) if n > after and n not in versions]:
+            raise ValueError(f"{self.folder.path} no longer has its changes up to {freed[-1]}")
         added, removed = self._change_folders(after)
         return self._scan(added + removed)
 
@@ -107,27 +133,47 @@ class KeyedTable:
             self.commit(changes_for(rows.limit(0), rows, self.keys, policy))
             return
         # Once the batch is stored its size is known. A small one is broadcast to look its keys up,
-        # and the table is scanned but not shuffled; a large one gets a sort-merge join.
+        # and what is read of the table is not shuffled; a large one gets a sort-merge join.
         with staged(rows) as incoming:
             self.commit(changes_for(self.read(incoming), incoming, self.keys, policy))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Store rows marked ``added`` or ``removed`` as the next version, or as a later one."""
-        base = self._last(_SNAPSHOT)
-        current = max(self._last(VERSION), base)
+        current = self.version()
         if version is None:
             version = current + 1
         elif version <= current:
             raise ValueError(f"{self.folder.path} is already at version {current}")
-        self._finish(self.conform(changes, CHANGE).write.partitionBy(CHANGE), VERSION, version)
-        if version - base >= self.compact_every:
-            self.compact()
+        changes = self.conform(changes, CHANGE)
+        if current == 0:
+            # The first load is the bulk of a table, so each of its files gets a range of its own.
+            changes = changes.repartitionByRange(*self._order)
+        in_order = changes.sortWithinPartitions(CHANGE, *self._order)
+        self._finish(in_order.write.partitionBy(CHANGE), VERSION, version)
 
     def compact(self) -> None:
         """Store a snapshot, so that reading no longer goes through the changes before it."""
         version = self.version()
         if version > self._last(_SNAPSHOT):
-            self._finish(self.read().write, _SNAPSHOT, version)
+            rows = self._rows(lambda rows: rows, up_to=version).repartitionByRange(*self._order)
+            self._finish(rows.sortWithinPartitions(*self._order).write, _SNAPSHOT, version)
+
+    def superseded(self) -> list[str]:
+        """The folders that the last snapshot has made needless, the newest first."""
+        base = self._last(_SNAPSHOT)
+        versions = [self._path(VERSION, n) for n in self._numbers(VERSION) if n <= base]
+        snapshots = [self._path(_SNAPSHOT, n) for n in self._numbers(_SNAPSHOT) if n < base]
+        return [*reversed(versions), *snapshots]
+
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded folders that this process made, and return the others.
+
+        Whatever follows :meth:`changes` must have caught up with the snapshot first.
+        """
+        for path in self.superseded():
+            if path in _made:
+                _made.pop(path).remove()
+        return self.superseded()
 
     def conform(self, rows: DataFrame, *also: str) -> DataFrame:
         """The table's columns of ``rows``, in the table's order and types."""
@@ -135,10 +181,13 @@ class KeyedTable:
         return rows.selectExpr(*casts, *also)
 
     def _finish(self, writer: DataFrameWriter, kind: str, number: int) -> None:
-        # Overwriting only ever meets what a stopped attempt left in an unfinished folder.
+        if not Folder(self.spark, path := self._path(kind, number)).exists():
+            _made[path] = OwnFolder(self.spark, path)
+        writer.options(**_FILE_LAYOUT)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self._path(kind, number), mode="overwrite")
+        # Overwriting only ever meets what a stopped attempt left in an unfinished folder.
+        writer.parquet(path, mode="overwrite")
 
     def _path(self, kind: str, number: int) -> str:
         return f"{self.folder.path}/{kind}={number}"
@@ -151,11 +200,11 @@ class KeyedTable:
         newest_first = reversed(self._numbers(kind))
         return next((n for n in newest_first if _FINISHED in self.folder.names(f"{kind}={n}")), 0)
 
-    def _change_folders(self, after: int) -> tuple[list[str], list[str]]:
+    def _change_folders(self, after: int, up_to: float = math.inf) -> tuple[list[str], list[str]]:
         """The folders of added and of removed rows in the finished versions after one."""
         folders = {ADDED: [], REMOVED: []}
         for number in self._numbers(VERSION):
-            names = self.folder.names(f"{VERSION}={number}") if number > after else ()
+            names = self.folder.names(f"{VERSION}={number}") if after < number <= up_to else ()
             for change, found in folders.items():
                 if _FINISHED in names and f"{CHANGE}={change}" in names:
                     found.append(f"{self._path(VERSION, number)}/{CHANGE}={change}")

@@ -1,35 +1,10 @@
-"""The lines of files that are read by many tasks: their positions, and which belong together.
+"""The positions of rows in files that are read by many tasks."""
 
-Spark splits a CSV file among tasks only if every line is a record. Where values may hold line
-breaks, one task gets the whole file. Read as plain text the file does get split, and the lines of
-its multi-line records can be found and put together again.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import matches
-from ordermill.operators.scans import nearest_after, nearest_before, slice_in_order, sum_before
 from ordermill.scratch import materialize
 
-# Up to this size, a file that one task reads whole holds a job up for a minute or two at most.
-SPLIT_ABOVE_BYTES = 1 << 30
-
-_EMPTY_LINES = ("", "\r")
-_OPENED_VALUE = r'"(?:[^"]++|"")*+'
-_WHOLE_VALUE = rf'(?:{_OPENED_VALUE}"|(?!"))[^,]*+'
-
-
-def in_file_above(size: int) -> Column:
-    """Whether a scanned row's file has more than ``size`` bytes. Spark skips the other files."""
-    return F.col("_metadata.file_size") > size
-
-
-def large_file_lines(spark: SparkSession, path: str, above: int) -> DataFrame:
-    """Each ``line`` of the files of more than ``above`` bytes, with the path of its ``file``."""
-    text = spark.read.schema("line string").text(path, lineSep="\n").where(in_file_above(above))
-    return text.select(F.col("_metadata.file_path").alias("file"), "line")
-
 
 def with_positions(file_rows: DataFrame) -> DataFrame:
     """Number rows from 1 as they stand in their files, taking the files in path order.
@@ -54,77 +29,3 @@ def with_positions(file_rows: DataFrame) -> DataFrame:
     return rows.join(materialize(offsets), split).select(
         (F.col("_id") + F.col("_offset")).alias("position"), *file_rows.columns
     )
-
-
-def _ends_in_quotes(text: Column) -> Column:
-    return matches(text, f"(?:{_WHOLE_VALUE},)*+{_OPENED_VALUE}")
-
-
-def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """The ``position`` of each line that shares its record, and the record's ``first`` line.
-
-    Whether a line ends inside quotes depends on whether it starts inside them. So a line leaves
-    that state as it is, flips it, or settles it either way, and the state before any line follows
-    from the last line that settled it and the number of flips since.
-    """
-    line, opens, stays, flips = F.col("line"), F.col("opens"), F.col("stays"), F.col("flips")
-    quoting = lines.where(line.contains('"')).select(
-        "file",
-        "position",
-        _ends_in_quotes(line).alias("opens"),
-        _ends_in_quotes(F.concat(F.lit('"'), line)).alias("stays"),
-    )
-    starts_outside = (flips + F.coalesce("settled", F.lit(0))) % 2 == 0
-    return (
-        slice_in_order(quoting, ["file"], ["position"])
-        .scan(
-            flips=sum_before((opens & ~stays).cast("long")),
-            last=nearest_after(F.when(~stays, F.col("position"))),
-        )
-        .scan(settled=nearest_before(F.when(opens == stays, flips + opens.cast("long"))))
-        .rows.where(starts_outside & opens)
-        .select(
-            F.col("position").alias("first"),
-            F.explode(F.sequence("position", "last")).alias("position"),
-        )
-    )
-
-
-def join_records(lines: DataFrame) -> DataFrame:
-    """CSV records from lines with ``file``, ``position`` and ``line``, cut at line feeds only.
-
-    A record has the position of its first line. Empty lines between records are dropped. A quote
-    opens a value only at the value's start, and a value that is never closed ends with its line.
-    """
-    # Stored, so that Spark knows their size. If they are few, the other lines aren't shuffled.
-    shared = materialize(_multi_line_records(lines))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    joined = (
-        lines.join(shared, "position")
-        .groupBy("file", "first")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
-        .withColumnRenamed("first", "position")
-    )
-    text = F.col("line")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return (
-        lines.join(shared, "position", "left_anti")
-        .unionByName(joined)
-        .where(~text.isin(*_EMPTY_LINES))
-        .select("file", "position", without_return.alias("record"))
-    )
-
-
-def csv_records(file_lines: DataFrame) -> DataFrame:
-    """The CSV records in what :func:`large_file_lines` returns, as unparsed text.
-
-    Columns: the ``file``'s path, ``position``, ``record``, and ``is_header`` for a file's first.
-    """
-    lines = with_positions(file_lines)
-    headers = materialize(
-        lines.where(~F.col("line").isin(*_EMPTY_LINES))
-        .groupBy("file")
-        .agg(F.min("position").alias("position"))
-        .select("position", F.lit(True).alias("is_header"))
-    )
-    return join_records(lines).join(headers, "position", "left").fillna(False, ["is_header"])

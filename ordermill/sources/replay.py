@@ -7,16 +7,25 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.filesystem import Folder
+from ordermill.operators.scans import slice_in_order, sum_before
 
 # The cuts between batches are read off a sample of this size.
 _CUT_SAMPLE_ROWS = 100
 
 
+def with_plain_names(deliveries: DataFrame) -> DataFrame:
+    """Archived deliveries under numbered names in the same order, which any file system takes."""
+    in_order = slice_in_order(deliveries.select("file_name"), [], ["file_name"])
+    places = in_order.scan(place=sum_before(F.lit(1))).rows
+    name = F.format_string("%012d.csv", "place").alias("file_name")
+    return deliveries.join(places, "file_name").select(name, "csv_text")
+
+
 def restore_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Write each archived delivery into ``folder`` as a file of its own, from the executors.
+    """Write each delivery of :func:`with_plain_names` into ``folder``, from the executors.
 
-    Characters that are unsafe in a file name are percent-encoded. A file appears under its name
-    only once it is complete, and a rerun task writes the same files again.
+    A file appears under its name only once it is complete, and a rerun task writes the same files
+    again.
     """
     target = Folder(deliveries.sparkSession, folder)
     target.create()
@@ -29,10 +38,7 @@ def restore_deliveries(deliveries: DataFrame, folder: str) -> None:
         from pyarrow.fs import FileSystem
 
         filesystem, base = FileSystem.from_uri(uri)
-        for file_name, csv_text in rows:
-            name = quote(file_name or "\0", safe="")
-            if name[0] in "._":
-                name = f"%{ord(name[0]):02X}{name[1:]}"
+        for name, csv_text in rows:
             hidden = f"{base}/.{uuid4().hex}"
             with filesystem.open_output_stream(hidden, compression=None) as file:
                 file.write(csv_text.encode())

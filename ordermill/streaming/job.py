@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.filesystem import Folder
 from ordermill.rules import STANDARD, Rules
+from ordermill.sources.keyed_table import KeyedTable
 
 
 @contextmanager
@@ -74,6 +75,10 @@ class StreamJob(ABC):
         """Process everything that has arrived, and wait for it."""
         self.start(stream).awaitTermination()
 
+    def tables(self) -> list[KeyedTable]:
+        """The keyed tables that the job maintains."""
+        return [table for table in vars(self).values() if isinstance(table, KeyedTable)]
+
     def last_batch(self) -> int | None:
         """The id of the last batch that was finished."""
         names = Folder(self.spark, self.checkpoint).names("commits")

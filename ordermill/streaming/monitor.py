@@ -43,5 +43,8 @@ class RejectMonitor(StatefulJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.merge(batch, keep_incoming)
 
+    def tables(self) -> list[KeyedTable]:
+        return [self.counts]
+
     def result(self) -> DataFrame:
         return self.counts.read()

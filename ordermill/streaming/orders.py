@@ -22,7 +22,7 @@ from ordermill.schema import (
     MONEY,
     ORDER_COLUMNS,
 )
-from ordermill.sources.deliveries import read_records, unusable_files
+from ordermill.sources import deliveries
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.running_totals import RunningTotals
 from ordermill.streaming.job import BatchLog, StreamJob
@@ -52,6 +52,9 @@ class CleanOrderStream(StreamJob):
         self.quarantine.append(invalid.select(*FEED_ORDER, *raw_text(), "reason"), batch_id)
         append_new_orders(self.store, batch, self.rules)
 
+    def tables(self) -> list[KeyedTable]:
+        return [self.store.orders]
+
     def result(self) -> DataFrame:
         """The orders that the feed has added, each with the message that it came from."""
         from_feed = self.store.orders.read().where(F.col("origin") == FEED)
@@ -102,24 +105,27 @@ class DeliveryFolderStream(StreamJob):
     """The clean table and the daily summary of a watched delivery folder.
 
     A file with an earlier name wins its orders even if it lands later. Files that lack a required
-    column go to :attr:`set_aside`, and the stream carries on.
+    column are listed in :attr:`set_aside`, and the stream carries on. So are empty files and those
+    that Spark skips for their name, which are found by listing ``inbox``, the watched folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD):
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD, *, inbox: str):
         super().__init__(spark, path, rules)
+        self.inbox = inbox
         self.orders = KeyedTable(spark, f"{self.path}/orders", DELIVERED_ORDER_SCHEMA, ["order_id"])
         self.totals = RunningTotals(
             self.orders, f"{self.path}/summary", "order_date", "total_revenue"
         )
-        self.set_aside = BatchLog(
-            spark,
-            f"{self.path}/set_aside",
-            "file_name string, missing_columns string, repeated_columns string, csv_text string",
+        self.set_aside = KeyedTable(
+            spark, f"{self.path}/set_aside", deliveries.UNUSABLE_SCHEMA, ["file_name"]
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside.append(unusable_files(batch), batch_id)
-        orders = clean_orders(read_records(batch), self.rules, DELIVERY_ORDER)
+        landed = deliveries.from_lines(batch)
+        silent = deliveries.silent_files(batch.sparkSession, self.inbox)
+        files = landed.files.unionByName(silent.join(landed.files, "file_name", "left_anti"))
+        self.set_aside.insert(deliveries.unusable_files(files))
+        orders = clean_orders(deliveries.read_records(landed), self.rules, DELIVERY_ORDER)
         self.orders.merge(orders, keep_earliest(DELIVERY_ORDER))
         self.totals.catch_up()
 

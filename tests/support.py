@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -152,6 +153,26 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_read(spark):
+    """Gives a function that tells how many rows the block's tasks have read from files."""
+    context = spark.sparkContext
+    label, scala = f"reads-{uuid4().hex}", context._jsc.sc()
+
+    def total():
+        scala.listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(scala.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", label)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 class Stop(Exception):
     """Stands for a job that is killed."""
 

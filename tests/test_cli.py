@@ -47,9 +47,11 @@ def test_rules_may_come_from_a_file(run, tmp_path):
 
 
 def test_a_failure_is_retried_named_and_exits_with_one(run, tmp_path, caplog):
+    assert run("--retries 2 --retry-delay 0 refresh @in.csv @clean @summary") == 1
+    assert caplog.text.count("no input found") == 3
     write_text(tmp_path / "in.csv", csv_text([order()], ORDER_COLUMNS[:-1]))
     assert run("--retries 2 --retry-delay 0 refresh @in.csv @clean @summary") == 1
-    assert caplog.text.count("lacks required columns: status") == 3
+    assert caplog.text.count("lacks required columns: status") == 1
     assert not (tmp_path / "clean").exists()
 
 
@@ -61,7 +63,7 @@ def test_outputs_of_two_different_runs_do_not_reconcile(run, tmp_path, caplog):
     assert run("reconcile @clean @summary --rules round-last") == 0
     assert run("reconcile @clean @summary") == 1
 
-    assert run("refresh @more.csv @clean @other --no-line-breaks") == 0
+    assert run("refresh @more.csv @clean @other") == 0
     assert run("reconcile @clean @other") == 0
     assert run("reconcile @clean @summary --rules round-last") == 1
     assert "disagree on 1 dates, the first being 2025-01-01" in caplog.text
@@ -102,6 +104,7 @@ def test_the_life_of_an_order_store(spark, run, tmp_path):
         "load @store @export",
         "append @store @new",
         "upsert @store @changes",
+        "withdraw @store @new 2025-04-02",
         "compact @store",
         "backfill @store @reissue.csv 2025-02-01 2025-02-28 --sequence-column row_seq",
         "replay @store @export --date-form d.M.yyyy",
@@ -127,6 +130,11 @@ def test_the_life_of_an_order_store(spark, run, tmp_path):
         ("stream daily-revenue @order_feed.parquet @job", "job/summary/version=1"),
         ("stream delivery-folder @files @job", "job/summary/version=1"),
         ("stream rejects @order_feed.parquet @job --lateness-hours 1", "job/counts/version=1"),
+        (
+            "consolidate @raw_orders.parquet @reissued_orders.parquet @files @order_feed.parquet "
+            "2025-02-01 2025-02-28 @out @summary @set-aside",
+            "summary",
+        ),
         ("query run_counts @. --output @out", "out"),
     ],
 )
@@ -137,6 +145,14 @@ def test_each_other_command_writes_its_output(run, tmp_path, line, output):
     assert (tmp_path / output / "_SUCCESS").exists()
 
 
+def test_a_streams_tables_are_compacted_apart_from_its_batches(run, tmp_path):
+    write_parquet(tmp_path / "inbox", [message(1, 0)], FEED_SCHEMA)
+    assert run("stream daily-revenue @inbox @job") == 0
+    assert not list((tmp_path / "job").glob("*/snapshot=*"))
+    assert run("stream daily-revenue @inbox @job --compact") == 0
+    assert len(list((tmp_path / "job").glob("*/snapshot=1/_SUCCESS"))) == 2
+
+
 def test_queries_are_listed_and_wrong_usage_is_refused(run, capsys):
     assert run("queries") == 0
     assert "daily_revenue " in capsys.readouterr().out

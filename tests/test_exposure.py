@@ -10,7 +10,7 @@ import pytest
 from ordermill import clean_orders, valid_orders
 from ordermill.operators.clean import with_raw_text
 from ordermill.reports import exposure, senders
-from ordermill.sources.deliveries import read_records
+from ordermill.sources.deliveries import from_table
 from tests import by_hand
 from tests.support import by_key, csv_text, message, numbered, order, rows_of
 
@@ -103,10 +103,13 @@ def test_a_scorecard_accounts_for_every_record(tables):
         "a.csv": csv_text([order("1", amount="0"), order("2"), order("2"), order(" ")]),
         "b.csv": csv_text([order("2"), order("3", status="pending")]),
     }
-    scorecard = senders.file_scorecard(read_records(tables.deliveries(files)))
-    assert rows_of(scorecard) == [
-        ("a.csv", 4, 1, 0, 0, 0, 1, 0, 1, 1, 10),
-        ("b.csv", 2, 0, 0, 0, 0, 0, 1, 1, 0, 0),
+    files |= {"empty.csv": "", "bare.csv": csv_text([]), "bad.csv": "id,amount\n1,2\n3,4\n"}
+    assert rows_of(senders.file_scorecard(from_table(tables.deliveries(files)))) == [
+        ("a.csv", True, 4, 0, 1, 0, 0, 0, 1, 0, 1, 1, 10),
+        ("b.csv", True, 2, 0, 0, 0, 0, 0, 0, 1, 1, 0, 0),
+        ("bad.csv", False, 2, 2, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        ("bare.csv", True, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        ("empty.csv", False, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
     ]
 
 
@@ -114,7 +117,24 @@ def test_transitions_skip_repeats_and_mark_steps_back(tables):
     statuses = ["PAID", "paid", "SHIPPED", "PAID", "lost", None]
     messages = [message(hour, hour**2, status=status) for hour, status in enumerate(statuses)]
     assert rows_of(senders.status_transitions(tables.feed(messages * 2))) == [
-        ("PAID", "LOST", 1, 7.0, 7.0, None),
-        ("PAID", "SHIPPED", 1, 3.0, 3.0, False),
-        ("SHIPPED", "PAID", 1, 5.0, 5.0, True),
+        ("PAID", "LOST", False, 1, 7.0, 7.0, None),
+        ("PAID", "SHIPPED", False, 1, 3.0, 3.0, False),
+        ("SHIPPED", "PAID", False, 1, 5.0, 5.0, True),
+    ]
+
+
+def test_steps_on_a_placeholder_count_apart_and_a_cancelled_order_is_not_returned(tables):
+    def steps(order_id, customers, first_id):
+        statuses = ["CANCELLED", "RETURNED", "REFUNDED", "REFUNDED"]
+        return [
+            message(first_id + n, n, order_id, customer_id=customer, status=status)
+            for n, (customer, status) in enumerate(zip(customers, statuses))
+        ]
+
+    found = senders.status_transitions(tables.feed(steps("TBD", "abcd", 0) + steps("1", "abcc", 9)))
+    assert rows_of(found, "from_status", "placeholder", "transitions", "backwards") == [
+        ("CANCELLED", False, 1, True),
+        ("CANCELLED", True, 1, True),
+        ("RETURNED", False, 1, False),
+        ("RETURNED", True, 1, False),
     ]

@@ -12,6 +12,7 @@ from ordermill.operators.merge import (
     keep_latest,
     marked,
 )
+from ordermill.operators.ranges import covering_ranges
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.running_totals import RunningTotals
 from tests.support import in_any_order, rows_of, write_parquet
@@ -105,14 +106,46 @@ def test_reading_starts_at_the_snapshot(table, tables):
     assert rows_of(table.read(), "seq") == [(2,)]
 
 
-def test_snapshots_are_taken_unasked_and_totals_outlast_them(spark, tables, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], compact_every=2)
+def test_merges_take_no_snapshot_and_totals_outlast_one(table, tables, tmp_path):
     totals = RunningTotals(table, str(tmp_path / "totals"), "status", "total")
     for seq in range(5):
         table.merge(tables.of([("1", seq, "a", Decimal(seq))], SCHEMA), keep_incoming)
+        if seq == 3:
+            assert table.superseded() == []
+            table.compact()
     assert {path.split("/table/")[1].split("/")[0] for path in table.read().inputFiles()} == {
         "snapshot=4",
         "version=5",
     }
     totals.catch_up()
     assert rows_of(totals.read()) == [("a", 1, 4)]
+
+
+def test_only_folders_of_this_run_are_freed(table, tables, tmp_path):
+    earlier = tmp_path / "table/version=1"
+    write_parquet(earlier / "change=added", [("1", 1, "a", None)], SCHEMA)
+    (earlier / "_SUCCESS").touch()
+    table.merge(tables.of([("1", 2, "a", None)], SCHEMA), keep_incoming)
+    table.compact()
+    assert table.free_superseded() == [f"file:{earlier}"]
+    assert sorted(path.name for path in earlier.parent.iterdir()) == ["snapshot=2", "version=1"]
+    assert (table.version(), rows_of(table.read(), "seq")) == (2, [(2,)])
+    with pytest.raises(ValueError, match="no longer has its changes up to 2"):
+        table.changes(after=1)
+
+
+@pytest.mark.parametrize("kind", ["string", "bigint"])
+def test_ranges_cover_every_key_and_little_else(spark, kind):
+    keys = spark.range(200_000).selectExpr(f"CAST(id AS {kind}) AS key")
+    batch = keys.where("id >= 199000 OR id IN (0, 5123, 77777)")
+    covered = keys.where(covering_ranges(batch, "key"))
+    assert batch.exceptAll(covered).isEmpty() and covered.count() < 1200
+    assert keys.where(covering_ranges(batch.limit(0), "key")).isEmpty()
+
+
+def test_keys_of_any_text_are_found(table, tables):
+    ids = ["it's", "\\", "", "é😀", "x" * 5000, *map(str, range(0, 3000, 7))]
+    table.insert(tables.of([(key, 1, "a", None) for key in ids], SCHEMA))
+    for some in (ids[:5], ids):
+        matching = tables.of([(key,) for key in some], "id string")
+        assert rows_of(table.read(matching), "id") == [(key,) for key in sorted(some)]

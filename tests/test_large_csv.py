@@ -1,4 +1,7 @@
-"""CSV files that are spread over tasks although their values hold line breaks."""
+"""CSV files that are spread over tasks although their values hold line breaks.
+
+The files here are made up, and many of them deliberately malformed.
+"""
 
 import csv
 import io
@@ -8,19 +11,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import clean_orders
-from ordermill.schema import DELIVERY_ORDER, ORDER_COLUMNS
+from ordermill.errors import InputError
+from ordermill.schema import ORDER_COLUMNS
+from ordermill.sources import csv_grammar, records
 from ordermill.sources.csv_files import read_export
 from ordermill.sources.deliveries import (
     check_files,
-    check_folder,
+    from_table,
     read_records,
     scan_folder,
     unusable_files,
 )
-from ordermill.sources.lines import join_records
 from ordermill.sources.replay import restore_deliveries
 from tests import awkward, by_hand
-from tests.support import HEADER, csv_text, in_any_order, order, rows_of, settings, write_text
+from tests.support import (
+    HEADER,
+    csv_text,
+    in_any_order,
+    order,
+    rows_of,
+    rows_read,
+    settings,
+    write_text,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +42,12 @@ def small_splits(spark, as_on_large_data):
         yield
 
 
+@pytest.fixture(params=[16, 1 << 20], ids=["split", "whole"])
+def any_splits(request, spark, small_splits):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
 def in_source_order(rows):
     return [tuple(row) for row in rows.orderBy("row_seq").select(*ORDER_COLUMNS).collect()]
 
@@ -37,20 +56,68 @@ def as_read(rows):
     return [tuple(row[name] or None for name in ORDER_COLUMNS) for row in rows]
 
 
-def test_records_are_those_that_a_reader_of_the_whole_file_finds(tables):
-    # Made-up noise of quotes, commas and line feeds, most of it far from well-formed CSV.
-    rng = random.Random(1)
-    texts = {
-        name: "".join(rng.choices(['"', '""', ",", "\n", "a"], [2, 1, 3, 3, 3], k=1500)) + 'a"a\n'
-        for name in "abc"
-    }
-    lines = [(name, line) for name, text in texts.items() for line in text.split("\n")]
-    numbered = [(position, *line) for position, line in enumerate(lines)]
-    records = join_records(tables.of(numbered, "position bigint, file string, line string"))
-
-    found = [next(csv.reader([row.record])) for row in records.orderBy("position").collect()]
-    expected = [row for text in texts.values() for row in csv.reader(io.StringIO(text)) if row]
-    assert found == expected
+def records_by_hand(text, bound):
+    """The grammar, one character at a time."""
+    found, start, at = [], 0, 0
+    while at < len(text):
+        if text[at] == '"' and text[at - 1 : at] in ("", ",", "\r", "\n"):
+            close = at + 1
+            while close < len(text) and (text[close] != '"' or text[close + 1 : close + 2] == '"'):
+                close += 2 if text[close] == '"' else 1
+            near = close - at <= bound or not set(text[at:close]) & set("\r\n")
+            if close < len(text) and text[close + 1 : close + 2] in ("", ",", "\r", "\n") and near:
+                at = close
+        elif text[at] in "\r\n":
+            found.append(text[start:at])
+            start = at + 1
+        at += 1
+    return list(filter(None, [*found, text[start:]]))
+
+
+def noise(rng, size):
+    weights = [rng.choice([0.2, 2]), 1, 3, 3, 0.5, 3]
+    return "".join(rng.choices(['"', '""', ",", "\n", "\r", "a"], weights, k=size))
+
+
+@pytest.mark.parametrize("bound", [12, 10**6])
+def test_cores_and_seams_give_the_records_of_the_whole_text(monkeypatch, bound):
+    monkeypatch.setattr(csv_grammar, "MAX_QUOTED_BYTES", bound)
+    rng = random.Random(bound)
+    for _ in range(1500):
+        text = noise(rng, 60) + "\n"
+        ends = [at for at in range(1, len(text)) if text[at - 1] == "\n" and rng.random() < 0.3]
+        blocks = [
+            ({"start": start, "index": 0}, text[start:end].encode())
+            for start, end in zip([0, *ends], [*ends, len(text)])
+        ]
+        summaries = [{"count": None, **row} for row in records._summaries(blocks, digests=False)]
+        outline = list(records._Outliner("f").rows(summaries))
+        first_no = {row["start"]: row["first_no"] for row in outline if "start" in row}
+        runs = [(row["first_no"], row["run"]) for row in outline if "run" in row]
+        runs += [(first_no[row["start"]], row["run"]) for row in records._core_runs(blocks)]
+        found = sorted(pair for first, run in runs for pair in enumerate(run.to_pylist(), first))
+        assert found == list(enumerate(map(str.encode, records_by_hand(text, bound)))), repr(text)
+
+
+def test_noise_is_read_alike_in_splits_blocks_and_whole(spark, tables, tmp_path):
+    texts = {name: noise(random.Random(name), 5000) for name in "abc"}
+    for name, text in texts.items():
+        write_text(tmp_path / name, text)
+    lines = records.file_lines(spark, spark.read, str(tmp_path))
+    split = records.cut_lines(lines, digests=True, block_bytes=300)
+    whole = records.cut_texts(tables.of(texts.items(), "file string, text string"), digests=True)
+    expected = [
+        (name, number, record)
+        for name, text in texts.items()
+        for number, record in enumerate(records_by_hand(text, len(text)))
+        if number
+    ]
+    name = F.substring_index("file", "/", -1)
+    for cut in (split, whole):
+        found = records.each_record(cut.runs, "file")
+        assert rows_of(found, name, "record_no", "record") == expected
+    described = (name, "header", "records", "digest")
+    assert rows_of(split.files, *described) == rows_of(whole.files, *described)
 
 
 @pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\r\n", "quoting": csv.QUOTE_ALL}])
@@ -59,18 +126,26 @@ def test_one_file_is_read_by_many_tasks_without_changing_a_value(spark, tmp_path
     rows[7]["country"] = "a value that spans several splits\n\n" * 300
     rows[8].update(customer_id="\n", country='"\n"', status="1,C-1,US,2025-01-01,5,PAID\n" * 3)
     text = csv_text(rows, ["status", "row_seq", *ORDER_COLUMNS[:-1]], **dialect)
-    raw = read_export(spark, write_text(tmp_path / "raw.csv", f"\ufeff{text}\n"), split_above=0)
+    raw = read_export(spark, write_text(tmp_path / "raw.csv", f"\ufeff{text}\n"))
 
     assert in_source_order(raw) == as_read(rows)
     assert raw.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_a_large_file_is_read_twice_and_not_stored(spark, tmp_path):
+    rows = [order(str(number), country="Leeds,\nUK") for number in range(20_000)]
+    path = write_text(tmp_path / "raw.csv", csv_text(rows))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}), rows_read(spark) as read:
+        assert read_export(spark, path).count() == 20_000
+    assert 2 * 40_001 <= read() < 2 * 40_001 + 200
+
+
 def test_large_and_small_files_share_one_source_order(spark, tmp_path):
     rows = awkward.export(330, seed=2)
     parts = {"a": rows[:10], "b": rows[10:170], "c": rows[170:180], "d": rows[180:]}
     for name, part in parts.items():
         write_text(tmp_path / f"{name}.csv", csv_text(part))
-    raw = read_export(spark, str(tmp_path), split_above=4000)
+    raw = read_export(spark, str(tmp_path))
 
     assert in_source_order(raw) == as_read(rows)
     expected = by_hand.clean([{**row, "at": at} for at, row in enumerate(rows)], "at")
@@ -79,49 +154,73 @@ def test_large_and_small_files_share_one_source_order(spark, tmp_path):
     )
 
 
-def test_ragged_and_unclosed_records_stay_on_their_lines(spark, tmp_path):
-    text = f'{HEADER}\n1,C-1\n{HEADER}\n2,C-2,5" pipe,d,a,s,surplus\n3,"never closed\n4,C-4'
-    raw = read_export(spark, write_text(tmp_path / "raw.csv", text), split_above=0)
-    assert [row[:3] for row in in_source_order(raw)] == [
-        ("1", "C-1", None),
-        ("order_id", "customer_id", "country"),
-        ("2", "C-2", '5" pipe'),
-        ("3", "never closed", None),
-        ("4", "C-4", None),
-    ]
-
-
-@pytest.mark.parametrize("split_above", [0, 1500])
-def test_split_deliveries_read_like_whole_ones(spark, tables, tmp_path, split_above):
-    whole = tables.deliveries({**awkward.deliveries(12, seed=3), "nothing.csv": ""})
-    restore_deliveries(whole, str(tmp_path))
-    files, records = scan_folder(spark, str(tmp_path), split_above)
-
-    def in_order(rows):
-        return rows.orderBy(*DELIVERY_ORDER).drop("record_no").collect()
-
-    assert in_order(records) == in_order(read_records(whole))
-    complaints = ("file_name", "missing_columns", "repeated_columns")
-    expected = rows_of(unusable_files(whole), *complaints)
-    assert expected and rows_of(unusable_files(files), *complaints) == expected
-
-
-@pytest.mark.parametrize("split_above", [0, 1500, 10**6])
-def test_split_deliveries_are_checked_like_whole_ones(spark, tables, tmp_path, split_above):
-    # Made-up files that are ragged, or lack records, a header or any text.
+# Each file's records after the header, and the first three values of each as they must be read.
+MALFORMED = {
+    "ragged": (
+        f'\n1,C-1\n{HEADER}\n2,C-2,5" pipe,d,a,s,surplus\n3,"never closed\n4,C-4',
+        [
+            ("1", "C-1", None),
+            ("order_id", "customer_id", "country"),
+            ("2", "C-2", '5" pipe'),
+            ("3", '"never closed', None),
+            ("4", "C-4", None),
+        ],
+    ),
+    "stray quote": (
+        '\n1,"open\n2,C-2\n3,C-3,"a,b"\n4,"x"y',
+        [("1", '"open', None), ("2", "C-2", None), ("3", "C-3", "a,b"), ("4", '"x"y', None)],
+    ),
+    "CRLF": (
+        '\r\n1,C-1,"a\r\nb"\r\n2,"c\nd\r"\r\n',
+        [("1", "C-1", "a\r\nb"), ("2", "c\nd\r", None)],
+    ),
+    "CR": ('\r1,C-1\r2,C-2,"a\rb"\r', [("1", "C-1", None), ("2", "C-2", "a\rb")]),
+    "empty lines": ('\n\n1,"a\n\nb"\n\n2,""\n', [("1", "a\n\nb", None), ("2", None, None)]),
+}
+
+
+@pytest.mark.parametrize("name", MALFORMED)
+def test_every_reader_gives_one_answer_at_any_split(spark, tables, tmp_path, any_splits, name):
+    text, expected = HEADER + MALFORMED[name][0], list(enumerate(MALFORMED[name][1], start=1))
+    path = write_text(tmp_path / "a.csv", text)
+    for raw in (
+        read_export(spark, path).select("row_seq.record_no", "*"),
+        read_records(scan_folder(spark, str(tmp_path))),
+        read_records(from_table(tables.deliveries({"a.csv": text}))),
+    ):
+        found = rows_of(raw, "record_no", *ORDER_COLUMNS[:3])
+        assert [(row[0], row[1:]) for row in found] == expected
+
+
+def test_split_deliveries_are_read_and_checked_like_whole_ones(spark, tables, tmp_path):
     ragged = f'{HEADER}\n1,"a,\nb"\n\n1,2,3,4,5,6,7\n1,2,3,4,5,6'
-    odd = {"ragged": ragged, "bare": HEADER, "blank": "\n\r\n", "nothing": ""}
-    whole = tables.deliveries({**awkward.deliveries(12, seed=3), **odd})
-    restore_deliveries(whole, str(tmp_path))
-    report = check_folder(spark, str(tmp_path), split_above)
-    assert report.dtypes == check_files(whole).dtypes
-    rows = rows_of(report)
-    assert rows == rows_of(check_files(whole))
-    assert ("ragged", True, "", 0, 3, 1, 1) in rows
+    odd = {"ragged": ragged, "bare": HEADER, "blank": "\n\r\n", "nothing": "", "mark": "\ufeff"}
+    odd["unusable"] = csv_text(awkward.export(200, seed=4), ORDER_COLUMNS[1:])
+    usual = {f"{n}.csv": text for n, text in enumerate(awkward.deliveries(12, seed=3).values())}
+    table = tables.deliveries({**usual, **odd})
+    restore_deliveries(table, str(tmp_path))
+    split, whole = scan_folder(spark, str(tmp_path)), from_table(table)
+
+    assert rows_of(read_records(split)) == rows_of(read_records(whole))
+    set_aside = rows_of(unusable_files(split.files))
+    assert set_aside == rows_of(unusable_files(whole.files))
+    assert ("unusable", "order_id", "", 200, False) in set_aside
+    assert check_files(split).dtypes == check_files(whole).dtypes
+    checked = rows_of(check_files(split))
+    assert checked == rows_of(check_files(whole))
+    assert ("ragged", True, "", 0, 3, 1, 1) in checked
+
+
+def test_well_formed_files_are_read_as_by_pythons_csv_module(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [{name: noise(rng, rng.randrange(6)) for name in ORDER_COLUMNS} for _ in range(1500)]
+    text = csv_text(rows, lineterminator="\r\n")
+    raw = read_export(spark, write_text(tmp_path / "raw.csv", text))
+    assert in_source_order(raw) == as_read(csv.DictReader(io.StringIO(text, newline="")))
 
 
 def test_a_large_file_with_another_header_is_not_misread(spark, tmp_path):
-    write_text(tmp_path / "a.csv", csv_text([order()]))
-    write_text(tmp_path / "b.csv", csv_text([order()], ORDER_COLUMNS[::-1]))
-    with pytest.raises(Exception, match="csv has another header"):
-        read_export(spark, str(tmp_path), split_above=0).collect()
+    write_text(tmp_path / "a.csv", csv_text([order()] * 100))
+    write_text(tmp_path / "b.csv", csv_text([order()] * 100, ORDER_COLUMNS[::-1]))
+    with pytest.raises(InputError, match="b.csv: its header does not conform"):
+        read_export(spark, str(tmp_path))

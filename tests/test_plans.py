@@ -9,11 +9,10 @@ from ordermill import clean_orders
 from ordermill.errors import CheckError
 from ordermill.plans.gate import gate_deliveries
 from ordermill.plans.history import write_status_history
-from ordermill.plans.ledger import DeliveryStore, load_files_once
+from ordermill.plans.ledger import DeliveryStore, load_files_once, load_folder_once
 from ordermill.plans.publish import audit_orders, publish_clean_table, read_published
 from ordermill.plans.quarantine import QuarantineCounts, quarantine_rejects, read_quarantine
 from ordermill.schema import CLEAN_FIELDS, ORDER_COLUMNS
-from ordermill.sources.deliveries import read_folder
 from tests.support import (
     FEED_START,
     Stop,
@@ -158,10 +157,21 @@ def test_a_folder_is_loaded_once_and_a_late_file_is_still_seen(spark, tmp_path):
     for names in (["d.csv"], ["a.csv", "c.csv"], []):
         for name in names:
             write_text(inbox / name, FILES[name])
-        load_files_once(store, read_folder(spark, str(inbox)))
+        load_folder_once(store, str(inbox))
     assert store.ledger.version() == 2
     assert rows_of(store.ledger.read(), "file_name", "outcome", "copy_of", "new_orders") == [
         ("a.csv", "copy", "d.csv", 0),
         ("c.csv", "loaded", None, 1),
         ("d.csv", "loaded", None, 1),
     ]
+
+
+def test_a_copy_has_exactly_the_same_bytes(spark, tmp_path):
+    text = FILES["a.csv"]
+    files = {"a": f"{text}\n", "b": text.replace("\n", "\n\n", 1), "c": f"{text}\n", "d": ""}
+    for name, content in {**files, "_e": text}.items():
+        write_text(tmp_path / "inbox" / name, content)
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    load_folder_once(store, str(tmp_path / "inbox"))
+    outcomes = dict(a="loaded", b="loaded", c="copy", d="rejected", _e="rejected")
+    assert by_key(store.ledger.read(), "file_name", "outcome") == outcomes

@@ -1,5 +1,6 @@
 """Streams that are stopped in the middle of a batch, restarted, and sent late messages."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -132,6 +133,28 @@ def test_a_late_payment_changes_which_shipment_counts(spark, folder, send):
     ]
 
 
+def test_shipments_match_in_any_arrival_order_and_only_early_ones_are_kept(spark, folder, send):
+    rng = random.Random(1)
+    feed = [
+        message(n, rng.randrange(500), rng.choice(["TBD", str(n % 40)]), status=status)
+        for n, status in enumerate(rng.choices(["PAID", "SHIPPED"], [1, 3], k=300))
+    ]
+    job = ShipmentTracker(spark, folder)
+    for batch in (feed[:100], feed[100:200], feed[150:]):
+        send(job, batch)
+    expected = {}
+    for row in sorted(feed, key=lambda row: (row["sent_at"], row["status"])):
+        paid_at, shipped_at = expected.get(row["order_id"], (None, None))
+        if not paid_at and row["status"] == "PAID":
+            expected[row["order_id"]] = (row["sent_at"], None)
+        elif paid_at and not shipped_at and row["status"] == "SHIPPED":
+            in_time = row["sent_at"] <= paid_at + timedelta(days=7)
+            expected[row["order_id"]] = (paid_at, row["sent_at"] if in_time else None)
+    found = rows_of(job.result(), "order_id", "paid_at", "shipped_at")
+    assert {row[0]: row[1:] for row in found} == expected
+    assert job.early.read().where("order_id = 'TBD'").count() < 20
+
+
 def test_rejects_are_counted_once_in_their_own_hour(spark, folder, send):
     job = RejectMonitor(spark, folder, state_partitions=2)
     skipped_hour = {**message(9, 0), "sent_at": datetime(2025, 3, 9, 2, 30)}
@@ -173,7 +196,8 @@ def test_bursts_merge_close_and_survive_a_stop(spark, folder, send):
 
 
 def test_an_earlier_file_wins_even_if_it_lands_later(spark, folder, tmp_path):
-    job, inbox = DeliveryFolderStream(spark, folder), tmp_path / "inbox"
+    inbox = tmp_path / "inbox"
+    job = DeliveryFolderStream(spark, folder, inbox=str(inbox))
     write_text(inbox / "b.csv", csv_text([order("1", order_date="2025-01-01"), order("2")]))
     job.catch_up(watch_folder(spark, str(inbox)))
     write_text(inbox / "a.csv", csv_text([order("1", amount="1")], ORDER_COLUMNS[::-1]))
@@ -182,3 +206,17 @@ def test_an_earlier_file_wins_even_if_it_lands_later(spark, folder, tmp_path):
     assert rows_of(job.result()) == [(date(2025, 3, 4), 2, 11)]
     assert by_key(job.orders.read(), "order_id", "file_name") == {"1": "a.csv", "2": "b.csv"}
     assert rows_of(job.set_aside.read(), "file_name", "missing_columns") == [("c.csv", "status")]
+
+
+def test_empty_and_skipped_files_are_set_aside_by_the_stream(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    job = DeliveryFolderStream(spark, folder, inbox=str(inbox))
+    for names in (["empty.csv", "_u.csv"], ["a%20b.csv", "a b.csv"]):
+        for name in names:
+            write_text(inbox / name, csv_text([order(name)]) * (name != "empty.csv"))
+        job.catch_up(watch_folder(spark, str(inbox)))
+        assert by_key(job.set_aside.read(), "file_name", "skipped") == {
+            "empty.csv": False,
+            "_u.csv": True,
+        }
+    assert by_key(job.orders.read(), "order_id", "file_name") == {name: name for name in names}
