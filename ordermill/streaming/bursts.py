@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.errors import CheckError
 from ordermill.operators.validate import valid_orders
 from ordermill.rules import STANDARD, Rules
 from ordermill.schema import FEED_ORDER, MONEY
@@ -77,8 +78,11 @@ class BurstDeduplicator(StatefulJob):
         # The session window is the last stateful step, which Spark numbers first. Its state holds
         # each aggregate under the name of its function.
         state = self.spark.read.format("statestore").options(operatorId=0, batchId=batch_id)
-        value = F.col("value")
-        return state.load(self.checkpoint).select(
+        sessions, value = state.load(self.checkpoint), F.col("value")
+        found = sessions.schema["value"].dataType.names
+        if not {"order_id", "min", "max", "count"} <= set(found):
+            raise CheckError(f"this Spark stores sessions in an unknown layout, as {found}")
+        return sessions.select(
             *_burst(value["order_id"], value["min"], value["max"], value["count"])
         )
 

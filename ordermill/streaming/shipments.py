@@ -5,44 +5,40 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.merge import keep_incoming
+from ordermill.operators.merge import changes_for, keep_incoming, keep_latest
 from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.skew import with_group_values
 from ordermill.operators.validate import is_valid
 from ordermill.rules import STANDARD, Rules
 from ordermill.scratch import staged
 from ordermill.sources.keyed_table import KeyedTable
-from ordermill.streaming.job import BatchLog, StreamJob
+from ordermill.streaming.job import StreamJob
 
 SHIPPING_DEADLINE = timedelta(days=7)
+PAID, SHIPPED = "PAID", "SHIPPED"
 
 
-def match_shipments(events: DataFrame, deadline: timedelta = SHIPPING_DEADLINE) -> DataFrame:
-    """Each paid order's first payment, and its first shipment from then until the deadline.
-
-    Shipments are compared with that one payment. A join of the two kinds of event would pair every
-    payment of a placeholder id with every one of its shipments.
-    """
-    sent_at, status = F.col("sent_at"), F.col("status")
-    paid = with_group_values(
-        events,
-        keys=["order_id"],
-        spread_by=["sent_at"],
-        values={"paid_at": F.min(F.when(status == "PAID", sent_at))},
-        having=F.col("paid_at").isNotNull(),
-        how="inner",
-    )
-    in_time = sent_at.between(F.col("paid_at"), F.col("paid_at") + F.lit(deadline))
-    return paid.groupBy("order_id", "paid_at").agg(
-        F.min(F.when((status == "SHIPPED") & in_time, sent_at)).alias("shipped_at")
+def _events(messages: DataFrame, rules: Rules) -> DataFrame:
+    """The distinct valid messages. Invalid ones only move the clock, and shrink to one row."""
+    valid = is_valid(rules)
+    return (
+        normalize_orders(messages, rules)
+        .groupBy(
+            F.when(valid, F.col("order_id")).alias("order_id"),
+            F.when(valid, F.col("status")).alias("status"),
+            F.when(valid, F.col("sent_at")).alias("_moment"),
+        )
+        .agg(F.max("sent_at").alias("sent_at"))
+        .drop("_moment")
     )
 
 
 class ShipmentTracker(StreamJob):
     """Keep every paid order's payment and shipment current from the feed.
 
-    A late payment can move the deadline back to a shipment that didn't count before, so the times
-    of valid messages are logged, and each batch matches the orders that it mentions afresh.
+    A late message can only move an order's first payment back. So of the shipments after it only
+    the first can ever count, and :attr:`matches` holds that one. Those before it, or without a
+    payment, wait in :attr:`early`. A batch reads both only around the orders that it names.
     """
 
     def __init__(
@@ -55,42 +51,59 @@ class ShipmentTracker(StreamJob):
     ):
         super().__init__(spark, path, rules)
         self.deadline = deadline
-        self.events = BatchLog(
-            spark, f"{self.path}/events", "order_id string, status string, sent_at timestamp_ntz"
-        )
         self.matches = KeyedTable(
             spark,
             f"{self.path}/matches",
-            "order_id string, paid_at timestamp_ntz, shipped_at timestamp_ntz",
+            "order_id string, paid_at timestamp_ntz, next_shipment timestamp_ntz",
             ["order_id"],
         )
+        self.early = KeyedTable(
+            spark,
+            f"{self.path}/early",
+            "order_id string, sent_at timestamp_ntz",
+            ["order_id", "sent_at"],
+        )
+        self.clock = KeyedTable(spark, f"{self.path}/clock", "id int, now timestamp_ntz", ["id"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Invalid messages only move the clock, and shrink to one row without an order id.
-        valid = is_valid(self.rules)
-        events = (
-            normalize_orders(batch, self.rules)
-            .groupBy(
-                F.when(valid, F.col("order_id")).alias("order_id"),
-                F.when(valid, F.col("status")).alias("status"),
-                F.when(valid, F.col("sent_at")).alias("_moment"),
-            )
-            .agg(F.max("sent_at").alias("sent_at"))
-            .drop("_moment")
+    def _with_history(self, new: DataFrame) -> DataFrame:
+        """The new and the remembered events of the named orders, each with its ``paid_at``."""
+        as_events = f"stack(2, '{PAID}', paid_at, '{SHIPPED}', next_shipment) AS (status, sent_at)"
+        matched = self.matches.read_around(new).selectExpr("order_id", as_events)
+        waiting = self.early.read_around(new).withColumn("status", F.lit(SHIPPED))
+        known = matched.unionByName(waiting).withColumn("is_new", F.lit(False))
+        # Events meet their order's one payment on a salted key. A join of the two kinds of event
+        # would pair every payment of a placeholder id with every one of its shipments.
+        return with_group_values(
+            new.withColumn("is_new", F.lit(True)).unionByName(known),
+            keys=["order_id"],
+            spread_by=["sent_at"],
+            values={
+                "paid_at": F.min(F.when(F.col("status") == PAID, F.col("sent_at"))),
+                "is_named": F.bool_or("is_new"),
+            },
+            having=F.col("is_named"),
+            how="inner",
         )
-        mentioned = self.events.append(events, batch_id).select("order_id").distinct()
-        # Adaptive execution splits a busy order id in this join only if both sides are shuffled
-        # for it alone and nothing else relies on its partitioning.
-        history = self.events.read().join(mentioned.hint("rebalance"), "order_id", "left_semi")
-        with staged(history) as known:
-            self.matches.merge(match_shipments(known, self.deadline), keep_incoming)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        sent_at, paid_at, shipped = F.col("sent_at"), F.col("paid_at"), F.col("status") == SHIPPED
+        with (
+            staged(_events(batch, self.rules)) as new,
+            staged(self._with_history(new.dropna())) as events,
+        ):
+            unmatched = shipped & (paid_at.isNull() | (sent_at < paid_at))
+            self.early.insert(events.where(F.col("is_new") & unmatched))
+            matches = events.where(paid_at.isNotNull()).groupBy("order_id", "paid_at")
+            next_shipment = F.min(F.when(shipped & (sent_at >= paid_at), sent_at))
+            self.matches.merge(matches.agg(next_shipment.alias("next_shipment")), keep_incoming)
+            latest = new.agg(F.lit(0).alias("id"), F.max(sent_at).alias("now"))
+            self.clock.commit(changes_for(self.clock.read(), latest, ["id"], keep_latest(["now"])))
 
     def result(self) -> DataFrame:
         """The paid orders as ``shipped``, ``overdue`` or ``waiting``, by the feed's own clock."""
-        now = self.events.read().agg(F.max("sent_at")).scalar()
-        outcome = (
-            F.when(F.col("shipped_at").isNotNull(), "shipped")
-            .when(now > F.col("paid_at") + F.lit(self.deadline), "overdue")
-            .otherwise("waiting")
-        )
-        return self.matches.read().withColumn("outcome", outcome)
+        now, due = self.clock.read().select("now").scalar(), F.col("paid_at") + F.lit(self.deadline)
+        in_time = F.col("next_shipment") <= due
+        outcome = F.when(in_time, "shipped").when(now > due, "overdue").otherwise("waiting")
+        shipped_at = F.when(in_time, F.col("next_shipment")).alias("shipped_at")
+        matches = self.matches.read()
+        return matches.select("order_id", "paid_at", shipped_at, outcome.alias("outcome"))
