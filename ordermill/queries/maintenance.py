@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.plans import gate, history, ledger, publish, quarantine, store
+from ordermill.plans import consolidate, gate, history, ledger, publish, quarantine, store
 from ordermill.queries.common import (
     REISSUE_PERIOD,
     export_orders,
@@ -16,6 +16,7 @@ from ordermill.queries.common import (
 from ordermill.rules import STANDARD
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.scratch import scratch_path
+from ordermill.sources.deliveries import from_table
 from ordermill.sources.replay import in_order
 
 _BATCHES = 2
@@ -86,6 +87,48 @@ def backfill_month(spark: SparkSession, archive: str) -> DataFrame:
     return plain(stored.orders.read().select(*ORDER_COLUMNS, reissued))
 
 
+def withdraw_deliveries(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the feed, withdraw the days that fail the quality gate, and return what that changed."""
+    feed, stored = order_feed(spark, archive), _store_of_export(spark, archive)
+    store.append_new_orders(stored, feed)
+    stored.summary.catch_up()
+    failed = gate.judge_deliveries(feed).where("NOT passed").select("delivery_date")
+    changed = store.withdraw_deliveries(stored, feed, [day for (day,) in failed.collect()])
+    names = {"message_id": "message_id", "order_date": "date", "amount": "amount"}
+    values = (
+        F.col(side)[field].alias(f"{side}_{name}")
+        for side in ("old", "new")
+        for field, name in names.items()
+    )
+    change = F.when(F.col("new").isNull(), "removed").otherwise("replaced").alias("change")
+    return plain(changed.select("order_id", change, *values))
+
+
+def compact_clean_table(spark: SparkSession, archive: str) -> DataFrame:
+    """Merge the feed with upkeep midway and at the end, and return every row left in storage."""
+    stored = _store_of_export(spark, archive)
+    batches = in_order(order_feed(spark, archive), "sent_at", 2 * _BATCHES)
+    for half in (batches[:_BATCHES], batches[_BATCHES:]):
+        for batch in half:
+            store.apply_order_changes(stored, batch)
+        store.compact_store(stored)
+    every_file = spark.read.schema(stored.orders.schema).option("recursiveFileLookup", True)
+    return plain(every_file.parquet(stored.orders.folder.path).select(*ORDER_COLUMNS, "message_id"))
+
+
+def consolidate_order_sources(spark: SparkSession, archive: str) -> DataFrame:
+    """Build one order table and summary from all four sources, and return the written table."""
+    paths = [scratch_path(spark, label) for label in ("orders", "summary", "set-aside")]
+    sources = consolidate.Sources(
+        raw_orders(spark, archive),
+        reissued_orders(spark, archive),
+        from_table(order_files(spark, archive)),
+        order_feed(spark, archive),
+    )
+    consolidate.consolidate_sources(sources, *REISSUE_PERIOD, *paths)
+    return plain(consolidate.read_consolidated(spark, paths[0]))
+
+
 def order_status_history(spark: SparkSession, archive: str) -> DataFrame:
     """Store each order's statuses with their periods of validity, and return the table."""
     return history.write_status_history(order_feed(spark, archive), scratch_path(spark, "history"))
