@@ -15,6 +15,9 @@ from ordermill.workers import make_importable
 # Working arrays take some twenty times the size of the text that they are made from.
 SLICE_BYTES = 2 << 20
 
+# By default a batch of long texts takes 64 MiB outside the heap, in the JVM and again in Python.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = batch["_bytes"].to_numpy().astype(np.int64)
@@ -34,8 +37,12 @@ def map_columns(
 
     ``compute`` takes one Arrow array per input and returns one sequence per output. It is given
     about :data:`SLICE_BYTES` at a time, as measured by ``row_bytes``, and never part of a row.
+    Unless the session has chosen a size for Arrow's batches, they are set to the same.
     """
-    make_importable(rows.sparkSession)
+    spark = rows.sparkSession
+    make_importable(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
     carried, added = rows.drop(*inputs).schema, StructType.fromDDL(outputs)
     schema = StructType([*carried, *added])
     types = to_arrow_schema(added).types
@@ -47,6 +54,7 @@ def map_columns(
                 columns = [part[name] for name in carried.names]
                 columns += [pa.array(values, type=kind) for values, kind in zip(results, types)]
                 yield pa.record_batch(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return rows.withColumn("_bytes", row_bytes).mapInArrow(run, schema)
 
