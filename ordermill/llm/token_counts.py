@@ -8,12 +8,14 @@ A pre-token that is one of the proven strings then counts 1, and only the others
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ordermill.llm.byte_pairs import ALPHABET, as_piece, pre_tokens
 from ordermill.llm.corpus import whole_text
-from ordermill.llm.tokens import PreTokenizer, WordCache, load_tokenizer
+from ordermill.llm.tokens import WordTokenizer
 from ordermill.llm.workers import map_texts
 
 
@@ -26,28 +28,39 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(spelling for spelling in spellings if len(model.tokenize(spelling)) == 1)
 
 
-class TokenCounter:
-    """Counts the tokens of texts. Meant to be broadcast."""
+class TokenCounter(WordTokenizer):
+    """Counts the tokens of texts."""
 
     def __init__(self, path: str):
-        self._tokenizer = load_tokenizer(path)
-        self._whole = whole_tokens(self._tokenizer)
-        self._cache = WordCache(self._tokenizer)
-        self._splitter = PreTokenizer(self._tokenizer)
-
-    def _count_each(self, words: list[str]) -> list[int]:
-        tokenizer, whole, merge = self._tokenizer, self._whole, self._tokenizer.model.tokenize
-
-        def count(word: str) -> int:
-            if (pieces := self._splitter.pieces(word)) is None:
-                return len(tokenizer.encode(word, add_special_tokens=False))
-            return sum(1 if piece in whole else len(merge(piece)) for piece in pieces)
-
-        return list(map(count, words))
+        super().__init__(path)
+        self._whole = whole_tokens(self.tokenizer)
+        self._added = [each.content for each in self.tokenizer.get_added_tokens_decoder().values()]
+        if self.pairs:
+            spelled = filter(set(ALPHABET).issuperset, self._whole)
+            self._whole_pieces = pa.array(map(as_piece, spelled), pa.large_binary())
+
+    def _count_one(self, word: str) -> int:
+        tokenizer = self.tokenizer
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        if any(added in word or added in normal for added in self._added):
+            return len(tokenizer.encode(word, add_special_tokens=False))
+        pieces, merge = pre_tokens(tokenizer, word), tokenizer.model.tokenize
+        return sum(1 if piece in self._whole else len(merge(piece)) for piece in pieces)
+
+    def _count_each(self, words: pa.Array) -> np.ndarray:
+        plain, counts = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
+        if self.pairs:
+            plain, pieces, owners = self.pairs.cut(words)
+            rest = ~pc.is_in(pieces, self._whole_pieces).to_numpy(zero_copy_only=False)
+            tokens = np.ones(len(pieces))
+            _, tokens[rest] = self.pairs.merge(pieces.filter(rest))
+            counts[:] = np.bincount(owners, tokens, len(words))
+        counts[~plain] = list(map(self._count_one, words.filter(~plain).to_pylist()))
+        return counts
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        counts, bounds = self._cache.values(texts, self._count_each, pa.int64())
-        return np.diff(np.concatenate([[0], np.cumsum(counts.to_numpy())])[bounds])
+        words, places, bounds = self.words(texts)
+        return np.diff(np.append(0, np.cumsum(self._count_each(words)[places]))[bounds])
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -1,37 +1,26 @@
 """Tokenize at corpus scale, with exactly the results of the ``tokenizers`` library.
 
-Nearly all words of a corpus are repeats. So texts are cut into words with array operations, each
-distinct word is tokenized once, and workers remember the words that they have seen. That is done
-only for tokenizers whose definition shows that no token can span such a cut. With any other, a
-whole text takes the place of a word.
+Nearly all words of a corpus are repeats. So texts are cut into words with array operations, and
+each distinct word of a batch is tokenized once. That is done only for tokenizers whose definition
+shows that no token can span such a cut. With any other, a whole text takes the place of a word.
 """
 
 import json
 import os
-import re
-import struct
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from ordermill.llm.byte_pairs import BytePairs, from_bytes, offsets_and_bytes
+
 # The split pattern of word-level BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# Latin, Greek and Cyrillic. No letter of these combines with the one before it.
-_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
-
-# ASCII's punctuation, less the apostrophe, which may take letters with it.
-_MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
-
-_CACHE_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
@@ -78,63 +67,23 @@ def _keeps_words_apart(definition: dict) -> bool:
     return local and len(before) == 1 and _has(before[0], **drops_space)
 
 
-class PreTokenizer:
-    """Cuts a word into the strings that the tokenizer's model merges, each on its own.
-
-    Most words are a blank, some letters and perhaps punctuation. A tokenizer that keeps words apart
-    treats those character by character, so a table of what it makes of each is enough.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._added = [each.content for each in tokenizer.get_added_tokens_decoder().values()]
-        self._plain, self._table = re.compile("(?!)"), {}
-        if _keeps_words_apart(json.loads(tokenizer.to_str())):
-            letters = [each for each in _LETTERS if len(self._by_library(f"a{each}a")) == 1]
-            characters = (*letters, *_MARKS, " ", "\n")
-            self._table = {ord(each): "".join(self._by_library(each)) for each in characters}
-            self._plain = re.compile(f"(\n(?! ))?( ?[{''.join(letters)}]+)([{re.escape(_MARKS)}]*)")
-
-    def _by_library(self, word: str) -> list[str]:
-        splitter = self._tokenizer.pre_tokenizer
-        normal = self._normalized(word)
-        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
-
-    def _normalized(self, word: str) -> str:
-        normalizer = self._tokenizer.normalizer
-        return normalizer.normalize_str(word) if normalizer else word
-
-    def pieces(self, word: str) -> list[str] | None:
-        """A word's pre-tokens, or None if it holds an added token, which bypasses the model."""
-        plain = self._plain.fullmatch(word)
-        for spelling in (word,) if plain else (word, self._normalized(word)):
-            if any(map(spelling.__contains__, self._added)):
-                return None
-        if not plain:
-            return self._by_library(word)
-        return [piece for part in plain.groups("") if (piece := part.translate(self._table))]
-
-
-class WordCache:
-    """Gives a value for each word of some texts, and computes it only for words not seen lately."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        definition = json.loads(tokenizer.to_str())
-        self._starts_word = np.zeros(256, bool)
+class WordTokenizer:
+    """A tokenizer with what is needed to apply it word by word. Meant to be broadcast."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        definition = json.loads(self.tokenizer.to_str())
+        self._starts_word, self.pairs = np.zeros(256, bool), None
         if _keeps_words_apart(definition):
             self._starts_word[ord(" ") + 1 :] = True
             added_leads = [token["content"].encode()[0] for token in definition["added_tokens"]]
             self._starts_word[[*_WIDE_SPACE_LEADS, *added_leads]] = False
-        self._known: dict = {}
-        self._bytes = 0
-
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All words, each with the space before it, and where each text's words begin and end."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
+            if BytePairs.can_run(definition["model"]):
+                self.pairs = BytePairs(self.tokenizer, definition["model"])
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words, each with its blank; all words as places; and each text's bounds."""
+        offsets, data = offsets_and_bytes(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[blanks[self._starts_word[data[blanks + 1]]]] = True
@@ -142,51 +91,32 @@ class WordCache:
         is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        return words, np.searchsorted(cuts, offsets)
-
-    def values(
-        self, texts: pa.Array, compute: Callable[[list[str]], list], kind: pa.DataType
-    ) -> tuple[pa.Array, np.ndarray]:
-        """The value of every word in turn, and the bounds of each text among them."""
-        words, bounds = self._words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        values = np.array(list(map(self._known.get, distinct)), object)
-        missing = np.flatnonzero(np.equal(values, None))
-        new_words = distinct[missing].tolist()
-        values[missing] = np.array(compute(new_words), object)
-        self._bytes += 4 * sum(map(len, new_words)) + _BYTES_PER_ENTRY * len(new_words)
-        self._known.update(zip(new_words, values[missing]))
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        return pa.array(values, kind).take(coded.indices), bounds
-
-
-class Encoder:
-    """Turns texts into token ids, adding no special tokens. Meant to be broadcast."""
-
-    def __init__(self, path: str):
-        self._tokenizer = load_tokenizer(path)
-        self._splitter = PreTokenizer(self._tokenizer)
-        self._cache = WordCache(self._tokenizer)
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
-
-        def packed(word: str) -> bytes:
-            if (pieces := self._splitter.pieces(word)) is None:
-                ids = tokenizer.encode(word, add_special_tokens=False).ids
-            else:
-                ids = [token.id for piece in pieces for token in merge(piece)]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        return list(map(packed, words))
+        coded = from_bytes(cuts, data, pa.large_string()).dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+
+
+class Encoder(WordTokenizer):
+    """Turns texts into token ids, adding no special tokens."""
+
+    def _by_library(self, words: pa.Array) -> pa.Array:
+        # Spark has given this task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        packed = [np.array(each.ids, "<u4").tobytes() for each in encoded]
+        return pa.array(packed, pa.large_binary())
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        if self.pairs is None:
+            return self._by_library(words)
+        plain, pieces, owners = self.pairs.cut(words)
+        ids, counts = self.pairs.merge(pieces)
+        ends = np.cumsum(np.bincount(owners, counts, len(words)).astype(np.int64))
+        merged = from_bytes(4 * np.append(0, ends), ids.astype("<u4"))
+        both = pa.concat_arrays([merged, self._by_library(words.filter(~plain))])
+        return both.take(np.where(plain, np.arange(len(words)), len(words) + np.cumsum(~plain) - 1))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
-        packed, bounds = self._cache.values(texts, self._encode, pa.large_binary())
-        _, offsets, data = packed.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[bounds] // 4
-        return np.frombuffer(data or b"", "<u4", bounds[-1]), bounds
+        words, places, bounds = self.words(texts)
+        offsets, data = offsets_and_bytes(self._packed_ids(words).take(places))
+        return data.view("<u4"), offsets[bounds] // 4

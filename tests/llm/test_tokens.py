@@ -1,19 +1,17 @@
 """Counts, ids and sequences are compared with what the tokenizers library gives for whole texts."""
 
-import json
 import random
 import string
 import struct
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ordermill.llm import queries, tokens
+from ordermill.llm import queries
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from ordermill.llm.tokens import Encoder, tokenizer_file
@@ -37,6 +35,7 @@ def assert_like_the_library(path):
     rng = random.Random(1)
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(12))) for _ in range(5000)]
     texts += [text or "" for text in ODD_TEXTS]
+    texts += ["".join(rng.choices("aaaeéß..!-  \n", k=rng.randrange(60))) for _ in range(3000)]
     texts += [f"{c}{c} A{c}\n{c}Σ{rng.choice(string.punctuation)}." for c in map(chr, range(0x600))]
     expected, encoder, counter = library_ids(path, texts), Encoder(path), TokenCounter(path)
     for first in (0, 7):
@@ -46,11 +45,13 @@ def assert_like_the_library(path):
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
-@pytest.mark.parametrize("cache_bytes", [0, 1 << 30])
-def test_cutting_into_words_changes_no_token(monkeypatch, name, cache_bytes):
-    monkeypatch.setattr(tokens, "_CACHE_BYTES", cache_bytes)
-    assert tokens._keeps_words_apart(json.loads(Path(tokenizer_file(name)).read_text("utf-8")))
+def test_cutting_into_words_changes_no_token(name):
+    encoder = Encoder(tokenizer_file(name))
+    assert encoder.pairs is not None
     assert_like_the_library(tokenizer_file(name))
+    for nothing in ([], [""], [" "]):
+        ids, bounds = encoder.encode(pa.array(nothing, pa.string()))
+        assert len(bounds) == len(nothing) + 1 and bounds[-1] == len(ids)
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
