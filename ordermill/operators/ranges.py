@@ -13,14 +13,15 @@ def covering_ranges(rows: DataFrame, name: str) -> Column:
     """A condition on the column ``name`` that holds at least for its values in ``rows``.
 
     Values of one length that begin alike share a range, and the beginning is as long as
-    :data:`MAX_RANGES` allows. So a run of new ids takes a few ranges, while an old id or a
+    about :data:`MAX_RANGES` allow. So a run of new ids takes a few ranges, while an old id or a
     placeholder gets its own, where one range from the least to the greatest would span everything.
     """
     text = f"CAST({name} AS STRING)"
     groups = ["true", f"least(length({text}), 16)"]
     groups += [f"concat({groups[1]}, ':', left({text}, {width}))" for width in _WIDTHS]
-    counts = rows.selectExpr(f"array({', '.join(f'approx_count_distinct({g})' for g in groups)})")
-    finest = [group for group, count in zip(groups, counts.first()[0]) if count <= MAX_RANGES][-1]
+    # A rough count will do, and a precise sketch has so many fields that planning it takes seconds.
+    counts = rows.selectExpr(*(f"approx_count_distinct({group}, 0.14)" for group in groups)).first()
+    finest = [group for group, count in zip(groups, counts) if count <= MAX_RANGES][-1]
 
     # Bounds travel as the bytes of their text, which spares quoting and Python's own types.
     ends = (F.expr(f"hex(CAST({end}({name}) AS STRING))") for end in ("min", "max"))
