@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from ordermill.llm.corpus import document_key, whole_text
 from ordermill.llm.joins import join_on_key, look_up, unused_name
 from ordermill.llm.spans import chunked, cut, let, matches, replaced, with_reach
+from ordermill.operators.skew import with_group_values
 from ordermill.scratch import materialize
 
 TERM, NAME = "term", "name"
 REMOVED = "[REDACTED]"
 
 _TERM_CHARACTER = r"\p{L}\p{M}\p{N}"
+_PHRASE_TERMS = 3
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
 
 
@@ -82,7 +84,8 @@ class PrivacyRules:
         max_disclosure: A term that carries this share of an entity's information must go.
         window: A term stands beside an entity if it is within this many characters of it.
         min_contexts: In how many different surroundings a term must stand beside an entity. Any
-            rare word does so once by chance, and copies of a document are no further evidence.
+            rare word does so once by chance, and copies of a passage, exact or lightly edited, are
+            no further evidence.
     """
 
     names: Sequence[str] = ()
@@ -138,6 +141,39 @@ def _mentions(docs: DataFrame, rules: PrivacyRules) -> DataFrame:
     return rows.select("row", F.inline(let(padded, all_in)))
 
 
+def _context_terms() -> Column:
+    """The terms of a mention's ``context``, without the outermost two, which may be cut off."""
+    return let(
+        _terms(F.col("context")),
+        lambda terms: F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))),
+    )
+
+
+def _surroundings(mentions: DataFrame) -> DataFrame:
+    """In how many different ``surroundings`` each ``term`` stands beside each ``entity``.
+
+    A context is weighted by one over the number of the entity's contexts that share its median
+    phrase. One that is unlike all others thus counts fully, and any number of near copies add up to
+    about one, without a pair of them being compared.
+    """
+    seen = F.xxhash64("entity", "context").alias("seen")
+    contexts = mentions.select("entity", "context").distinct()
+    contexts = materialize(contexts.select("entity", seen, _context_terms().alias("terms")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - _PHRASE_TERMS + 1, F.lit(1)))
+    runs = F.transform(starts, lambda start: F.slice("terms", start, _PHRASE_TERMS))
+    hashes = F.transform(runs, lambda run: F.xxhash64("entity", run))
+    phrases = contexts.select("seen", F.explode(F.array_distinct(hashes)).alias("phrase"))
+    shared = with_group_values(phrases, ["phrase"], ["seen"], {"sharing": F.count("*")})
+    # A sum of decimals doesn't depend on the order of its rows.
+    weight = (1 / F.median("sharing")).cast("decimal(19, 18)").alias("weight")
+    return (
+        contexts.join(shared.groupBy("seen").agg(weight), "seen")
+        .withColumn("term", F.explode(F.array_distinct("terms")))
+        .groupBy("entity", "term")
+        .agg(F.round(F.sum("weight")).alias("surroundings"))
+    )
+
+
 def _disclosure(together: Column, with_term: Column, information: Column) -> Column:
     return 1 + F.try_divide(F.log(together / with_term), information)
 
@@ -159,13 +195,9 @@ def disclosing_terms(
         broader_terms = docs.sparkSession.sql("SELECT '' AS term, '' AS broader WHERE false")
     taxonomy = broader_terms.select(*(F.lower(name).alias(name) for name in ("term", "broader")))
     mentions = materialize(_mentions(docs, rules))
-    inner_terms = let(
-        _terms(F.col("context")),
-        lambda terms: F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))),
-    )
     pairs = materialize(
         mentions.withColumn("seen", F.xxhash64("context"))
-        .withColumn("term", F.explode(inner_terms))
+        .withColumn("term", F.explode(_context_terms()))
         .groupBy("entity", "term")
         .agg(F.count_distinct("row").alias("together"), F.count_distinct("seen").alias("contexts"))
         .where(F.col("contexts") >= rules.min_contexts)
@@ -185,9 +217,13 @@ def disclosing_terms(
     measured = look_up(measured, frequencies, "term", ["entity"], "inner").withColumn(
         "disclosure", _disclosure(F.col("together"), F.col("with_term"), information)
     )
+    suspects = materialize(measured.where(F.col("disclosure") >= rules.max_disclosure))
+    # Distinct contexts may still be near copies, which matters only for the entities in question.
+    exposed = look_up(mentions, suspects.select("entity").distinct(), "entity", ["row"], "inner")
+    attested = _surroundings(exposed).where(F.col("surroundings") >= rules.min_contexts)
     # Of a term's entities, a broader term can disclose most about the one with the most documents.
     risky = materialize(
-        measured.where(F.col("disclosure") >= rules.max_disclosure)
+        suspects.join(attested, ["entity", "term"], "left_semi")
         .groupBy("term")
         .agg(F.max("disclosure").alias("disclosure"), F.max("with_entity").alias("with_entity"))
     )

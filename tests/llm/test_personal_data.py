@@ -124,6 +124,28 @@ def test_disclosing_terms_are_generalised_or_removed(corpus, tables, without_bro
     assert all(texts[doc_id] == text for doc_id, text, _, _ in rows[10:])
 
 
+def edited_copies(passage, count, seed):
+    """Copies of a passage, each with one word replaced, but none of its middle three."""
+    words, rng = passage.split(), random.Random(seed)
+    places = [place for place in range(len(words)) if abs(place - len(words) // 2) > 1]
+    edits = ((rng.choice(places), prose(1, seed + n)) for n in range(count))
+    return [" ".join([*words[:place], word, *words[place + 1 :]]) for place, word in edits]
+
+
+def test_near_copies_are_one_surrounding(corpus, without_broadcasts):
+    def passage(term, address, seed):
+        return f"{prose(12, seed)} {term} {address} here {prose(12, seed + 1)}"
+
+    texts = ["Wimbrel and Quillfeather, in a clean document."]
+    texts += edited_copies(passage("Wimbrel", "one@example.org", 1000), 400, seed=0)
+    for seed, copies in [(2000, 300), (3000, 3), (4000, 1)]:
+        texts += edited_copies(passage("Quillfeather", "three@example.org", seed), copies, seed)
+    docs = corpus(documents([*texts, *(prose(20, n) for n in range(500))]))
+    assert by_key(sanitise(docs), "doc_id", "text")[0] == (
+        "Wimbrel and [REDACTED], in a clean document."
+    )
+
+
 def test_listed_names_are_protected_too(corpus):
     texts = [f"{prose(9, n)} ADA Vexley of Mirthwick {prose(9, n + 9)}" for n in range(3)]
     texts += ["ada vexleyson", *(f"of {prose(9, n)} ada" for n in range(100, 140))]
