@@ -6,6 +6,7 @@ The top of the tree, fitted on a sample, deals them into overlapping shards. Eac
 exact pairs and hands on one link per fingerprint, which is enough to keep every group whole.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice, repeat
 
@@ -33,6 +34,9 @@ SHARD_SIZES = (2048, 1 << 22)
 # The sample that the top of the tree is fitted on has about this many fingerprints per shard size.
 SAMPLE_PER_SHARD = 128
 
+# Whatever the size of the corpus, the sample is thinned to about this many fingerprints at most.
+MAX_SAMPLE = 1 << 21
+
 _SHINGLES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -100,9 +104,9 @@ def _spanning_links(shard: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"fingerprint": signed[linked], "linked": signed[roots[linked]]})
 
 
-def _in_shards(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """Each ``fingerprint`` with every ``shard`` in which it may have a partner."""
-    stride = max(1, shard_size // SAMPLE_PER_SHARD)
+def _in_shards(distinct: DataFrame, count: int, max_distance: int, shard_size: int) -> DataFrame:
+    """Each of ``count`` fingerprints with every ``shard`` in which it may have a partner."""
+    stride = max(1, shard_size // SAMPLE_PER_SHARD, math.ceil(count / MAX_SAMPLE))
     sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), stride) == 0).toArrow()
     top = vantage_tree.grow(np.sort(_unsigned(sample[0])), max_distance, shard_size // stride)
     tree = distinct.sparkSession.sparkContext.broadcast(top)
@@ -128,10 +132,10 @@ def fingerprint_groups(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     distinct = materialize(signed.select("fingerprint").distinct())
-    tasks = shuffle_partitions(signed.sparkSession)
-    shard_size = shard_size or int(np.clip(distinct.count() // tasks, *SHARD_SIZES))
+    count, tasks = distinct.count(), shuffle_partitions(signed.sparkSession)
+    shard_size = shard_size or int(np.clip(count // tasks, *SHARD_SIZES))
     # With a stated number of partitions, shards aren't merged into one task for being few bytes.
-    shards = _in_shards(distinct, max_distance, shard_size).repartition(tasks, "shard")
+    shards = _in_shards(distinct, count, max_distance, shard_size).repartition(tasks, "shard")
     links = shards.groupBy("shard").applyInArrow(
         lambda shard: _spanning_links(shard, max_distance), "fingerprint long, linked long"
     )

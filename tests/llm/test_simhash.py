@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from ordermill.llm import queries, vantage_tree
+from ordermill.llm import queries, simhash, vantage_tree
 from ordermill.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.support import by_key, in_any_order, rows_of
@@ -75,7 +75,9 @@ def test_shards_stay_small_even_in_a_tight_cluster():
     assert max(sizes) < 2 * 2048 and sum(sizes) < 12 * len(points)
 
 
-def test_groups_reach_across_shards(tables, as_on_large_data):
+@pytest.mark.parametrize("max_sample", [simhash.MAX_SAMPLE, 100, 1])
+def test_groups_reach_across_shards(tables, as_on_large_data, monkeypatch, max_sample):
+    monkeypatch.setattr(simhash, "MAX_SAMPLE", max_sample)
     signed = np.sort(clustered_points().view(np.int64))
     rows = tables.of([(value,) for value in signed.tolist()] * 2, "fingerprint long")
     groups = by_key(fingerprint_groups(rows, 2, shard_size=500), "fingerprint", "group")
