@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.bloom import VALUES_PER_BLOCK, build_filter, probe_filter
 from ordermill.operators.skew import salted_join
 from ordermill.scratch import materialize
 
 BROADCAST_BYTES = 16 << 20
 
+# The bound on a Bloom filter that is broadcast: 32 MiB of bits, enough for some 25 million keys.
+FILTER_BLOCKS = 1 << 19
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
@@ -31,13 +35,30 @@ def build_side(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
+def screened(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in the ``stored`` table, and a few others, without a shuffle.
+
+    A table that outgrows :data:`FILTER_BLOCKS` lets more of the others through, and loses no row.
+    """
+    # Where there is room, the filter is left a quarter full, so that it errs next to never.
+    capacity = min(4 * stored.count(), FILTER_BLOCKS * VALUES_PER_BLOCK - 1)
+    bloom = F.broadcast(materialize(build_filter(stored, key, capacity)))
+    hit = unused_name(rows, "_hit")
+    return probe_filter(rows, key, bloom, hit).where(F.col(hit)).drop(hit)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join with a ``table`` that has each ``key`` once: broadcast if small, else salted."""
+    """Join with a ``table`` that has each ``key`` once: broadcast if small, else salted.
+
+    A salted inner join shuffles only the rows that may have a partner.
+    """
     stored = materialize(table)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
+    if how == "inner":
+        rows = materialize(screened(rows, stored, key))
     return salted_join(rows, stored, key, spread_by, how)
 
 

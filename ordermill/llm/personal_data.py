@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import document_key, whole_text
-from ordermill.llm.joins import join_on_key, look_up, unused_name
+from ordermill.llm.joins import join_on_key, look_up, screened, unused_name
 from ordermill.llm.spans import chunked, cut, let, matches, replaced, with_reach
 from ordermill.operators.skew import with_group_values
 from ordermill.scratch import materialize
@@ -120,6 +120,11 @@ def _terms(text: Column) -> Column:
     return F.split(F.lower(text), f"[^{_TERM_CHARACTER}]+")
 
 
+def _each_term() -> Column:
+    """A row for each different ``term`` of a document."""
+    return F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+
+
 def _mentions(docs: DataFrame, rules: PrivacyRules) -> DataFrame:
     """Each mention's document as a ``row`` number, its ``entity`` and its ``context``."""
     text = F.col("text")
@@ -204,9 +209,9 @@ def disclosing_terms(
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     entities = entities.join(pairs.select("entity").distinct(), "entity")
-    wanted = pairs.select("term").union(taxonomy.select("broader")).distinct()
+    wanted = materialize(pairs.select("term").union(taxonomy.select("broader")).distinct())
     frequencies = materialize(
-        docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+        screened(docs.select(_each_term()), wanted, "term")
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
         .join(wanted, "term")
@@ -281,8 +286,7 @@ def _spans(text: Column, replacements: Column, rules: PrivacyRules) -> Column:
 def _with_spans(
     docs: DataFrame, name: str, rules: PrivacyRules, broader_terms: DataFrame | None
 ) -> DataFrame:
-    terms = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
-    postings = docs.select(document_key().alias("key"), "text").select("key", terms)
+    postings = docs.select(document_key().alias("key"), "text").select("key", _each_term())
     risky = disclosing_terms(docs, rules, broader_terms).select("term", "replacement")
     entries = F.collect_set(F.struct("term", "replacement"))
     held = look_up(postings, risky, "term", ["key"], "inner").groupBy("key")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import joins
@@ -25,6 +26,24 @@ def test_a_large_table_gives_the_same_rows_with_the_hot_key_spread(spark, withou
     assert max(row["count"] for row in loads) < 500
 
 
+def test_screening_drops_the_rows_without_a_partner_where_they_lie(spark, as_on_large_data):
+    rows, table = spark.range(50_000), spark.range(0, 50_000, 100)
+    passed = joins.screened(rows, table, "id")
+    assert "Exchange hashpartitioning" not in plan_of(passed)
+    assert table.exceptAll(passed).isEmpty() and passed.count() < 550
+    assert joins.screened(rows, table.limit(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize("blocks", [joins.FILTER_BLOCKS, 1])
+def test_an_inner_join_is_exact_however_full_its_filter(
+    spark, without_broadcasts, monkeypatch, blocks
+):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", blocks)
+    rows, table = skewed(spark), spark.range(0, 4000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.look_up(rows, table, "key", ["id"], "inner")
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+
+
 def test_numbering_has_no_gaps_and_ignores_the_layout(spark, as_on_large_data):
     def numbers(rows):
         return rows_of(numbered(rows, "key", [F.col("id")], "place"), "key", "place", "id")
