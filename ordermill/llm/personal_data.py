@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are protected entities, and so is any
 name that the caller lists. Masking an entity isn't enough if a term remains that the corpus uses
-hardly anywhere but beside it. Following Sánchez and Batet, "C-sanitized: A Privacy Model for
+hardly anywhere but in its documents. Following Sánchez and Batet, "C-sanitized: A Privacy Model for
 Document Redaction and Sanitization" (2016), a term's disclosure of an entity is
 
     PMI(entity; term) / IC(entity) = 1 + log p(entity | term) / -log p(entity)
@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import document_key, whole_text
-from ordermill.llm.joins import join_on_key, look_up, screened, unused_name
-from ordermill.llm.spans import chunked, cut, let, matches, replaced, with_reach
+from ordermill.llm.joins import build_side, join_on_key, look_up, screened, unused_name
+from ordermill.llm.spans import matches, replaced, with_reach
 from ordermill.operators.skew import with_group_values
 from ordermill.scratch import materialize
 
@@ -82,15 +82,13 @@ class PrivacyRules:
     Attributes:
         names: Words or phrases to protect beside the identifiers, in any case.
         max_disclosure: A term that carries this share of an entity's information must go.
-        window: A term stands beside an entity if it is within this many characters of it.
-        min_contexts: In how many different surroundings a term must stand beside an entity. Any
-            rare word does so once by chance, and copies of a passage, exact or lightly edited, are
-            no further evidence.
+        min_contexts: In how many different documents a term must occur with an entity, at any
+            distance. Any rare word does so once by chance, and copies of a document, exact or
+            lightly edited, are no further evidence.
     """
 
     names: Sequence[str] = ()
     max_disclosure: float = 0.9
-    window: int = 100
     min_contexts: int = 3
 
     @property
@@ -125,57 +123,59 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
 
 
-def _mentions(docs: DataFrame, rules: PrivacyRules) -> DataFrame:
-    """Each mention's document as a ``row`` number, its ``entity`` and its ``context``."""
+def _holders(docs: DataFrame, rules: PrivacyRules) -> DataFrame:
+    """The documents that hold entities: a ``row`` number, the ``text`` and its ``entities``."""
     text = F.col("text")
 
-    def all_in(chunks: Column) -> Column:
-        def mention(match: Column, kind: Kind, _: int) -> Column:
-            start = F.greatest(match.start - rules.window, F.lit(0))
-            return F.struct(
-                F.concat(F.lit(f"{kind.name}:"), kind.identity(match.value)).alias("entity"),
-                cut(chunks, start, match.end + rules.window + 2).alias("context"),
-            )
+    def identity(match: Column, kind: Kind, _: int) -> Column:
+        return F.concat(F.lit(f"{kind.name}:"), kind.identity(match.value))
 
-        return _each_entity(text, rules, mention)
-
-    # A context is cut one character too wide on both sides, and its outermost terms don't count.
-    padded = chunked(F.concat(F.lit(" "), text, F.lit(" ")))
+    entities = F.array_distinct(_each_entity(text, rules, identity))
     rows = docs.where(rules.may_hold_entity(text))
     rows = rows.select(F.monotonically_increasing_id().alias("row"), text)
-    return rows.select("row", F.inline(let(padded, all_in)))
+    # A filter on the array would be pushed below it, and run the patterns a second time.
+    if_any = F.filter(F.array(entities), lambda found: F.size(found) > 0)
+    return rows.select("row", "text", F.explode(if_any).alias("entities"))
+
 
+def _contexts(holders: DataFrame, rules: PrivacyRules) -> DataFrame:
+    """The different texts of each ``entity`` that has enough of them to be disclosed.
 
-def _context_terms() -> Column:
-    """The terms of a mention's ``context``, without the outermost two, which may be cut off."""
-    return let(
-        _terms(F.col("context")),
-        lambda terms: F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))),
+    A text is ``seen`` as a hash, and one ``row`` stands for all its ``copies``. ``with_entity`` is
+    the number of the entity's documents.
+    """
+    mentions = holders.select("row", F.xxhash64("text").alias("text_hash"), "entities")
+    contexts = materialize(
+        mentions.withColumn("entity", F.explode("entities"))
+        .groupBy("entity", F.xxhash64("entity", "text_hash").alias("seen"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     )
+    entities = contexts.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count("*").alias("contexts")
+    )
+    entities = entities.where(F.col("contexts") >= rules.min_contexts).drop("contexts")
+    return look_up(contexts, entities, "entity", ["seen"], "inner")
 
 
-def _surroundings(mentions: DataFrame) -> DataFrame:
-    """In how many different ``surroundings`` each ``term`` stands beside each ``entity``.
+def _surroundings(contexts: DataFrame) -> DataFrame:
+    """How many ``surroundings`` each ``term`` shares with each ``entity``. Near copies are one.
 
-    A context is weighted by one over the number of the entity's contexts that share its median
-    phrase. One that is unlike all others thus counts fully, and any number of near copies add up to
-    about one, without a pair of them being compared.
+    Each phrase is credited to the first of the entity's texts that has it, in the order of their
+    hashes. A text's surrounding is the one that is credited with most of its phrases: the text
+    itself if it is new, whatever sign-off it shares, and else the one that it nearly copies. No
+    pair of texts is compared.
     """
-    seen = F.xxhash64("entity", "context").alias("seen")
-    contexts = mentions.select("entity", "context").distinct()
-    contexts = materialize(contexts.select("entity", seen, _context_terms().alias("terms")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - _PHRASE_TERMS + 1, F.lit(1)))
     runs = F.transform(starts, lambda start: F.slice("terms", start, _PHRASE_TERMS))
     hashes = F.transform(runs, lambda run: F.xxhash64("entity", run))
     phrases = contexts.select("seen", F.explode(F.array_distinct(hashes)).alias("phrase"))
-    shared = with_group_values(phrases, ["phrase"], ["seen"], {"sharing": F.count("*")})
-    # A sum of decimals doesn't depend on the order of its rows.
-    weight = (1 / F.median("sharing")).cast("decimal(19, 18)").alias("weight")
+    credited = with_group_values(phrases, ["phrase"], ["seen"], {"first": F.min("seen")})
+    origins = credited.groupBy("seen").agg(F.mode("first", deterministic=True).alias("origin"))
     return (
-        contexts.join(shared.groupBy("seen").agg(weight), "seen")
+        contexts.join(build_side(origins), "seen")
         .withColumn("term", F.explode(F.array_distinct("terms")))
         .groupBy("entity", "term")
-        .agg(F.round(F.sum("weight")).alias("surroundings"))
+        .agg(F.count_distinct("origin").alias("surroundings"))
     )
 
 
@@ -188,8 +188,9 @@ def disclosing_terms(
 ) -> DataFrame:
     """Each ``term`` that must go, with its greatest ``disclosure`` and its ``replacement``.
 
-    Probabilities are shares of all documents. An entity that is in every document carries no
-    information, so nothing discloses it.
+    Probabilities are shares of all documents, and a term occurs with an entity wherever the two
+    stand in a document. An entity that is in every document carries no information, so nothing
+    discloses it.
 
     Args:
         broader_terms: A taxonomy: ``term`` and ``broader``, single words, with a row for each of
@@ -199,16 +200,18 @@ def disclosing_terms(
     if broader_terms is None:
         broader_terms = docs.sparkSession.sql("SELECT '' AS term, '' AS broader WHERE false")
     taxonomy = broader_terms.select(*(F.lower(name).alias(name) for name in ("term", "broader")))
-    mentions = materialize(_mentions(docs, rules))
+    holders = materialize(_holders(docs, rules))
+    contexts = materialize(
+        holders.join(build_side(_contexts(holders, rules)), "row")
+        .withColumn("terms", F.array_remove(_terms(F.col("text")), ""))
+        .select("entity", "with_entity", "seen", "copies", "terms")
+    )
     pairs = materialize(
-        mentions.withColumn("seen", F.xxhash64("context"))
-        .withColumn("term", F.explode(_context_terms()))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("together"), F.count_distinct("seen").alias("contexts"))
+        contexts.withColumn("term", F.explode(F.array_distinct("terms")))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= rules.min_contexts)
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    entities = entities.join(pairs.select("entity").distinct(), "entity")
     wanted = materialize(pairs.select("term").union(taxonomy.select("broader")).distinct())
     frequencies = materialize(
         screened(docs.select(_each_term()), wanted, "term")
@@ -218,13 +221,12 @@ def disclosing_terms(
     )
 
     information = F.log(docs.count() / F.col("with_entity"))
-    measured = look_up(pairs, entities, "entity", ["term"])
-    measured = look_up(measured, frequencies, "term", ["entity"], "inner").withColumn(
+    measured = look_up(pairs, frequencies, "term", ["entity"], "inner").withColumn(
         "disclosure", _disclosure(F.col("together"), F.col("with_term"), information)
     )
     suspects = materialize(measured.where(F.col("disclosure") >= rules.max_disclosure))
-    # Distinct contexts may still be near copies, which matters only for the entities in question.
-    exposed = look_up(mentions, suspects.select("entity").distinct(), "entity", ["row"], "inner")
+    # Distinct texts may still be near copies, which matters only for the entities in question.
+    exposed = look_up(contexts, suspects.select("entity").distinct(), "entity", ["seen"], "inner")
     attested = _surroundings(exposed).where(F.col("surroundings") >= rules.min_contexts)
     # Of a term's entities, a broader term can disclose most about the one with the most documents.
     risky = materialize(

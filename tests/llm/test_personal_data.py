@@ -146,6 +146,17 @@ def test_near_copies_are_one_surrounding(corpus, without_broadcasts):
     )
 
 
+def test_a_term_counts_however_far_it_stands_from_the_identifier(corpus):
+    letters = [f"Quillfeather {prose(300, n)} pat@example.org" for n in range(4)]
+    # Drafts of one letter, alike but for the words around the address, are no such evidence.
+    drafts = [f"Wimbrel {prose(300, 9)} {prose(25, 10 + n)} one@example.org" for n in range(5)]
+    texts = [*letters, letters[0], "Ask Quillfeather.", *drafts]
+    docs = corpus(documents([*texts, *(prose(200, n) for n in range(100, 489))]))
+    disclosure = by_key(disclosing_terms(docs), "term", "disclosure")
+    assert disclosure["quillfeather"] == pytest.approx(1 + math.log(5 / 6) / math.log(400 / 5))
+    assert "wimbrel" not in disclosure
+
+
 def test_listed_names_are_protected_too(corpus):
     texts = [f"{prose(9, n)} ADA Vexley of Mirthwick {prose(9, n + 9)}" for n in range(3)]
     texts += ["ada vexleyson", *(f"of {prose(9, n)} ada" for n in range(100, 140))]
