@@ -157,6 +157,26 @@ def test_a_term_counts_however_far_it_stands_from_the_identifier(corpus):
     assert "wimbrel" not in disclosure
 
 
+def test_one_sign_off_in_different_documents_counts_as_many(corpus):
+    sign_off = "Best regards, Ada Vexley, Head of Oncology, Mirthwick Clinic, ada@example.org"
+    letters = [f"{prose(60, n)} Thank you for your time. {sign_off}" for n in range(40)]
+    others = [f"Best regards, head of {prose(60, n)}" for n in range(100, 400)]
+    cleaned = sanitise(corpus(documents([*letters, *others])))
+    found = by_key(cleaned, "doc_id", "text")
+    masked = "regards, [REDACTED] [REDACTED], Head of [REDACTED], [REDACTED] [REDACTED], [EMAIL]"
+    assert all(found[n].endswith(masked) for n in range(40))
+    assert [found[40 + n] for n in range(300)] == others
+
+
+def test_a_term_in_one_copy_each_of_three_documents_counts_three_times(corpus):
+    texts = []
+    for seed in (1000, 2000, 3000):
+        copies = edited_copies(f"{prose(20, seed)} pat@example.org {prose(20, seed + 1)}", 30, seed)
+        texts += [*copies, copies[0].replace("pat@", "Quillfeather pat@")]
+    docs = corpus(documents([*texts, *(prose(20, n) for n in range(300))]))
+    assert by_key(disclosing_terms(docs), "term", "disclosure")["quillfeather"] == pytest.approx(1)
+
+
 def test_listed_names_are_protected_too(corpus):
     texts = [f"{prose(9, n)} ADA Vexley of Mirthwick {prose(9, n + 9)}" for n in range(3)]
     texts += ["ada vexleyson", *(f"of {prose(9, n)} ada" for n in range(100, 140))]
