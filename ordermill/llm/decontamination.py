@@ -2,8 +2,8 @@
 
 Spark builds a BM25 index of the items, whose terms are pairs of neighbouring words. Every passage
 of every document is a query, and block-max WAND retrieves all items that score above a threshold.
-What is retrieved is then verified by how much of the question and of the answer the passage holds
-in runs of several words. Case, punctuation and spacing don't count.
+What is retrieved is then verified by how much of the question, of the answer and of the whole item
+the passage holds in runs of several words. Case, punctuation and spacing don't count.
 
 The texts are never shuffled. The index goes to them, in shards of bounded size, one scan for each.
 """
@@ -44,6 +44,9 @@ class LeakRules:
         question_overlap: It is a leak without the answer if this share of the question overlaps,
             and that comes to ``question_words`` words.
         shard_words: The bound on the words of a shard of the index, not counting its last item.
+        item_overlap: It is a leak if this share of all the item's words overlaps, wherever they
+            lie in it, and that comes to ``item_words`` words.
+        verbatim_words: It is a leak if a retrieved item shares one run of this many words.
     """
 
     min_score: float = 0.4
@@ -52,6 +55,9 @@ class LeakRules:
     question_overlap: float = 0.8
     question_words: int = 13
     shard_words: int = 1_000_000
+    item_overlap: float = 0.6
+    item_words: int = 10
+    verbatim_words: int = 30
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -185,7 +191,15 @@ class _IndexShard:
         both = all(share is None or share >= rules.min_overlap for share in (question, answer))
         alone = (question or 0) >= rules.question_overlap
         alone = alone and round(question * asked) >= rules.question_words
-        return (question, answer) if both or alone else None
+        return (question, answer) if both or alone or self._holds_much(words, passage) else None
+
+    def _holds_much(self, words: list[int], passage: list[int]) -> bool:
+        """Whether the passage has most of an item or one long run of it, in whichever part."""
+        rules = self.rules
+        share = _overlap(words, passage, rules.run_words)
+        if share >= rules.item_overlap and round(share * len(words)) >= rules.item_words:
+            return True
+        return _overlap(words, passage, rules.verbatim_words) > 0
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, its leaked items, each as the passage with the best score has it."""

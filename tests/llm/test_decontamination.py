@@ -103,6 +103,18 @@ def test_question_and_answer_are_verified(corpus, tables, shard_words):
     assert overlaps[:4] == [(0, 1, 1), (1, 39 / 40, 1), (2, 1, 0), (3, 26 / 40, 1)]
 
 
+def test_truncated_items_and_short_ones_with_an_edit_are_leaks(corpus, tables):
+    items = [prose(size, size).split() for size in (59, 15, 16)]
+    leaked = [(0, items[0][:35]), (0, items[0][-36:]), (0, items[0][10:40])]
+    for item in (1, 2):
+        words = items[item]
+        leaked += [(item, [*words[:at], "changed", *words[at + 1 :]]) for at in range(len(words))]
+    passages = [*(words for _, words in leaked), items[0][:25], items[1][:8]]
+    docs = corpus(documents(buried(" ".join(words), seed=n) for n, words in enumerate(passages)))
+    leaks = find_leaks(docs, tables.of(enumerate(map(" ".join, items)), ITEMS))
+    assert rows_of(leaks, "doc_id", "item_id") == [(n, item) for n, (item, _) in enumerate(leaked)]
+
+
 def test_an_item_is_found_wherever_it_stands(corpus, tables):
     item = prose(40, 1)
     texts = [item, prose(200_000, 2) + " " + item, *(buried(item, n, n) for n in range(85))]
