@@ -2,8 +2,8 @@
 
 Commas part fields. LF, CRLF and a lone CR end a record, and empty lines are no records. A quote at
 the start of a field opens a value, in which commas and line breaks are ordinary and a doubled quote
-is one quote. It does so only if the next single quote stands at the end of a field and, where line
-breaks lie between, within :data:`MAX_QUOTED_BYTES`. Any other quote is an ordinary character.
+is one quote. It does so only if the next single quote stands at the end of a field, however far
+away that is. Any other quote is an ordinary character.
 
 That is RFC 4180 for well-formed files. In others, a stray quote doesn't swallow later records.
 """
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import matches
 
-MAX_QUOTED_BYTES = 2 << 20
-
 # Possessive quantifiers keep matching linear in time and constant in stack depth.
 _BODY = '(?:[^"]++|"")*+'
 _BODY_IN_LINE = r'(?:[^"\r\n]++|"")*+'
@@ -38,7 +36,7 @@ def record_ends(text: bytes, complete: bool) -> np.ndarray:
     while (at := _TO_QUOTE_OPEN_AT_LINE_END.match(text, at).end()) < len(text):
         close = _TO_NEXT_SINGLE_QUOTE.match(text, at + 1).end()
         closes = not complete if close == len(text) else text[close + 1] in b",\r\n"
-        if closes and close - at <= MAX_QUOTED_BYTES:
+        if closes:
             quoted += [at, close]
             at = close
         at = min(at + 1, len(text))
@@ -47,6 +45,12 @@ def record_ends(text: bytes, complete: bool) -> np.ndarray:
     return breaks[np.searchsorted(quoted, breaks) % 2 == 0]
 
 
+def closes_value(text: bytes) -> bool | None:
+    """Whether whole lines close a quote that is open before them, or None if they leave it open."""
+    close = _TO_NEXT_SINGLE_QUOTE.match(text).end()
+    return text[close + 1] in b",\r\n" if close < len(text) else None
+
+
 def records_between(text: bytes, start: int, ends: np.ndarray) -> pa.Array:
     """The records from ``start`` on that end at ``ends``, without their line breaks."""
     bounds = np.append(start, np.column_stack([ends, ends + 1])).astype(np.int32)

@@ -5,9 +5,12 @@ read as plain text, in blocks, twice. A block may begin inside a quoted value or
 two readings soon agree on the end of a record. From there on is its *core*, whose records are
 certain. The first read stores only an outline: the number of records in each core, and the *seams*
 of text between the cores, usually a line or two. The second read cuts the cores and numbers them.
+
+A large block without a single quote can't tell where it lies, and is guessed to be outside. If the
+outline shows that a value *encloses* it, the first read is repeated with that block as a seam.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice, pairwise
@@ -23,12 +26,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordermill.scratch import materialize
-from ordermill.sources.csv_grammar import record_ends, records_between
+from ordermill.sources.csv_grammar import closes_value, record_ends, records_between
 from ordermill.workers import make_importable
 
 BLOCK_BYTES = 32 << 20
 
 _RUN_RECORDS = 10_000
+_GUESS_BYTES = 2 << 20
 _BYTE_ORDER_MARK = "\ufeff".encode()
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -37,11 +41,14 @@ _PRIME = 2**255 - 19
 
 _BLOCK = "file string, start long, index long, length long"
 _SUMMARY = (
-    f"{_BLOCK}, size long, residue string, head binary, count long, first binary, tail binary"
+    f"{_BLOCK}, size long, residue string, head binary, count long, first binary, tail binary, "
+    "closes boolean"
 )
 _OUTLINE = (
-    f"{_BLOCK}, header binary, first_no long, run array<binary>, records long, digest string"
+    f"{_BLOCK}, header binary, first_no long, run array<binary>, records long, digest string, "
+    "enclosed boolean"
 )
+_place = itemgetter("file", "start", "index")
 
 
 @dataclass(frozen=True)
@@ -111,11 +118,13 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
             yield {**split, "index": index, "length": len(text)}, text
 
 
-def _core(block: dict, text: bytes) -> tuple[int, np.ndarray] | None:
+def _core(block: dict, text: bytes, enclosed: Collection) -> tuple[int, np.ndarray] | None:
     """Where a block's core starts and its records end, if the two readings ever agree."""
     ends = record_ends(text, complete=False)
     if block["start"] == block["index"] == 0:
         return 0, ends
+    if len(text) > _GUESS_BYTES and closes_value(text) is None:
+        return None if _place(block) in enclosed else (0, ends)
     if_inside = record_ends(b'"' + text, complete=False) - 1
     agreed = np.intersect1d(ends, if_inside, assume_unique=True)
     return (agreed[0] + 1, agreed[1:]) if len(agreed) else None
@@ -134,10 +143,13 @@ def _in_runs(records: pa.Array, first_no: int) -> Iterator[dict]:
         yield {"first_no": first_no + place, "run": records.slice(place, _RUN_RECORDS)}
 
 
-def _summaries(blocks: Iterable[tuple[dict, bytes]], digests: bool) -> Iterator[dict]:
+def _summaries(
+    blocks: Iterable[tuple[dict, bytes]], digests: bool, enclosed: Collection
+) -> Iterator[dict]:
     for block, text in blocks:
         summary = {**block, "head": text, "residue": str(_residue(text)) if digests else None}
-        if core := _core(block, text):
+        summary["closes"] = closes_value(text)
+        if core := _core(block, text, enclosed):
             start, ends = core
             records, end = records_between(text, start, ends), ends[-1] + 1 if len(ends) else start
             summary |= {"head": text[:start], "tail": text[end:]}
@@ -162,8 +174,14 @@ class _Outliner:
             yield from (numbered | run for run in _in_runs(records, numbered["first_no"]))
 
     def rows(self, summaries: Iterable[dict]) -> Iterator[dict]:
-        residue, digest = 0, None
+        residue, digest, doubted = 0, None, []
         for block in summaries:
+            # A seam is left over only after an open quote, which the next single quote decides.
+            if block["closes"] is not None:
+                yield from (guess | {"enclosed": True} for guess in doubted if block["closes"])
+                doubted = []
+            elif block["count"] is not None and (self.seam or doubted):
+                doubted.append(block)
             self.seam += block["head"]
             yield from self._cut_seam(complete=block["count"] is not None)
             if block["count"] is not None:
@@ -183,9 +201,9 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from _Outliner(file).rows(of_file)
 
 
-def _core_runs(blocks: Iterable[tuple[dict, bytes]]) -> Iterator[dict]:
+def _core_runs(blocks: Iterable[tuple[dict, bytes]], enclosed: Collection) -> Iterator[dict]:
     for block, text in blocks:
-        if core := _core(block, text):
+        if core := _core(block, text, enclosed):
             yield from (block | run for run in _in_runs(records_between(text, *core), 0))
 
 
@@ -241,9 +259,16 @@ def cut_lines(lines: DataFrame, digests: bool = False, block_bytes: int = BLOCK_
     line, as one of zero bytes doesn't, is not among ``files``.
     """
     blocks = partial(_blocks, block_bytes=block_bytes)
-    summaries = _map_rows(lines, lambda batches: _summaries(blocks(batches), digests), _SUMMARY)
-    in_order = summaries.repartition("file").sortWithinPartitions("file", "start", "index")
-    outline = materialize(_map_rows(in_order, _outline, _OUTLINE))
+    enclosed = set()
+    while True:
+        summaries = _map_rows(
+            lines, lambda batches: _summaries(blocks(batches), digests, enclosed), _SUMMARY
+        )
+        in_order = summaries.repartition("file").sortWithinPartitions("file", "start", "index")
+        outline = materialize(_map_rows(in_order, _outline, _OUTLINE))
+        if not (wrong := outline.where("enclosed").select("file", "start", "index").collect()):
+            break
+        enclosed.update(map(_place, wrong))
 
     block = StructType.fromDDL(_BLOCK).names
     cores = outline.where("start IS NOT NULL").select(
@@ -251,7 +276,7 @@ def cut_lines(lines: DataFrame, digests: bool = False, block_bytes: int = BLOCK_
     )
     runs = _map_rows(
         lines,
-        lambda batches: _core_runs(blocks(batches)),
+        lambda batches: _core_runs(blocks(batches), enclosed),
         f"{_BLOCK}, first_no long, run array<binary>",
     )
     changed = F.raise_error(F.concat("file", F.lit(" changed while it was read")))

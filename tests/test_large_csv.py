@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill import clean_orders
 from ordermill.errors import InputError
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.sources import csv_grammar, records
+from ordermill.sources import records
 from ordermill.sources.csv_files import read_export
 from ordermill.sources.deliveries import (
     check_files,
@@ -56,7 +56,7 @@ def as_read(rows):
     return [tuple(row[name] or None for name in ORDER_COLUMNS) for row in rows]
 
 
-def records_by_hand(text, bound):
+def records_by_hand(text):
     """The grammar, one character at a time."""
     found, start, at = [], 0, 0
     while at < len(text):
@@ -64,8 +64,7 @@ def records_by_hand(text, bound):
             close = at + 1
             while close < len(text) and (text[close] != '"' or text[close + 1 : close + 2] == '"'):
                 close += 2 if text[close] == '"' else 1
-            near = close - at <= bound or not set(text[at:close]) & set("\r\n")
-            if close < len(text) and text[close + 1 : close + 2] in ("", ",", "\r", "\n") and near:
+            if close < len(text) and text[close + 1 : close + 2] in ("", ",", "\r", "\n"):
                 at = close
         elif text[at] in "\r\n":
             found.append(text[start:at])
@@ -79,24 +78,30 @@ def noise(rng, size):
     return "".join(rng.choices(['"', '""', ",", "\n", "\r", "a"], weights, k=size))
 
 
-@pytest.mark.parametrize("bound", [12, 10**6])
+@pytest.mark.parametrize("bound", [0, 12, 10**6])
 def test_cores_and_seams_give_the_records_of_the_whole_text(monkeypatch, bound):
-    monkeypatch.setattr(csv_grammar, "MAX_QUOTED_BYTES", bound)
+    monkeypatch.setattr(records, "_GUESS_BYTES", bound)
     rng = random.Random(bound)
     for _ in range(1500):
         text = noise(rng, 60) + "\n"
         ends = [at for at in range(1, len(text)) if text[at - 1] == "\n" and rng.random() < 0.3]
         blocks = [
-            ({"start": start, "index": 0}, text[start:end].encode())
+            ({"file": "f", "start": start, "index": 0}, text[start:end].encode())
             for start, end in zip([0, *ends], [*ends, len(text)])
         ]
-        summaries = [{"count": None, **row} for row in records._summaries(blocks, digests=False)]
-        outline = list(records._Outliner("f").rows(summaries))
+        enclosed = set()
+        while True:
+            summaries = records._summaries(blocks, digests=False, enclosed=enclosed)
+            outline = list(records._Outliner("f").rows({"count": None, **row} for row in summaries))
+            if not (wrong := {records._place(row) for row in outline if "enclosed" in row}):
+                break
+            enclosed |= wrong
         first_no = {row["start"]: row["first_no"] for row in outline if "start" in row}
         runs = [(row["first_no"], row["run"]) for row in outline if "run" in row]
-        runs += [(first_no[row["start"]], row["run"]) for row in records._core_runs(blocks)]
+        cores = records._core_runs(blocks, enclosed)
+        runs += [(first_no[row["start"]], row["run"]) for row in cores]
         found = sorted(pair for first, run in runs for pair in enumerate(run.to_pylist(), first))
-        assert found == list(enumerate(map(str.encode, records_by_hand(text, bound)))), repr(text)
+        assert found == list(enumerate(map(str.encode, records_by_hand(text)))), repr(text)
 
 
 def test_noise_is_read_alike_in_splits_blocks_and_whole(spark, tables, tmp_path):
@@ -109,7 +114,7 @@ def test_noise_is_read_alike_in_splits_blocks_and_whole(spark, tables, tmp_path)
     expected = [
         (name, number, record)
         for name, text in texts.items()
-        for number, record in enumerate(records_by_hand(text, len(text)))
+        for number, record in enumerate(records_by_hand(text))
         if number
     ]
     name = F.substring_index("file", "/", -1)
@@ -132,6 +137,29 @@ def test_one_file_is_read_by_many_tasks_without_changing_a_value(spark, tmp_path
     assert raw.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_a_closed_value_is_read_whole_at_any_length(spark, tables, tmp_path):
+    rows = [order("1"), order("2", country=("x" * 999 + "\n") * 10_000), order("3")]
+    text = csv_text(rows)
+    path = write_text(tmp_path / "a.csv", text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3m"}):
+        for raw in (
+            read_export(spark, path).select("row_seq.record_no", "*"),
+            read_records(from_table(tables.deliveries({"a.csv": text}))),
+        ):
+            assert raw.count() == 3
+            assert rows_of(raw, "record_no", "order_id", F.length("country")) == [
+                (n, row["order_id"], len(row["country"])) for n, row in enumerate(rows, start=1)
+            ]
+
+
+def test_a_quote_that_is_never_closed_leaves_a_file_spread_over_tasks(spark, tmp_path):
+    text = f'{HEADER}\n1,"open\n' + f"2,{'x' * 997}\n" * 12_000
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3m"}):
+        raw = read_export(spark, write_text(tmp_path / "a.csv", text))
+        by_task = [row["count"] for row in raw.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 12_001 and max(by_task) < 4000
+
+
 def test_a_large_file_is_read_twice_and_not_stored(spark, tmp_path):
     rows = [order(str(number), country="Leeds,\nUK") for number in range(20_000)]
     path = write_text(tmp_path / "raw.csv", csv_text(rows))
