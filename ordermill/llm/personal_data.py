@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are protected entities, and so is any
 name that the caller lists. Masking an entity isn't enough if a term remains that the corpus uses
-hardly anywhere but in its documents. Following Sánchez and Batet, "C-sanitized: A Privacy Model for
-Document Redaction and Sanitization" (2016), a term's disclosure of an entity is
+hardly anywhere but in its documents. Following Sánchez and Batet, "C-sanitized: A Privacy Model
+for Document Redaction and Sanitization" (2016), a term's disclosure of an entity is
 
     PMI(entity; term) / IC(entity) = 1 + log p(entity | term) / -log p(entity)
 
