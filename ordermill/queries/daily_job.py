@@ -84,4 +84,5 @@ def csv_scan_split(spark: SparkSession, archive: str) -> DataFrame:
 
 def csv_file_check(spark: SparkSession, archive: str) -> DataFrame:
     """Each delivered file's missing and extra columns, and its records of the wrong width."""
-    return deliveries.check_files(deliveries.from_table(order_files(spark, archive)))
+    delivered = deliveries.from_table(order_files(spark, archive))
+    return deliveries.check_files(delivered).drop("longest_record")

@@ -14,7 +14,7 @@ from ordermill.operators.clean import project_orders
 from ordermill.operators.summarize import sort_summary
 from ordermill.schema import MONEY, MONEY_TOTAL, ORDER_COLUMNS, RAW_FIELDS
 from ordermill.sources.csv_grammar import fields, value_at
-from ordermill.sources.records import cut_lines, each_record, file_lines
+from ordermill.sources.records import cut_lines, read_lines
 
 _DIALECT = {
     "header": "true",
@@ -31,7 +31,8 @@ def _reader(spark: SparkSession):
 
 
 def _shared_header(files: DataFrame, path: str) -> list[str]:
-    headers = files.where("header IS NOT NULL").groupBy(fields(F.col("header")).alias("names"))
+    headers = files.coalesce(1).where("header IS NOT NULL")
+    headers = headers.groupBy(fields(F.col("header")).alias("names"))
     found = headers.agg(F.min("file").alias("file")).orderBy("file").take(2)
     if not found:
         raise InputError(f"no input found at {path}")
@@ -53,7 +54,7 @@ def read_export(spark: SparkSession, path: str, sequence_column: str | None = No
         InputError: The path holds no CSV, headers differ, or a required column isn't there once.
     """
     with missing_input_reported(path):
-        export = cut_lines(file_lines(spark, spark.read, path))
+        export = cut_lines(read_lines(spark, path))
     header = _shared_header(export.files, path)
     required = dict.fromkeys([*ORDER_COLUMNS, *filter(None, [sequence_column])])
     if missing := [name for name in required if name not in header]:
@@ -64,7 +65,8 @@ def read_export(spark: SparkSession, path: str, sequence_column: str | None = No
     def value(name: str) -> Column:
         return value_at(F.col("fields"), F.lit(header.index(name) + 1)).alias(name)
 
-    records = each_record(export.runs, "file").withColumn("fields", fields(F.col("record")))
+    records = export.records(export.parts.select("file", "part"))
+    records = records.withColumn("fields", fields(F.col("record")))
     in_file_order = F.struct("file", "record_no")
     place = value(sequence_column).cast("long") if sequence_column else in_file_order
     return records.select(place.alias("row_seq"), *map(value, ORDER_COLUMNS))

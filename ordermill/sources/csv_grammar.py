@@ -5,13 +5,11 @@ the start of a field opens a value, in which commas and line breaks are ordinary
 is one quote. It does so only if the next single quote stands at the end of a field, however far
 away that is. Any other quote is an ordinary character.
 
-That is RFC 4180 for well-formed files. In others, a stray quote doesn't swallow later records.
+That is RFC 4180 for well-formed files. In others, one stray quote costs no record. But a stray
+quote at the start of a field and a later one at the end of a field can't be told from a long value,
+and take in all that lies between them. The readers warn of that, and the file check reports it.
 """
 
-import re
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,44 +17,40 @@ from ordermill.functions.text import matches
 
 # Possessive quantifiers keep matching linear in time and constant in stack depth.
 _BODY = '(?:[^"]++|"")*+'
-_BODY_IN_LINE = r'(?:[^"\r\n]++|"")*+'
-_FIELD = f'"{_BODY}"(?![^,])|[^,]*+'
-_TO_NEXT_SINGLE_QUOTE = re.compile(_BODY.encode())
-_TO_QUOTE_OPEN_AT_LINE_END = re.compile(
-    rf'(?:[^"]++|(?<=[^,\r\n])"|"{_BODY_IN_LINE}"(?![^,\r\n])|"(?={_BODY_IN_LINE}"))*+'.encode()
-)
-
-
-def record_ends(text: bytes, complete: bool) -> np.ndarray:
-    """The positions of the line breaks that end a record, in whole lines that start with one.
-
-    Unless the text is ``complete``, none are given past a quote that later text might close.
-    """
-    quoted, at = [], 0
-    while (at := _TO_QUOTE_OPEN_AT_LINE_END.match(text, at).end()) < len(text):
-        close = _TO_NEXT_SINGLE_QUOTE.match(text, at + 1).end()
-        closes = not complete if close == len(text) else text[close + 1] in b",\r\n"
-        if closes:
-            quoted += [at, close]
-            at = close
-        at = min(at + 1, len(text))
-    data = np.frombuffer(text, np.uint8)
-    breaks = np.flatnonzero((data == ord("\n")) | (data == ord("\r")))
-    return breaks[np.searchsorted(quoted, breaks) % 2 == 0]
-
-
-def closes_value(text: bytes) -> bool | None:
-    """Whether whole lines close a quote that is open before them, or None if they leave it open."""
-    close = _TO_NEXT_SINGLE_QUOTE.match(text).end()
-    return text[close + 1] in b",\r\n" if close < len(text) else None
-
-
-def records_between(text: bytes, start: int, ends: np.ndarray) -> pa.Array:
-    """The records from ``start`` on that end at ``ends``, without their line breaks."""
-    bounds = np.append(start, np.column_stack([ends, ends + 1])).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
-    pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-    return pieces.take(2 * np.flatnonzero(np.diff(bounds)[::2]))
+_CLOSED = rf'{_BODY}"(?![^,\r\n])'
+_FIELD = f'"{_CLOSED}|[^,]*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_CLOSED}|")++'
+_LEFT_OPEN = f'(?:[^"]++|(?<=[^,])"|"{_CLOSED}|"(?={_BODY}"))*+"'
+
+
+def records_in(text: Column) -> Column:
+    """All records of a whole file's text, without the line breaks that end them."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first of :func:`records_in`, or null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
+def has_single_quote(line: Column) -> Column:
+    """Whether a line has a quote that isn't doubled. Only such a line can open or close a value."""
+    return line.rlike(rf'\A{_BODY}"')
+
+
+def leaves_open(line: Column) -> Column:
+    """Whether a line that starts a record ends with a quote open, which a later line may close."""
+    return line.rlike(rf"\A{_LEFT_OPEN}")
+
+
+def closes(line: Column) -> Column:
+    """Whether a line closes a quote that is open before it."""
+    return line.rlike(rf"\A{_CLOSED}")
+
+
+def closes_and_leaves_open(line: Column) -> Column:
+    """Whether a line :func:`closes` one quote, and ends with another open."""
+    return line.rlike(rf"\A{_CLOSED}{_LEFT_OPEN}")
 
 
 def _unquoted(field: Column) -> Column:

@@ -6,7 +6,7 @@ records, and each record's fields are then found by its own file's header. They
 folder, from a stream of files, or from a table with one row for each file.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -19,7 +19,7 @@ from ordermill.functions.text import names_where
 from ordermill.operators.validate import keep_where
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.csv_grammar import fields, value_at
-from ordermill.sources.records import CsvFiles, cut_lines, cut_texts, each_record, file_lines
+from ordermill.sources.records import CsvFiles, cut_lines, cut_texts, read_lines, text_lines
 
 UNUSABLE_SCHEMA = (
     "file_name string, missing_columns string, repeated_columns string, records bigint, "
@@ -34,20 +34,18 @@ _SILENT_BYTES = 3
 
 
 @dataclass(frozen=True)
-class Deliveries:
-    """Delivered files and their records: :class:`CsvFiles`, with ``file_name`` for ``file``.
+class Deliveries(CsvFiles):
+    """Delivered files and their records, with ``file_name`` for ``file``.
 
     ``files`` has one row for every file. ``skipped`` marks one that Spark refuses to read because
     its name starts with an underscore. It counts as a file without a header.
     """
 
-    files: DataFrame
-    runs: DataFrame
-
     def only(self, named: DataFrame) -> "Deliveries":
         """Those whose ``file_name`` is in ``named``."""
-        tables = (self.files, self.runs)
-        return Deliveries(*(rows.join(named, "file_name", "left_semi") for rows in tables))
+        tables = (self.files, self.parts)
+        files, parts = (rows.join(named, "file_name", "left_semi") for rows in tables)
+        return replace(self, files=files, parts=parts)
 
 
 def _name_on_disk(uri: str) -> Column:
@@ -56,8 +54,8 @@ def _name_on_disk(uri: str) -> Column:
 
 
 def _named(cut: CsvFiles, name: Column) -> Deliveries:
-    files, runs = (rows.select(name, "*").drop("file") for rows in (cut.files, cut.runs))
-    return Deliveries(files.withColumn("skipped", F.lit(False)), runs)
+    files, parts = (rows.select(name, "*").drop("file") for rows in (cut.files, cut.parts))
+    return Deliveries(files.withColumn("skipped", F.lit(False)), parts, cut.records)
 
 
 def from_table(table: DataFrame, digests: bool = False) -> Deliveries:
@@ -106,11 +104,11 @@ def scan_folder(
     taken for a file that is still being written, and is left out.
     """
     with missing_input_reported(folder):
-        lines = file_lines(spark, spark.read, folder)
-    read = from_lines(lines.where(_name_on_disk("file") >= from_name), digests)
+        lines = read_lines(spark, folder)
+    read = from_lines(lines.where(_name_on_disk("path") >= from_name), digests)
     unread = _listing(lines, folder).where(F.col("file_name") >= from_name)
     unread = unread.join(read.files, "file_name", "left_anti")
-    return Deliveries(read.files.unionByName(unread), read.runs)
+    return replace(read, files=read.files.unionByName(unread))
 
 
 def silent_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +125,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return file_lines(spark, reader, folder)
+    return text_lines(reader.text(folder, lineSep="\n"))
 
 
 def with_headers(rows: DataFrame) -> DataFrame:
@@ -158,25 +156,30 @@ def read_records(deliveries: Deliveries) -> DataFrame:
     Values are unquoted but not trimmed. Empty and absent fields are null, surplus ones dropped.
     """
     places = F.array(*(F.array_position("names", name).cast("int") for name in ORDER_COLUMNS))
-    runs = keep_where(with_headers(deliveries.runs), F.col("usable")).withColumn("places", places)
+    usable = keep_where(with_headers(deliveries.parts), F.col("usable"))
+    records = deliveries.records(usable.select("file_name", places.alias("places"), "part"))
     values = (
         value_at(F.col("fields"), F.col("places")[index]).alias(name)
         for index, name in enumerate(ORDER_COLUMNS)
     )
-    records = each_record(runs, "file_name", "places").withColumn("fields", fields(F.col("record")))
+    records = records.withColumn("fields", fields(F.col("record")))
     return records.select("file_name", "record_no", *values)
 
 
 def check_files(deliveries: Deliveries) -> DataFrame:
-    """One row per file on the state of its header and on records of the wrong width."""
-    runs = deliveries.runs.withColumn("width", F.size(fields(F.col("header"))))
+    """One row per file on the state of its header and on records of the wrong width.
+
+    ``longest_record`` is in characters. A very great one points to a pair of stray quotes.
+    """
+    width = F.size(fields(F.col("header"))).alias("width")
     surplus = F.size(fields(F.col("record"))) - F.col("width")
     ragged = (
-        each_record(runs, "file_name", "width")
+        deliveries.records(deliveries.parts.select("file_name", width, "part"))
         .groupBy("file_name")
         .agg(
             F.count_if(surplus < 0).alias("short_records"),
             F.count_if(surplus > 0).alias("long_records"),
+            F.max(F.length("record")).cast("long").alias("longest_record"),
         )
     )
     extra = F.size(F.filter("names", lambda name: ~name.isin(*ORDER_COLUMNS))).cast("long")
@@ -184,5 +187,5 @@ def check_files(deliveries: Deliveries) -> DataFrame:
         with_headers(deliveries.files)
         .select("file_name", "usable", "missing_columns", extra.alias("extra_columns"), "records")
         .join(ragged, "file_name", "left")
-        .fillna(0, ["short_records", "long_records"])
+        .fillna(0, ["short_records", "long_records", "longest_record"])
     )

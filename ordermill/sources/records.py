@@ -1,54 +1,42 @@
-"""Cut CSV files of any size into numbered records, with each file spread over many tasks.
+"""Cut CSV files of any size into numbered records, in Spark expressions.
 
-Spark's own reader gives a whole file to one task if values may hold line breaks. Here the files are
-read as plain text, in blocks, twice. A block may begin inside a quoted value or outside, and the
-two readings soon agree on the end of a record. From there on is its *core*, whose records are
-certain. The first read stores only an outline: the number of records in each core, and the *seams*
-of text between the cores, usually a line or two. The second read cuts the cores and numbers them.
+Spark's CSV reader gives a whole file to one task if values may hold line breaks. Here the files are
+read as lines, twice. The first read counts each split's lines (see ``quote_state``) and notes those
+that may belong to a value with line breaks. A window over the counts gives the *outline*: for each
+split, its state of quotes and the number of its first record. The second read numbers the records
+of one line where they lie. Only the lines of longer records are shuffled, to be put together.
 
-A large block without a single quote can't tell where it lies, and is guessed to be outside. If the
-outline shows that a value *encloses* it, the first read is repeated with that block as a seam.
+What the first read assumes is checked against the grammar. Stray quotes cost one more read, and so
+does a value with a line that wasn't noted. Neither changes a record.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
+from ordermill.functions.counters import count_before
+from ordermill.schema import ORDER_COLUMNS
 from ordermill.scratch import materialize
-from ordermill.sources.csv_grammar import closes_value, record_ends, records_between
-from ordermill.workers import make_importable
+from ordermill.settings import private_session
+from ordermill.sources import quote_state
+from ordermill.sources.csv_grammar import first_record, records_in
 
-BLOCK_BYTES = 32 << 20
+log = logging.getLogger(__name__)
 
-_RUN_RECORDS = 10_000
-_GUESS_BYTES = 2 << 20
-_BYTE_ORDER_MARK = "\ufeff".encode()
-_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# The bound on an outline that is broadcast: at 128 MiB a split, enough for some 150 TB.
+BROADCAST_BYTES = 256 << 20
 
-# A file's digest is its bytes as one number, modulo this prime. Blocks can contribute in turn.
-_PRIME = 2**255 - 19
+_OUTLINE_ROW_BYTES = 120
+_NOTES_PER_ROW = 1 << 13
+_DIGEST_SEEDS = (0, 1)
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_BLOCK = "file string, start long, index long, length long"
-_SUMMARY = (
-    f"{_BLOCK}, size long, residue string, head binary, count long, first binary, tail binary, "
-    "closes boolean"
-)
-_OUTLINE = (
-    f"{_BLOCK}, header binary, first_no long, run array<binary>, records long, digest string, "
-    "enclosed boolean"
-)
-_place = itemgetter("file", "start", "index")
+# A split may begin inside a value, so short lines are noted this far into a task.
+_LEADING_LINES = 64
 
 
 @dataclass(frozen=True)
@@ -57,239 +45,285 @@ class CsvFiles:
 
     Attributes:
         files: ``file``, ``header``, the number of further ``records``, and a ``digest`` of the
-            file's bytes if one was asked for.
-        runs: ``file``, ``header``, an array ``run`` of consecutive records, and ``first_no``, the
-            number of the first of them. The header is among them, as number 0.
+            file's content if one was asked for.
+        parts: ``file``, ``header`` and a handle ``part``, once for each stretch of a file.
+        records: Takes some of ``parts`` and gives the ``record_no``, from 1, and the text of each
+            ``record`` after a header. Columns beside ``part`` are carried along, and must be short.
+            What depends only on the file is thereby worked out once for each part.
     """
 
     files: DataFrame
-    runs: DataFrame
-
-
-def each_record(runs: DataFrame, *carried: str) -> DataFrame:
-    """The ``record_no`` and text of each ``record`` after a header, beside its run's columns."""
-    records = runs.select(*carried, "first_no", F.posexplode("run").alias("place", "record"))
-    number = (F.col("first_no") + F.col("place")).alias("record_no")
-    return records.select(*carried, number, "record").where("record_no > 0")
-
-
-def file_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
-) -> DataFrame:
-    """What :func:`cut_lines` takes: the lines of the files at ``path``, in a batch or a stream."""
-    # Both reads must split the files alike. Unset, this follows the executors as they come and go.
-    if spark.conf.get(_SPLITS_SETTING, None) is None:
-        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    text = reader.schema("line string").text(path, lineSep="\n")
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("line").cast("binary"),
-    )
+    parts: DataFrame
+    records: Callable[[DataFrame], DataFrame]
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[dict, bytes]]:
-    """Each split's text in blocks of whole lines, whose bounds don't depend on Arrow's batches."""
-
-    def stretches() -> Iterator[tuple[dict, pa.Buffer]]:
-        for batch in filter(len, batches):
-            file, start, lines = batch["file"], batch["start"], batch["line"].cast(pa.binary())
-            same = pc.and_(pc.equal(file[1:], file[:-1]), pc.equal(start[1:], start[:-1]))
-            changes = np.flatnonzero(~same.to_numpy(zero_copy_only=False)) + 1
-            _, offsets, data = pc.binary_join_element_wise(lines, b"", b"\n").buffers()
-            offsets = np.frombuffer(offsets, np.int32)
-            for first, end in pairwise([0, *changes, len(batch)]):
-                split = {name: batch[name][first].as_py() for name in ("file", "start", "size")}
-                yield split, data[offsets[first] : offsets[end]]
-
-    def texts(parts: Iterable[tuple[dict, pa.Buffer]]) -> Iterator[bytes]:
-        pending = bytearray()
-        for _, part in parts:
-            pending += part
-            while end := pending.find(b"\n", block_bytes) + 1:
-                yield bytes(pending[:end])
-                del pending[:end]
-        if pending:
-            yield bytes(pending)
-
-    for split, parts in groupby(stretches(), itemgetter(0)):
-        for index, text in enumerate(texts(parts)):
-            yield {**split, "index": index, "length": len(text)}, text
-
-
-def _core(block: dict, text: bytes, enclosed: Collection) -> tuple[int, np.ndarray] | None:
-    """Where a block's core starts and its records end, if the two readings ever agree."""
-    ends = record_ends(text, complete=False)
-    if block["start"] == block["index"] == 0:
-        return 0, ends
-    if len(text) > _GUESS_BYTES and closes_value(text) is None:
-        return None if _place(block) in enclosed else (0, ends)
-    if_inside = record_ends(b'"' + text, complete=False) - 1
-    agreed = np.intersect1d(ends, if_inside, assume_unique=True)
-    return (agreed[0] + 1, agreed[1:]) if len(agreed) else None
-
-
-def _residue(text: bytes) -> int:
-    return int.from_bytes(text, "big") % _PRIME
-
-
-def _first(records: pa.Array) -> bytes | None:
-    return records[0].as_py() if len(records) else None
-
-
-def _in_runs(records: pa.Array, first_no: int) -> Iterator[dict]:
-    for place in range(0, len(records), _RUN_RECORDS):
-        yield {"first_no": first_no + place, "run": records.slice(place, _RUN_RECORDS)}
-
-
-def _summaries(
-    blocks: Iterable[tuple[dict, bytes]], digests: bool, enclosed: Collection
-) -> Iterator[dict]:
-    for block, text in blocks:
-        summary = {**block, "head": text, "residue": str(_residue(text)) if digests else None}
-        summary["closes"] = closes_value(text)
-        if core := _core(block, text, enclosed):
-            start, ends = core
-            records, end = records_between(text, start, ends), ends[-1] + 1 if len(ends) else start
-            summary |= {"head": text[:start], "tail": text[end:]}
-            summary |= {"count": len(records), "first": _first(records)}
-        yield summary
-
-
-class _Outliner:
-    """Goes through one file's summaries in order, and gives its seams and its cores' numbers."""
-
-    def __init__(self, file: str):
-        self.file, self.header, self.count, self.seam = file, None, 0, b""
-
-    def _numbered(self, first: bytes | None, count: int) -> dict:
-        self.header, self.count = self.header or first, self.count + count
-        return {"file": self.file, "header": self.header, "first_no": self.count - count}
-
-    def _cut_seam(self, complete: bool) -> Iterator[dict]:
-        if self.seam and len(ends := record_ends(self.seam, complete)):
-            records, self.seam = records_between(self.seam, 0, ends), self.seam[ends[-1] + 1 :]
-            numbered = self._numbered(_first(records), len(records))
-            yield from (numbered | run for run in _in_runs(records, numbered["first_no"]))
-
-    def rows(self, summaries: Iterable[dict]) -> Iterator[dict]:
-        residue, digest, doubted = 0, None, []
-        for block in summaries:
-            # A seam is left over only after an open quote, which the next single quote decides.
-            if block["closes"] is not None:
-                yield from (guess | {"enclosed": True} for guess in doubted if block["closes"])
-                doubted = []
-            elif block["count"] is not None and (self.seam or doubted):
-                doubted.append(block)
-            self.seam += block["head"]
-            yield from self._cut_seam(complete=block["count"] is not None)
-            if block["count"] is not None:
-                yield block | self._numbered(block["first"], block["count"])
-                self.seam = block["tail"]
-            if block["residue"] is not None:
-                shifted = residue * pow(256, block["length"], _PRIME)
-                residue = (shifted + int(block["residue"])) % _PRIME
-                digest = f"{block['size']}:{residue:x}"
-        yield from self._cut_seam(complete=True)
-        yield self._numbered(None, 0) | {"records": max(self.count - 1, 0), "digest": digest}
-
-
-def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    summaries = (row for batch in batches for row in batch.to_pylist())
-    for file, of_file in groupby(summaries, itemgetter("file")):
-        yield from _Outliner(file).rows(of_file)
-
-
-def _core_runs(blocks: Iterable[tuple[dict, bytes]], enclosed: Collection) -> Iterator[dict]:
-    for block, text in blocks:
-        if core := _core(block, text, enclosed):
-            yield from (block | run for run in _in_runs(records_between(text, *core), 0))
-
-
-def _whole_texts(batches: Iterable[pa.RecordBatch], digests: bool) -> Iterator[dict]:
-    for batch in batches:
-        for file, given in zip(batch["file"].to_pylist(), batch["text"].to_pylist()):
-            text = given.removeprefix(_BYTE_ORDER_MARK)
-            text += b"\n" * (text[-1:] not in (b"", b"\n"))
-            records = records_between(text, 0, record_ends(text, complete=True))
-            yield {
-                "file": file,
-                "header": _first(records),
-                "first_no": 0,
-                "run": records,
-                "records": max(len(records) - 1, 0),
-                "digest": f"{len(given)}:{_residue(text):x}" if digests else None,
-            }
-
-
-def _map_rows(frame: DataFrame, rows_of, schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields dictionaries, with a ``run`` as Arrow array."""
-    make_importable(frame.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def column(rows: list[dict], field: pa.Field) -> pa.Array:
-        values = [row.get(field.name) for row in rows]
-        if field.name != "run":
-            return pa.array(values, field.type)
-        runs = [pa.array([], pa.binary()) if run is None else run for run in values]
-        bounds = np.cumsum([0, *map(len, runs)], dtype=np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.concat_arrays(runs), field.type)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
-        while some := list(islice(rows, 16)):
-            yield pa.record_batch([column(some, field) for field in arrow_schema], arrow_schema)
-
-    return frame.mapInArrow(run, schema)
-
-
-def _as_text(files: DataFrame, runs: DataFrame) -> CsvFiles:
-    header = F.col("header").cast("string")
-    return CsvFiles(
-        files.select("file", header, "records", "digest"),
-        runs.select("file", header, "first_no", F.col("run").cast("array<string>")),
+def text_lines(text: DataFrame) -> DataFrame:
+    """What :func:`cut_lines` takes, from a batch or stream of text files that is parted at LF."""
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_size AS size",
+        "value",
     )
 
 
-def cut_lines(lines: DataFrame, digests: bool = False, block_bytes: int = BLOCK_BYTES) -> CsvFiles:
-    """The files that ``lines`` come from, which must be :func:`file_lines` or whole files of it.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`text_lines` of the files at ``path``, which every read divides alike.
 
-    The first read happens now, and the second whenever ``runs`` are used. A file that gives no
-    line, as one of zero bytes doesn't, is not among ``files``.
+    Splits follow the settings of the session that opened the files, and by default also the number
+    of executors. So the files are opened in a session in which neither can change.
     """
-    blocks = partial(_blocks, block_bytes=block_bytes)
-    enclosed = set()
-    while True:
-        summaries = _map_rows(
-            lines, lambda batches: _summaries(blocks(batches), digests, enclosed), _SUMMARY
+    cores = str(spark.sparkContext.defaultParallelism)
+    own = private_session(spark, {"spark.sql.files.minPartitionNum": cores})
+    in_callers_session = spark.sql("SELECT '' path, 0L start, 0L size, '' value WHERE false")
+    return in_callers_session.union(text_lines(own.read.text(path, lineSep="\n")))
+
+
+def _each_line(lines: DataFrame) -> DataFrame:
+    """Part the lines at lone CRs too, and give each its ``text``, ``ending`` and ``split``."""
+    return (
+        lines.selectExpr("*", r"endswith(value, '\r') AS crlf")
+        .withColumn("value", F.expr("if(crlf, left(value, length(value) - 1), value)"))
+        .withColumn("texts", F.expr(r"if(contains(value, '\r'), split(value, '\r'), array(value))"))
+        .selectExpr("path", "start", "size", "crlf", "texts", "size(texts) - 1 AS last")
+        .selectExpr("*", "posexplode_outer(texts) AS (place, text)")
+        .selectExpr(
+            "path",
+            "start",
+            "size",
+            "xxhash64(path, start) AS split",
+            "spark_partition_id() AS task",
+            "text",
+            r"CASE WHEN place < last THEN '\r' WHEN crlf THEN '\r\n' ELSE '\n' END AS ending",
         )
-        in_order = summaries.repartition("file").sortWithinPartitions("file", "start", "index")
-        outline = materialize(_map_rows(in_order, _outline, _OUTLINE))
-        if not (wrong := outline.where("enclosed").select("file", "start", "index").collect()):
-            break
-        enclosed.update(map(_place, wrong))
-
-    block = StructType.fromDDL(_BLOCK).names
-    cores = outline.where("start IS NOT NULL").select(
-        *block, "header", F.col("first_no").alias("core_no")
     )
-    runs = _map_rows(
-        lines,
-        lambda batches: _core_runs(blocks(batches), enclosed),
-        f"{_BLOCK}, first_no long, run array<binary>",
+
+
+def _first_read(lines: DataFrame) -> DataFrame:
+    """Counts for each side of each split, with ``notes`` on the marks and on other doubtful lines.
+
+    A line that has all the fields of an order, and neither opens nor closes a value, is not noted.
+    """
+    line, mark = F.col("line"), quote_state.is_mark()
+    wide = F.substring_index("text", ",", len(ORDER_COLUMNS) - 1) != F.col("text")
+    began_inside = count_before(F.expr("turns AND NOT (side OR opens)"), line) > 0
+    lines = lines.withColumns({"wide": wide & ~mark, "began_inside": began_inside})
+    doubtful = f"turns OR NOT wide AND (side OR began_inside OR line < {_LEADING_LINES})"
+    noted = mark | F.col("kept")
+    lines = lines.withColumn("kept", F.expr(doubtful)).withColumn(
+        "row", F.floor(count_before(noted, line) / _NOTES_PER_ROW)
+    )
+    note = F.expr(
+        "struct(line, even, odd, settled, opens, closes, reopens, turns, "
+        "if(kept, text, NULL) AS text, ending)"
+    )
+    counted = {
+        "filled": F.col("text") != "",
+        "misread_outside": quote_state.misread(inside=False),
+        "misread_inside": quote_state.misread(inside=True),
+        **{name: F.col(name) for name in ("turns", "settles", "wide", "kept")},
+    }
+    # The least of one struct would double the time of this read.
+    at = "if(text != '', line, NULL)"
+    first = f"struct(min({at}) AS line, min_by(text, {at}) AS text, min_by(turns, {at}) AS turns)"
+    return lines.groupBy("path", "start", "size", "task", "side", "row").agg(
+        *(F.expr(f"min({name}) AS first_{name}") for name in ("line", "even", "odd", "settled")),
+        *(F.sum(holds.cast("int")).alias(name) for name, holds in counted.items()),
+        F.expr("count(*) AS lines"),
+        F.expr(f"if(count({at}) > 0, {first}, NULL) AS first"),
+        F.collect_list(F.when(noted, note)).alias("notes"),
+    )
+
+
+def _reading(outside: bool) -> Column:
+    """Aggregate: what a split comes to if the given side is its outside."""
+    return F.expr(
+        f"""struct(
+            {outside} AS outside,
+            min(first_{"odd" if outside else "even"}) AS records_in_task,
+            min(if(side = {outside}, first, NULL)) AS first,
+            sum(if(side = {outside}, filled, 0)) AS records,
+            sum(if(side = {outside}, misread_outside, misread_inside)) AS misread,
+            sum(if(side = {outside}, 0, lines - kept)) AS unnoted,
+            sum(if(side = {outside}, 0, wide)) AS swallowed)"""
+    )
+
+
+def _outline(counts: DataFrame) -> DataFrame:
+    """One row for each split. Its ``part`` turns the counts of its task into those of its file."""
+    splits = counts.groupBy("path", "start", "size", "task").agg(
+        F.min_by("side", "first_line").alias("first_side"),
+        *(F.min(name).alias(name) for name in ("first_line", "first_settled")),
+        *(F.sum(name).alias(name) for name in ("lines", "turns", "settles")),
+        _reading(outside=False).alias("if_even"),
+        _reading(outside=True).alias("if_odd"),
     )
-    changed = F.raise_error(F.concat("file", F.lit(" changed while it was read")))
-    runs = runs.join(cores, block, "left").withColumn(
-        "first_no", F.coalesce("core_no", changed) + F.col("first_no")
+    in_order = Window.partitionBy("path").orderBy("start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(name: str) -> Column:
+        return F.sum(name).over(in_order) - F.col(name)
+
+    odd_is_outside = F.col("first_side") != (before("turns") % 2 == 1)
+    reading = F.when(odd_is_outside, F.col("if_odd")).otherwise(F.col("if_even"))
+    splits = splits.withColumn("reading", reading).select("*", "reading.*")
+    part = F.struct(
+        F.xxhash64("path", "start").alias("split"),
+        "outside",
+        "first_line",
+        "lines",
+        (before("lines") - F.col("first_line")).alias("line_offset"),
+        (before("records") - F.col("records_in_task")).alias("record_offset"),
+        (before("settles") - F.col("first_settled")).alias("settled_offset"),
     )
-    seams = outline.where(F.size("run") > 0)
-    runs = runs.unionByName(seams, allowMissingColumns=True)
-    return _as_text(outline.where("records IS NOT NULL"), runs)
+    ends_inside = F.sum("turns").over(whole_file) % 2 == 1
+    return splits.select(
+        F.col("path").alias("file"),
+        *("start", "size", "task", "unnoted", "swallowed"),
+        part.alias("part"),
+        F.first("first", ignorenulls=True).over(whole_file).alias("first"),
+        F.greatest(F.sum("records").over(whole_file) - 1, F.lit(0)).alias("records_in_file"),
+        ((F.col("misread") > 0) | ends_inside).alias("has_strays"),
+    )
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """Lines, and what a first read of them found."""
+
+    lines: DataFrame
+    notes: DataFrame
+    outline: DataFrame
+    findings: Row
+
+    @classmethod
+    def of(cls, turning: DataFrame) -> "_Scan":
+        lines = quote_state.with_sides(turning)
+        counts = materialize(_first_read(lines))
+        outline = materialize(_outline(counts))
+        findings = outline.coalesce(1).selectExpr(
+            f"coalesce(sum(octet_length(file) + {_OUTLINE_ROW_BYTES}), 0) AS outline_bytes",
+            "max(task) + 1 AS tasks",
+            "bool_or(has_strays) AS has_strays",
+            "sum(unnoted) AS unnoted",
+            "sum(swallowed) AS swallowed",
+            "max_by(file, swallowed) AS worst_file",
+            "bool_or(first.turns) AS long_header",
+        ).first()
+        notes = counts.selectExpr("path", "xxhash64(path, start) AS split", "side", "inline(notes)")
+        return cls(lines, notes, outline, findings)
+
+    def placed(self, lines: DataFrame, parts: DataFrame) -> DataFrame:
+        """Those of ``lines`` that lie in ``parts``, with their numbers in their file."""
+        if self.findings.outline_bytes <= BROADCAST_BYTES:
+            parts = F.broadcast(parts)
+        changed = "raise_error(path || ' changed while it was read')"
+        return lines.join(parts, F.col("split") == F.col("part.split")).selectExpr(
+            "*",
+            "side != part.outside AS inside",
+            "line + part.line_offset AS line_no",
+            f"""if(line - part.first_line BETWEEN 0 AND part.lines - 1,
+                part.record_offset + if(part.outside, odd, even) - int(side != part.outside),
+                {changed}) AS record_no""",
+        )
+
+    def marks(self) -> DataFrame:
+        """What ``find_strays`` takes."""
+        marks = self.placed(self.notes.where(quote_state.is_mark()), self.outline.select("part"))
+        return marks.selectExpr(
+            *("path", "split", "line", "line_no", "opens", "closes", "reopens", "turns"),
+            "settled + part.settled_offset AS settled",
+        )
+
+    def long_records(self, parts: DataFrame) -> DataFrame:
+        """The records of several lines, a header among them as number 0."""
+        lines = self.placed(self.lines if self.findings.unnoted else self.notes, parts)
+        piece = "struct(line_no, if(inside = turns, text, text || ending) AS text)"
+        return (
+            lines.where("inside OR turns")
+            .groupBy("path", *parts.drop("part").columns, "record_no")
+            .agg(F.expr(f"array_join(sort_array(collect_list({piece})).text, '') AS record"))
+            .drop("path")
+        )
+
+    def records(self, parts: DataFrame) -> DataFrame:
+        single = self.placed(self.lines, parts).where("NOT (inside OR turns) AND text != ''")
+        single = single.selectExpr(*parts.drop("part").columns, "record_no", "text AS record")
+        return single.union(self.long_records(parts)).where("record_no > 0")
+
+    def with_headers(self) -> DataFrame:
+        """The outline with each file's ``header``."""
+        if not self.findings.long_header:
+            return self.outline.withColumn("header", F.col("first.text"))
+        parts = self.outline.where("first.turns").select("file", "part")
+        joined = self.outline.join(self.long_records(parts).where("record_no = 0"), "file", "left")
+        return materialize(joined.withColumn("header", F.coalesce("record", "first.text")))
+
+    def digests(self) -> DataFrame:
+        """Each ``file`` with its ``digest``, at the price of a read of its own."""
+        line = F.concat("text", "ending")
+        hashes = (F.bit_xor(_line_hash(seed, line, F.col("line_no"))) for seed in _DIGEST_SEEDS)
+        lines = self.placed(self.lines, self.outline.select("file", "part"))
+        return lines.groupBy("file").agg(_digest(F.max("size"), *hashes).alias("digest"))
+
+
+def _line_hash(seed: int, line: Column, line_no: Column) -> Column:
+    return F.xxhash64(F.lit(seed), line_no.cast("long"), line)
+
+
+def _digest(size: Column, *hashes: Column) -> Column:
+    return F.concat_ws(":", size, *map(F.hex, hashes))
+
+
+def cut_lines(lines: DataFrame, digests: bool = False) -> CsvFiles:
+    """The files that ``lines`` come from: whole files of :func:`read_lines` or of a stream's batch.
+
+    The first read happens now, and the second whenever records are used. A file that gives no line,
+    as one of zero bytes doesn't, is not among ``files``.
+    """
+    turning = quote_state.with_turns(_each_line(lines))
+    scan = _Scan.of(turning)
+    if scan.findings.has_strays:
+        strays = quote_state.find_strays(scan.marks())
+        scan = _Scan.of(quote_state.corrected(turning, strays, scan.findings.tasks))
+    if scan.findings.swallowed:
+        log.warning(
+            "%d lines that look like records lie inside quoted values, most of them in %s",
+            scan.findings.swallowed,
+            scan.findings.worst_file,
+        )
+    outline = scan.with_headers()
+    files = outline.where("start = 0").selectExpr("file", "header", "records_in_file AS records")
+    if digests:
+        files = files.join(scan.digests(), "file")
+    else:
+        files = files.withColumn("digest", F.lit(None).cast("string"))
+    return CsvFiles(files, outline.select("file", "header", "part"), scan.records)
+
+
+def _text_digest(size: Column, text: Column) -> Column:
+    ended = F.when((text == "") | text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
+    lines = F.regexp_extract_all(ended, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+
+    def combined(seed: int) -> Column:
+        hashes = F.transform(lines, partial(_line_hash, seed))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda one, other: one.bitwiseXOR(other))
+
+    return _digest(size, *map(combined, _DIGEST_SEEDS))
+
+
+def _records_of_texts(parts: DataFrame) -> DataFrame:
+    records = F.posexplode(records_in(F.col("part"))).alias("record_no", "record")
+    numbered = parts.select(*parts.drop("part").columns, records).where("record_no > 0")
+    return numbered.withColumn("record_no", F.col("record_no").cast("long"))
 
 
 def cut_texts(texts: DataFrame, digests: bool = False) -> CsvFiles:
     """The same for a table in which each ``file`` is one row, with its whole ``text``."""
-    whole = texts.select("file", F.col("text").cast("binary"))
-    cut = _map_rows(whole, partial(_whole_texts, digests=digests), _OUTLINE)
-    return _as_text(cut, cut)
+    text, part = F.col("text"), F.col("part")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    parts = texts.withColumn("part", unmarked).withColumn("header", first_record(part))
+    digest = _text_digest(F.octet_length(text), part) if digests else F.lit(None).cast("string")
+    records = F.greatest(F.size(records_in(part)) - 1, F.lit(0)).cast("long")
+    files = parts.select("file", "header", records.alias("records"), digest.alias("digest"))
+    return CsvFiles(files, parts.select("file", "header", "part"), _records_of_texts)

@@ -1,30 +1,16 @@
 """What all streaming jobs share: a folder with a checkpoint, and batches that may be repeated."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.filesystem import Folder
 from ordermill.rules import STANDARD, Rules
+from ordermill.settings import settings_applied
 from ordermill.sources.keyed_table import KeyedTable
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream copies the session's settings when it starts."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint in the folder at ``path``.
 
@@ -61,7 +47,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``1 minute``, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _settings(self.spark, self.settings()):
+        # A stream copies the session's settings when it starts.
+        with settings_applied(self.spark, self.settings()):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)

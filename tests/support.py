@@ -154,25 +154,38 @@ def settings(spark, values):
 
 
 @contextmanager
-def rows_read(spark):
-    """Gives a function that tells how many rows the block's tasks have read from files."""
+def stage_figures(spark, *metrics):
+    """Gives a function that tells some of Spark's metrics for each stage that the block ran."""
     context = spark.sparkContext
-    label, scala = f"reads-{uuid4().hex}", context._jsc.sc()
+    label, scala = f"stages-{uuid4().hex}", context._jsc.sc()
 
-    def total():
+    def figures():
         scala.listenerBus().waitUntilEmpty()
         tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
-        stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(scala.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        numbers = sorted({stage for job in jobs for stage in job.stageIds})
+        stages = map(scala.statusStore().lastStageAttempt, numbers)
+        return [tuple(getattr(stage, metric)() for metric in metrics) for stage in stages]
 
     context.setLocalProperty("spark.jobGroup.id", label)
     try:
-        yield total
+        yield figures
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@contextmanager
+def total_of(spark, *metrics):
+    """Gives a function that tells the sum of :func:`stage_figures`."""
+    with stage_figures(spark, *metrics) as figures:
+        yield lambda: sum(map(sum, figures()))
+
+
+def rows_read(spark):
+    """Gives a function that tells how many rows the block's tasks have read from files."""
+    return total_of(spark, "inputRecords")
+
+
 class Stop(Exception):
     """Stands for a job that is killed."""
 

@@ -6,14 +6,15 @@ The files here are made up, and many of them deliberately malformed.
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill import clean_orders
+from ordermill import clean_orders, full_refresh
 from ordermill.errors import InputError
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.sources import records
+from ordermill.sources import quote_state, records
 from ordermill.sources.csv_files import read_export
 from ordermill.sources.deliveries import (
     check_files,
@@ -32,6 +33,7 @@ from tests.support import (
     rows_of,
     rows_read,
     settings,
+    stage_figures,
     write_text,
 )
 
@@ -78,51 +80,52 @@ def noise(rng, size):
     return "".join(rng.choices(['"', '""', ",", "\n", "\r", "a"], weights, k=size))
 
 
-@pytest.mark.parametrize("bound", [0, 12, 10**6])
-def test_cores_and_seams_give_the_records_of_the_whole_text(monkeypatch, bound):
-    monkeypatch.setattr(records, "_GUESS_BYTES", bound)
-    rng = random.Random(bound)
-    for _ in range(1500):
-        text = noise(rng, 60) + "\n"
-        ends = [at for at in range(1, len(text)) if text[at - 1] == "\n" and rng.random() < 0.3]
-        blocks = [
-            ({"file": "f", "start": start, "index": 0}, text[start:end].encode())
-            for start, end in zip([0, *ends], [*ends, len(text)])
-        ]
-        enclosed = set()
-        while True:
-            summaries = records._summaries(blocks, digests=False, enclosed=enclosed)
-            outline = list(records._Outliner("f").rows({"count": None, **row} for row in summaries))
-            if not (wrong := {records._place(row) for row in outline if "enclosed" in row}):
-                break
-            enclosed |= wrong
-        first_no = {row["start"]: row["first_no"] for row in outline if "start" in row}
-        runs = [(row["first_no"], row["run"]) for row in outline if "run" in row]
-        cores = records._core_runs(blocks, enclosed)
-        runs += [(first_no[row["start"]], row["run"]) for row in cores]
-        found = sorted(pair for first, run in runs for pair in enumerate(run.to_pylist(), first))
-        assert found == list(enumerate(map(str.encode, records_by_hand(text)))), repr(text)
-
-
-def test_noise_is_read_alike_in_splits_blocks_and_whole(spark, tables, tmp_path):
-    texts = {name: noise(random.Random(name), 5000) for name in "abc"}
+def assert_read_by_the_grammar(spark, tables, folder, texts):
     for name, text in texts.items():
-        write_text(tmp_path / name, text)
-    lines = records.file_lines(spark, spark.read, str(tmp_path))
-    split = records.cut_lines(lines, digests=True, block_bytes=300)
+        write_text(folder / name, text)
+    split = records.cut_lines(records.read_lines(spark, str(folder)), digests=True)
     whole = records.cut_texts(tables.of(texts.items(), "file string, text string"), digests=True)
+    by_name = {name: records_by_hand(text) for name, text in texts.items()}
     expected = [
         (name, number, record)
-        for name, text in texts.items()
-        for number, record in enumerate(records_by_hand(text))
-        if number
+        for name, found in by_name.items()
+        for number, record in enumerate(found[1:], start=1)
     ]
     name = F.substring_index("file", "/", -1)
     for cut in (split, whole):
-        found = records.each_record(cut.runs, "file")
-        assert rows_of(found, name, "record_no", "record") == expected
-    described = (name, "header", "records", "digest")
-    assert rows_of(split.files, *described) == rows_of(whole.files, *described)
+        found = cut.records(cut.parts.select("file", "part"))
+        assert rows_of(found, name, "record_no", "record") == sorted(expected)
+    described = rows_of(split.files, name, "header", "records", "digest")
+    assert described == rows_of(whole.files, name, "header", "records", "digest")
+    assert [row[:3] for row in described] == [
+        (name, next(iter(found), None), len(found[1:])) for name, found in sorted(by_name.items())
+    ]
+    assert len({row[3] for row in described}) == len(set(texts.values()))
+
+
+@pytest.mark.parametrize("bound", [None, 0], ids=["broadcast", "shuffled"])
+def test_noise_is_read_alike_in_splits_and_whole(spark, tables, tmp_path, monkeypatch, bound):
+    if bound is not None:
+        monkeypatch.setattr(records, "BROADCAST_BYTES", bound)
+        monkeypatch.setattr(quote_state, "BROADCAST_STRAYS", bound)
+    texts = {name: noise(random.Random(name), 5000) for name in "abc"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_read_by_the_grammar(spark, tables, tmp_path, texts)
+
+
+def test_many_noisy_files_in_one_task_do_not_disturb_each_other(spark, tables, tmp_path):
+    rng = random.Random(1)
+    texts = {str(number): noise(rng, 60) for number in range(1500)}
+    texts |= {"abba": "a\nb\nb\na\n", "baab": "b\na\na\nb\n"}
+    packed = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, packed):
+        assert_read_by_the_grammar(spark, tables, tmp_path, texts)
+
+
+def test_records_are_the_same_without_generated_code(spark, tables, tmp_path):
+    text = csv_text(awkward.export(200, seed=5))
+    with settings(spark, {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}):
+        assert_read_by_the_grammar(spark, tables, tmp_path, {"a": text})
 
 
 @pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\r\n", "quoting": csv.QUOTE_ALL}])
@@ -168,6 +171,58 @@ def test_a_large_file_is_read_twice_and_not_stored(spark, tmp_path):
     assert 2 * 40_001 <= read() < 2 * 40_001 + 200
 
 
+@pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\r\n", "quoting": csv.QUOTE_ALL}])
+def test_the_daily_job_shuffles_no_record_of_one_line_before_deduplicating(spark, tmp_path, dialect):
+    rng = random.Random(3)
+    # Random values, which no shuffle can compress, and one order id, which deduplication thins out.
+    rows = [order(customer_id=rng.randbytes(100).hex(), amount="1,000") for _ in range(20_000)]
+    for row in rows[::1000]:
+        row["country"] = "1 High St,\nLeeds,\nUK"
+    path = write_text(tmp_path / "raw.csv", text := csv_text(rows, **dialect))
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}),
+        stage_figures(spark, "shuffleWriteRecords", "shuffleWriteBytes", "outputBytes") as stages,
+    ):
+        counts = full_refresh(spark, path, str(tmp_path / "clean"), str(tmp_path / "summary"))
+    shuffled_rows, shuffled_bytes, stored_bytes = map(sum, zip(*stages()))
+    assert counts.input_rows == 20_000
+    assert shuffled_rows < 200 and shuffled_bytes + stored_bytes < len(text) / 10
+
+
+def test_no_reader_runs_python_on_the_executors(spark, tables, tmp_path):
+    text = csv_text([order(country="Leeds,\nUK")])
+    for raw in (
+        read_export(spark, write_text(tmp_path / "a.csv", text)),
+        read_records(from_table(tables.deliveries({"a.csv": text}))),
+    ):
+        plan = raw._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_both_reads_split_alike_and_leave_the_session_alone(spark, tmp_path):
+    rows, before = awkward.export(300, seed=6), spark.conf.getAll
+    raw = read_export(spark, write_text(tmp_path / "raw.csv", csv_text(rows)))
+    assert spark.conf.getAll == before and raw.sparkSession is spark
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "777"}):
+        assert in_source_order(raw) == as_read(rows)
+
+
+def test_a_file_that_is_rewritten_between_the_reads_is_refused(spark, tmp_path):
+    text = csv_text([order()])
+    raw = read_export(spark, write_text(tmp_path / "raw.csv", text))
+    write_text(tmp_path / "raw.csv", text.replace(",", "\n"))
+    with pytest.raises(Exception, match="raw.csv changed while it was read"):
+        raw.collect()
+
+
+def test_records_between_two_stray_quotes_are_reported(spark, tmp_path, caplog):
+    taken_in = '1,C-1,"UK,d,5,PAID\n' + "2,C-2,UK,d,5,PAID\n" * 500 + '3,C-3,5"'
+    write_text(tmp_path / "a.csv", f"{HEADER}\n{taken_in}\n")
+    report = check_files(scan_folder(spark, str(tmp_path)))
+    assert rows_of(report, "records", "longest_record") == [(1, len(taken_in))]
+    assert re.search("500 lines that look like records .*a.csv", caplog.text)
+
+
 def test_large_and_small_files_share_one_source_order(spark, tmp_path):
     rows = awkward.export(330, seed=2)
     parts = {"a": rows[:10], "b": rows[10:170], "c": rows[170:180], "d": rows[180:]}
@@ -236,7 +291,7 @@ def test_split_deliveries_are_read_and_checked_like_whole_ones(spark, tables, tm
     assert check_files(split).dtypes == check_files(whole).dtypes
     checked = rows_of(check_files(split))
     assert checked == rows_of(check_files(whole))
-    assert ("ragged", True, "", 0, 3, 1, 1) in checked
+    assert ("ragged", True, "", 0, 3, 1, 1, 13) in checked
 
 
 def test_well_formed_files_are_read_as_by_pythons_csv_module(spark, tmp_path):
