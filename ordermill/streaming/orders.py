@@ -6,6 +6,7 @@ is the stored table itself: each batch is reduced to one row per order and merge
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.clean import clean_orders, raw_text, with_raw_text
 from ordermill.operators.dedup import last_per_key
@@ -106,12 +107,14 @@ class DeliveryFolderStream(StreamJob):
 
     A file with an earlier name wins its orders even if it lands later. Files that lack a required
     column are listed in :attr:`set_aside`, and the stream carries on. So are empty files and those
-    that Spark skips for their name, which are found by listing ``inbox``, the watched folder.
+    that Spark skips for their name. These are found by listing ``inbox``, the watched folder, in
+    the first batch of each run.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD, *, inbox: str):
         super().__init__(spark, path, rules)
         self.inbox = inbox
+        self._listed = False
         self.orders = KeyedTable(spark, f"{self.path}/orders", DELIVERED_ORDER_SCHEMA, ["order_id"])
         self.totals = RunningTotals(
             self.orders, f"{self.path}/summary", "order_date", "total_revenue"
@@ -120,11 +123,18 @@ class DeliveryFolderStream(StreamJob):
             spark, f"{self.path}/set_aside", deliveries.UNUSABLE_SCHEMA, ["file_name"]
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._listed = False
+        return super().start(stream, every)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         landed = deliveries.from_lines(batch)
-        silent = deliveries.silent_files(batch.sparkSession, self.inbox)
-        files = landed.files.unionByName(silent.join(landed.files, "file_name", "left_anti"))
+        files = landed.files
+        if not self._listed:
+            silent = deliveries.silent_files(batch.sparkSession, self.inbox)
+            files = files.unionByName(silent.join(files, "file_name", "left_anti"))
         self.set_aside.insert(deliveries.unusable_files(files))
+        self._listed = True
         orders = clean_orders(deliveries.read_records(landed), self.rules, DELIVERY_ORDER)
         self.orders.merge(orders, keep_earliest(DELIVERY_ORDER))
         self.totals.catch_up()
