@@ -27,6 +27,7 @@ from ordermill.reports.comparisons import order_differences
 from ordermill.rules import RULE_SETS, Rules, rules_from_json
 from ordermill.schema import EXPORT_SCHEMA, FEED_SCHEMA
 from ordermill.scratch import staged
+from ordermill.settings import RECOMMENDED
 from ordermill.sources import csv_files, deliveries
 from ordermill.sources.archive import read_parquet
 from ordermill.sources.feed import watch_feed
@@ -338,6 +339,7 @@ def _parser() -> argparse.ArgumentParser:
 def _session(ui: bool) -> SparkSession:
     return (
         SparkSession.builder.appName("ordermill")
+        .config(map=RECOMMENDED)
         .config("spark.ui.enabled", ui)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()

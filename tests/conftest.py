@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ordermill.settings import RECOMMENDED
 from tests.support import Tables, settings
 
 
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("ordermill-tests")
+        .config(map=RECOMMENDED)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
