@@ -1,7 +1,7 @@
 """The stored clean table, and the jobs that keep it current without rebuilding it."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +126,12 @@ def backfill_period(
     store.summary.catch_up()
 
 
+def _sent_on(days: Sequence[date]) -> Column:
+    """Whether a message is of one of the days, as ranges that Parquet can skip by."""
+    within = "sent_at >= TIMESTAMP_NTZ '{}' AND sent_at < TIMESTAMP_NTZ '{}'"
+    return F.expr(" OR ".join(within.format(day, day + timedelta(1)) for day in days) or "false")
+
+
 def withdraw_deliveries(
     store: OrderStore, feed: DataFrame, days: Sequence[date], rules: Rules = STANDARD
 ) -> DataFrame:
@@ -139,7 +145,7 @@ def withdraw_deliveries(
         The orders that this call changed: ``order_id``, and the stored rows ``old`` and ``new``.
     """
     before = store.orders.version()
-    is_withdrawn = F.col("sent_at").cast("date").isin(*days)
+    is_withdrawn = _sent_on(days)
     bad = valid_orders(feed.where(is_withdrawn), rules).select("order_id", "message_id").distinct()
     with staged(bad) as messages:
         stored = store.orders.read(matching=messages.select("order_id").distinct())
