@@ -17,16 +17,25 @@ def bit_at(position: Column) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    strategy: str = "merge",
 ) -> DataFrame:
-    """A shuffled hash join of ``rows`` with a ``table`` that has each ``key`` once.
+    """A shuffled join of ``rows`` with a ``table`` that has each ``key`` once.
 
     The rows of a key are spread over many tasks by a hash of the ``spread_by`` columns, and a row
     of the table is copied only for the salts that ask for it. ``rows`` is read twice.
+
+    Args:
+        strategy: A join hint. ``shuffle_hash`` can't spill, so it is for callers that have measured
+            ``rows`` and know that a partition's share of them fits in memory.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_JOIN_SALTS)))
-    asked_for = salted.select(key, "_salt").distinct().hint("shuffle_hash").join(table, key)
-    return salted.join(asked_for.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
+    asked_for = salted.select(key, "_salt").distinct().hint(strategy).join(table, key)
+    return salted.join(asked_for.hint(strategy), [key, "_salt"], how).drop("_salt")
 
 
 def with_group_values(

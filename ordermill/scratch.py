@@ -7,6 +7,7 @@ is written out as Parquet. Unlike cached blocks, such a table outlives the execu
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from ordermill.filesystem import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in a folder of this run that goes when the application ends."""
+    if scope := _scope.get():
+        return f"{scope}/{label}-{uuid4().hex}"
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _run_folders:
         folder = OwnFolder(spark, f"{key[1]}/ordermill-{uuid4().hex}")
@@ -49,7 +53,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block makes when it ends, not with the application."""
+    with scratch_folder(spark, "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new ``path``, and return the stored copy."""
     # Dictionaries of ids overflow anyway, and cost a quarter of the writing time.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -57,11 +73,11 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return the stored copy, which lasts as long as the application."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    return stored_at(rows, scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed when the block ends."""
     with scratch_folder(rows.sparkSession, "staged") as folder:
-        yield _write_and_read(rows, f"{folder}/rows")
+        yield stored_at(rows, f"{folder}/rows")
