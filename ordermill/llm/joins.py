@@ -10,6 +10,7 @@ from ordermill.operators.skew import salted_join
 from ordermill.scratch import materialize
 
 BROADCAST_BYTES = 16 << 20
+HASH_TABLE_BYTES = 32 << 20
 
 # The bound on a Bloom filter that is broadcast: 32 MiB of bits, enough for some 25 million keys.
 FILTER_BLOCKS = 1 << 19
@@ -23,16 +24,24 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a table is small in memory. The size of its compressed files wouldn't tell."""
+def _measured_bytes(stored: DataFrame) -> int:
+    """About what a table takes in memory. The size of its compressed files wouldn't tell."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(stored.columns)
-    return (stored.select(F.sum(row_bytes)).first()[0] or 0) < BROADCAST_BYTES
+    return stored.select(F.sum(row_bytes)).first()[0] or 0
+
+
+def shuffle_strategy(stored: DataFrame, size: int | None = None) -> str:
+    """A hash join if a partition's share of the table is small, or else one that can spill."""
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = _measured_bytes(stored) if size is None else size
+    return "shuffle_hash" if size < HASH_TABLE_BYTES * partitions else "merge"
 
 
 def build_side(table: DataFrame) -> DataFrame:
-    """Store ``table`` for a hash join on evenly spread keys: broadcast if small, else shuffled."""
+    """Store ``table`` for a join on evenly spread keys: broadcast if small, else shuffled."""
     stored = materialize(table)
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("shuffle_hash")
+    size = _measured_bytes(stored)
+    return stored.hint("broadcast" if size < BROADCAST_BYTES else shuffle_strategy(stored, size))
 
 
 def screened(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -55,7 +64,7 @@ def look_up(
     A salted inner join shuffles only the rows that may have a partner.
     """
     stored = materialize(table)
-    if _fits_broadcast(stored):
+    if _measured_bytes(stored) < BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), key, how)
     if how == "inner":
         rows = materialize(screened(rows, stored, key))

@@ -1,29 +1,49 @@
 """Run Python on the executors over Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.llm.corpus import whole_text
+from ordermill.settings import settings_applied
 from ordermill.workers import make_importable
 
 # Working arrays take some twenty times the size of the text that they are made from.
 SLICE_BYTES = 2 << 20
 
 # By default a batch of long texts takes 64 MiB outside the heap, in the JVM and again in Python.
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = batch["_bytes"].to_numpy().astype(np.int64)
-    _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
-    for start, end in zip(starts, [*starts[1:], len(batch)]):
-        yield batch.slice(start, end - start)
+def with_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a function of a session batches of :data:`SLICE_BYTES` for as long as it runs.
+
+    A session that has chosen a size of its own keeps it.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        size = spark.conf.get(BATCH_SETTING, None) or str(SLICE_BYTES)
+        with settings_applied(spark, {BATCH_SETTING: size}):
+            return job(spark, *args, **options)
+
+    return run
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole rows, about :data:`SLICE_BYTES` at a time as their column ``_bytes`` measures them."""
+    for batch in batches:
+        sizes = batch["_bytes"].to_numpy().astype(np.int64)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def map_columns(
@@ -37,24 +57,18 @@ def map_columns(
 
     ``compute`` takes one Arrow array per input and returns one sequence per output. It is given
     about :data:`SLICE_BYTES` at a time, as measured by ``row_bytes``, and never part of a row.
-    Unless the session has chosen a size for Arrow's batches, they are set to the same.
     """
-    spark = rows.sparkSession
-    make_importable(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+    make_importable(rows.sparkSession)
     carried, added = rows.drop(*inputs).schema, StructType.fromDDL(outputs)
     schema = StructType([*carried, *added])
     types = to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                results = compute(*(part[name] for name in inputs))
-                columns = [part[name] for name in carried.names]
-                columns += [pa.array(values, type=kind) for values, kind in zip(results, types)]
-                yield pa.record_batch(columns, names=schema.names)
-        pa.default_memory_pool().release_unused()
+        for part in in_slices(batches):
+            results = compute(*(part[name] for name in inputs))
+            columns = [part[name] for name in carried.names]
+            columns += [pa.array(values, type=kind) for values, kind in zip(results, types)]
+            yield pa.record_batch(columns, names=schema.names)
 
     return rows.withColumn("_bytes", row_bytes).mapInArrow(run, schema)
 
