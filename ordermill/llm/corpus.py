@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.joins import join_on_key
+from ordermill.scratch import materialize
 
 
 def whole_text() -> Column:
@@ -22,3 +23,16 @@ def document_key() -> Column:
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` unchanged, less those whose :func:`document_key` is a ``key`` of ``dropped``."""
     return join_on_key(docs, document_key(), dropped.select("key"), "left_anti")
+
+
+def keep_one_of_each(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group, whose ``members`` have a ``key`` and may be ``kept``."""
+    keys = members.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    surplus = materialize(keys.where("NOT kept OR rows > 1"))
+    once = without_documents(docs, surplus)
+    repeated = surplus.where("kept").select("key")
+    if repeated.isEmpty():
+        return once
+    # Rows that are equal in id and text can't be told apart by a key, so they alone are shuffled.
+    copies = join_on_key(docs, document_key(), repeated, "left_semi")
+    return once.unionByName(copies.dropDuplicates(["doc_id", "text"]))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ordermill.llm import vantage_tree
-from ordermill.llm.corpus import document_key, without_documents
-from ordermill.llm.joins import join_on_key, look_up
+from ordermill.llm.corpus import document_key, keep_one_of_each
+from ordermill.llm.joins import look_up
 from ordermill.llm.numbering import shuffle_partitions
 from ordermill.llm.workers import as_bytes, map_texts
 from ordermill.operators.graph import connected_components
@@ -173,12 +173,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`near_duplicates`, with all its columns."""
     members = near_duplicates(docs, shingle_words, max_distance).where(F.col("group_size") > 1)
-    surplus = members.groupBy("key", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
-    surplus = materialize(surplus)
-    once = without_documents(docs, surplus)
-    repeated = surplus.where("kept").select("key")
-    if repeated.isEmpty():
-        return once
-    # Rows that are equal in id and text can't be told apart by a key, so they alone are shuffled.
-    copies = join_on_key(docs, document_key(), repeated, "left_semi")
-    return once.unionByName(copies.dropDuplicates(["doc_id", "text"]))
+    return keep_one_of_each(docs, members)
