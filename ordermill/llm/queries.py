@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import missing_input_reported
-from ordermill.llm import packing, personal_data, quality_rules, sharding, simhash
+from ordermill.llm import manifest, packing, personal_data, quality_rules, sharding, simhash
 from ordermill.llm.compression_classifier import fit_classifier
 from ordermill.llm.corpus import whole_text
 from ordermill.llm.decontamination import flag_leaks
+from ordermill.llm.exact_dedup import exact_duplicates
+from ordermill.llm.merkle import siblings_of
+from ordermill.llm.ranked_search import search
 from ordermill.llm.token_counts import count_tokens
 from ordermill.llm.tokens import tokenizer_file
+from ordermill.llm.workers import with_small_batches
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -30,6 +34,8 @@ TOKEN_LIMIT = 512
 
 SHARDS = 16
 
+SEARCH_RESULTS = 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     with missing_input_reported(f"{folder}/{name}.parquet") as path:
@@ -57,6 +63,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the thresholds of its language and source keep it."""
     return quality_rules.judge_quality(read_table(spark, folder, "documents")).select(
@@ -72,12 +79,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document gives a benchmark item away, and which it matches best."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return flag_leaks(docs, benchmark)
 
 
+@with_small_batches
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id that links connect it with."""
     docs = read_table(spark, folder, "documents")
@@ -90,6 +99,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The sequences that the documents are cut into, each with a checksum of its token ids."""
     docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER)
@@ -132,3 +142,31 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
+
+
+@with_small_batches
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25 over the whole corpus."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(docs, benchmark, SEARCH_RESULTS)
+
+
+def manifest_audit(docs: DataFrame) -> DataFrame:
+    """Each document's proof, and whether its ``received_text`` is the ``text`` in the manifest."""
+    fields = ["received_text" if name == "text" else name for name in manifest.DOCUMENT_FIELDS]
+    differs = ~F.col("received_text").eqNullSafe(F.col("text"))
+    built = manifest.build_manifest(docs, note=F.when(differs, manifest.leaf_digest(fields)))
+    return manifest.verify(built.proofs(), F.coalesce("note", "leaf")).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings_of(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the one that stays of those that equal it but for white space."""
+    return exact_duplicates(read_table(spark, folder, "documents")).drop("key")
