@@ -55,7 +55,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables that the block makes when it ends, not with the application."""
+    """Remove the intermediate tables that the block makes as soon as it ends."""
     with scratch_folder(spark, "scope") as folder:
         outer = _scope.set(folder)
         try:

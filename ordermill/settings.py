@@ -24,7 +24,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def private_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A session that keeps the settings which ``spark`` has now, and ``defaults`` for unset ones."""
+    """A session with the settings that ``spark`` has now, and ``defaults`` for unset ones."""
     own = spark.newSession()
     for key, value in {**defaults, **spark.conf.getAll}.items():
         if own.conf.get(key, None) != value:

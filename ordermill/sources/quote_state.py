@@ -5,8 +5,8 @@ turns in a task puts each line on the even or the odd *side*. One bit for each s
 side is the outside.
 
 In a well-formed file, a line's own text shows whether it turns. A *stray* is a line of another file
-for which that is wrong, such as one that ends in ``5"``. Strays are found by a scan of the grammar's
-states over the *marks*, the few lines that could open or close a value.
+for which that is wrong, such as one that ends in ``5"``. Strays are found by a scan of the
+grammar's states over the *marks*, the few lines that could open or close a value.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -172,7 +172,7 @@ def test_a_large_file_is_read_twice_and_not_stored(spark, tmp_path):
 
 
 @pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\r\n", "quoting": csv.QUOTE_ALL}])
-def test_the_daily_job_shuffles_no_record_of_one_line_before_deduplicating(spark, tmp_path, dialect):
+def test_the_daily_job_shuffles_no_one_line_record_before_deduplicating(spark, tmp_path, dialect):
     rng = random.Random(3)
     # Random values, which no shuffle can compress, and one order id, which deduplication thins out.
     rows = [order(customer_id=rng.randbytes(100).hex(), amount="1,000") for _ in range(20_000)]
