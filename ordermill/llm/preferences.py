@@ -2,6 +2,9 @@
 
 The turns that the chosen and the rejected conversation begin with in common are rendered once, as
 the prompt. What each goes on with is its completion, whose mask marks the tokens to train on.
+
+The fork is found on hashes of the turns, and each turn is rendered where it lies. So the result has
+a row for each turn, and no task ever holds a conversation. :func:`gather_pairs` puts them together.
 """
 
 from dataclasses import dataclass
@@ -11,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.joins import build_side, look_up
+from ordermill.llm.corpus import whole_text
+from ordermill.llm.joins import look_up
 from ordermill.llm.tokens import Encoder
 from ordermill.llm.workers import map_columns
 from ordermill.operators.scans import slice_in_order, sum_before
 from ordermill.scratch import materialize
 
+PROMPT = "prompt"
 SIDES = ("chosen", "rejected")
-_ORDER = ("unnumbered", "turn", "role", "text_hash")
+_OF_PAIR = ("usable", "prompt_turns", "chosen_turns", "rejected_turns")
 
 
 @dataclass(frozen=True)
@@ -30,91 +35,61 @@ class ChatTemplate:
     end_of_turn: str = "<|im_end|>\n"
     trained_role: str = "assistant"
 
-    def segments(self, turns: Column) -> Column:
-        """The rendered turns in pieces, each with its ``text`` and whether it is ``trained`` on."""
-
-        def pieces(turn: Column) -> Column:
-            header = F.concat(F.lit(self.before_role), turn.role, F.lit(self.after_role))
-            body = F.concat(turn.text, F.lit(self.end_of_turn))
-            return F.array(
-                F.struct(header.alias("text"), F.lit(False).alias("trained")),
-                F.struct(body.alias("text"), (turn.role == self.trained_role).alias("trained")),
-            )
-
-        return F.flatten(F.transform(turns, pieces))
+    def header_and_body(self, role: Column, text: Column) -> Column:
+        header = F.concat(F.lit(self.before_role), role, F.lit(self.after_role))
+        return F.array(header, F.concat(text, F.lit(self.end_of_turn)))
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return conversations.select(
-        F.struct("conv_id").alias("pair"),
-        F.lit(side).alias("side"),
+    text = F.make_valid_utf8(whole_text())
+    order = F.struct(
         F.isnull("turn").alias("unnumbered"),
-        "turn",
+        F.col("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.xxhash64(text).alias("text_hash"),
-        text.alias("text"),
     )
+    turns = conversations.select(F.struct("conv_id"), F.lit(side), order, text)
+    return turns.toDF("pair", "side", "order", "text")
 
 
-def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Give each turn its ``part``, and say whether its pair has ``forked`` in an earlier part."""
-    counted = turns.groupBy("pair", "side").count().where(F.col("count") > turns_per_row)
-    long_pairs = materialize(counted.select("pair").distinct())
-    in_one_part = {"part": F.lit(0).cast("long"), "forked": F.lit(False)}
-    if long_pairs.isEmpty():
-        return turns.withColumns(in_one_part)
-    long_pairs = build_side(long_pairs)
-    long = turns.join(long_pairs, "pair", "left_semi").distinct()
-    placed = slice_in_order(long, ["pair", "side"], _ORDER).scan(place=sum_before(F.lit(1))).rows
-    placed = materialize(placed.withColumn("part", F.floor(F.col("place") / turns_per_row)))
-    said = F.struct("role", "text")
-    forks = (
-        placed.groupBy("pair", "part", "place")
-        .agg(((F.count("*") == 1) | (F.min(said) != F.max(said))).alias("differs"))
-        .groupBy("pair")
-        .agg(F.min(F.when(F.col("differs"), F.col("part"))).alias("fork"))
+def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Each pair's counts of turns, and the ``order`` at which each side's completion starts."""
+    distinct = turns.groupBy("pair", "side", "order").agg((F.count("*") > 1).alias("repeats"))
+    placed = slice_in_order(distinct, ["pair", "side"], ["order"]).scan(place=sum_before(F.lit(1)))
+    abreast = placed.rows.groupBy("pair", "place").agg(
+        *(F.max(F.when(F.col("side") == side, F.col("order"))).alias(side) for side in SIDES),
+        F.bool_or("repeats").alias("repeats"),
+    )
+    alike = F.expr("chosen.role <=> rejected.role AND chosen.text_hash <=> rejected.text_hash")
+    fork = F.min(F.when(~alike, F.struct("place", *SIDES)))
+    shared = F.coalesce(fork.place, F.count("*"))
+
+    def trains(side: str) -> Column:
+        last = F.max(F.when(F.col(side).role == trained_role, F.col("place")).otherwise(-1))
+        return last >= shared
+
+    return abreast.groupBy("pair").agg(
+        (trains("chosen") & trains("rejected")).alias("usable"),
+        shared.alias("prompt_turns"),
+        *((F.count(side) - shared).alias(f"{side}_turns") for side in SIDES),
+        *(fork[side].alias(side) for side in SIDES),
+        F.bool_or("repeats").alias("repeats"),
     )
-    forked = F.coalesce(F.col("part") > F.col("fork"), F.lit(False))
-    long = look_up(placed, forks, "pair", ["place"]).withColumn("forked", forked)
-    short = turns.join(long_pairs, "pair", "left_anti").withColumns(in_one_part)
-    return short.unionByName(long.drop("place", "fork"))
-
-
-def split_at_fork(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
-    """``conv_id``, ``part``, and the turns of the ``prompt``, ``chosen`` and ``rejected``."""
 
-    def in_order(side: str) -> Column:
-        own = F.when(F.col("side") == side, F.struct(*_ORDER, "text"))
-        return F.transform(
-            F.sort_array(F.collect_set(own)),
-            lambda turn: F.struct(turn.role.alias("role"), turn.text.alias("text")),
-        ).alias(side)
 
+def split_at_fork(chosen: DataFrame, rejected: DataFrame, trained_role: str) -> DataFrame:
+    """The distinct turns, each with its ``section`` and its pair's figures. Prompts come once."""
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    paired = _in_parts(turns, turns_per_row).groupBy("pair", "part", "forked")
-    alike = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    first_unlike = F.array_position(F.array_append(alike, False), False).cast("int")
-    shared = F.col("shared")
-    return (
-        paired.agg(*map(in_order, SIDES))
-        .withColumn("shared", F.when(F.col("forked"), 0).otherwise(first_unlike - 1))
-        .select(
-            "pair.conv_id",
-            "part",
-            F.slice("chosen", 1, shared).alias("prompt"),
-            *(F.slice(side, shared + 1, F.size(side)).alias(side) for side in SIDES),
-        )
+    forks = materialize(_forks(turns, trained_role))
+    completes = F.expr("order >= if(side = 'chosen', chosen, rejected)")
+    section = F.when(completes, F.col("side")).when(F.col("side") == "chosen", PROMPT)
+    rows = look_up(turns, forks, "pair", ["order"]).withColumn("section", section)
+    rows = rows.where("section IS NOT NULL").select(
+        "pair.conv_id", *_OF_PAIR, "section", "order", "text", "repeats"
     )
-
-
-def _ids_and_mask(encoder: Encoder, segments: pa.Array) -> tuple[pa.Array, pa.Array]:
-    pieces = segments.flatten()
-    ids, bounds = encoder.encode(pieces.field("text"))
-    mask = np.repeat(pieces.field("trained").to_numpy(zero_copy_only=False), np.diff(bounds))
-    rows = segments.offsets.to_numpy()
-    rows = bounds[rows - rows[0]].astype(np.int32)
-    return tuple(pa.ListArray.from_arrays(rows, values) for values in (ids.astype(np.int32), mask))
+    if not forks.where("repeats").isEmpty():
+        rows = rows.where("NOT repeats").union(rows.where("repeats").distinct())
+    return rows.drop("repeats")
 
 
 def format_preferences(
@@ -122,45 +97,58 @@ def format_preferences(
     rejected: DataFrame,
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = 1024,
 ) -> DataFrame:
-    """One row per pair, with the rendered ``prompt``, ``chosen`` and ``rejected`` completions.
+    """A row for each turn of a pair's ``prompt``, ``chosen`` and ``rejected`` ``section``.
+
+    It has the turn's rendered ``text``, its token ``ids``, and a ``mask`` that is true on the text
+    and end of the trained role's turns in a completion. Masks come from the turns, never from
+    markers that a text may spell out. Taken by ``order``, the prompt and then a completion are
+    exactly that conversation, in text and in ids.
 
-    Each of the three comes with its number of turns and its token ids, and each completion with a
-    mask that is true on the text and end of the trained role's turns. The prompt followed by a
-    completion is exactly that conversation, in text and in ids. ``usable`` says that both
-    completions have something to train on, so it is false for equal conversations and for one
-    without a partner. Masks come from the turns, never from markers that a text may spell out.
+    ``usable`` and the three counts of turns are those of the whole pair, at any length. A pair is
+    usable if both completions have something to train on, so not if its conversations are equal or
+    one of them is missing.
 
     Turns are equal if role and text are. They are ordered by number, those without one last, and
-    ties by role and a hash of the text. Repeated rows count once. A null text is empty, a null role
-    ``unknown``, and a null ``conv_id`` an id like any other. Other columns are ignored, and empty
-    tables give no rows.
+    ties by role and a hash of the text. Repeated rows count once. Whole texts are rendered. A null
+    text is empty, a null role ``unknown``, and a null ``conv_id`` an id like any other. Other
+    columns are ignored, and empty tables give no rows.
 
     Args:
         chosen: ``conv_id``, ``turn``, ``role`` and ``text``, as has ``rejected``.
-        turns_per_row: A longer pair is not gathered in one task. It comes in several rows, whose
-            prompts and completions are to be joined in the order of ``part``.
     """
     encoder = chosen.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
-    names = ("prompt", *SIDES)
-    segments = {name: f"{name}_segments" for name in names}
-    rendered = split_at_fork(chosen, rejected, turns_per_row).select(
-        "conv_id",
-        "part",
-        *(F.size(name).alias(f"{name}_turns") for name in names),
-        *(template.segments(F.col(name)).alias(segments[name]) for name in names),
+    role = F.col("order.role")
+    rendered = split_at_fork(chosen, rejected, template.trained_role).withColumns(
+        {
+            "halves": template.header_and_body(role, F.col("text")),
+            "trained": (F.col("section") != PROMPT) & (role == template.trained_role),
+        }
     )
-    trained = [F.array_contains(F.col(segments[side]).trained, True) for side in SIDES]
-    rendered = rendered.withColumns(
-        {name: F.array_join(F.col(segments[name]).text, "") for name in names}
-    ).withColumn("usable", trained[0] & trained[1])
-
-    def encode(*columns: pa.Array) -> list[pa.Array]:
-        prompt, one, other = (_ids_and_mask(encoder.value, column) for column in columns)
-        return [prompt[0], *one, *other]
-
-    masked = ", ".join(f"{side}_ids array<int>, {side}_mask array<boolean>" for side in SIDES)
-    size = sum(F.octet_length(name) for name in names)
-    outputs = f"prompt_ids array<int>, {masked}"
-    return map_columns(rendered, list(segments.values()), size, encode, outputs)
+
+    def encode(halves: pa.Array, trained: pa.Array) -> list[pa.Array]:
+        ids, bounds = encoder.value.encode(halves.flatten())
+        is_trained = np.outer(trained.to_numpy(zero_copy_only=False), [False, True]).ravel()
+        columns = (ids.astype(np.int32), np.repeat(is_trained, np.diff(bounds)))
+        return [pa.ListArray.from_arrays(bounds[::2].astype(np.int32), each) for each in columns]
+
+    rendered = rendered.withColumn("text", F.array_join("halves", ""))
+    outputs = "ids array<int>, mask array<boolean>"
+    return map_columns(rendered, ["halves", "trained"], F.octet_length("text"), encode, outputs)
+
+
+def gather_pairs(formatted: DataFrame) -> DataFrame:
+    """The turns of :func:`format_preferences` as one row per pair, for trainers that want that.
+
+    Each section gives a text of its name, ``<section>_ids`` and ``<section>_mask``. A pair must fit
+    in a row here, so first leave out those whose counts of turns are beyond the model's context.
+    """
+
+    def columns(section: str) -> list[Column]:
+        own = F.when(F.col("section") == section, F.struct("order", "text", "ids", "mask"))
+        turns = F.sort_array(F.collect_list(own))
+        lists = (F.flatten(turns[name]).alias(f"{section}_{name}") for name in ("ids", "mask"))
+        return [F.array_join(turns.text, "").alias(section), *lists]
+
+    sections = (column for section in (PROMPT, *SIDES) for column in columns(section))
+    return formatted.groupBy("conv_id", *_OF_PAIR).agg(*sections)

@@ -3,7 +3,7 @@
 The folder holds the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``, ``source``),
 ``benchmark`` (``item_id``, ``text``) and ``labels`` (``doc_id``, ``quality``). Each query applies
 one operator to all documents with the settings used in production, and reports digests in place of
-texts and token ids.
+texts and token ids. Those that need a table which the folder doesn't hold take DataFrames.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,13 @@ from ordermill.llm.corpus import whole_text
 from ordermill.llm.decontamination import flag_leaks
 from ordermill.llm.exact_dedup import exact_duplicates
 from ordermill.llm.merkle import siblings_of
+from ordermill.llm.preferences import format_preferences
 from ordermill.llm.ranked_search import search
 from ordermill.llm.token_counts import count_tokens
 from ordermill.llm.tokens import tokenizer_file
+from ordermill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ordermill.llm.workers import with_small_batches
+from ordermill.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -36,6 +39,14 @@ SHARDS = 16
 
 SEARCH_RESULTS = 20
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     with missing_input_reported(f"{folder}/{name}.parquet") as path:
@@ -63,6 +74,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The turns of each pair's prompt and of its two completions, rendered and masked."""
+    formatted = format_preferences(chosen, rejected, tokenizer_file(COUNTING_TOKENIZER))
+    return formatted.select("*", "order.turn", "order.role").drop("order")
+
+
+def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Every page's verdict, by the standing rules or else by a list of URLs."""
+    return judge_urls(pages, blocklist, URL_RULES)
+
+
 @with_small_batches
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the thresholds of its language and source keep it."""
@@ -135,7 +157,7 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
     )
-    return sharding.assign_shards(digests, SHARDS).select(
+    return sharding.assign_shards(materialize(digests), SHARDS).select(
         *digests.columns,
         F.lit("key").alias("law"),
         "shard",
