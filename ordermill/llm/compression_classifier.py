@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.corpus import whole_text
 from ordermill.llm.workers import as_bytes, map_texts
 from ordermill.scratch import materialize
 
@@ -61,7 +62,7 @@ class CompressionClassifier:
 
         Only the text counts, and all of it. A null or empty text has a saving of 0 and the score
         that goes with that. Each input row gives one row, whatever its id and however often it
-        repeats. Other columns are ignored.
+        repeats. Other columns are ignored, and an empty table gives no rows.
         """
         odds_against = F.exp(-(self.slope * F.col("saving") + self.intercept))
         savings = self.with_saving(docs.select("doc_id", "text"))
@@ -73,7 +74,7 @@ def _dictionary(blocks: list[bytes], size: int) -> bytes:
         return zstandard.train_dictionary(size, blocks, k=200, d=8, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose from, so all of it is the dictionary.
-        return b"".join(blocks)[:size]
+        return b"".join(blocks)
 
 
 def _logistic_curve(savings: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -96,7 +97,6 @@ def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 1000,
-    blocks_per_row: int = 8,
     dictionary_bytes: int = 110 << 10,
 ) -> CompressionClassifier:
     """Build the dictionaries and the curve from a bounded sample of the labelled documents.
@@ -108,9 +108,8 @@ def fit_classifier(
 
     Args:
         labels: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad.
-        sample_rows: The bound on the sample: this many documents for each dictionary, and twice
-            as many others, in their natural proportion, for the curve.
-        blocks_per_row: How many blocks, spread over the text, a document offers to its dictionary.
+        sample_rows: The bound on the sample: this many whole documents for each dictionary, and
+            twice as many others, in their natural proportion, for the curve.
     """
     rank, good = F.xxhash64(F.lit("sample"), "doc_id"), F.col("good")
     known = (
@@ -132,15 +131,10 @@ def fit_classifier(
     matched = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = materialize(matched.groupBy(*known.columns).agg(F.max("text").alias("text")))
 
-    def spread_blocks(texts: pa.Array) -> list:
-        offered = map(_blocks, as_bytes(texts))
-        return [[blocks[:: -(-len(blocks) // blocks_per_row) or 1] for blocks in offered]]
-
-    examples = sample.where(~for_curve).select(rank.alias("rank"), good, "text")
-    examples = sorted(map_texts(examples, spread_blocks, "blocks array<binary>").collect())
-
     def dictionary(of_good: bool) -> bytes:
-        blocks = [bytes(block) for row in examples if row.good == of_good for block in row.blocks]
+        text = F.make_valid_utf8(whole_text()).cast("binary")
+        examples = sorted(sample.where(~for_curve & (good == of_good)).select(rank, text).collect())
+        blocks = [block for _, text in examples for block in _blocks(bytes(text))]
         return _dictionary(blocks, dictionary_bytes)
 
     classifier = CompressionClassifier(dictionary(True), dictionary(False))
