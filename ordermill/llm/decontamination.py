@@ -1,15 +1,17 @@
 """Find benchmark items that have leaked into training documents.
 
 Spark builds a BM25 index of the items, whose terms are pairs of neighbouring words. Every passage
-of every document is a query, and block-max WAND retrieves all items that score above a threshold.
-What is retrieved is then verified by how much of the question, of the answer and of the whole item
-the passage holds in runs of several words. Case, punctuation and spacing don't count.
+of every document is a query, and block-max WAND retrieves all items that reach their threshold.
+That is the least score that any leak of the item can have, so retrieval loses none. What is
+retrieved is verified by how much of its question and answer a window of the passage holds (see
+``leak_rules``). An item is searched in passages that suit its own length, so no verdict on it
+depends on other items. Case, punctuation and spacing don't count.
 
 The texts are never shuffled. The index goes to them, in shards of bounded size, one scan for each.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -20,56 +22,35 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import document_key, without_documents
 from ordermill.llm.joins import join_on_key
-from ordermill.llm.wand import ROUNDING, PostingLists
+from ordermill.llm.leak_rules import LeakRules
+from ordermill.llm.wand import ROUNDING, PostingLists, spans
 from ordermill.llm.workers import map_columns, map_texts
 from ordermill.operators.scans import slice_in_order, sum_before
 from ordermill.operators.skew import with_group_values
 from ordermill.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # BM25's usual settings: how soon repeats of a term stop counting, and how much length does.
 K1, B = 1.2, 0.75
 
-_SHORTEST_STRIDE = 32
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When a passage gives an item away.
-
-    Attributes:
-        min_score: The BM25 score from which an item is retrieved, as a share of the score that
-            its own question gets.
-        run_words: Words overlap only in shared runs this long. A shorter part must match whole.
-        min_overlap: It is a leak if this share of both the question and the answer overlaps.
-        question_overlap: It is a leak without the answer if this share of the question overlaps,
-            and that comes to ``question_words`` words.
-        shard_words: The bound on the words of a shard of the index, not counting its last item.
-        item_overlap: It is a leak if this share of all the item's words overlaps, wherever they
-            lie in it, and that comes to ``item_words`` words.
-        verbatim_words: It is a leak if a retrieved item shares one run of this many words.
-    """
-
-    min_score: float = 0.4
-    run_words: int = 5
-    min_overlap: float = 0.5
-    question_overlap: float = 0.8
-    question_words: int = 13
-    shard_words: int = 1_000_000
-    item_overlap: float = 0.6
-    item_words: int = 10
-    verbatim_words: int = 30
+# Scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A vocabulary, all words of the texts as places in it, and the bounds of each text."""
-    split = pc.utf8_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    vocabulary = pc.utf8_lower(coded.dictionary)
-    vocabulary = pc.replace_substring_regex(vocabulary, r"[^\p{L}\p{M}\p{N}]+", "")
-    places = coded.indices.to_numpy()
-    is_word = (pc.binary_length(vocabulary).to_numpy() > 0)[places]
-    bounds = np.append(0, np.cumsum(is_word))[split.offsets.to_numpy()]
-    return vocabulary, places[is_word], bounds
+    chunks = pc.utf8_split_whitespace(texts)
+    coded = chunks.flatten().dictionary_encode()
+    # Only the distinct chunks between blanks go through the patterns.
+    spaced = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+", " ")
+    spaced = pc.replace_substring_regex(spaced, rf"[{_UNSPACED}]\pM*", r" \0 ")
+    pieces = pc.ascii_split_whitespace(spaced)
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    starts = np.append(0, np.cumsum(is_word))[pieces.offsets.to_numpy()]
+    places, counts = spans(starts, coded.indices.to_numpy())
+    bounds = np.append(0, np.cumsum(counts))[chunks.offsets.to_numpy()]
+    return pieces.flatten().filter(is_word), places, bounds
 
 
 def _word_lists(*columns: pa.Array) -> Iterator[pa.Array]:
@@ -99,17 +80,26 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return split.select("item_id", words, asked.alias("question_words")).distinct()
 
 
-def build_index(benchmark: DataFrame, shard_words: int) -> tuple[DataFrame, DataFrame]:
+def unsearchable_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short ever to count as leaked."""
+    counted = _items(benchmark).select("item_id", F.size("words").alias("n_words"))
+    return counted.where(F.col("n_words") < rules.min_words)
+
+
+def build_index(benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """The stored items and their postings, both with the ``item``'s number and its ``shard``.
 
-    A posting has a term's ``first`` and ``second`` word and its BM25 ``weight`` in the item, scaled
-    so that the terms of the question sum to 1. Statistics are over the whole benchmark.
+    A posting has a term's ``first`` and ``second`` word, its ``tf`` and its BM25 ``weight`` in the
+    item, scaled so that the terms of the question sum to 1. Statistics are over all shards.
     """
     items = _items(benchmark).withColumns({"length": F.size("words"), "tie": F.xxhash64("*")})
+    items, searchable = materialize(items), F.col("length") >= rules.min_words
+    if too_short := items.where(~searchable).count():
+        log.warning("%d benchmark items are too short to find; see unsearchable_items", too_short)
     # An item is numbered by the words before it, and a shard holds items of like length.
-    ordered = slice_in_order(materialize(items).where(F.col("length") >= 2), [], ["length", "tie"])
+    ordered = slice_in_order(items.where(searchable), [], ["length", "tie"])
     items = ordered.scan(item=sum_before(F.col("length"))).rows
-    items = materialize(items.withColumn("shard", F.floor(F.col("item") / shard_words)))
+    items = materialize(items.withColumn("shard", F.floor(F.col("item") / rules.shard_words)))
     n_items, mean_terms = items.agg(F.count("*"), F.avg(F.col("length") - 1)).first()
 
     place = F.col("place")
@@ -124,37 +114,62 @@ def build_index(benchmark: DataFrame, shard_words: int) -> tuple[DataFrame, Data
     rarity = F.log1p((n_items - df + 0.5) / (df + 0.5))
     bm25 = rarity * tf * (K1 + 1) / (tf + K1 * (1 - B + B * (F.col("length") - 1) / mean_terms))
     own_score = F.coalesce(F.sum(F.when(F.col("asked"), bm25)).over(item), F.sum(bm25).over(item))
-    postings = terms.select("shard", "item", "first", "second", (bm25 / own_score).alias("weight"))
-    return items, materialize(postings)
+    weight = (bm25 / own_score).alias("weight")
+    return items, materialize(terms.select("shard", "item", "first", "second", "tf", weight))
+
 
+class _PassageIndex:
+    """The postings of the items that are searched in passages of two strides.
 
-def _overlap(part: list[int], passage: list[int], run_words: int) -> float | None:
-    """The share of ``part`` that lies in runs which ``passage`` has too."""
-    if not part:
-        return None
-    shifts = range(min(run_words, len(part)))
-    runs = set(zip(*(passage[shift:] for shift in shifts)))
-    shared = [run in runs for run in zip(*(part[shift:] for shift in shifts))]
-    return np.count_nonzero(np.convolve(shared, np.ones(len(shifts), bool))) / len(part)
+    Such passages start at every stride, so any window of up to one stride lies whole in one.
+    """
+
+    def __init__(self, stride: int, pairs: np.ndarray, items: np.ndarray, weights: np.ndarray):
+        self.stride = stride
+        self.terms, terms = np.unique(pairs, return_inverse=True)
+        self.lists = PostingLists(terms, items, weights)
+
+    def retrieve(
+        self, pairs: np.ndarray, at: np.ndarray, text_starts: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """The first word of each passage, with each item whose weights in it sum to 1 or more."""
+        terms = np.searchsorted(self.terms, pairs).clip(max=len(self.terms) - 1)
+        known = self.terms[terms] == pairs
+        terms, at, text_starts = terms[known], at[known], text_starts[known]
+        # A term is in the last two passages that began before it.
+        later = at - (at - text_starts) % self.stride
+        earlier = np.maximum(later - self.stride, text_starts)
+        asked = np.unique(np.append(later, earlier) * len(self.terms) + np.tile(terms, 2))
+        return self.lists.search_all(*np.divmod(asked, len(self.terms)), 1 - ROUNDING)
 
 
 class _IndexShard:
     """A shard of the index in memory, with words and terms as numbers."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
-        items = items.sort_by("item")
+        items, postings = items.sort_by("item"), postings.sort_by("item")
         words = items["words"].combine_chunks()
         coded = words.flatten().dictionary_encode()
         self.rules, self.vocabulary = rules, coded.dictionary
         self.item_ids = items["item_id"].to_pylist()
         self.item_words, self.item_bounds = coded.indices.to_numpy(), words.offsets.to_numpy()
-        self.question_words = items["question_words"].to_numpy()
-        # Passages are two strides long, so that wherever an item stands, one of them holds it all.
-        self.stride = max(_SHORTEST_STRIDE, int(np.diff(self.item_bounds).max()))
+        self.question_words = items["question_words"].to_pylist()
+
+        lengths = items["length"].to_pylist()
+        owners = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
+        weights, tf = postings["weight"].to_numpy(), postings["tf"].to_numpy()
+        # A leak scores at least the lightest of the item's pairs, as many as it must have.
+        by_item = np.split(np.repeat(weights / tf, tf), np.cumsum(np.subtract(lengths, 1)))
+        fewest = map(rules.fewest_pairs, lengths, self.question_words)
+        self.thresholds = np.array([np.sort(own)[:n].sum() for own, n in zip(by_item, fewest)])
+
         pairs = self._pair(self._numbers(postings["first"]), self._numbers(postings["second"]))
-        self.terms, terms = np.unique(pairs, return_inverse=True)
-        places = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        self.lists = PostingLists(terms, places, postings["weight"].to_numpy())
+        scaled = weights / self.thresholds[owners]
+        strides = np.array([1 << (rules.window(n) - 1).bit_length() for n in lengths])[owners]
+        self.indexes = [
+            _PassageIndex(stride, *(each[strides == stride] for each in (pairs, owners, scaled)))
+            for stride in np.unique(strides)
+        ]
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the vocabulary, or -1."""
@@ -164,56 +179,32 @@ class _IndexShard:
     def _pair(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return first.astype(np.int64) * len(self.vocabulary) + second
 
-    def _queries(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, list]]:
-        """The text, first word and terms of each passage for which WAND has a pivot at all."""
-        at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
-        pairs = self._pair(words[at], words[at + 1])
-        terms = np.searchsorted(self.terms, pairs).clip(max=len(self.terms) - 1)
-        at, terms = at[known := self.terms[terms] == pairs], terms[known]
-        texts = np.searchsorted(bounds, at, "right") - 1
-        at, terms, texts = at[inside := at + 1 < bounds[texts + 1]], terms[inside], texts[inside]
-        # A passage is named by its first word. A term is in the last two that began before it.
-        later = at - (at - bounds[texts]) % self.stride
-        earlier = np.maximum(later - self.stride, bounds[texts])
-        asked = np.unique(np.append(later, earlier) * len(self.terms) + np.tile(terms, 2))
-        passages, terms = np.divmod(asked, len(self.terms))
-        most = np.bincount(passages, self.lists.term_max[terms])
-        for start in np.flatnonzero(most >= self.rules.min_score - ROUNDING):
-            first, last = np.searchsorted(passages, [start, start + 1])
-            yield np.searchsorted(bounds, start, "right") - 1, start, terms[first:last].tolist()
-
-    def _verified(self, item: int, passage: list[int]) -> tuple[float | None, float | None] | None:
-        """The overlaps of an item's question and answer, if they make a leak."""
-        rules, asked = self.rules, self.question_words[item]
-        words = self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]].tolist()
-        question = _overlap(words[:asked], passage, rules.run_words)
-        answer = _overlap(words[asked:], passage, rules.run_words)
-        both = all(share is None or share >= rules.min_overlap for share in (question, answer))
-        alone = (question or 0) >= rules.question_overlap
-        alone = alone and round(question * asked) >= rules.question_words
-        return (question, answer) if both or alone or self._holds_much(words, passage) else None
-
-    def _holds_much(self, words: list[int], passage: list[int]) -> bool:
-        """Whether the passage has most of an item or one long run of it, in whichever part."""
-        rules = self.rules
-        share = _overlap(words, passage, rules.run_words)
-        if share >= rules.item_overlap and round(share * len(words)) >= rules.item_words:
-            return True
-        return _overlap(words, passage, rules.verbatim_words) > 0
+    def _item(self, item: int) -> list[int]:
+        return self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]].tolist()
+
+    def _described(self, item: int, covered: int, of_question: int, scaled: float) -> tuple:
+        asked = self.question_words[item]
+        parts = ((of_question, asked), (covered - of_question, len(self._item(item)) - asked))
+        # The last digits of a score depend on the order in which a shard numbers its terms.
+        score = round(scaled * self.thresholds[item], 9)
+        return self.item_ids[item], score, *(n / words if words else None for n, words in parts)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, its leaked items, each as the passage with the best score has it."""
+        """For each text, its leaked items, each as the window with most of its words has it."""
         vocabulary, places, bounds = _words(texts)
         words = self._numbers(vocabulary)[places]
+        at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
+        owners = np.searchsorted(bounds, at, "right") - 1
+        at, owners = at[inside := at + 1 < bounds[owners + 1]], owners[inside]
+        pairs = self._pair(words[at], words[at + 1])
         found: list[dict] = [{} for _ in range(len(texts))]
-        for text, start, terms in self._queries(words, bounds):
-            for item, score in self.lists.search(terms, self.rules.min_score):
-                if item in found[text] and found[text][item][1] >= score:
-                    continue
-                passage = words[start : min(start + 2 * self.stride, bounds[text + 1])].tolist()
-                if overlaps := self._verified(item, passage):
-                    found[text][item] = (self.item_ids[item], score, *overlaps)
-        return [list(leaks.values()) for leaks in found]
+        for index in self.indexes:
+            for start, item, scaled in index.retrieve(pairs, at, bounds[owners]):
+                text = np.searchsorted(bounds, start, "right") - 1
+                passage = words[start : min(start + 2 * index.stride, bounds[text + 1])].tolist()
+                if leak := self.rules.verify(self._item(item), self.question_words[item], passage):
+                    found[text][item] = max((*leak, scaled), found[text].get(item, ()))
+        return [[self._described(item, *best) for item, best in own.items()] for own in found]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -223,15 +214,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``answer_overlap``. An overlap is null where the item lacks that part.
 
     Whole texts are searched; null and empty ones hold no leak. Rows that repeat, share an id or
-    have none are each searched. Items that repeat count once, and null ones or those of under two
-    words match nothing. Other columns are ignored. If either table is empty, so is the result.
+    have none are each searched. Items that repeat count once. Null ones and the other
+    :func:`unsearchable_items` match nothing, and a warning counts them. Other columns are ignored.
+    If either table is empty, so is the result.
 
     Args:
         benchmark: ``item_id`` with ``question`` and ``answer``, or else with ``text``. Such a text
             is taken as a task of completion: the last quarter of its words is the answer.
     """
     spark = docs.sparkSession
-    items, postings = build_index(benchmark, rules.shard_words)
+    items, postings = build_index(benchmark, rules)
     leaks = (
         f"array<struct<item_id {benchmark.select('item_id').dtypes[0][1]}, "
         "score double, question_overlap double, answer_overlap double>>"
@@ -253,8 +245,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row for each input row: ``doc_id``, ``contaminated``, ``n_items`` and the best leak."""
-    best = F.max(F.struct("score", "question_overlap", "answer_overlap", "item_id"))
+    """One row for each input row: ``doc_id``, ``contaminated``, ``n_items`` and the best leak.
+
+    That is the one with the highest score, and of several the one with the smallest ``item_id``.
+    """
+    leak = F.struct("score", "question_overlap", "answer_overlap", "item_id").alias("leak")
+    best = F.min(F.struct(-F.col("score"), "item_id", leak)).leak
     leaks = find_leaks(docs, benchmark, rules).groupBy("key")
     leaks = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n"), best.alias("best"))
     keys = docs.select(document_key().alias("own"))

@@ -14,6 +14,16 @@ import numpy as np
 # Bounds are sums in another order than scores, so they are given room for rounding.
 ROUNDING = 1e-9
 
+# Above the blocks of each list lie this many wide ones, which all lists cut at the same items.
+_WIDE_BLOCKS = 64
+
+
+def spans(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the ``chosen`` of some lists that lie end to end, and the size of each."""
+    sizes = np.diff(starts)[chosen]
+    shifts = starts[chosen] - (np.cumsum(sizes) - sizes)
+    return np.repeat(shifts, sizes) + np.arange(sizes.sum()), sizes
+
 
 class PostingLists:
     """For each term, its items in rising order with their weights, and each block's maximum."""
@@ -24,9 +34,12 @@ class PostingLists:
         terms, items, weights = terms[order], items[order], weights[order]
         starts = np.searchsorted(terms, np.arange(terms[-1] + 2))
         blocks = np.flatnonzero((np.arange(len(terms)) - starts[terms]) % block_size == 0)
-        self.term_max = np.maximum.reduceat(weights, starts[:-1])
+        wide = terms * _WIDE_BLOCKS + (items - items.min()) * _WIDE_BLOCKS // (np.ptp(items) + 1)
+        wide, firsts = np.unique(wide, return_index=True)
+        self._wide, self._wide_max = wide % _WIDE_BLOCKS, np.maximum.reduceat(weights, firsts)
+        self._first_wide = np.searchsorted(firsts, starts)
         # Single entries are read several times faster from these than from NumPy's arrays.
-        self._term_max = array("d", self.term_max)
+        self._term_max = array("d", np.maximum.reduceat(weights, starts[:-1]))
         self._starts, self._items = array("q", starts), array("q", items)
         self._weights = array("d", weights)
         self._first_block = array("q", np.searchsorted(blocks, starts))
@@ -70,3 +83,19 @@ class PostingLists:
             for _, term, at in leading:
                 if (at := bisect_left(items, target, at, starts[term + 1])) < starts[term + 1]:
                     cursors.append((items[at], term, at))
+
+    def search_all(
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """:meth:`search` for many queries, given as rising numbers with an entry for each term.
+
+        The wide blocks' bounds are summed for all queries at once. Most skip every one of them.
+        """
+        numbers, firsts, owners = np.unique(queries, return_index=True, return_inverse=True)
+        blocks, sizes = spans(self._first_wide, terms)
+        cells = np.repeat(owners, sizes) * _WIDE_BLOCKS + self._wide[blocks]
+        reached = np.flatnonzero(np.bincount(cells, self._wide_max[blocks]) >= threshold - ROUNDING)
+        bounds = np.append(firsts, len(terms))
+        for query in np.unique(reached // _WIDE_BLOCKS):
+            own = terms[bounds[query] : bounds[query + 1]].tolist()
+            yield from ((numbers[query], *hit) for hit in self.search(own, threshold))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from ordermill.llm.decontamination import (
     decontaminate,
     find_leaks,
     flag_leaks,
+    unsearchable_items,
 )
 from ordermill.llm.wand import PostingLists
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
@@ -38,11 +40,13 @@ def test_wand_retrieves_what_scoring_every_item_does(block_size):
         threshold, scores = rng.uniform(0.5, 9), weights[query].sum(axis=0)
         expected = {item: scores[item] for item in np.flatnonzero(scores >= threshold)}
         assert dict(lists.search(query, threshold)) == pytest.approx(expected)
+        at_once = lists.search_all(np.zeros(len(query), int), np.array(query, int), threshold)
+        assert {item: score for _, item, score in at_once} == pytest.approx(expected)
 
 
 def test_weights_are_bm25_as_a_share_of_the_question(tables):
     texts = ["a b c d", "A, b! a b x y z w", "q"]
-    _, postings = build_index(tables.of(enumerate(texts), ITEMS), 1000)
+    _, postings = build_index(tables.of(enumerate(texts), ITEMS), LeakRules(min_words=4))
     words = [text.lower().replace(",", "").replace("!", "").split() for text in texts[:2]]
     terms = [Counter(zip(each, each[1:])) for each in words]
     expected = {}
@@ -115,6 +119,96 @@ def test_truncated_items_and_short_ones_with_an_edit_are_leaks(corpus, tables):
     assert rows_of(leaks, "doc_id", "item_id") == [(n, item) for n, (item, _) in enumerate(leaked)]
 
 
+def words_by_hand(text):
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", text.lower())
+
+
+def leaks_by_hand(item, text):
+    """Whether any window of the text meets a rule, with no index, score or passage."""
+    asked, width = math.ceil(0.75 * len(item)), max(32, 2 * len(item))
+
+    def shared_runs(part, size):
+        size = min(size, len(part))
+        own, others = ([words[n : n + size] for n in range(len(words))] for words in (part, text))
+        places = ((at, n) for at, run in enumerate(others) if run in own for n in range(len(own)))
+        return [(at, n, size) for at, n in places if others[at] == own[n] and len(own[n]) == size]
+
+    parts = [(item[:asked], 5), (item[asked:], 5), (item, 5), (item, 30)]
+    runs = [shared_runs(*part) for part in parts]
+    for start in range(len(text) if any(runs) and len(item) >= 8 else 0):
+        in_window = ([r for r in some if start <= r[0] <= start + width - r[2]] for some in runs)
+        question, answer, whole, verbatim = (
+            len({n + step for _, n, size in some for step in range(size)}) for some in in_window
+        )
+        if (
+            (2 * question >= asked and 2 * answer >= len(item) - asked and question + answer >= 8)
+            or (10 * question >= 8 * asked and question >= 13)
+            or (10 * whole >= 6 * len(item) and whole >= 10)
+            or verbatim
+        ):
+            return True
+    return False
+
+
+def garbled(words, rng):
+    """Some of the words in pieces, with other words between them."""
+    kept, longest, gap = rng.uniform(0.55, 1), rng.choice([9, 15, 40]), rng.choice([2, 2, 20])
+    pieces, at = [], 0
+    while at < len(words):
+        size = rng.randrange(4, longest)
+        pieces += [words[at : at + size]] * (rng.random() < kept)
+        pieces.append(prose(rng.randrange(gap), rng.random()).split())
+        at += size
+    return " ".join(word for piece in pieces for word in piece)
+
+
+CHINESE = "下列哪一颗卫星是太阳系中最大的？答案是木卫三。"
+CODE = "def area(a, b, c): return f(a, b, c) * g(a + b, c - 1)"
+
+
+@pytest.fixture(scope="module")
+def borderline():
+    """Items, texts that hold more or less of them, and the pairs that leak."""
+    rng = random.Random(5)
+    items = [prose(200, 1), CHINESE, CODE, "of the", prose(1000, 2), "ba ba de " * 9]
+    items += [prose(size, size) for size in (8, 9, 12, 16, 17, 30, 32, 33, 60)]
+    # These have half of their words in common, which therefore weigh little in them.
+    items += [f"{prose(20, 7)} {prose(20, 100 + seed)}" for seed in range(4)]
+    excerpt = " ".join(items[0].split()[70:125])
+    passages = [excerpt, CHINESE, CODE.replace(", ", ","), "one of the few"]
+    short = [words for words in map(words_by_hand, items) if len(words) <= 200]
+    passages += [garbled(rng.choice(short), rng) for _ in range(400)]
+    texts = [f"{prose(rng.randrange(70), -n)} {text} end" for n, text in enumerate(passages, 9999)]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(map(words_by_hand, texts))
+        for item_id, item in enumerate(map(words_by_hand, items))
+        if leaks_by_hand(item, text)
+    ]
+    return items, texts, expected
+
+
+@pytest.mark.parametrize("shard_words", [1_000_000, 150])
+def test_leaks_equal_every_document_verified_against_every_item(
+    corpus, tables, borderline, shard_words
+):
+    items, texts, expected = borderline
+    assert expected[:3] == [(0, 0), (1, 1), (2, 2)] and expected[3][0] > 3
+    assert 100 < len(dict(expected)) < 320
+    benchmark, rules = tables.of(enumerate(items), ITEMS), LeakRules(shard_words=shard_words)
+    leaks = find_leaks(corpus(documents(texts)), benchmark, rules)
+    assert rows_of(leaks, "doc_id", "item_id") == expected
+
+
+def test_ties_go_to_the_smallest_id_and_short_items_are_reported(corpus, tables, caplog):
+    item = prose(30, 1)
+    benchmark = tables.of([(7, item), (3, item), (5, item), (1, "of the"), (2, None)], ITEMS)
+    flags = flag_leaks(corpus(documents([f"one of the {item}"])), benchmark)
+    assert rows_of(flags, "n_items", "item_id") == [(3, 3)]
+    assert "2 benchmark items are too short" in caplog.text
+    assert rows_of(unsearchable_items(benchmark)) == [(1, 2), (2, 0)]
+
+
 def test_an_item_is_found_wherever_it_stands(corpus, tables):
     item = prose(40, 1)
     texts = [item, prose(200_000, 2) + " " + item, *(buried(item, n, n) for n in range(85))]
