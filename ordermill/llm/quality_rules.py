@@ -1,9 +1,13 @@
 """Reject documents that are far from what is usual for their language and source.
 
-Every text is measured once. Each signal is sketched for each language and source, and the quartiles
-of a sketch give the group's thresholds, which lie a few interquartile ranges beyond them.
-Unlike a cut at a fixed percentile, that rejects nothing where nothing stands out. Groups too small
-to judge by use the merged sketches of their language, and then those of the whole corpus.
+Every text is measured once, and each signal is sketched for each language and source. A group's
+limits are Tukey's fences on the logarithms of its values: its quartiles, moved out by a multiple of
+the distance between them. No signal has a cutoff of its own, and unlike a cut at a percentile, the
+fences reject nothing where nothing stands out.
+
+Few observations say little, and that is allowed for in the same way at every size. A group's
+quartiles are drawn towards those of its language, and these towards the corpus's, the more the
+fewer documents they rest on. A document is beyond a limit only by more than the noise of counting.
 """
 
 import string
@@ -29,7 +33,7 @@ COUNTS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
+    "n_dup_runs",
     "n_capitals",
     "n_punctuation",
 )
@@ -40,32 +44,31 @@ _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class Signal:
-    """One count divided by another.
-
-    Attributes:
-        margin: The least distance from a quartile to its threshold. Without it, a group whose
-            documents are mostly alike, or mostly copies, would tolerate no difference at all.
-        two_sided: Whether a value can be too low as well as too high.
-    """
+    """One count divided by another, which can be too high, or if ``two_sided`` also too low."""
 
     name: str
     count: str
     per: str
-    margin: float
     two_sided: bool = False
 
     @property
     def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        """Add-one smoothed, since none in 100 words shows only that a rate is below about 1%."""
+        return F.try_divide(F.col(self.count) + 1, self.per)
+
+    def errors_above(self, limit: Column) -> Column:
+        """How many standard errors the count lies above what a rate of ``limit`` would give."""
+        # The square root of a count of independent events has a standard error of one half.
+        return 2 * (F.sqrt(self.count) - F.sqrt(limit * F.col(self.per)))
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", margin=1.25, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", margin=0.1),
-    Signal("repeated_lines", "n_dup_lines", "n_lines", margin=0.4),
-    Signal("repeated_words", "n_repeat_words", "n_words", margin=0.4),
-    Signal("capitals", "n_capitals", "word_chars", margin=0.25),
-    Signal("punctuation", "n_punctuation", "word_chars", margin=0.1),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("repeated_lines", "n_dup_lines", "n_words"),
+    Signal("repeated_runs", "n_dup_runs", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("punctuation", "n_punctuation", "word_chars"),
 )
 
 
@@ -76,24 +79,28 @@ class QualityRules:
     Attributes:
         min_words: With ``max_repeated_percent``, the floor under every group's thresholds. It
             holds even for a source that has nothing but junk.
-        ranges: How many interquartile ranges beyond a quartile a value may lie.
-        min_documents: How many documents with a word a group needs for thresholds of its own.
+        ranges: How many interquartile ranges beyond a quartile the limit lies.
+        errors: By how many standard errors a count must be beyond a limit.
+        prior_documents: A group of n documents weighs n / (n + this) against its parent.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     signals: Sequence[Signal] = SIGNALS
-    ranges: float = 3.0
-    min_documents: int = 100
+    ranges: float = 1.5
+    errors: float = 2.0
+    prior_documents: float = 50
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def _repeats(words: list[bytes]) -> tuple[int, int]:
+    """The words in runs that the text has twice, and the runs that it has had before."""
     windows = list(zip(*(words[shift:] for shift in range(_WINDOW_WORDS))))
     seen = Counter(windows)
     if len(seen) == len(windows):
-        return 0
+        return 0, 0
     repeated = np.fromiter(map(seen.get, windows), np.int32, len(windows)) > 1
-    return np.count_nonzero(np.convolve(repeated, np.ones(_WINDOW_WORDS, bool)))
+    covered = np.count_nonzero(np.convolve(repeated, np.ones(_WINDOW_WORDS, bool)))
+    return covered, len(windows) - len(seen)
 
 
 def _counts(text: bytes) -> tuple[int, ...]:
@@ -107,8 +114,7 @@ def _counts(text: bytes) -> tuple[int, ...]:
         len(text) - occurrences(_NO_WORD_CHARACTER),
         occurrences(SYMBOLS),
         len(lines) - len(set(lines)),
-        _repeated_words(words),
-        len(lines),
+        *_repeats(words),
         occurrences(string.ascii_uppercase.encode()),
         occurrences(string.punctuation.encode()),
     )
@@ -119,7 +125,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     Words are parted by ASCII white space, and ``word_chars`` counts their code points. Lines count
     if they hold a word, and as duplicates if an earlier line is equal. ``n_repeat_words`` are the
-    words in any run of three that the text has twice. Capitals and punctuation are those of ASCII.
+    words in any run of three that the text has twice, and ``n_dup_runs`` the runs that are equal to
+    an earlier one. Capitals and punctuation are those of ASCII.
     """
 
     def count_all(texts: pa.Array) -> np.ndarray:
@@ -136,32 +143,52 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     return sketches.sketch(long, ["lang", "source", "signal"], F.col("value"))
 
 
-def _group(depth: Column) -> Column:
+def _group(depth: Column, lang: str = "lang", source: str = "source") -> Column:
     """A row's group: the corpus at depth 0, its language at 1, its language and source at 2."""
-    lang, source = F.when(depth >= 1, F.col("lang")), F.when(depth >= 2, F.col("source"))
-    return F.struct(depth.alias("depth"), lang.alias("lang"), source.alias("source"))
+    return F.struct(
+        depth.alias("depth"),
+        F.when(depth >= 1, F.col(lang)).alias("lang"),
+        F.when(depth >= 2, F.col(source)).alias("source"),
+    )
+
+
+def _blended(own: DataFrame, parents: DataFrame, prior_documents: float) -> DataFrame:
+    """The quartiles of some groups as weighted means with those of their ``parents``."""
+    parent = _group(F.col("group.depth") - 1, "group.lang", "group.source").alias("group")
+    priors = parents.selectExpr("struct(group, signal) AS parent", "struct(lower, upper) AS prior")
+    own = own.withColumn("parent", F.struct(parent, "signal"))
+    rows = look_up(own, priors, "parent", ["group"])
+    weight = F.col("count") / (F.col("count") + prior_documents)
+
+    def blend(name: str) -> Column:
+        return (weight * F.col(name) + (1 - weight) * F.col("prior")[name]).alias(name)
+
+    return rows.select("group", "signal", "count", blend("lower"), blend("upper"))
 
 
 def fit_thresholds(sketched: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each large enough ``group`` with its ``bounds``, a map of signal to ``low`` and ``high``."""
+    """Every ``group`` with its ``bounds``, a map of signal to ``low`` and ``high``."""
     depths = sketched.withColumn("depth", F.explode(F.array(*map(F.lit, range(3)))))
     merged = sketches.merge(depths.withColumn("group", _group(F.col("depth"))), ["group", "signal"])
-    quartiles = sketches.quantiles(merged, ["group", "signal"], {"lower": 0.25, "upper": 0.75})
+    shares = {"lower": 0.25, "upper": 0.75}
+    quartiles = materialize(sketches.quantiles(merged, ["group", "signal"], shares))
+    corpus, languages, sources = (quartiles.where(F.col("group.depth") == n) for n in range(3))
+    languages = _blended(languages, corpus, rules.prior_documents)
+    sources = _blended(sources, languages, rules.prior_documents)
     lower, upper = F.col("lower"), F.col("upper")
-    margins = F.create_map(*(F.lit(x) for each in rules.signals for x in (each.name, each.margin)))
-    reach = F.greatest(rules.ranges * (upper - lower), margins[F.col("signal")])
-    bounds = F.struct((lower - reach).alias("low"), (upper + reach).alias("high"))
-    return (
-        quartiles.where(F.col("count") >= rules.min_documents)
-        .groupBy("group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", bounds))).alias("bounds"))
-    )
+    reach = (upper / lower) ** rules.ranges
+    bounds = F.struct((lower / reach).alias("low"), (upper * reach).alias("high"))
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", bounds)))
+    return corpus.union(languages).union(sources).groupBy("group").agg(by_signal.alias("bounds"))
 
 
 def apply_thresholds(
     measured: DataFrame, thresholds: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Add ``base_failed``, the names of the ``outlying`` signals, and ``kept``."""
+    """Add ``base_failed``, the names of the ``outlying`` signals, and ``kept``.
+
+    A group that the ``thresholds`` have never seen has those of its parent.
+    """
     joined = measured
     for depth in (1, 2):
         level = thresholds.where(F.col("group.depth") == depth)
@@ -172,8 +199,9 @@ def apply_thresholds(
     bounds = F.col("bounds")
 
     def name_if_outlying(signal: Signal) -> Column:
-        too_low = F.lit(signal.two_sided) & (signal.value < bounds[signal.name].low)
-        return F.when(too_low | (signal.value > bounds[signal.name].high), signal.name)
+        low, high = (signal.errors_above(bounds[signal.name][end]) for end in ("low", "high"))
+        too_low = F.lit(signal.two_sided) & (low < -rules.errors)
+        return F.when(too_low | (high > rules.errors), signal.name)
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * words
@@ -190,8 +218,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Whole texts are measured, and all documents with a word shape the thresholds. A null or empty
     text has counts of 0 and fails the floor. A null language or source is a group like any other.
-    A value on a threshold passes. Where even the corpus is too small, only the floor applies. Each
-    input row gives one row, whatever its id and even if it repeats. Other columns are ignored.
+    A value on a threshold passes. Each input row gives one row, whatever its id and even if it
+    repeats. Other columns are ignored, and an empty table gives no rows.
     """
     measured = materialize(measure(docs))
     thresholds = materialize(fit_thresholds(sketch_signals(measured, rules), rules))

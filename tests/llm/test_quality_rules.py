@@ -1,12 +1,23 @@
 import random
 import re
+import string
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import queries, sketches
-from ordermill.llm.quality_rules import QualityRules, filter_quality, judge_quality
+from ordermill.llm.quality_rules import (
+    QualityRules,
+    apply_thresholds,
+    filter_quality,
+    fit_thresholds,
+    judge_quality,
+    measure,
+    sketch_signals,
+)
+from ordermill.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.support import by_key, in_any_order, rows_of
 
@@ -30,6 +41,42 @@ def by_hand(text):
     )
 
 
+def verdicts_by_hand(rows):
+    """Whether exact quartiles keep each row, or None where the sketch's error could decide."""
+    table = pd.DataFrame([by_hand(text) for _, text, _, _ in rows], columns=BASE)
+    table["lang"], table["source"] = (list(map(repr, each)) for each in list(zip(*rows))[2:])
+    for name in ("ascii_uppercase", "punctuation"):
+        table[name] = [sum(map((row[1] or "").count, getattr(string, name))) for row in rows]
+    runs = (list(zip(w, w[1:], w[2:])) for w in (WORD.findall(row[1] or "") for row in rows))
+    table["n_dup_runs"] = [len(each) - len(set(each)) for each in runs]
+    some = table[table.n_words > 0]
+    signals = [(name, "n_words") for name in (*BASE[1:4], "n_dup_runs")]
+    signals += [("ascii_uppercase", "word_chars"), ("punctuation", "word_chars")]
+
+    def quartile(rates, share):
+        blended = np.quantile(rates, share, method="inverted_cdf")
+        for groups in (rates.groupby(some.lang), rates.groupby([some.lang, some.source])):
+            own = groups.transform(lambda part: np.quantile(part, share, method="inverted_cdf"))
+            size = groups.transform("size")
+            blended = (size * own + 50 * blended) / (size + 50)
+        return blended
+
+    def kept(slack):
+        passes = ~some.base_failed
+        for name, per in signals:
+            rates = (some[name] + 1) / some[per]
+            lower, upper = np.log(quartile(rates, 0.25)), np.log(quartile(rates, 0.75))
+            reach = 1.5 * (upper - lower) + slack
+            passes &= np.sqrt(some[name]) - 1 <= np.sqrt(np.exp(upper + reach) * some[per])
+            if name == "word_chars":
+                passes &= np.sqrt(some[name]) + 1 >= np.sqrt(np.exp(lower - reach) * some[per])
+        return passes.reindex(table.index, fill_value=False)
+
+    # A limit holds one quartile 2.5 times and the other 1.5 times.
+    error = -4 * np.log(1 - sketches.RELATIVE_ERROR)
+    return [strict if strict == lax else None for strict, lax in zip(kept(-error), kept(error))]
+
+
 def with_symbols(seed):
     """A made-up text that is normal for source code, and for nothing else."""
     words = prose(90, seed).split()
@@ -41,6 +88,10 @@ def test_the_sample_is_counted_exactly_and_judged_like_its_labels(spark, sample_
     verdicts = {row.doc_id: row for row in judged.collect()}
     for doc in sample_table(sample_data, "documents"):
         assert tuple(verdicts[doc["doc_id"]][name] for name in BASE) == by_hand(doc["text"])
+    docs = [tuple(doc.values())[:4] for doc in sample_table(sample_data, "documents")]
+    exact = verdicts_by_hand(docs)
+    assert all(kept in (None, verdicts[doc[0]].kept) for doc, kept in zip(docs, exact))
+    assert exact.count(None) < len(docs) / 100
     assert not any(row.kept and row.base_failed for row in verdicts.values())
     labels = sample_table(sample_data, "labels")
     labels = [(verdicts[row["doc_id"]], row["quality"]) for row in labels]
@@ -54,7 +105,7 @@ def test_counts_of_odd_rows(corpus):
     rows = [*documents(texts), *[(None, "a", None, None)] * 2]
     judged = judge_quality(with_clashing_columns(corpus(rows)))
     assert rows_of(judged, "doc_id", *BASE, "kept") == in_any_order(
-        (doc_id, *by_hand(text), not by_hand(text)[-1]) for doc_id, text, _, _ in rows
+        (row[0], *by_hand(row[1]), kept) for row, kept in zip(rows, verdicts_by_hand(rows))
     )
 
 
@@ -71,12 +122,35 @@ def test_thresholds_follow_the_group_and_fall_back(corpus, without_broadcasts):
         (1004, prose(90, 1004), "en", "mirror"),
         (1005, prose(90, 1005).upper(), "en", "code"),
     ]
-    judged = judge_quality(corpus(rows), QualityRules(min_documents=20))
+    judged = judge_quality(corpus(rows), QualityRules(prior_documents=3))
     outlying = by_key(judged.where(~F.col("kept")), "doc_id", "outlying")
     assert set(outlying) == {1000, 1001, 1003, 1005}
     assert "symbols" in outlying[1000] and "capitals" in outlying[1005]
 
 
+def test_limits_move_with_a_groups_spread_and_smoothly_with_its_size(corpus):
+    def group(source, symbols):
+        return documents((prose(100, 0) + "#" * count for count in symbols), "en", source)
+
+    rows = group("plain", [0] * 3000)
+    rows += group("narrow", [38, 39, 41, 42] * 100) + group("wide", [20, 30, 60, 80] * 100)
+    rows += group("hundred", [80] * 100) + group("one less", [80] * 99) + group("few", [80] * 5)
+    sketched = materialize(sketch_signals(measure(corpus(rows))))
+
+    def limits(thresholds):
+        return by_key(thresholds.where("group.depth = 2"), "group.source", "bounds.symbols.high")
+
+    own = limits(fit_thresholds(sketched, QualityRules(prior_documents=0)))
+    assert own["narrow"] == pytest.approx(0.42 * (42 / 39) ** 1.5, rel=0.04)
+    assert own["wide"] == pytest.approx(0.61 * (61 / 21) ** 1.5, rel=0.04)
+    blended = limits(thresholds := materialize(fit_thresholds(sketched)))
+    assert blended["one less"] == pytest.approx(blended["hundred"], rel=0.02)
+    assert blended["few"] != pytest.approx(blended["hundred"], rel=0.5)
+
+    later = measure(corpus([(1, prose(100, 0).upper(), "en", "new"), (2, prose(100, 0), "xx", "")]))
+    assert by_key(apply_thresholds(later, thresholds), "key.doc_id", "kept") == {1: False, 2: True}
+
+
 def test_filtering_keeps_columns_and_judges_rows_by_their_text(corpus):
     good = prose(90, 1)
     rows = [(1, good), (1, good), (1, "short"), (None, good), (None, None)]
