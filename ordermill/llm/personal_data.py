@@ -141,42 +141,41 @@ def _holders(docs: DataFrame, rules: PrivacyRules) -> DataFrame:
 def _contexts(holders: DataFrame, rules: PrivacyRules) -> DataFrame:
     """The different texts of each ``entity`` that has enough of them to be disclosed.
 
-    A text is ``seen`` as a hash, and one ``row`` stands for all its ``copies``. ``with_entity`` is
-    the number of the entity's documents.
+    Entities that are in the same texts, as those of a staff list are, are disclosed by the same
+    terms. They count as one, named by two hashes of that set. A text is ``seen`` as a hash, and one
+    ``row`` stands for all its ``copies``. ``with_entity`` is the number of the entity's documents.
     """
-    mentions = holders.select("row", F.xxhash64("text").alias("text_hash"), "entities")
-    contexts = materialize(
-        mentions.withColumn("entity", F.explode("entities"))
-        .groupBy("entity", F.xxhash64("entity", "text_hash").alias("seen"))
+    mentions = materialize(
+        holders.select("row", F.xxhash64("text").alias("seen"), "entities")
+        .withColumn("named", F.explode("entities"))
+        .groupBy("named", "seen")
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     )
-    entities = contexts.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count("*").alias("contexts")
+    set_of_texts = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "seen")) for seed in (0, 1)))
+    entities = mentions.groupBy("named").agg(
+        set_of_texts.alias("entity"), F.sum("copies").alias("with_entity"), F.count("*").alias("n")
     )
-    entities = entities.where(F.col("contexts") >= rules.min_contexts).drop("contexts")
-    return look_up(contexts, entities, "entity", ["seen"], "inner")
+    attested = entities.where(F.col("n") >= rules.min_contexts)
+    one_of_each = attested.groupBy("entity", "with_entity").agg(F.min("named").alias("named"))
+    return look_up(mentions, one_of_each, "named", ["seen"], "inner").drop("named")
 
 
-def _surroundings(contexts: DataFrame) -> DataFrame:
-    """How many ``surroundings`` each ``term`` shares with each ``entity``. Near copies are one.
+def _surroundings(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``origin`` of each text that an ``entity`` is ``seen`` in. Near copies have the same.
 
     Each phrase is credited to the first of the entity's texts that has it, in the order of their
-    hashes. A text's surrounding is the one that is credited with most of its phrases: the text
-    itself if it is new, whatever sign-off it shares, and else the one that it nearly copies. No
-    pair of texts is compared.
+    hashes. A text's origin is the one that is credited with most of its phrases: the text itself if
+    it is new, whatever sign-off it shares, and else the one that it nearly copies. No pair of texts
+    is compared.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - _PHRASE_TERMS + 1, F.lit(1)))
-    runs = F.transform(starts, lambda start: F.slice("terms", start, _PHRASE_TERMS))
-    hashes = F.transform(runs, lambda run: F.xxhash64("entity", run))
-    phrases = contexts.select("seen", F.explode(F.array_distinct(hashes)).alias("phrase"))
-    credited = with_group_values(phrases, ["phrase"], ["seen"], {"first": F.min("seen")})
-    origins = credited.groupBy("seen").agg(F.mode("first", deterministic=True).alias("origin"))
-    return (
-        contexts.join(build_side(origins), "seen")
-        .withColumn("term", F.explode(F.array_distinct("terms")))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("origin").alias("surroundings"))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("terms", start, _PHRASE_TERMS)))
+    phrases = texts.join(build_side(contexts.select("row", "entity", "seen")), "row").select(
+        "entity", "seen", F.explode(F.array_distinct(hashes)).alias("phrase")
     )
+    credited = with_group_values(phrases, ["entity", "phrase"], ["seen"], {"first": F.min("seen")})
+    origin = F.mode("first", deterministic=True).alias("origin")
+    return credited.groupBy("entity", "seen").agg(origin)
 
 
 def _disclosure(together: Column, with_term: Column, information: Column) -> Column:
@@ -201,33 +200,46 @@ def disclosing_terms(
         broader_terms = docs.sparkSession.sql("SELECT '' AS term, '' AS broader WHERE false")
     taxonomy = broader_terms.select(*(F.lower(name).alias(name) for name in ("term", "broader")))
     holders = materialize(_holders(docs, rules))
-    contexts = materialize(
-        holders.join(build_side(_contexts(holders, rules)), "row")
-        .withColumn("terms", F.array_remove(_terms(F.col("text")), ""))
-        .select("entity", "with_entity", "seen", "copies", "terms")
-    )
-    pairs = materialize(
-        contexts.withColumn("term", F.explode(F.array_distinct("terms")))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= rules.min_contexts)
-    )
-    wanted = materialize(pairs.select("term").union(taxonomy.select("broader")).distinct())
+    contexts = materialize(_contexts(holders, rules))
+    # Even if it were in all of an entity's documents, a term in more than this many can't disclose
+    # enough. So frequencies are counted first, and commoner terms are never paired with the entity.
+    information = F.log(docs.count() / F.col("with_entity"))
+    commonest = F.ceil(F.col("with_entity") * F.exp((1 - rules.max_disclosure) * information))
+    rows = contexts.groupBy("row").agg(F.max(commonest).alias("commonest"))
+    terms = F.array_remove(_terms(F.col("text")), "").alias("terms")
+    texts = materialize(holders.join(build_side(rows), "row").select("row", "commonest", terms))
+    postings = texts.select("row", "commonest", F.explode(F.array_distinct("terms")).alias("term"))
+
+    may_disclose = F.count("*").between(rules.min_contexts, F.max("commonest"))
+    recurring = postings.groupBy("term").agg(may_disclose.alias("wanted")).where("wanted")
+    wanted = materialize(recurring.select("term").union(taxonomy.select("broader")).distinct())
     frequencies = materialize(
         screened(docs.select(_each_term()), wanted, "term")
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
         .join(wanted, "term")
     )
-
-    information = F.log(docs.count() / F.col("with_entity"))
-    measured = look_up(pairs, frequencies, "term", ["entity"], "inner").withColumn(
-        "disclosure", _disclosure(F.col("together"), F.col("with_term"), information)
+    rare = look_up(postings, frequencies, "term", ["row"], "inner").where("with_term <= commonest")
+    rare = materialize(rare.drop("commonest"))
+
+    def meetings(some_contexts: DataFrame) -> DataFrame:
+        return some_contexts.join(rare, "row").where(F.col("with_term") <= commonest)
+
+    disclosure = _disclosure(F.sum("copies"), F.col("with_term"), information).alias("disclosure")
+    suspects = materialize(
+        meetings(contexts)
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(disclosure, F.count("*").alias("n"))
+        .where((F.col("n") >= rules.min_contexts) & (F.col("disclosure") >= rules.max_disclosure))
     )
-    suspects = materialize(measured.where(F.col("disclosure") >= rules.max_disclosure))
     # Distinct texts may still be near copies, which matters only for the entities in question.
     exposed = look_up(contexts, suspects.select("entity").distinct(), "entity", ["seen"], "inner")
-    attested = _surroundings(exposed).where(F.col("surroundings") >= rules.min_contexts)
+    attested = (
+        meetings(exposed.join(_surroundings(exposed, texts), ["entity", "seen"]))
+        .groupBy("entity", "term")
+        .agg(F.count_distinct("origin").alias("n"))
+        .where(F.col("n") >= rules.min_contexts)
+    )
     # Of a term's entities, a broader term can disclose most about the one with the most documents.
     risky = materialize(
         suspects.join(attested, ["entity", "term"], "left_semi")
@@ -307,7 +319,8 @@ def find_personal_data(
     test; one that fails is not tried again in parts. Entities of different kinds may overlap.
 
     Whole texts are searched; null and empty ones have no spans. Each input row gives one row and
-    counts as one document, whatever its id and however often it repeats. Other columns are ignored.
+    counts as one document, whatever its id and however often it repeats. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return _with_spans(docs.select("doc_id", "text"), "spans", rules, broader_terms).drop("text")
 

@@ -4,8 +4,10 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from ordermill.llm import queries
 from ordermill.llm.personal_data import (
@@ -16,7 +18,7 @@ from ordermill.llm.personal_data import (
 )
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.llm.plans import runs_python
-from tests.support import by_key, in_any_order, rows_of
+from tests.support import by_key, in_any_order, rows_of, total_of
 
 CARD = "4111 1111 1111 1111"
 
@@ -177,6 +179,62 @@ def test_a_term_in_one_copy_each_of_three_documents_counts_three_times(corpus):
     assert by_key(disclosing_terms(docs), "term", "disclosure")["quillfeather"] == pytest.approx(1)
 
 
+def origins_by_hand(texts):
+    """The first of the texts, by Spark's hash, to have most of each one's runs of three terms."""
+    credit, origins = {}, {}
+    for place, text in enumerate(sorted(texts, key=lambda text: xxh64_intdigest(text, 42) ^ 2**63)):
+        terms = re.findall(r"\w+", text.lower())
+        runs = set(zip(terms, terms[1:], terms[2:]))
+        votes = Counter(credit.setdefault(run, place) for run in runs)
+        origins[text] = min(votes, key=lambda first: (-votes[first], first))
+    return origins
+
+
+def disclosure_by_hand(texts, rules):
+    """Every entity held against every term."""
+    terms = {text: set(re.findall(r"\w+", text.lower())) for text in texts}
+    named = {text: {text[a:b].lower() for _, a, b in identifiers_by_hand(text)} for text in texts}
+    with_term, found = Counter(term for text in texts for term in terms[text]), {}
+    for entity in set().union(*named.values()):
+        own = [text for text in texts if entity in named[text]]
+        origins, prior = origins_by_hand(set(own)), len(own) / len(texts)
+        for term, count in with_term.items():
+            together = [origins[text] for text in own if term in terms[text]]
+            if len(set(together)) >= rules.min_contexts:
+                share = math.log(len(together) / count / prior) / -math.log(prior)
+                found[term] = max(share, found.get(term, share))
+    return {term: share for term, share in found.items() if share >= rules.max_disclosure}
+
+
+@pytest.mark.parametrize("rules", [PrivacyRules(), PrivacyRules([], 0.55, 2)], ids=["usual", "low"])
+def test_disclosing_terms_equal_all_pairs_of_entity_and_term(corpus, rules):
+    rng = random.Random(4)
+
+    def about(person):
+        clues = [f"clue{person}x{n}" for n in range(4) if rng.random() < 0.7]
+        twin = [f"twin{person}@example.org"] * (person % 3 == 0)
+        return " ".join([*clues, *[f"p{person}@example.org", *twin] * (rng.random() < 0.75)])
+
+    people = (rng.choices(range(40), range(1, 41), k=rng.randrange(3)) for _ in range(400))
+    texts = [" ".join([prose(25, n), *map(about, some)]) for n, some in enumerate(people)]
+    texts += [*texts[:30], *(f"{text} {end}" for text in texts[20:60] for end in "ab")]
+    expected = disclosure_by_hand(texts, rules)
+    found = by_key(disclosing_terms(corpus(documents(texts)), rules), "term", "disclosure")
+    assert len(expected) > 50 and found == pytest.approx(expected)
+
+
+def test_lists_of_addresses_cost_in_proportion_to_their_size(spark, corpus):
+    def bytes_moved(addresses):
+        staff = " ".join(f"name{n} at mail{n}@example.org" for n in range(addresses))
+        lists = [staff.replace(" at ", f" {word} ") for word in ("desk", "room", "team")]
+        docs = corpus(documents([*lists, *(f"example org {prose(20, n)}" for n in range(50))]))
+        with total_of(spark, "shuffleWriteBytes", "outputBytes") as moved:
+            assert disclosing_terms(docs).count() == 2 * addresses
+        return moved() / sum(map(len, lists))
+
+    assert bytes_moved(5000) < 1.1 * bytes_moved(500) < 60
+
+
 def test_listed_names_are_protected_too(corpus):
     texts = [f"{prose(9, n)} ADA Vexley of Mirthwick {prose(9, n + 9)}" for n in range(3)]
     texts += ["ada vexleyson", *(f"of {prose(9, n)} ada" for n in range(100, 140))]
