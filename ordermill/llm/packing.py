@@ -6,20 +6,28 @@ length as it can fill, and one more for each binary digit of the rest. So no seq
 documents, none needs padding, and no token is lost. A batch is drawn from a single bucket.
 """
 
+import math
+import random
+from collections.abc import Mapping
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.numbering import numbered
+from ordermill.functions.counters import counter
 from ordermill.llm.tokens import Encoder
 from ordermill.llm.workers import map_texts
 from ordermill.scratch import materialize
 
 ID_BYTES = 4
 
+# The bound on the tasks whose counts are broadcast, at some 120 bytes each: 250 TB of input.
+BROADCAST_TASKS = 2_000_000
+
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 
 def _exponent(name: str, value: int) -> int:
     if value < 1 or value & (value - 1):
@@ -72,27 +80,54 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     )
 
 
+def _mixed(place: Column, count: int, seed: int) -> Column:
+    """A permutation of the places below ``count`` in which any stretch draws evenly on them all."""
+    step = round(count * _GOLDEN_SECTION)
+    while math.gcd(step, count) != 1:
+        step += 1
+    shift = random.Random(seed).randrange(count)
+    return ((place.cast("decimal(18, 0)") * step + shift) % count).cast("long")
+
+
+def _by_length(values: Mapping[int, Column]) -> Column:
+    """The value for a row's ``length``. No other is evaluated."""
+    chosen = F.when(F.lit(False), F.lit(0).cast("long"))
+    for length, value in values.items():
+        chosen = chosen.when(F.col("length") == length, value)
+    return chosen
+
+
 def bucket_by_length(pieces: DataFrame, batch_tokens: int, seed: int = 0) -> DataFrame:
     """Make each piece a sequence, and deal the sequences of one length into batches.
 
     ``sequence_id`` counts from 0 without gaps, through one bucket after another from the longest
-    down, and within a bucket in a shuffled order that ``seed`` decides. ``batch`` counts within the
-    bucket. Every batch but a bucket's last holds ``batch_tokens`` tokens. ``offset``, a piece's
-    place in its sequence, is always 0.
+    down. ``batch`` counts within the bucket. Every batch but a bucket's last holds ``batch_tokens``
+    tokens, drawn from all over the input; the input's order and ``seed`` decide which. ``offset``,
+    a piece's place in its sequence, is always 0.
+
+    The pieces are stored once and not shuffled. Each task counts its own by length as it stores
+    them, and learns from one row how many the tasks before it had.
     """
-    stored = materialize(pieces)
-    # One row for each power of two.
-    sizes = sorted(stored.groupBy("length").count().collect(), reverse=True)
-    if sizes and _exponent("batch_tokens", batch_tokens) < _exponent("length", sizes[0].length):
+    lengths = [2**exponent for exponent in range(_exponent("batch_tokens", batch_tokens), -1, -1)]
+    in_task = _by_length({length: counter() for length in lengths})
+    stored = materialize(pieces.withColumns({"_task": F.spark_partition_id(), "_place": in_task}))
+    counts = materialize(stored.groupBy("_task", "length").count())
+    sizes = dict(sorted(counts.groupBy("length").sum("count").collect(), reverse=True))
+    if not set(sizes) <= set(lengths):
         raise ValueError(f"a batch of {batch_tokens} tokens can't hold the longest sequence")
-    first_id = F.lit(0).cast("long")
-    for size, so_far in zip(sizes[1:], accumulate(size["count"] for size in sizes)):
-        first_id = F.when(F.col("length") == size.length, so_far).otherwise(first_id)
-    identity = [F.lit(seed), F.col("doc_id"), F.col("start"), F.col("doc_tokens")]
+
+    by_task = counts.groupBy("_task").pivot("length", [1, *sizes.keys() - {1}]).sum("count")
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.zeroifnull(F.sum(f"{n}").over(earlier)).alias(f"_before_{n}") for n in sizes)
+    starts = by_task.select("_task", *before)
+    few = by_task.count() <= BROADCAST_TASKS
     place = F.col("_place")
-    return numbered(stored, "length", identity, "_place").select(
-        *stored.columns,
-        (first_id + place).alias("sequence_id"),
+    mixed = {n: _mixed(F.col(f"_before_{n}") + place, size, seed) for n, size in sizes.items()}
+    first_ids = dict(zip(sizes, map(F.lit, accumulate(sizes.values(), initial=0))))
+    placed = stored.join(F.broadcast(starts) if few else starts, "_task")
+    return placed.withColumn("_place", _by_length(mixed)).select(
+        *pieces.columns,
+        (_by_length(first_ids) + place).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
         F.call_function("div", place * F.col("length"), F.lit(batch_tokens)).alias("batch"),
     )
@@ -109,6 +144,7 @@ def pack_documents(
 
     The columns are those of :func:`decompose` and :func:`bucket_by_length`. A null or empty text
     gives one sequence with just the end token. Rows that repeat, share an id or have none are each
-    packed. Other columns are ignored, and an empty table gives no sequences.
+    packed, and numbered by their place in the input. Other columns are ignored, and an empty table
+    gives no sequences.
     """
     return bucket_by_length(decompose(docs, tokenizer_path, end_id, max_length), batch_tokens)

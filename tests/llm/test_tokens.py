@@ -11,13 +11,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ordermill.llm import queries
+from ordermill.llm import packing, queries
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from ordermill.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.llm.plans import plan_of
-from tests.support import in_any_order, rows_of
+from tests.support import in_any_order, rows_of, total_of
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = [
@@ -123,6 +123,22 @@ def test_odd_rows_come_back_whole_in_full_batches(corpus, without_broadcasts):
     assert all(n * size == 256 for (size, batch), n in sizes.items() if (size, batch + 1) in sizes)
 
 
+def test_token_ids_are_not_shuffled_and_batches_draw_on_all_the_input(spark, corpus, monkeypatch):
+    # All rows share an id, so only their place in the input tells them apart.
+    docs = corpus([(1, prose(100 + seed, seed), None, None) for seed in range(300)])
+
+    def packed():
+        return pack_documents(docs, tokenizer_file(WORD_LEVEL), 2, 64, 1024).collect()
+
+    with total_of(spark, "shuffleWriteBytes") as shuffled:
+        pieces = packed()
+    assert shuffled() < sum(len(piece.ids) for piece in pieces) / 50
+    sizes = [piece.doc_tokens for piece in pieces if (piece.length, piece.batch) == (64, 0)]
+    assert len(set(sizes)) > 12 and max(sizes) > 2 * min(sizes)
+    monkeypatch.setattr(packing, "BROADCAST_TASKS", 0)
+    assert sorted(packed()) == sorted(pieces)
+
+
 def test_packing_nothing_and_wrong_lengths(corpus):
     path = tokenizer_file(WORD_LEVEL)
     assert pack_documents(corpus([]), path, 2).isEmpty()
