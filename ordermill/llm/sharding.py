@@ -9,6 +9,7 @@ every other row stays where it is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.joins import unused_name
 from ordermill.llm.numbering import numbered
 
 # The multiplier of the paper's linear congruential generator, and its two halves. Spark refuses to
@@ -55,13 +56,17 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """``rows`` with their ``shard``, and their ``slot`` in it, which counts from 0 without gaps.
 
-    Slots follow a hash of the key, so a shard read by slot is shuffled. No task holds a whole
-    shard. Rows that share a key, null included, share a shard and get consecutive slots. Other
-    columns are carried along whatever they hold, except that ``shard`` and ``slot`` are replaced.
-    An empty table gives an empty result.
+    Slots follow a hash of the whole row, so a shard read by slot is shuffled, and in the same order
+    for any layout of the input. No task holds a whole shard. Rows that share a key, null included,
+    share a shard, and rows that repeat get consecutive slots. Other columns are carried along
+    whatever they hold, except that ``shard`` and ``slot`` are replaced. An empty table gives an
+    empty result.
     """
-    sharded = rows.withColumn("shard", shard_of(F.col(key), shards))
-    return numbered(sharded, "shard", [F.lit("slot"), F.col(key)], "slot", even_groups=shards)
+    content = unused_name(rows, "_content")
+    hashed = rows.drop("shard", "slot").withColumn(content, F.xxhash64(F.to_json(F.struct("*"))))
+    sharded = hashed.withColumn("shard", shard_of(F.col(key), shards))
+    identity = [F.col(key), F.col(content)]
+    return numbered(sharded, "shard", identity, "slot", even_groups=shards).drop(content)
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

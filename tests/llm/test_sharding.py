@@ -69,6 +69,11 @@ def test_odd_rows_and_clashing_columns(corpus, without_broadcasts):
     assert all(slots == list(range(len(slots))) for slots in slots_by_shard(found).values())
 
 
+def test_rows_with_one_id_get_the_same_slots_in_any_layout(corpus):
+    rows = [(doc_id, str(n), None, None) for n in range(50) for doc_id in (7, None)]
+    assert rows_of(assign_shards(corpus(rows), 4)) == rows_of(assign_shards(corpus(rows[::-1]), 4))
+
+
 def test_no_rows_and_no_shards(corpus):
     assert assign_shards(corpus([]), 4).isEmpty()
     with pytest.raises(ValueError, match="shards"):
