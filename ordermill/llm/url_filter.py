@@ -9,14 +9,13 @@ one bit in each word of a single block, so that a probe is one look-up.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.joins import join_on_key
-from ordermill.operators.skew import bit_at, salted_join
+from ordermill.llm.joins import join_on_key, shuffle_strategy
+from ordermill.operators import bloom
+from ordermill.operators.skew import salted_join
 from ordermill.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,8 +24,6 @@ ALLOW, BLOCK = "allow", "block"
 TRACKING_PARAMETERS = r"utm_\w+|ref|fbclid|gclid|msclkid"
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
-_WORDS = tuple(f"word_{index}" for index in range(8))
-_BLOCK_BITS = 64 * len(_WORDS)
 
 
 @dataclass(frozen=True)
@@ -79,28 +76,12 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
-def _with_hashes(rows: DataFrame, blocks: int) -> DataFrame:
-    return rows.withColumns(
-        {
-            "block": F.pmod(F.xxhash64("canonical_url"), F.lit(blocks)),
-            "bits": F.xxhash64(F.lit("bits"), "canonical_url"),
-        }
-    )
-
-
-def _word_masks() -> dict[str, Column]:
-    return {word: bit_at(F.shiftright("bits", 6 * n) % 64) for n, word in enumerate(_WORDS)}
-
-
 def _probed(rows: DataFrame, listed: DataFrame, bits_per_url: int, filter_bytes: int) -> DataFrame:
     """``rows`` with ``possible_hit``, which is false only for a URL that is not listed."""
-    blocks = max(1, min(listed.count() * bits_per_url, 8 * filter_bytes) // _BLOCK_BITS)
-    masks = _word_masks()
-    bloom = _with_hashes(listed, blocks).groupBy("block")
-    bloom = materialize(bloom.agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items())))
-    all_set = reduce(and_, (F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()))
-    hit = F.col("canonical_url").isNotNull() & F.coalesce(all_set, F.lit(False))
-    probed = _with_hashes(rows, blocks).join(F.broadcast(bloom), "block", "left")
+    blocks = max(1, min(listed.count() * bits_per_url, 8 * filter_bytes) // (64 * len(bloom.WORDS)))
+    bits = bloom.build_filter(listed, "canonical_url", blocks * bloom.VALUES_PER_BLOCK - 1)
+    probed = bloom.probe_filter(rows, "canonical_url", F.broadcast(materialize(bits)), "hit")
+    hit = F.col("canonical_url").isNotNull() & F.col("hit")
     return probed.select(*rows.columns, hit.alias("possible_hit"))
 
 
@@ -141,11 +122,13 @@ def judge_urls(
     listed = materialize(listed.distinct()).dropna()
     parsed = pages.select("page_id", "url", canonical_url(url).alias("canonical_url"))
     probed = _probed(parsed, listed, bits_per_url, filter_bytes)
+    hits = materialize(probed.where("possible_hit"))
     checked = salted_join(
-        materialize(probed.where("possible_hit")),
+        hits,
         listed.withColumn("listed", F.lit(True)),
         "canonical_url",
         ["page_id", "url"],
+        strategy=shuffle_strategy(hits),
     )
     judged = (
         probed.where(~F.col("possible_hit"))

@@ -1,10 +1,13 @@
 """All URLs here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.llm import queries
 from ordermill.llm.url_filter import ALLOW, BLOCK, Rule, allowed_pages, canonical_url, judge_urls
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import sample_table, with_clashing_columns
 from tests.llm.plans import runs_python
 from tests.support import by_key, in_any_order, rows_of
 
@@ -77,6 +80,35 @@ def test_filtering_keeps_all_columns_and_repeated_rows(tables, pages, without_br
     assert rows_of(kept, "page_id", "url") == in_any_order(row for row in rows if row[1] != bad)
 
 
+STANDING_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
+
+def judged_by_hand(url, listed_hosts):
+    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (parts[1].lower(), parts[2]) if parts else ("", "")
+    split = ((rule, *rule.split("/", 1)) for rule in STANDING_RULES)
+    fitting = [r for r, h, p in split if f".{host}".endswith(f".{h}") and path.startswith(f"/{p}")]
+    rule = max(fitting, key=len, default=None)
+    by_list = BLOCK if re.search(listed_hosts, host) else ALLOW
+    return host, path, rule, STANDING_RULES.get(rule, by_list)
+
+
+def test_the_sample_against_a_plain_reading_of_the_rules(spark, sample_data):
+    crawl = queries.read_table(spark, str(sample_data / "sf0.1"), "pages")
+    verdicts = queries.url_verdicts(crawl, crawl.where("url RLIKE '(?i)://[^/]*(casino|spam)'"))
+    assert rows_of(verdicts, *verdicts.columns[:5]) == in_any_order(
+        (page["page_id"], *judged_by_hand(page["url"], "casino|spam"))
+        for page in sample_table(sample_data, "pages", "sf0.1")
+    )
+    assert not verdicts.where("listed AND rule IS NULL").isEmpty()
+
+
 def test_empty_tables(pages):
     assert judge_urls(pages([]), pages(LISTED), RULES).isEmpty()
     assert rows_of(judge_urls(pages(LISTED[:1]), pages([])), "verdict") == [(ALLOW,)]
