@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.filesystem import OwnFolder
 from ordermill.llm import queries
 from ordermill.llm.decontamination import decontaminate
 from ordermill.llm.packing import pack_documents
@@ -19,32 +20,66 @@ from ordermill.llm.personal_data import sanitise
 from ordermill.llm.quality_rules import filter_quality
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.llm.tokens import tokenizer_file
-from ordermill.scratch import materialize
+from ordermill.llm.workers import with_small_batches
+from ordermill.scratch import scratch_path, scratch_scope, stored_at
+from ordermill.settings import RECOMMENDED
 
 
+@with_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go, and very long ones are measured whole. A null language or source is a
+    group like any other, and a value on a threshold passes. Repeated rows stay or go together.
+    Extra columns are carried along, and no documents give none.
+    """
     return filter_quality(docs)
 
 
+@with_small_batches
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts are one group, and very long ones are fingerprinted whole. A null id comes
+    last, a hash of the text decides between equal ids, and of repeated rows one stays. Extra
+    columns are carried along, and no documents give none.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
+@with_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that give a benchmark item away."""
+    """Drop the documents that give a benchmark item away.
+
+    Null and empty texts stay, and very long ones are searched whole. Each row is judged by its own
+    text, whatever its id, so repeated rows stay or go together. Extra columns are carried along,
+    and no documents give none.
+    """
     return decontaminate(docs, queries.read_table(spark, folder, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and update ``n_chars``."""
+    """Replace identifiers and the terms that disclose them, and update ``n_chars`` if it is there.
+
+    Every row stays, whatever its id and even if it repeats. Null and empty texts are left as they
+    are, and very long ones are searched whole. Spans that overlap are all masked. Extra columns are
+    carried along, and no documents give none.
+    """
+    masked = sanitise(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
-    return sanitise(docs).withColumn("n_chars", length)
+    return masked.withColumn("n_chars", length)
 
 
+@with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into sequences, each with its token ids and their checksum."""
+    """Cut the documents into sequences, each with its token ids and their checksum.
+
+    A null or empty text gives just the end token, and a very long one many full sequences. Rows
+    that repeat, share an id or have none are each packed. Extra columns are dropped, and no
+    documents give no sequences. The result is stored, and doesn't read ``docs`` again.
+    """
     sequences = pack_documents(
         docs,
         tokenizer_file(queries.PACKING_TOKENIZER),
@@ -68,13 +103,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of a folder's documents.
 
     Every stage's result is written as Parquet to the shared checkpoint folder and read again, so a
-    lost executor costs a part of one stage. Null and empty texts go in the first stage, repeated
-    rows in the second. Extra columns are carried up to the last. No documents give no sequences.
+    lost executor costs a part of one stage. Once it is stored, the stage's working tables and the
+    result before it are removed. Each stage says what it makes of odd rows: null and empty texts
+    go in the first, repeated rows and ties in the second, and texts of any length are read whole.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, pack) = STAGES
+    docs, superseded = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in filters:
+        result = OwnFolder(spark, scratch_path(spark, name))
+        with scratch_scope(spark):
+            docs = stored_at(stage(spark, docs, sf_dir), f"{result.path}/rows")
+        if superseded:
+            superseded.remove()
+        superseded = result
+    sequences = pack(spark, docs, sf_dir)
+    superseded.remove()
+    return sequences
 
 
 def main() -> None:
@@ -82,7 +126,7 @@ def main() -> None:
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences, divided by their length")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    spark = SparkSession.builder.appName("corpus-pipeline").config(map=RECOMMENDED).getOrCreate()
     run(spark, arguments.folder).write.partitionBy("length").parquet(arguments.output)
 
 

@@ -151,7 +151,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Whole texts are fingerprinted. Null and empty texts have the fingerprint 0 and link like any
     other. Each input row gives one row, however often it repeats. A row without an id is kept only
-    if no row of its group has one, and then ``component_id`` is null. Other columns are ignored.
+    if no row of its group has one, and then ``component_id`` is null. Other columns are ignored,
+    and an empty table gives no rows.
     """
     signed = materialize(fingerprints(docs, shingle_words))
     grouped = look_up(signed, fingerprint_groups(signed, max_distance), "fingerprint", ["key"])

@@ -1,13 +1,17 @@
 """The documents, the benchmark item and the address here are made up."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermill.llm.tokens import tokenizer_file
 from ordermill.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, with_clashing_columns
-from tests.support import rows_of, write_parquet
+from tests.support import in_any_order, rows_of, write_parquet
 
 ITEM = prose(30, 999)
 
@@ -60,3 +64,38 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
+
+
+ODD = [*ODD_TEXTS, prose(100_000, 1), prose(80, 2), prose(80, 3)]
+ODD_ROWS = [*documents(ODD[:-1], None, None), (len(ODD) - 2, ODD[-1], None, None)] * 2
+ODD_ROWS += [(None, prose(80, 4), None, None)]
+
+# What each filtering stage leaves of the odd rows. The first three texts have no words.
+LEFT = {
+    "quality_rules": [row for row in ODD_ROWS if row[1] not in ODD_TEXTS],
+    "near_dedup": [row for row in set(ODD_ROWS) if row[1] not in ODD_TEXTS[1:3]],
+    "decontamination": ODD_ROWS,
+    "personal_data": ODD_ROWS,
+}
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_by_itself(spark, corpus, tmp_path, without_broadcasts, name):
+    docs, before = with_clashing_columns(corpus(ODD_ROWS)), spark.conf.getAll
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, []))
+    assert spark.conf.getAll == before
+    if name in LEFT:
+        assert result.dtypes == docs.dtypes
+        assert rows_of(result, *docs.columns[:4]) == in_any_order(LEFT[name])
+    else:
+        assert rows_of(result.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+
+
+def test_a_run_keeps_no_text_once_it_is_packed(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents(prose(80, seed) for seed in range(20)))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*.parquet"))
+    assert corpus_pipeline.run(spark, folder).where("start = 0").count() == 20
+    files = set(shared.rglob("*.parquet")) - earlier
+    left = {name for file in files for name in pq.read_schema(file).names}
+    assert "ids" in left and not left & {"text", "key", "terms"}
