@@ -92,7 +92,8 @@ def write_clean_orders(orders: DataFrame, path: str, order_by: Sequence[str] = (
 
 def write_summary(totals: DataFrame, path: str) -> None:
     """Write revenue per day in ascending date order, replacing earlier output."""
-    write_csv(_with_iso_dates(sort_summary(totals)), path)
+    # The calendar bounds the table, so one task can sort it without a sample and a further shuffle.
+    write_csv(_with_iso_dates(sort_summary(totals.coalesce(1))), path)
 
 
 def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
