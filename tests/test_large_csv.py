@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill import clean_orders, full_refresh
 from ordermill.errors import InputError
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.settings import private_session
 from ordermill.sources import quote_state, records
 from ordermill.sources.csv_files import read_export
 from ordermill.sources.deliveries import (
@@ -45,9 +46,14 @@ def small_splits(spark, as_on_large_data):
 
 
 @pytest.fixture(params=[16, 1 << 20], ids=["split", "whole"])
-def any_splits(request, spark, small_splits):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
-        yield
+def any_splits(request, monkeypatch):
+    """Set the size of splits for the CSV files alone, not for the tables that describe them."""
+
+    def splitting(spark, defaults):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+            return private_session(spark, defaults)
+
+    monkeypatch.setattr(records, "private_session", splitting)
 
 
 def in_source_order(rows):
