@@ -79,11 +79,12 @@ def find_strays(marks: DataFrame) -> DataFrame:
     Args:
         marks: All marks of some files, with ``line_no`` and ``settled`` counted over each ``path``.
     """
-    opens, settled = F.col("opens"), F.col("settled")
-    scanned = slice_in_order(marks, ["path"], ["line_no"]).scan(
-        opened=sum_before(opens.cast("long")), last_settled=nearest_before(settled)
+    # A mark can close only what the one before it opened, in the same file and not settled since.
+    opens, stretch = F.col("opens"), F.struct("path", "settled")
+    scanned = slice_in_order(marks, [], ["path", "line_no"]).scan(
+        opened=sum_before(opens.cast("long")), last_stretch=nearest_before(stretch)
     )
-    closes = F.col("closes") & settled.eqNullSafe(F.col("last_settled"))
+    closes = F.col("closes") & stretch.eqNullSafe(F.col("last_stretch"))
     # Most marks leave the same state whichever they meet. Each of the others flips it if it opens.
     resets = ~closes | (F.col("reopens") == opens)
     scanned = scanned.scan(at_reset=nearest_before(F.when(resets, F.col("opened"))))
