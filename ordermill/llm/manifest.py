@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.merkle import PROOF, Forest, Shape, digest_of, fold_proof
-from ordermill.scratch import materialize
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
