@@ -105,13 +105,14 @@ def _first_read(lines: DataFrame) -> DataFrame:
     A line that has all the fields of an order, and neither opens nor closes a value, is not noted.
     """
     line, mark = F.col("line"), quote_state.is_mark()
-    wide = F.substring_index("text", ",", len(ORDER_COLUMNS) - 1) != F.col("text")
+    short = F.substring_index("text", ",", len(ORDER_COLUMNS) - 1) == F.col("text")
     began_inside = count_before(F.expr("turns AND NOT (side OR opens)"), line) > 0
-    lines = lines.withColumns({"wide": wide & ~mark, "began_inside": began_inside})
-    doubtful = f"turns OR NOT wide AND (side OR began_inside OR line < {_LEADING_LINES})"
+    maybe_inside = F.expr(f"side OR began_inside OR line < {_LEADING_LINES}")
     noted = mark | F.col("kept")
-    lines = lines.withColumn("kept", F.expr(doubtful)).withColumn(
-        "row", F.floor(count_before(noted, line) / _NOTES_PER_ROW)
+    lines = (
+        lines.withColumn("began_inside", began_inside)
+        .withColumn("kept", F.col("turns") | (maybe_inside & (mark | short)))
+        .withColumn("row", F.floor(count_before(noted, line) / _NOTES_PER_ROW))
     )
     note = F.expr(
         "struct(line, even, odd, settled, opens, closes, reopens, turns, "
@@ -121,7 +122,7 @@ def _first_read(lines: DataFrame) -> DataFrame:
         "filled": F.col("text") != "",
         "misread_outside": quote_state.misread(inside=False),
         "misread_inside": quote_state.misread(inside=True),
-        **{name: F.col(name) for name in ("turns", "settles", "wide", "kept")},
+        **{name: F.col(name) for name in ("turns", "settles", "kept")},
     }
     # The least of one struct would double the time of this read.
     at = "if(text != '', line, NULL)"
@@ -144,8 +145,7 @@ def _reading(outside: bool) -> Column:
             min(if(side = {outside}, first, NULL)) AS first,
             sum(if(side = {outside}, filled, 0)) AS records,
             sum(if(side = {outside}, misread_outside, misread_inside)) AS misread,
-            sum(if(side = {outside}, 0, lines - kept)) AS unnoted,
-            sum(if(side = {outside}, 0, wide)) AS swallowed)"""
+            sum(if(side = {outside}, 0, lines - kept)) AS unnoted)"""
     )
 
 
@@ -179,7 +179,7 @@ def _outline(counts: DataFrame) -> DataFrame:
     ends_inside = F.sum("turns").over(whole_file) % 2 == 1
     return splits.select(
         F.col("path").alias("file"),
-        *("start", "size", "task", "unnoted", "swallowed"),
+        *("start", "size", "task", "unnoted"),
         part.alias("part"),
         F.first("first", ignorenulls=True).over(whole_file).alias("first"),
         F.greatest(F.sum("records").over(whole_file) - 1, F.lit(0)).alias("records_in_file"),
@@ -206,8 +206,7 @@ class _Scan:
             "max(task) + 1 AS tasks",
             "bool_or(has_strays) AS has_strays",
             "sum(unnoted) AS unnoted",
-            "sum(swallowed) AS swallowed",
-            "max_by(file, swallowed) AS worst_file",
+            "max_by(file, unnoted) AS worst_file",
             "bool_or(first.turns) AS long_header",
         ).first()
         notes = counts.selectExpr("path", "xxhash64(path, start) AS split", "side", "inline(notes)")
@@ -286,10 +285,10 @@ def cut_lines(lines: DataFrame, digests: bool = False) -> CsvFiles:
     if scan.findings.has_strays:
         strays = quote_state.find_strays(scan.marks())
         scan = _Scan.of(quote_state.corrected(turning, strays, scan.findings.tasks))
-    if scan.findings.swallowed:
+    if scan.findings.unnoted:
         log.warning(
-            "%d lines that look like records lie inside quoted values, most of them in %s",
-            scan.findings.swallowed,
+            "%d lines that could be records lie inside quoted values, most of them in %s",
+            scan.findings.unnoted,
             scan.findings.worst_file,
         )
     outline = scan.with_headers()

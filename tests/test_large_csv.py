@@ -226,7 +226,7 @@ def test_records_between_two_stray_quotes_are_reported(spark, tmp_path, caplog):
     write_text(tmp_path / "a.csv", f"{HEADER}\n{taken_in}\n")
     report = check_files(scan_folder(spark, str(tmp_path)))
     assert rows_of(report, "records", "longest_record") == [(1, len(taken_in))]
-    assert re.search("500 lines that look like records .*a.csv", caplog.text)
+    assert re.search("500 lines that could be records .*a.csv", caplog.text)
 
 
 def test_large_and_small_files_share_one_source_order(spark, tmp_path):
