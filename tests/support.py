@@ -12,6 +12,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,10 @@ from ordermill.sources.archive import TABLE_SCHEMAS
 FEED_START = datetime(2025, 4, 1)
 HEADER = ",".join(ORDER_COLUMNS)
 
+# At 1,000 stages Spark forgets a tenth: first the skipped ones, however new, and then the oldest.
+# So of fewer stages than this, only one that did no work can be missing.
+STAGES_REMEMBERED = 800
+
 
 def order(order_id="1", **values):
     """A valid raw row, with some of its values replaced."""
@@ -159,13 +164,22 @@ def stage_figures(spark, *metrics):
     context = spark.sparkContext
     label, scala = f"stages-{uuid4().hex}", context._jsc.sc()
 
+    def figures_of(number):
+        try:
+            stage = scala.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+            return (0,) * len(metrics)
+        return tuple(getattr(stage, metric)() for metric in metrics)
+
     def figures():
         scala.listenerBus().waitUntilEmpty()
         tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
         numbers = sorted({stage for job in jobs for stage in job.stageIds})
-        stages = map(scala.statusStore().lastStageAttempt, numbers)
-        return [tuple(getattr(stage, metric)() for metric in metrics) for stage in stages]
+        assert len(numbers) < STAGES_REMEMBERED
+        return list(map(figures_of, numbers))
 
     context.setLocalProperty("spark.jobGroup.id", label)
     try:
