@@ -17,14 +17,15 @@ def without_commas(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit(""))
 
 
-def parse_amount(text: Column) -> Column:
-    """Stripped, comma-free text as a number with 18 decimals.
+def parse_amount(text: Column, kind: str = EXACT_AMOUNT) -> Column:
+    """Stripped, comma-free text as a decimal of this ``kind``, by default with 18 decimals.
 
-    Null unless it is an ASCII decimal below 10^15 in magnitude, with optional sign and exponent.
+    Null unless it is an ASCII decimal that fits, with optional sign and exponent. By default that
+    means a magnitude below 10^15.
     """
     # The cast judges magnitude by the exponent alone, and so refuses a zero such as 0e99.
-    zero = F.when(matches(text, _ZERO), F.lit(0).cast(EXACT_AMOUNT))
-    return F.when(matches(text, _NUMBER), F.coalesce(text.try_cast(EXACT_AMOUNT), zero))
+    zero = F.when(matches(text, _ZERO), F.lit(0).cast(kind))
+    return F.when(matches(text, _NUMBER), F.coalesce(text.try_cast(kind), zero))
 
 
 def to_cents(amount: Column) -> Column:

@@ -43,7 +43,14 @@ def _shared_header(files: DataFrame, path: str) -> list[str]:
 
 
 def read_export(spark: SparkSession, path: str, sequence_column: str | None = None) -> DataFrame:
-    """Read raw orders from a CSV file, or from a folder of files that share one header.
+    """Raw orders: the six order columns and ``row_seq``, as :func:`read_columns` gives them."""
+    return read_columns(spark, path, ORDER_COLUMNS, sequence_column)
+
+
+def read_columns(
+    spark: SparkSession, path: str, names: Sequence[str], sequence_column: str | None = None
+) -> DataFrame:
+    """Read some columns from a CSV file, or from a folder of files that share one header.
 
     Columns are found by header name and read as text; others are ignored. ``row_seq`` gives the
     source order: the whole number in ``sequence_column`` if one is named, else a struct of the
@@ -56,7 +63,7 @@ def read_export(spark: SparkSession, path: str, sequence_column: str | None = No
     with missing_input_reported(path):
         export = cut_lines(read_lines(spark, path))
     header = _shared_header(export.files, path)
-    required = dict.fromkeys([*ORDER_COLUMNS, *filter(None, [sequence_column])])
+    required = dict.fromkeys([*names, *filter(None, [sequence_column])])
     if missing := [name for name in required if name not in header]:
         raise ColumnError(f"{path} lacks required columns: {', '.join(missing)}")
     if repeated := [name for name in required if header.count(name) > 1]:
@@ -69,7 +76,7 @@ def read_export(spark: SparkSession, path: str, sequence_column: str | None = No
     records = records.withColumn("fields", fields(F.col("record")))
     in_file_order = F.struct("file", "record_no")
     place = value(sequence_column).cast("long") if sequence_column else in_file_order
-    return records.select(place.alias("row_seq"), *map(value, ORDER_COLUMNS))
+    return records.select(place.alias("row_seq"), *map(value, names))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
