@@ -12,7 +12,13 @@ from ordermill.operators.merge import ADDED, REMOVED, marked
 from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.validate import is_valid, keep_where, valid_orders
 from ordermill.rules import LOST_STATUSES, STANDARD, Rules
-from ordermill.schema import CLEAN_FIELDS, FEED_ORDER, ORDER_COLUMNS, QUARANTINE_SCHEMA
+from ordermill.schema import (
+    CLEAN_FIELDS,
+    EXPORT_SCHEMA,
+    FEED_ORDER,
+    ORDER_COLUMNS,
+    QUARANTINE_SCHEMA,
+)
 from ordermill.scratch import staged
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.running_totals import RunningTotals
@@ -26,7 +32,8 @@ REISSUE = "reissue"
 class OrderStore:
     """A folder with the clean ``orders``, their daily ``summary`` and the export's ``quarantine``.
 
-    Each order records its ``origin``, and the ``row_seq`` or ``message_id`` that it had there.
+    Each order records its ``origin``, and the ``row_seq`` or ``message_id`` that it had there. The
+    raw ``export`` itself is there only after :func:`keep_export`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,6 +42,7 @@ class OrderStore:
         self.orders = KeyedTable(spark, f"{path}/orders", schema, ["order_id"], by_month)
         self.summary = RunningTotals(self.orders, f"{path}/summary", "order_date", "total_revenue")
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, ["row_seq"])
+        self.export = KeyedTable(spark, f"{path}/export", EXPORT_SCHEMA, ["row_seq"])
 
 
 def as_stored(orders: DataFrame, origin: str) -> DataFrame:
@@ -53,6 +61,11 @@ def load_export(store: OrderStore, raw: DataFrame, rules: Rules = STANDARD) -> N
     store.orders.insert(as_stored(clean_orders(raw, rules), EXPORT))
 
 
+def keep_export(store: OrderStore, raw: DataFrame) -> None:
+    """Store the export that a store was loaded from, as it is. Rows that it already has stay."""
+    store.export.insert(raw)
+
+
 def append_new_orders(store: OrderStore, messages: DataFrame, rules: Rules = STANDARD) -> None:
     """Insert the first valid message of each order that isn't stored yet.
 
@@ -168,7 +181,7 @@ def compact_store(store: OrderStore) -> list[str]:
         left for the storage's owner to expire. Those that this run made are removed.
     """
     store.summary.catch_up()
-    tables = (store.orders, store.summary, store.quarantine)
+    tables = (store.orders, store.summary, store.quarantine, store.export)
     for table in tables:
         table.compact()
     return [path for table in tables for path in table.free_superseded()]

@@ -1,9 +1,20 @@
 """Rehearsals of the jobs that publish stored tables and keep them current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.plans import consolidate, gate, history, ledger, publish, quarantine, store
+from ordermill.plans import (
+    consolidate,
+    gate,
+    history,
+    ledger,
+    publish,
+    quarantine,
+    retention,
+    store,
+)
 from ordermill.queries.common import (
     REISSUE_PERIOD,
     export_orders,
@@ -24,6 +35,9 @@ _BATCHES = 2
 # The forms that a replay adds to the date rule: 31.12.2024 and 20241231.
 _ADDED_DATE_FORMS = ("d.M.yyyy", "yyyyMMdd")
 
+# Customers without a sign of life from this day on are forgotten.
+_RETENTION_CUTOFF = date(2024, 5, 1)
+
 
 def _store_of_export(spark: SparkSession, archive: str) -> store.OrderStore:
     orders = store.OrderStore(spark, scratch_path(spark, "store"))
@@ -116,6 +130,15 @@ def compact_clean_table(spark: SparkSession, archive: str) -> DataFrame:
     return plain(every_file.parquet(stored.orders.folder.path).select(*ORDER_COLUMNS, "message_id"))
 
 
+def forget_inactive_customers(spark: SparkSession, archive: str) -> DataFrame:
+    """Erase the ids of long-inactive customers from a store, and return each row's ids there."""
+    raw, stored = raw_orders(spark, archive), _store_of_export(spark, archive)
+    quarantine.load_quarantine(stored, raw)
+    store.keep_export(stored, raw)
+    retention.forget_inactive_customers(stored, order_feed(spark, archive), _RETENTION_CUTOFF)
+    return retention.trace_export(stored)
+
+
 def consolidate_order_sources(spark: SparkSession, archive: str) -> DataFrame:
     """Build one order table and summary from all four sources, and return the written table."""
     paths = [scratch_path(spark, label) for label in ("orders", "summary", "set-aside")]
