@@ -13,6 +13,7 @@ from ordermill.errors import CheckError, InputError
 from ordermill.filesystem import require_apart
 from ordermill.operators.clean import clean_orders
 from ordermill.plans import (
+    audit,
     consolidate,
     gate,
     history,
@@ -20,6 +21,7 @@ from ordermill.plans import (
     publish,
     quarantine,
     refresh,
+    retention,
     retry,
     store,
 )
@@ -65,6 +67,7 @@ _ARGUMENT_HELP = {
     "store": "the folder of the stored tables",
     "first_day": "the period's first day, as yyyy-MM-dd",
     "last_day": "the period's last day, which is included",
+    "cutoff": "the first day on which an order counts as activity, as yyyy-MM-dd",
     "released": "the Parquet folder for the valid messages of good days",
     "held": "the Parquet folder for all messages of bad days",
 }
@@ -119,6 +122,15 @@ def _reconcile(spark: SparkSession, args: Arguments) -> None:
     refresh.require_agreement(spark, args.clean, args.summary, _rules(args))
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Write a CSV report on the faults of a clean table and its summary, and fail on any."""
+    require_apart(spark, args.export, args.clean, args.summary, args.report)
+    result = audit.audit_outputs(_export(spark, args), args.clean, args.summary, _rules(args))
+    csv_files.write_csv(result.findings, args.report)
+    if not result.passed:
+        raise CheckError(f"{sum(result.counts.values())} findings; {args.report} lists them")
+
+
 def _compare(spark: SparkSession, args: Arguments) -> None:
     """Write a CSV report on the orders in which two clean tables differ, and fail if any do."""
     require_apart(spark, args.old, args.new, args.report)
@@ -154,6 +166,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     stored, raw = store.OrderStore(spark, args.store), _export(spark, args)
     store.load_export(stored, raw, _rules(args))
     quarantine.load_quarantine(stored, raw, _rules(args))
+    if args.keep_export:
+        store.keep_export(stored, raw)
     stored.summary.catch_up()
 
 
@@ -197,6 +211,15 @@ def _list_superseded(folders: Sequence[str]) -> None:
         print(folder)
 
 
+def _forget(spark: SparkSession, args: Arguments) -> None:
+    """Erase the ids of inactive customers from an order store, and fail while old files remain."""
+    stored, cutoff = store.OrderStore(spark, args.store), date.fromisoformat(args.cutoff)
+    erasure = retention.forget_inactive_customers(stored, _feed(spark, args), cutoff, _rules(args))
+    if not erasure.complete:
+        _list_superseded(erasure.unexpired)
+        raise CheckError("erased ids may lie in the listed folders until you delete them")
+
+
 def _withdraw(spark: SparkSession, args: Arguments) -> None:
     """Undo the feed's deliveries of some days in an order store that they were appended to."""
     stored, days = store.OrderStore(spark, args.store), list(map(date.fromisoformat, args.days))
@@ -296,16 +319,19 @@ def _parser() -> argparse.ArgumentParser:
     for command in (daily, from_files):
         command.add_argument("--in-source-order", action="store_true", help="sort the output")
     add("reconcile", _reconcile, "clean", "summary")
+    add("audit", _audit, "export", "clean", "summary", "report")
     add("compare", _compare, "old", "new", "report", cleans=False)
     add("check-files", _check_files, "deliveries", "report", cleans=False)
     add("quarantine", _quarantine, "export", "output")
     add("publish", _publish, "export", "output")
-    add("load", _load, "store", "export")
+    load = add("load", _load, "store", "export")
+    load.add_argument("--keep-export", action="store_true", help="store the raw rows too")
     add("append", _append, "store", "feed")
     add("upsert", _upsert, "store", "feed")
     add("backfill", _backfill, "store", "export", "first_day", "last_day")
     add("replay", _replay, "store", "export")
     add("compact", _compact, "store", cleans=False)
+    add("forget", _forget, "store", "feed", "cutoff")
     withdraw = add("withdraw", _withdraw, "store", "feed")
     withdraw.add_argument("days", nargs="+", help="as yyyy-MM-dd, those withdrawn before included")
     sources = ("export", "reissue", "deliveries", "feed", "first_day", "last_day")

@@ -158,3 +158,29 @@ def test_queries_are_listed_and_wrong_usage_is_refused(run, capsys):
     assert "daily_revenue " in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run("stream bursts @inbox @job")
+
+
+def test_an_audit_fails_on_outputs_that_the_export_has_outgrown(run, tmp_path):
+    write_text(tmp_path / "in.csv", csv_text([order("1")]))
+    write_parquet(tmp_path / "same", numbered([order("1")]), EXPORT_SCHEMA)
+    write_parquet(tmp_path / "grown", numbered([order("1"), order("2")]), EXPORT_SCHEMA)
+    assert run("refresh @in.csv @clean @summary") == 0
+    assert run("audit @same @clean @summary @report") == 0
+    assert run("audit @same @clean @summary @clean") == 1
+    assert run("audit @grown @clean @summary @report") == 1
+    findings = read_csv_folder(tmp_path / "report")
+    assert [(row["finding"], row["subject"]) for row in findings] == [("missing", "2")]
+
+
+def test_forgetting_fails_while_an_earlier_run_has_left_the_ids_in_files(
+    run, spark, tmp_path, monkeypatch, capsys
+):
+    rows = [order("1", order_date="2020-01-01"), order("2", customer_id="C-2")]
+    write_parquet(tmp_path / "export", numbered(rows), EXPORT_SCHEMA)
+    write_parquet(tmp_path / "feed", [], FEED_SCHEMA)
+    assert run("load @store @export --keep-export") == 0
+    monkeypatch.setattr("ordermill.sources.keyed_table._made", {})
+    assert run("forget @store @feed 2024-05-01") == 1
+    assert f"{tmp_path}/store/export/version=1" in capsys.readouterr().out
+    orders = OrderStore(spark, str(tmp_path / "store")).orders.read()
+    assert by_key(orders, "order_id", "customer_id") == {"1": "ERASED", "2": "C-2"}
