@@ -6,10 +6,15 @@ Once the bounds of the remaining terms can't reach the k-th partial score, no do
 accumulator, and only the survivors are updated. That is the "continue" strategy of Moffat and
 Zobel, "Self-Indexing Inverted Files for Fast Text Retrieval" (1996), with a stop that is exact.
 
+A task that starts from nothing offers k documents to every query. So of n tasks, about the root of n
+go first. The k-th best score that they find is a *floor* that the k-th of the corpus must reach, and
+the others start from it. A query then gets some 2 k root n offers instead of k n.
+
 Scores are integers, so no result depends on the order of a sum. Neither texts nor postings are
 shuffled: only term counts and each shard's best documents are.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,6 +40,9 @@ _FOLDED = re.sub(rb"[^0-9A-Za-z\x80-\xff]", b" ", bytes(range(256))).lower()
 _IMPACT_SCALE = 10**9
 _MERGE_SALTS = 32
 
+# The fractions of its multiples are spread evenly, however many of them are taken.
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -191,9 +199,21 @@ class _Searcher:
         df = self._by_term(row["terms"].values.to_numpy(), row["df"].values.to_numpy())
         return PostingShard(len(norms), df, docs, self.scoring.impacts(tf, norms[docs]))
 
-    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shard's best documents. What a task's earlier shards found raises the threshold."""
-        best = np.ones((len(self.weighted), self.k), np.int64)
+    def floors(self, hits: DataFrame) -> np.ndarray:
+        """For each query, the k-th best score of its ``hits``, or 1 if it has fewer."""
+        kth = top_per_key(hits.select("query", "score"), ["query"], [F.desc("score")], self.k)
+        found = kth.where(F.col("place") == self.k).toArrow()
+        rows = pc.index_in(self.queries["query"], found["query"].combine_chunks())
+        return found["score"].take(rows).fill_null(1).to_numpy()
+
+    def search(
+        self, batches: Iterable[pa.RecordBatch], floors: np.ndarray | int = 1
+    ) -> Iterator[pa.RecordBatch]:
+        """Each shard's best documents of those that reach the ``floors``.
+
+        What a task's earlier shards found raises the threshold further.
+        """
+        best = np.full((len(self.weighted), self.k), np.reshape(floors, (-1, 1)), np.int64)
         for row in (row for batch in batches for row in batch.to_struct_array()):
             shard, doc_ids, found = self._opened(row), row["doc_ids"].values, []
             id_order = pc.rank(doc_ids).to_numpy()
@@ -208,6 +228,15 @@ class _Searcher:
             yield from hits.append_column("score", pa.array(scores)).to_batches()
 
 
+def _in_two_waves(shards: DataFrame, searcher: _Searcher, hit_schema: str) -> DataFrame:
+    """The stored hits of all ``shards``, of which those with the lowest ``turn`` set the floors."""
+    tasks = shards.select(F.count_distinct("turn")).first()[0]
+    goes_first = F.col("turn") < 1 / math.sqrt(max(tasks, 1))
+    first = materialize(shards.where(goes_first).mapInArrow(searcher.search, hit_schema))
+    from_floors = partial(searcher.search, floors=searcher.floors(first))
+    return first.union(materialize(shards.where(~goes_first).mapInArrow(from_floors, hit_schema)))
+
+
 def _in_blocks(queries: DataFrame, block_bytes: int) -> DataFrame:
     """The distinct queries, stored, each with a number as ``query`` and its ``block``."""
     texts = queries.select("item_id", F.make_valid_utf8(whole_text()).alias("text")).distinct()
@@ -256,14 +285,15 @@ def search(
     def hits_of(number: int) -> DataFrame:
         block = _Block.of(blocks.where(F.col("block") == number).toArrow())
         index = partial(_index, vocabulary=block.vocabulary, shard_postings=shard_postings)
-        with staged(texts.mapInArrow(index, shard_schema)) as shards:
-            searcher = _Searcher(block, shards, scoring, k)
-            return materialize(shards.mapInArrow(searcher.search, hit_schema))
+        # All shards of a stored file have one turn, so that Parquet skips the files of other waves.
+        turn = F.spark_partition_id() * _GOLDEN_RATIO % 1
+        with staged(texts.mapInArrow(index, shard_schema).withColumn("turn", turn)) as shards:
+            return _in_two_waves(shards, _Searcher(block, shards, scoring, k), hit_schema)
 
     numbers = sorted(row.block for row in blocks.select("block").distinct().collect())
     nothing = spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{hit_schema}>>")))
     hits = reduce(DataFrame.union, map(hits_of, numbers), nothing)
-    # Every shard offers documents to every query, so a query's hits are merged in two steps.
+    # Any shard may offer documents to any query, so a query's hits are merged in two steps.
     best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]
     salted = hits.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_SALTS)))
     finalists = top_per_key(salted, ["query", "salt"], best_first, k)

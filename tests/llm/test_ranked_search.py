@@ -9,7 +9,7 @@ from ordermill.llm import queries
 from ordermill.llm.ranked_search import PostingShard, search
 from ordermill.llm.workers import BATCH_SETTING
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
-from tests.support import in_any_order, rows_of, settings
+from tests.support import in_any_order, rows_of, settings, total_of
 
 ITEMS = "item_id long, text string"
 TERM = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -58,6 +58,21 @@ def test_odd_rows_and_ties_at_any_size_of_blocks_and_shards(spark, corpus, table
         assert rows_of(search(docs, asked, 5, **bounds)) == by_hand(rows, items, 5)
 
 
+def test_later_tasks_offer_only_what_reaches_the_floors(spark, corpus, tables):
+    rows = documents([prose(20 + seed % 40, seed) for seed in range(1800)] + ["rare"] * 3)
+    # These tie with their floor in every task, and most of the smallest ids are in later ones.
+    rows += documents(["tie"] * 200, first_id=5000)
+    items = [*((seed, prose(12, seed)) for seed in range(30)), (30, "rare"), (31, "tie")]
+    docs, asked, tasks = corpus(rows).repartition(36, "doc_id"), tables.of(items, ITEMS), 36
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}),
+        total_of(spark, "outputRecords") as stored,
+    ):
+        ranked = search(docs, asked, 5)
+    assert rows_of(ranked) == by_hand(rows, items, 5)
+    assert stored() < 0.5 * tasks * 5 * len(items)
+
+
 def test_few_accumulators_survive_and_the_best_are_exact():
     rng = np.random.default_rng(1)
     shares = np.geomspace(0.005, 0.9, 40)
