@@ -25,8 +25,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def private_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     """A session with the settings that ``spark`` has now, and ``defaults`` for unset ones."""
-    own = spark.newSession()
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if own.conf.get(key, None) != value:
-            own.conf.set(key, value)
-    return own
+    # Given as options, settings such as spark.checkpoint.dir are taken over too. Spark refuses to
+    # set those on a running session.
+    options = {**defaults, **spark.conf.getAll}
+    return SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)

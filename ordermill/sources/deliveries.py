@@ -18,6 +18,7 @@ from ordermill.filesystem import Folder, input_files
 from ordermill.functions.text import names_where
 from ordermill.operators.validate import keep_where
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.settings import private_session
 from ordermill.sources.csv_grammar import fields, value_at
 from ordermill.sources.records import CsvFiles, cut_lines, cut_texts, read_lines, text_lines
 
@@ -32,6 +33,9 @@ _MARKERS = r"\A_(SUCCESS|temporary|(common_|spark_)?metadata|(started|committed)
 # A file of no more bytes than a byte-order mark may give no line at all.
 _SILENT_BYTES = 3
 
+# Spark weighs each file as 4 MiB more than it has, which gives a task only 32 small deliveries.
+_OPEN_COST = "128k"
+
 
 @dataclass(frozen=True)
 class Deliveries(CsvFiles):
@@ -69,6 +73,17 @@ def from_lines(lines: DataFrame, digests: bool = False) -> Deliveries:
     return _named(cut_lines(lines, digests), _name_on_disk("file"))
 
 
+def _many_files_session(spark: SparkSession) -> SparkSession:
+    """A session that lists and reads many small files in few tasks, unless set up otherwise."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST,
+        # A batch looks its files up in a job of their own, by default with one task for each file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return private_session(spark, defaults)
+
+
 def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
     with missing_input_reported(folder):
         return spark.read.format("binaryFile").load(folder)
@@ -104,7 +119,7 @@ def scan_folder(
     taken for a file that is still being written, and is left out.
     """
     with missing_input_reported(folder):
-        lines = read_lines(spark, folder)
+        lines = read_lines(spark, folder, opened_in=_many_files_session(spark))
     read = from_lines(lines.where(_name_on_disk("path") >= from_name), digests)
     unread = _listing(lines, folder).where(F.col("file_name") >= from_name)
     unread = unread.join(read.files, "file_name", "left_anti")
@@ -120,9 +135,13 @@ def silent_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that land in a folder, as a stream whose batches hold whole files."""
+    """The lines of the files that land in a folder, as a stream whose batches hold whole files.
+
+    A source goes by the session that opened it for as long as it runs. So the stream has a session
+    of its own, with the settings that ``spark`` has now, and its query is listed in that session.
+    """
     # A file that is moved in keeps its old time stamp, and must not be skipped for its age.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = _many_files_session(spark).readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return text_lines(reader.text(folder, lineSep="\n"))

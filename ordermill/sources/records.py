@@ -67,14 +67,15 @@ def text_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, opened_in: SparkSession | None = None) -> DataFrame:
     """The :func:`text_lines` of the files at ``path``, which every read divides alike.
 
     Splits follow the settings of the session that opened the files, and by default also the number
-    of executors. So the files are opened in a session in which neither can change.
+    of executors. So the files are opened in a session in which neither can change. It starts
+    with the settings of ``opened_in``, by default those of ``spark``.
     """
     cores = str(spark.sparkContext.defaultParallelism)
-    own = private_session(spark, {"spark.sql.files.minPartitionNum": cores})
+    own = private_session(opened_in or spark, {"spark.sql.files.minPartitionNum": cores})
     in_callers_session = spark.sql("SELECT '' path, 0L start, 0L size, '' value WHERE false")
     return in_callers_session.union(text_lines(own.read.text(path, lineSep="\n")))
 

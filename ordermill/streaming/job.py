@@ -48,7 +48,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``1 minute``, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A stream copies the session's settings when it starts.
-        with settings_applied(self.spark, self.settings()):
+        with settings_applied(stream.sparkSession, self.settings()):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
