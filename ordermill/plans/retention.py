@@ -8,6 +8,7 @@ finds the same active customers, and finishes the tables that still name others.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -19,7 +20,7 @@ from ordermill.errors import InputError
 from ordermill.functions.dates import parse_date
 from ordermill.functions.text import match_key, stripped
 from ordermill.operators.merge import ADDED, REMOVED, marked
-from ordermill.operators.skew import salted_join
+from ordermill.operators.validate import keep_where
 from ordermill.plans.store import EXPORT, OrderStore, compact_store
 from ordermill.rules import STANDARD, Rules
 from ordermill.scratch import staged
@@ -49,18 +50,29 @@ class Erasure:
         return not self.unexpired
 
 
-def _with_match_key(rows: DataFrame) -> DataFrame:
-    """The rows whose customer has a ``match_key``. A filter on the key would make it twice."""
-    named = rows.where(F.col("customer_id").rlike("[A-Za-z0-9]"))
-    return named.withColumn("match_key", match_key(F.col("customer_id")))
+def _inactive_ids(ids: DataFrame) -> DataFrame:
+    """The spellings among ``ids`` whose ``match_key`` has no ``active`` one."""
+    active = ids.where("active").select("match_key")
+    quiet = ids.where(~F.col("active") & (F.col("customer_id") != ERASED))
+    return quiet.join(active, "match_key", "left_anti").select("customer_id")
 
 
-def _erase(table: KeyedTable, recent: Column, active: DataFrame) -> int:
-    """Replace the ids that have no ``active`` key, as one version, and count their rows."""
-    # A recent row proves its own customer active, so only the older ones are shuffled.
-    older = _with_match_key(table.read().where(~recent & (F.col("customer_id") != ERASED)))
-    inactive = salted_join(older, active, "match_key", table.keys, "left_anti")
-    with staged(table.conform(inactive.withColumn("customer_id", F.lit(ERASED)))) as erased:
+def _activity(feed: DataFrame, tables: Iterable[tuple[KeyedTable, Column]]) -> DataFrame:
+    """Each spelling of an id once, with its ``match_key`` and whether it is ``active`` itself."""
+    signs = [(feed, F.lit(True)), *((table.read(), recent) for table, recent in tables)]
+    named = (rows.select("customer_id", sign.alias("active")) for rows, sign in signs)
+    ids = reduce(DataFrame.union, named).groupBy("customer_id")
+    ids = ids.agg(F.coalesce(F.bool_or("active"), F.lit(False)).alias("active"))
+    keyed = ids.withColumn("match_key", match_key(F.col("customer_id")))
+    return keep_where(keyed, F.col("match_key").isNotNull())
+
+
+def _erase(table: KeyedTable, recent: Column, inactive: DataFrame) -> int:
+    """Replace the ``inactive`` ids, as one version, and count their rows."""
+    # Stored ids have a known size, so few are broadcast. For many, only older rows are shuffled, as
+    # a recent row proves its customer active, and adaptive execution splits a large customer.
+    found = table.read().where(~recent).join(inactive, "customer_id", "left_semi")
+    with staged(table.conform(found.withColumn("customer_id", F.lit(ERASED)))) as erased:
         if count := erased.count():
             # A removal needs only its key and amounts, so not even the change records an old id.
             table.commit(marked(erased, REMOVED).unionByName(marked(erased, ADDED)))
@@ -89,10 +101,8 @@ def forget_inactive_customers(
         "orders": (store.orders, F.col("order_date") >= F.lit(cutoff)),
         "quarantine": (store.quarantine, written_as_recent),
     }
-    named = [feed, *(table.read().where(recent) for table, recent in tables.values())]
-    ids = reduce(DataFrame.union, (rows.select("customer_id") for rows in named))
-    with staged(_with_match_key(ids).select("match_key").distinct()) as active:
-        rows = {name: _erase(table, recent, active) for name, (table, recent) in tables.items()}
+    with staged(_activity(feed, tables.values())) as ids, staged(_inactive_ids(ids)) as inactive:
+        rows = {name: _erase(table, recent, inactive) for name, (table, recent) in tables.items()}
     compact_store(store)
     log.info("rows whose customer was erased: %s", rows)
     return Erasure(rows, [path for table, _ in tables.values() for path in table.superseded()])

@@ -19,7 +19,7 @@ was. Finished folders are never changed. A table takes one writer at a time, and
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,18 +77,21 @@ class KeyedTable:
         in_range = covering_ranges(named, self.keys[0])
         return self._rows(lambda rows: rows.where(in_range))
 
-    def _rows(
-        self, narrowed: Callable[[DataFrame], DataFrame], up_to: float = math.inf
-    ) -> DataFrame:
+    def _history(self, up_to: float = math.inf) -> tuple[DataFrame, DataFrame | None]:
+        """The rows stored since the last snapshot or in it, and any removals, with ``version``."""
         base = self._last(_SNAPSHOT)
         added, removed = self._change_folders(base, up_to)
         rows = self._scan(added).drop(CHANGE)
         if base:
             snapshot = self.spark.read.schema(self.schema).parquet(self._path(_SNAPSHOT, base))
             rows = rows.unionByName(snapshot.withColumn(VERSION, F.lit(base)))
+        return rows, self._scan(removed).drop(CHANGE) if removed else None
+
+    def _rows(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows, removed = self._history()
         rows = narrowed(rows)
-        if removed:
-            removals = narrowed(self._scan(removed)).groupBy(*self.keys)
+        if removed is not None:
+            removals = narrowed(removed).groupBy(*self.keys)
             last_removal = removals.agg(F.expr(f"max({VERSION}) AS removed_in"))
             rows = rows.join(last_removal, self.keys, "left").where(
                 f"removed_in IS NULL OR removed_in <= {VERSION}"
@@ -138,7 +141,10 @@ class KeyedTable:
             self.commit(changes_for(self.read(incoming), incoming, self.keys, policy))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
-        """Store rows marked ``added`` or ``removed`` as the next version, or as a later one."""
+        """Store rows marked ``added`` or ``removed`` as the next version, or as a later one.
+
+        A removal must have the keys and the ``sorted_by`` values of the row that it removes.
+        """
         current = self.version()
         if version is None:
             version = current + 1
@@ -155,8 +161,27 @@ class KeyedTable:
         """Store a snapshot, so that reading no longer goes through the changes before it."""
         version = self.version()
         if version > self._last(_SNAPSHOT):
-            rows = self._rows(lambda rows: rows, up_to=version).repartitionByRange(*self._order)
-            self._finish(rows.sortWithinPartitions(*self._order).write, _SNAPSHOT, version)
+            self._finish(self._folded(version).write, _SNAPSHOT, version)
+
+    def _folded(self, version: int) -> DataFrame:
+        """The rows as of ``version`` in sorted ranges, for one shuffle and one sort.
+
+        A removal is a copy of its row, so sorting the two brings them together without a join.
+        """
+        rows, removed = self._history(up_to=version)
+        if removed is None:
+            rows = self.conform(rows)
+            return rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        order = {f"_order_{place}": each for place, each in enumerate(self._order)}
+        removals = removed.dropna(subset=self.keys).withColumn("_removed_in", F.col(VERSION))
+        both = rows.unionByName(removals, allowMissingColumns=True).withColumns(order)
+        last_removal = F.max("_removed_in").over(Window.partitionBy(*order))
+        current = (
+            both.repartitionByRange(*order)
+            .withColumn("_last_removal", last_removal)
+            .where(f"_removed_in IS NULL AND coalesce(_last_removal, 0) <= {VERSION}")
+        )
+        return self.conform(current.sortWithinPartitions(*order))
 
     def superseded(self) -> list[str]:
         """The folders that the last snapshot has made needless, the newest first."""
