@@ -42,15 +42,27 @@ def duplicate_conflicts(valid: DataFrame) -> DataFrame:
 def resubmitted_orders(orders: DataFrame) -> DataFrame:
     """Likely double charges: clean orders with the customer, day and amount of an earlier one."""
     charge = ["customer_id", "order_date", "amount"]
+    hashed = orders.select("order_id", *charge, "row_seq", F.xxhash64(*charge).alias("_hash"))
+    # Nearly every charge is alone, which a count by hash shows without sorting any text. The rest
+    # are compared by their values. They are read twice, from a shuffle that saves a second join.
+    shared = with_group_values(
+        hashed,
+        keys=["_hash"],
+        spread_by=["row_seq"],
+        values={"_alike": F.count("*")},
+        having=F.col("_alike") > 1,
+        how="inner",
+    )
     grouped = with_group_values(
-        orders.select("order_id", *charge, "row_seq"),
-        keys=charge,
+        shared.drop("_alike").repartition("row_seq"),
+        keys=["_hash", *charge],
         spread_by=["row_seq"],
         values={"original_order_id": F.min_by("order_id", "row_seq"), "group_size": F.count("*")},
         having=F.col("group_size") > 1,
         how="inner",
     )
-    return grouped.where(~F.col("order_id").eqNullSafe(F.col("original_order_id"))).drop("row_seq")
+    repeats = grouped.where(~F.col("order_id").eqNullSafe(F.col("original_order_id")))
+    return repeats.drop("row_seq", "_hash")
 
 
 def suspect_date_swaps(raw: DataFrame) -> DataFrame:
