@@ -5,7 +5,7 @@ is written out as Parquet. Unlike cached blocks, such a table outlives the execu
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -64,16 +64,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def stored_at(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new ``path``, and return the stored copy."""
+def stored_at(rows: DataFrame, path: str, few_values: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to a new ``path``, and return the stored copy.
+
+    The columns named in ``few_values`` store each value once, in a dictionary.
+    """
     # Dictionaries of ids overflow anyway, and cost a quarter of the writing time.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    dictionaries = {f"parquet.enable.dictionary#{name}": True for name in few_values}
+    rows.write.option("parquet.enable.dictionary", False).options(**dictionaries).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, few_values: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now and return the stored copy, which lasts as long as the application."""
-    return stored_at(rows, scratch_path(rows.sparkSession, "table"))
+    return stored_at(rows, scratch_path(rows.sparkSession, "table"), few_values)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ def with_positions(file_rows: DataFrame) -> DataFrame:
 
     ``file_rows`` must come straight from a file scan, where the rows of a split get consecutive
     ids. The ids are stored, as a second scan might deal the splits out differently. Only one offset
-    per split is shuffled.
+    per split is shuffled, and a row finds its own by its id, without reading its file's path.
     """
     split = ["_file", "_start"]
     rows = materialize(
@@ -19,13 +19,23 @@ def with_positions(file_rows: DataFrame) -> DataFrame:
             {
                 "_file": F.col("_metadata.file_path"),
                 "_start": F.col("_metadata.file_block_start"),
+                "_task": F.spark_partition_id(),
                 "_id": F.monotonically_increasing_id(),
             }
-        )
+        ),
+        few_values=[*split, "_task"],
+    )
+    splits = rows.groupBy(*split, "_task").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_rows")
     )
-    splits = rows.groupBy(*split).agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
     rows_before = F.sum("_rows").over(Window.orderBy(*split)) - F.col("_rows")
-    offsets = splits.select(*split, (rows_before - F.col("_first") + 1).alias("_offset"))
-    return rows.join(materialize(offsets), split).select(
+    offsets = splits.select(
+        F.col("_task").alias("_read_by"),
+        "_first",
+        "_rows",
+        (rows_before - F.col("_first") + 1).alias("_offset"),
+    )
+    in_split = F.expr("_task = _read_by AND _id >= _first AND _id < _first + _rows")
+    return rows.join(F.broadcast(materialize(offsets)), in_split).select(
         (F.col("_id") + F.col("_offset")).alias("position"), *file_rows.columns
     )
