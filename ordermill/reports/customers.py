@@ -10,29 +10,42 @@ from ordermill.functions.text import match_key
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.graph import connected_components
 from ordermill.operators.scans import nearest_before, slice_in_order, sum_before
-from ordermill.operators.skew import with_group_values
+from ordermill.operators.skew import bit_at, with_group_values
 from ordermill.rules import MAX_CUSTOMERS_PER_ORDER, UNKNOWN_COUNTRY
 from ordermill.scratch import materialize
 
 
 def customer_summary(orders: DataFrame) -> DataFrame:
     """One row per customer: orders, active days, revenue, first and last date and main country."""
-    on_a_day = F.col("order_date").isNotNull()
+    day, on_a_day = F.unix_date("order_date"), F.col("period").isNotNull()
     known = F.col("country") != UNKNOWN_COUNTRY
-    # One pass totals each customer both by day and by country.
-    partial = orders.groupingSets(
-        [["customer_id", "order_date"], ["customer_id", "country"]],
+    # Among scattered orders a task would hold nearly two groups for each. So a customer's orders
+    # are brought together first. Going by a hash leaves Spark free to split a large customer.
+    together = orders.select(
         "customer_id",
-        "order_date",
         "country",
-    ).agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
+        "order_date",
+        "amount",
+        F.shiftright(day, 6).alias("period"),
+        F.hash("customer_id").alias("_hash"),
+    ).hint("rebalance", "_hash")
+    # One pass totals each customer both by country and by period of 64 days, with a bit for each.
+    partial = together.groupingSets(
+        [["customer_id", "period"], ["customer_id", "country"]], "customer_id", "period", "country"
+    ).agg(
+        F.count("*").alias("orders"),
+        F.sum("amount").alias("revenue"),
+        F.bit_or(bit_at(day)).alias("days"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
     commonest = F.min(F.when(known, F.struct(-F.col("orders"), "country")))["country"]
     return partial.groupBy("customer_id").agg(
         F.sum(F.when(on_a_day, F.col("orders"))).alias("order_count"),
-        F.count("order_date").alias("active_days"),
+        F.sum(F.when(on_a_day, F.bit_count("days")).otherwise(0)).alias("active_days"),
         F.sum(F.when(on_a_day, F.col("revenue"))).alias("revenue"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
         or_unknown(commonest).alias("main_country"),
     )
 
